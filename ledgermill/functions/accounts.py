@@ -15,6 +15,11 @@ def debit_sign(char_type: str) -> str:
     return f"IF({char_type} = '{ACTIVE}', 1, -1)"
 
 
+def signed(net_debit: str, sign: str) -> str:
+    """By how much debits minus credits move the balance of an account with that debit sign."""
+    return f"IF({sign} > 0, {net_debit}, -{net_debit})"
+
+
 def ledger_code(account_number: str) -> str:
     """The code of the chart entry that an account number belongs to, as text."""
     return f"left({account_number}, 5)"

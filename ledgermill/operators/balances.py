@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import named
-from ledgermill.functions.accounts import debit_sign
+from ledgermill.functions.accounts import debit_sign, signed
 from ledgermill.functions.dates import days_from_to
 from ledgermill.functions.money import exact, rate_or_one
 from ledgermill.operators import intervals
@@ -40,11 +40,12 @@ def _screened_accounts(dimensions: Dimensions) -> DataFrame:
         .groupBy("currency_rk")
         .agg(*named(clash="min(clash)"))
     )
-    accounts = dimensions.accounts.versions.selectExpr(
-        "account_rk",
-        "currency_rk",
-        f"{debit_sign('char_type')} AS sign",
-        "count(*) OVER (PARTITION BY account_rk) AS versions",
+    accounts = dimensions.accounts.versions.groupBy("account_rk").agg(
+        *named(
+            versions="count(*)",
+            currency_rk="min(currency_rk)",
+            sign=f"min({debit_sign('char_type')})",
+        )
     )
     screened = lookup(
         accounts, clashes, ["currency_rk"], "left", table_size=currencies.size + rates.size
@@ -97,7 +98,7 @@ def running_balances(
     in_order = f"PARTITION BY {', '.join(restart_by)} ORDER BY first_day, moved_on"
     steps = (
         runs.join(moves, in_run, "left")
-        .selectExpr("*", "coalesce(IF(sign > 0, net_debit, -net_debit), 0) AS change")
+        .selectExpr("*", f"coalesce({signed('net_debit', 'sign')}, 0) AS change")
         .selectExpr(
             "*",
             f"CAST(sum(change) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {TOTAL}) AS moved",

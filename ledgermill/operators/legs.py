@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame
 from ledgermill.functions import named
 from ledgermill.functions.money import exact_total, in_roubles, rate_factor, rate_or_one
 from ledgermill.operators.history import Dimensions, History
+from ledgermill.schema import POSTINGS
+
+
+def counted_postings(postings: DataFrame) -> DataFrame:
+    """Each different posting once, with its number of ``copies``. Nulls equal each other."""
+    return postings.groupBy(POSTINGS.columns).agg(*named(copies="count(*)"))
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
