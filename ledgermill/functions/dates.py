@@ -31,8 +31,7 @@ def is_among(day: str, days: Iterable[date]) -> str:
 
 def days_from_to(first: str, last: str) -> str:
     """The array of days from ``first`` to ``last``. Empty if either is null or they are swapped."""
-    day_numbers = f"sequence(unix_date({first}), unix_date({last}))"
-    return f"IF({first} <= {last}, transform({day_numbers}, n -> date_from_unix_date(n)), array())"
+    return f"IF({first} <= {last}, sequence({first}, {last}), array())"
 
 
 def week_start(day: str) -> str:

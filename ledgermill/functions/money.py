@@ -29,6 +29,11 @@ def has_places(number: str, places: int) -> str:
     )
 
 
+def scaled(number: str, places: int) -> str:
+    """A double that :func:`has_places`, as an integer count of its last place."""
+    return f"bigint(rint({number} * 1e{places}))"
+
+
 def exact(amount: str) -> str:
     """The decimal that a double stands for, to eight places."""
     return _to_decimal(amount, TOTAL)
@@ -41,7 +46,7 @@ def exact_sum(amount: str) -> str:
     than adding decimals. Only an amount finer than a kopeck is ever converted to a decimal.
     """
     in_kopecks = has_places(amount, 2)
-    kopecks = f"IF({in_kopecks}, bigint(rint({amount} * 100)), bigint({exact(amount)} * 100))"
+    kopecks = f"IF({in_kopecks}, {scaled(amount, 2)}, bigint({exact(amount)} * 100))"
     millionths = f"IF({in_kopecks}, 0, bigint({exact(amount)} % 0.01 * 100000000))"
     return f"CAST(sum({kopecks}) * 0.01 + sum({millionths}) * 0.00000001 AS {TOTAL})"
 

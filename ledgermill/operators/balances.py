@@ -9,6 +9,7 @@ is larger than the calendar.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,35 +25,43 @@ from ledgermill.operators.joins import lookup
 from ledgermill.operators.legs import net_debits
 from ledgermill.operators.merge import latest_before
 from ledgermill.period import Period
-from ledgermill.schema import BALANCES, TOTAL
+from ledgermill.schema import TOTAL
 
 _ROUBLE_VALUE = f"balance_out * {rate_or_one('reduced_cource')}"
 
 
-def _screened_accounts(dimensions: Dimensions) -> DataFrame:
-    """One row per account, with the ``reason`` why its balance would be ambiguous, if any."""
+def _currency_timelines(dimensions: Dimensions) -> History:
+    """Currency versions and rate rows (``is_rate``), each with whether it ``overlaps`` an earlier."""
     currencies, rates = dimensions.currencies, dimensions.rates
-    versions = currencies.versions.selectExpr(
-        "'overlapping_currency_versions' AS clash", "currency_rk", START, END
-    ).union(rates.versions.selectExpr("'overlapping_rates'", "currency_rk", START, END))
-    clashes = (
-        intervals.overlapping(versions.repartition("currency_rk"), ["currency_rk", "clash"])
-        .groupBy("currency_rk")
-        .agg(*named(clash="min(clash)"))
+    rows = currencies.versions.selectExpr("currency_rk", "false AS is_rate", START, END).union(
+        rates.versions.selectExpr("currency_rk", "true", START, END)
     )
-    accounts = dimensions.accounts.versions.groupBy("account_rk").agg(
+    marked = intervals.mark_overlaps(rows.repartition("currency_rk"), ["currency_rk", "is_rate"])
+    return History(marked, "currency_rk", currencies.size + rates.size)
+
+
+def _sound_currencies(dimensions: Dimensions) -> History:
+    """The unbroken runs of days on which a currency is in force, for currencies without overlaps."""
+    timelines = _currency_timelines(dimensions)
+    versions = timelines.versions.selectExpr(
+        "*", "bool_or(overlaps_earlier) OVER (PARTITION BY currency_rk) AS is_ambiguous"
+    ).where("NOT (is_ambiguous OR is_rate)")
+    return replace(timelines, versions=versions).coverage()
+
+
+def _counted_accounts(accounts: History) -> DataFrame:
+    """One row per account. ``currency_rk`` and ``sign`` mean something if it has one version."""
+    return accounts.versions.groupBy("account_rk").agg(
         *named(
             versions="count(*)",
             currency_rk="min(currency_rk)",
             sign=f"min({debit_sign('char_type')})",
         )
     )
-    screened = lookup(
-        accounts, clashes, ["currency_rk"], "left", table_size=currencies.size + rates.size
-    )
-    return screened.selectExpr(
-        "account_rk", "currency_rk", "sign", "IF(versions > 1, 'several_versions', clash) AS reason"
-    )
+
+
+def _single_version_accounts(accounts: History) -> DataFrame:
+    return _counted_accounts(accounts).where("versions = 1").drop("versions")
 
 
 def ambiguous_accounts(dimensions: Dimensions) -> DataFrame:
@@ -60,11 +69,36 @@ def ambiguous_accounts(dimensions: Dimensions) -> DataFrame:
 
     ``reason`` is 'several_versions', 'overlapping_currency_versions' or 'overlapping_rates'.
     """
-    return _screened_accounts(dimensions).where("reason IS NOT NULL").select("account_rk", "reason")
+    timelines = _currency_timelines(dimensions)
+    clashes = (
+        timelines.versions.where("overlaps_earlier")
+        .groupBy("currency_rk")
+        .agg(*named(only_in_rates="bool_and(is_rate)"))
+    )
+    accounts = _counted_accounts(dimensions.accounts)
+    reason = """CASE
+        WHEN versions > 1 THEN 'several_versions'
+        WHEN NOT only_in_rates THEN 'overlapping_currency_versions'
+        WHEN only_in_rates THEN 'overlapping_rates'
+    END"""
+    return (
+        lookup(accounts, clashes, ["currency_rk"], "left", table_size=timelines.size)
+        .selectExpr("account_rk", f"{reason} AS reason")
+        .where("reason IS NOT NULL")
+    )
 
 
-def _usable_accounts(dimensions: Dimensions) -> DataFrame:
-    return _screened_accounts(dimensions).where("reason IS NULL").drop("reason")
+def _seeds(supplied: DataFrame, accounts: History, currencies: History) -> DataFrame:
+    """The supplied balances that the mart takes, with their account's currency and sign."""
+    known = supplied.drop("currency_rk").join(_single_version_accounts(accounts), "account_rk")
+    return currencies.attach(known, "on_date", "true AS in_force")
+
+
+def _valued(rows: DataFrame, rates: History, day: str, value: str = _ROUBLE_VALUE) -> DataFrame:
+    """The mart's columns, with the balance converted at the rate of ``day``."""
+    return rates.attach(rows, day, "reduced_cource", how="left").selectExpr(
+        "on_date", "account_rk", "balance_out", f"{value} AS balance_out_rub"
+    )
 
 
 def opening_balances(supplied: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -73,85 +107,98 @@ def opening_balances(supplied: DataFrame, dimensions: Dimensions) -> DataFrame:
     The currency is the account's, and must be in force on that date. The account's own dates do
     not matter. Unknown and ambiguous accounts are left out.
     """
-    known = supplied.drop("currency_rk").join(_usable_accounts(dimensions), "account_rk")
-    in_force = dimensions.currencies.attach(known, "on_date")
-    rated = dimensions.rates.attach(in_force, "on_date", "reduced_cource", how="left")
-    return rated.selectExpr(
-        "on_date", "account_rk", "balance_out", f"{_ROUBLE_VALUE} AS balance_out_rub"
-    )
+    seeds = _seeds(supplied, dimensions.accounts, _sound_currencies(dimensions))
+    return _valued(seeds, dimensions.rates, "on_date")
 
 
 def running_balances(
-    runs: DataFrame, movements: DataFrame, restart_by: Sequence[str], lead_in: str = "array()"
+    runs: DataFrame, movements: DataFrame, restart_by: Sequence[str], from_eve: bool = False
 ) -> DataFrame:
-    """Expand runs of days into rows with ``on_date`` and the exact running ``balance_out``.
+    """Expand runs of days into rows with a ``day`` and the exact running ``balance_out``.
 
     Args:
         runs: ``account_rk``, ``first_day``, ``last_day``, ``opening`` and ``sign``, plus columns to
             carry along. The runs of an account must not overlap.
         movements: ``net_debit`` per ``account_rk`` and ``on_date``. Those outside runs are ignored.
         restart_by: Runs that agree in these columns continue one sum from the same opening.
-        lead_in: SQL array of further days to emit ahead of each run.
+        from_eve: Also give each run a row for the day before its first.
     """
     moves = movements.selectExpr("account_rk AS moved_rk", "on_date AS moved_on", "net_debit")
     in_run = F.expr("account_rk = moved_rk AND moved_on BETWEEN first_day AND last_day")
     in_order = f"PARTITION BY {', '.join(restart_by)} ORDER BY first_day, moved_on"
     steps = (
-        runs.join(moves, in_run, "left")
+        runs.join(moves.hint("merge"), in_run, "left")
         .selectExpr("*", f"coalesce({signed('net_debit', 'sign')}, 0) AS change")
         .selectExpr(
             "*",
-            f"CAST(sum(change) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {TOTAL}) AS moved",
+            f"opening + CAST(sum(change) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {TOTAL})"
+            " AS balance",
             f"coalesce(lag(moved_on) OVER ({in_order}) < first_day, true) AS starts_run",
             f"least(lead(moved_on) OVER ({in_order}) - 1, last_day) AS holds_until",
         )
-        .selectExpr("*", "double(opening + moved - change) AS before", "double(opening + moved) AS after")
-    )
-    days = f"""IF(
-        starts_run,
-        concat({lead_in}, {days_from_to('first_day', 'holds_until')}),
-        {days_from_to('moved_on', 'holds_until')}
-    )"""
-    return steps.selectExpr("*", f"explode({days}) AS on_date").selectExpr(
-        *runs.columns, "on_date", "IF(on_date >= moved_on, after, before) AS balance_out"
+        .selectExpr(
+            "*",
+            f"IF(starts_run, first_day - {int(from_eve)}, moved_on) AS holds_from",
+            "IF(starts_run, double(balance - change), NULL) AS before",
+            "double(balance) AS after",
+        )
     )
+    days = steps.selectExpr("*", f"explode({days_from_to('holds_from', 'holds_until')}) AS day")
+    return days.selectExpr(*runs.columns, "day", "IF(day >= moved_on, after, before) AS balance_out")
 
 
-def _rolled_runs(stored: DataFrame, dimensions: Dimensions, period: Period) -> DataFrame:
-    """The stored rows that a roll leaves standing, each with the days that are rolled from it.
+def _runs(stored: DataFrame, currencies: History, period: Period) -> DataFrame:
+    """The stored rows that a roll leaves standing, each with the run of days rolled from it.
 
-    A roll goes on up to and including the first day on which the currency is not in force.
-    ``last_day`` is null if nothing is rolled from the row.
+    A run starts from a row whose currency is ``in_force``, and goes on up to and including the
+    first day on which it is not. Any other row gets an empty run.
     """
     first, last = f"DATE'{period.first}'", f"DATE'{period.last}'"
-    rows = stored.join(_usable_accounts(dimensions), "account_rk", "left").selectExpr(
-        "account_rk",
-        "currency_rk",
-        "sign",
-        "on_date AS stored_on",
-        "balance_out AS stored",
-        "balance_out_rub AS stored_rub",
-        f"greatest(on_date + 1, {first}) AS first_day",
-    )
-    in_force = dimensions.currencies.coverage()
-    rows = in_force.attach(rows, "stored_on", f"{END} AS stored_in_force_until", how="left")
-    rows = in_force.attach(rows, "first_day", f"{END} AS in_force_until", how="left")
-
-    by_date = "PARTITION BY account_rk ORDER BY stored_on"
-    is_superseded = f"coalesce(lead(stored_on) OVER ({by_date}) < {first}, false)"
-    last_day = f"""CASE
-        WHEN stored_in_force_until IS NOT NULL AND first_day <= {last} AND NOT {is_superseded}
-        THEN least(coalesce(in_force_until + 1, first_day), {last})
+    by_date = "PARTITION BY account_rk ORDER BY on_date"
+    is_superseded = f"coalesce(lead(on_date) OVER ({by_date}) < {first}, false)"
+    rolls_until = f"""CASE
+        WHEN in_force AND first_day <= {last} AND NOT {is_superseded}
+        THEN least(coalesce(lapses_on, first_day), {last})
     END"""
-    reach = f"max(last_day) OVER ({by_date} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    reach = f"max(rolls_until) OVER ({by_date} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    starts = stored.selectExpr("*", f"greatest(on_date + 1, {first}) AS first_day")
     return (
-        rows.selectExpr("*", f"{last_day} AS last_day")
-        .selectExpr("*", f"coalesce(stored_on <= {reach}, false) AS is_overwritten")
+        currencies.attach(starts, "first_day", f"{END} + 1 AS lapses_on", how="left")
+        .selectExpr("*", f"{rolls_until} AS rolls_until")
+        .selectExpr("*", f"coalesce(on_date <= {reach}, false) AS is_overwritten")
         .where("NOT is_overwritten")
-        .selectExpr("*", f"IF(last_day IS NULL, NULL, {exact('stored')}) AS opening")
+        .selectExpr(
+            "account_rk",
+            "currency_rk",
+            "sign",
+            "first_day",
+            "coalesce(rolls_until, first_day - 1) AS last_day",
+            f"IF(rolls_until IS NULL, NULL, {exact('balance_out')}) AS opening",
+            "on_date AS stored_on",
+            "balance_out AS stored",
+            "balance_out_rub AS stored_rub",
+        )
     )
 
 
+def _roll(runs: DataFrame, turnover: DataFrame, rates: History, keep_stored: bool) -> DataFrame:
+    """The days of the runs as mart rows. The eve of a run stands for the row that it started from."""
+    net_debit = "coalesce(debet_amount, 0) - coalesce(credit_amount, 0)"
+    movements = turnover.selectExpr("account_rk", "on_date", f"{net_debit} AS net_debit")
+    rows = running_balances(runs, movements, ["account_rk", "stored_on"], keep_stored).selectExpr(
+        "account_rk",
+        "currency_rk",
+        "IF(day < first_day, stored_on, day) AS on_date",
+        "IF(day < first_day, stored, balance_out) AS balance_out",
+        "IF(day < first_day, stored_rub, NULL) AS stored_rub",
+        """CASE
+            WHEN day > first_day THEN day - 1
+            WHEN day = first_day OR (stored IS NOT NULL AND stored_rub IS NULL) THEN stored_on
+        END AS rate_day""",
+    )
+    return _valued(rows, rates, "rate_day", f"coalesce(stored_rub, {_ROUBLE_VALUE})")
+
+
 def roll_balances(
     stored: DataFrame,
     turnover: DataFrame,
@@ -172,22 +219,20 @@ def roll_balances(
 
     Without ``keep_stored``, only the rolled rows are returned.
     """
-    movements = turnover.selectExpr(
-        "account_rk", "on_date", "coalesce(debet_amount, 0) - coalesce(credit_amount, 0) AS net_debit"
-    )
-    days = running_balances(
-        _rolled_runs(stored, dimensions, period),
-        movements,
-        restart_by=["account_rk", "stored_on"],
-        lead_in="array(stored_on)" if keep_stored else "array()",
-    ).selectExpr("*", "IF(on_date = first_day, stored_on, on_date - 1) AS previous_day")
-    rated = dimensions.rates.attach(days, "previous_day", "reduced_cource", how="left")
-    return rated.selectExpr(
-        "on_date",
-        "account_rk",
-        "IF(on_date = stored_on, stored, balance_out) AS balance_out",
-        f"IF(on_date = stored_on, stored_rub, {_ROUBLE_VALUE}) AS balance_out_rub",
-    )
+    currencies = _sound_currencies(dimensions)
+    rows = stored.join(_single_version_accounts(dimensions.accounts), "account_rk", "left")
+    rows = currencies.attach(rows, "on_date", "true AS in_force", how="left")
+    return _roll(_runs(rows, currencies, period), turnover, dimensions.rates, keep_stored)
+
+
+def seed_and_roll(
+    supplied: DataFrame, turnover: DataFrame, dimensions: Dimensions, period: Period
+) -> DataFrame:
+    """:func:`roll_balances` of :func:`opening_balances`, with the dimensions joined only once."""
+    currencies = _sound_currencies(dimensions)
+    seeds = _seeds(supplied, dimensions.accounts, currencies)
+    unvalued = seeds.selectExpr("*", "double(NULL) AS balance_out_rub")
+    return _roll(_runs(unvalued, currencies, period), turnover, dimensions.rates, keep_stored=True)
 
 
 def versioned_balances(
@@ -215,6 +260,5 @@ def versioned_balances(
         )
     )
     movements = net_debits(postings.where(period.holds("oper_date")))
-    days = running_balances(runs, movements, restart_by=["account_rk"])
-    rated = rates.without_overlaps().attach(days, "on_date", "reduced_cource", how="left")
-    return rated.selectExpr("*", f"{_ROUBLE_VALUE} AS balance_out_rub").select(BALANCES.columns)
+    days = running_balances(runs, movements, ["account_rk"]).withColumnRenamed("day", "on_date")
+    return _valued(days, rates.without_overlaps(), "on_date")

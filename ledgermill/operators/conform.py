@@ -66,16 +66,18 @@ def conform(staged: DataFrame, table: Table, *extra: str) -> DataFrame:
     return staged.selectExpr(*values, *extra)
 
 
-def delivery_faults(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per ``delivery_date``, with a ``fault`` that rejects it or null if it is sound.
+def row_faults(rows: DataFrame, table: Table) -> DataFrame:
+    """The ``delivery_date`` and ``fault`` of each row, or of each key if the table has one.
 
-    ``rows`` are conformed, without repeats, and each has its own ``fault``. To these this adds the
-    keys that a delivery holds more than once.
+    ``rows`` are conformed, without repeats, and each has the ``fault`` of its cells or null. To
+    these this adds the keys that a delivery holds more than once.
     """
-    if table.key:
-        key_text = ", ".join(f"string({column})" for column in table.key)
-        repeated = f"concat_ws(' ', 'several rows with the key', {key_text})"
-        rows = rows.groupBy("delivery_date", *table.key).agg(
-            *named(fault=f"coalesce(min(fault), IF(count(*) > 1, {repeated}, NULL))")
-        )
-    return rows.groupBy("delivery_date").agg(*named(fault="min(fault)"))
+    if not table.key:
+        return rows.select("delivery_date", "fault")
+    key_text = ", ".join(f"string({column})" for column in table.key)
+    repeated = f"IF(count > 1, concat_ws(' ', 'repeated_key:', {key_text}), NULL)"
+    return (
+        rows.groupBy("delivery_date", *table.key, "fault")
+        .count()
+        .selectExpr("delivery_date", f"coalesce(fault, {repeated}) AS fault")
+    )

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from ledgermill.functions.dates import covers
-from ledgermill.functions.money import has_places
 from ledgermill.operators import intervals
 from ledgermill.operators.intervals import END, START
 from ledgermill.operators.joins import lookup, size_of
@@ -74,6 +72,7 @@ class History:
         *columns: str,
         how: str = "inner",
         key: str | None = None,
+        skewed: bool = True,
         key_source: DataFrame | None = None,
     ) -> DataFrame:
         """Join each row to every version of its key that covers its ``day``.
@@ -81,7 +80,7 @@ class History:
         Args:
             columns: SQL expressions over a version, added to the rows.
             key: The column of ``rows`` that holds the key, if it is named differently.
-            how, key_source: As for :func:`ledgermill.operators.joins.lookup`.
+            how, skewed, key_source: As for :func:`ledgermill.operators.joins.lookup`.
         """
         keys = [key or self.key]
         table = intervals.non_empty(self.versions).selectExpr(
@@ -100,6 +99,7 @@ class History:
             how,
             condition=f"{day} BETWEEN _from AND _to",
             table_size=self.size * self.slots,
+            skewed=skewed,
             key_source=key_source,
         ).drop("_from", "_to", "_slot")
 
@@ -127,8 +127,3 @@ class Dimensions:
             History.of_currencies(source.read(CURRENCIES)),
             History.of_rates(source.read(RATES)),
         )
-
-    @cached_property
-    def kopecks_convert_exactly(self) -> bool:
-        """Whether no rate has over six places, so that whole kopecks convert without rounding."""
-        return self.rates.versions.where(f"NOT {has_places('reduced_cource', 6)}").isEmpty()

@@ -54,9 +54,10 @@ def gaps(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def overlapping(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The versions that start on a day which an earlier version of their key still covers."""
-    return _with_reach(versions, key).where(f"{START} <= reach").drop("reach")
+def mark_overlaps(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each version's dates, and ``overlaps_earlier``: an earlier one still covers its first day."""
+    marked = f"coalesce({START} <= reach, false) AS overlaps_earlier"
+    return _with_reach(versions, key).selectExpr(*key, START, END, marked)
 
 
 def spans(versions: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -72,6 +72,7 @@ def lookup(
     *,
     condition: str = "true",
     table_size: int | None = None,
+    skewed: bool = True,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
@@ -83,12 +84,13 @@ def lookup(
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         condition: A further SQL condition over the columns of both sides.
         table_size: An upper bound on the table's bytes, where :func:`size_of` gives none.
+        skewed: False if ``rows`` are already reduced to few per key, and need no salt.
         key_source: Rows with the same hot keys that are cheaper to scan than ``rows``.
     """
     keys = list(keys)
     if fits_broadcast(rows.sparkSession, size_of(table) if table_size is None else table_size):
         table = F.broadcast(table)
-    else:
+    elif skewed:
         salting = Salting.for_rows(rows if key_source is None else key_source, keys)
         rows, table, keys = salting.scatter(rows), salting.replicate(table), [*keys, "_salt"]
     renamed = {key: f"_table_{key}" for key in keys}

@@ -54,15 +54,14 @@ def at_rate(amount: str, name: str = "rate") -> str:
     return in_roubles(amount, name, f"{name}_factor")
 
 
-def attach_dimensions(
-    legs: DataFrame, dimensions: Dimensions, key_source: DataFrame | None = None
-) -> DataFrame:
+def attach_dimensions(legs: DataFrame, dimensions: Dimensions, skewed: bool = True) -> DataFrame:
     """Repeat each leg per combination of account version, currency version and rate in force.
 
     A leg without an account or currency version is dropped. One without a rate stays.
+    ``skewed`` tells whether one account may hold a large share of the legs.
     """
     in_accounts = dimensions.accounts.attach(
-        legs, "oper_date", "account_number", "currency_rk", key_source=key_source
+        legs, "oper_date", "account_number", "currency_rk", skewed=skewed
     )
     in_currencies = dimensions.currencies.attach(in_accounts, "oper_date")
     return attach_rate(in_currencies, dimensions.rates, "oper_date")

@@ -1,31 +1,61 @@
-"""Daily debit and credit turnover per account."""
+"""Daily debit and credit turnover per account.
+
+Rouble values are rounded leg by leg, which in general means joining every leg to its account and
+rate. But whole kopecks times a rate of up to six places need no rounding, and then converting the
+sum gives the same as summing the conversions. Where that holds, legs are added up first, as
+integers, and the joins see one row per account and day however busy the account is.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
-from ledgermill.functions.money import exact_sum, has_places
+from ledgermill.functions.money import exact_sum, has_places, rate_or_one, scaled
 from ledgermill.operators.history import Dimensions
 from ledgermill.operators.legs import at_rate, attach_dimensions, posting_legs
 from ledgermill.period import Period
 from ledgermill.schema import MONEY
 
 _SIDES = ("credit", "debet")
+_AMOUNT_PLACES, _RATE_PLACES = 2, 6
 
 
-def _pool(legs: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add up the legs of an account and day that can be converted as one.
+def _needs_rounding(postings: DataFrame, rates: DataFrame) -> bool:
+    """Whether some amount times some rate could have more than eight places."""
+    in_kopecks = " AND ".join(has_places(f"{side}_amount", _AMOUNT_PLACES) for side in _SIDES)
+    fine_amounts = postings.where(f"NOT ({in_kopecks})").select()
+    fine_rates = rates.where(f"NOT {has_places('reduced_cource', _RATE_PLACES)}").select()
+    return fine_amounts.union(fine_rates).count() > 0
 
-    Rouble values are rounded leg by leg. Where the product has no more than eight places anyway,
-    converting the sum gives the same result, so such legs share a pool. Any other amount gets a
-    pool of its own, named in ``each_credit`` or ``each_debet``.
-    """
-    each = {f"each_{side}": side for side in _SIDES}
-    if dimensions.kopecks_convert_exactly:
-        each = {name: f"IF({has_places(side, 2)}, NULL, {side})" for name, side in each.items()}
-    return legs.groupBy("oper_date", "account_rk", *named(**each)).agg(
-        *named(legs="count(*)", **{side: exact_sum(side) for side in _SIDES})
+
+def _sum_then_convert(legs: DataFrame, dimensions: Dimensions) -> DataFrame:
+    kopecks = {side: f"sum({scaled(side, _AMOUNT_PLACES)})" for side in _SIDES}
+    account_days = legs.groupBy("oper_date", "account_rk").agg(*named(**kopecks))
+    # Overlapping versions count a day several times over, each time at its own rate.
+    counted = (
+        attach_dimensions(account_days, dimensions, skewed=False)
+        .groupBy(account_days.columns)
+        .agg(*named(times="count(*)", rates=f"sum({scaled(rate_or_one('rate'), _RATE_PLACES)})"))
+    )
+    measures = {}
+    for side in _SIDES:
+        roubles = f"CAST({side} AS decimal(17)) * CAST(rates * 0.00000001 AS decimal(18,8))"
+        measures[f"{side}_amount"] = f"CAST({side} * times * 0.01 AS {MONEY})"
+        measures[f"{side}_amount_rub"] = f"CAST({roubles} AS {MONEY})"
+    return counted.select(*named(on_date="oper_date"), "account_rk", *named(**measures))
+
+
+def _convert_then_sum(legs: DataFrame, dimensions: Dimensions) -> DataFrame:
+    measures = {}
+    for side in _SIDES:
+        measures[f"{side}_amount"] = f"CAST({exact_sum(side)} AS {MONEY})"
+        measures[f"{side}_amount_rub"] = f"CAST(sum(IF(side = '{side}', roubles, 0)) AS {MONEY})"
+    return (
+        attach_dimensions(legs, dimensions)
+        .selectExpr("*", f"{at_rate('amount')} AS roubles")
+        .groupBy(*named(on_date="oper_date"), "account_rk")
+        .agg(*named(**measures))
     )
 
 
@@ -37,17 +67,9 @@ def daily_turnover(
     A leg counts once per combination of account version, currency version and rate row in force,
     and not at all without an account or currency version. A missing rate is 1. Sums skip nulls and
     are null only if every term is. Without a ``period``, every day is computed.
-
-    Legs are pooled before any shuffle, so the joins see account-days rather than postings and the
-    busiest account weighs no more than any other.
     """
     if period is not None:
         postings = postings.where(period.holds("oper_date"))
-    legs = posting_legs(postings)
-    counted = attach_dimensions(_pool(legs, dimensions), dimensions, key_source=legs)
-    measures = {}
-    for side in _SIDES:
-        roubles = f"IF(each_{side} IS NULL, {at_rate(side)}, {at_rate(f'each_{side}')} * CAST(legs AS decimal(14)))"
-        measures[f"{side}_amount"] = f"CAST(sum({side}) AS {MONEY})"
-        measures[f"{side}_amount_rub"] = f"CAST(sum({roubles}) AS {MONEY})"
-    return counted.groupBy(*named(on_date="oper_date"), "account_rk").agg(*named(**measures))
+    if _needs_rounding(postings, dimensions.rates.versions):
+        return _convert_then_sum(posting_legs(postings), dimensions)
+    return _sum_then_convert(posting_legs(postings), dimensions)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
 from ledgermill.functions.dates import is_among
-from ledgermill.operators.conform import cell_fault, conform, delivery_faults
+from ledgermill.operators.conform import cell_fault, conform, row_faults
 from ledgermill.operators.history import TableSource
 from ledgermill.operators.merge import latest, upsert
 from ledgermill.plans.run_log import FAILURE, SUCCESS, Entry, logged_step
@@ -35,6 +35,9 @@ class Verdict:
     table_name: str
     fault: str | None
 
+    def __str__(self) -> str:
+        return f"{self.table_name} of {self.delivery}: {self.fault or 'sound'}"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -112,11 +115,19 @@ class Load:
 
 def _verdicts(rows: Mapping[Table, DataFrame]) -> list[Verdict]:
     """Validate all tables in one Spark job. Only one row per table and delivery day comes back."""
-    faults = [
-        delivery_faults(table_rows, table).selectExpr("delivery_date", f"'{table.name}'", "fault")
+    faults = (
+        row_faults(table_rows, table).selectExpr("*", f"'{table.name}' AS table_name")
         for table, table_rows in rows.items()
-    ]
-    return sorted(Verdict(*row) for row in reduce(DataFrame.union, faults).collect())
+    )
+    summary = "concat(min(fault), ' (faults: ', sum(count) FILTER (WHERE fault IS NOT NULL), ')')"
+    verdicts = (
+        reduce(DataFrame.union, faults)
+        .groupBy("delivery_date", "table_name", "fault")
+        .count()
+        .groupBy("delivery_date", "table_name")
+        .agg(*named(fault=summary))
+    )
+    return sorted(Verdict(*row) for row in verdicts.collect())
 
 
 def validate_deliveries(source: TableSource, tables: Sequence[Table] = tuple(DELIVERIES)) -> Load:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ledgermill.operators.balances import ambiguous_accounts, opening_balances, roll_balances
@@ -11,6 +13,7 @@ from ledgermill.operators.turnover import daily_turnover
 from ledgermill.period import Period
 from ledgermill.plans.run_log import logged_days, logged_step, unfinished_part
 from ledgermill.schema import AMBIGUOUS_ACCOUNTS, BALANCES, POSTINGS, SUPPLIED_BALANCES, TURNOVER
+from ledgermill.session import side_by_side
 from ledgermill.sources.warehouse import Warehouse
 
 
@@ -49,9 +52,13 @@ def rolled_days(warehouse: Warehouse, period: Period, keep_stored: bool = True)
 
 
 def write_balances(warehouse: Warehouse, period: Period) -> None:
-    """Roll the period and upsert it into the balance mart, without logging it."""
+    """Roll the period and upsert it into the balance mart, without logging it.
+
+    ``dm.ambiguous_accounts`` is brought up to date with the accounts that could not be rolled.
+    """
     with warehouse.changes() as changes:
         changes.replace_days(BALANCES, rolled_days(warehouse, period), period.days)
+        changes.replace(AMBIGUOUS_ACCOUNTS, ambiguous_accounts(Dimensions.read_from(warehouse)))
 
 
 def fill_balances(warehouse: Warehouse, period: Period) -> None:
@@ -60,6 +67,15 @@ def fill_balances(warehouse: Warehouse, period: Period) -> None:
         write_balances(warehouse, period)
 
 
+def fill_marts(warehouse: Warehouse, period: Period) -> None:
+    """Fill the period's turnover and then its balances, seeding their mart the first time."""
+    independent = [partial(fill_turnover, warehouse, period)]
+    if not warehouse.has(BALANCES):
+        independent.append(partial(seed_balances, warehouse))
+    side_by_side(warehouse.spark, independent)
+    fill_balances(warehouse, period)
+
+
 def resume_balances(warehouse: Warehouse, period: Period) -> None:
     """Finish a backfill from the first day that the run log does not show as done.
 

@@ -179,9 +179,8 @@ def _with_turnover(extract: Extract, period: Period) -> Warehouse:
 
 
 def _with_both_marts(extract: Extract, period: Period) -> Warehouse:
-    warehouse = _with_turnover(extract, period)
-    marts.seed_balances(warehouse)
-    marts.fill_balances(warehouse, period)
+    warehouse = extract.warehouse(*DETAIL_TABLES, DELIVERIES[POSTINGS])
+    marts.fill_marts(warehouse, period)
     return warehouse
 
 

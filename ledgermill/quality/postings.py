@@ -71,7 +71,7 @@ def default_rate_exposure(postings: DataFrame, dimensions: Dimensions) -> DataFr
     )
     currency_days = (
         dimensions.accounts.without_overlaps()
-        .attach(account_days, "oper_date", "currency_rk", key_source=posting_legs(postings))
+        .attach(account_days, "oper_date", "currency_rk", skewed=False)
         .groupBy("oper_date", "currency_rk")
         .agg(*named(legs="sum(legs)", accounts="count(*)", amount=total("amount")))
     )

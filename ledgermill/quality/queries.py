@@ -99,6 +99,4 @@ def daily_double_entry_check(
 def balance_coverage_gaps(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
     """The accounts with turnover on days for which they have no balance, and why."""
     ledger = Ledger.open(spark, data_dir)
-    return reconciliation.balance_coverage_gaps(
-        ledger.turnover(period), ledger.balances(period), ledger.dimensions
-    )
+    return reconciliation.balance_coverage_gaps(*ledger.marts(period), ledger.dimensions)

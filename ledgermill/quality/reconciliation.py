@@ -87,7 +87,7 @@ def double_entry_totals(postings: DataFrame, turnover: DataFrame, period: Period
 
 
 def balance_coverage_gaps(
-    turnover: DataFrame, balances: DataFrame, dimensions: Dimensions
+    balances: DataFrame, turnover: DataFrame, dimensions: Dimensions
 ) -> DataFrame:
     """Per account and ``reason``, the days that have turnover but no row in the balance mart."""
     timeline = balances.selectExpr("account_rk", "on_date", "on_date AS balanced_on").union(

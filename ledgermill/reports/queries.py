@@ -46,7 +46,7 @@ def accounts_in_force(spark: SparkSession, data_dir: str, day: date = MID_JANUAR
 
 
 def _filed_form(ledger: Ledger, period: Period) -> DataFrame:
-    marts = ledger.balances(period), ledger.turnover(period)
+    marts = ledger.marts(period)
     form = trial_balance(*marts, ledger.accounts, ledger.currencies, ledger.chart, period)
     return file_form(ledger.writable(), form, period)
 
@@ -106,14 +106,13 @@ def average_daily_balance(spark: SparkSession, data_dir: str, period: Period = J
 def currency_revaluation(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
     """Each account's change in rouble value, split into turnover and the effect of rates."""
     ledger = Ledger.open(spark, data_dir)
-    marts = ledger.balances(period), ledger.turnover(period)
-    return balances.revaluation(*marts, ledger.accounts, period)
+    return balances.revaluation(*ledger.marts(period), ledger.accounts, period)
 
 
 def account_statements(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
     """Every account's statement for the period."""
     ledger = Ledger.open(spark, data_dir)
-    return balances.statements(ledger.balances(period), ledger.turnover(period), ledger.accounts)
+    return balances.statements(*ledger.marts(period), ledger.accounts)
 
 
 def negative_balance_spells(

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.operators.balances import opening_balances, roll_balances
+from ledgermill.operators.balances import seed_and_roll
 from ledgermill.operators.chart import chart_history
 from ledgermill.operators.history import Dimensions, History
 from ledgermill.operators.turnover import daily_turnover
@@ -22,6 +22,7 @@ from ledgermill.schema import (
     SUPPLIED_BALANCES,
     TURNOVER,
 )
+from ledgermill.session import materialize
 from ledgermill.sources.extract import Extract
 from ledgermill.sources.warehouse import Warehouse
 
@@ -87,5 +88,11 @@ class Ledger:
         """The whole balance mart, rolled through the period."""
         if isinstance(self.source, Warehouse):
             return self.source.read(BALANCES)
-        seeded = opening_balances(self.supplied_balances, self.dimensions)
-        return roll_balances(seeded, self.turnover(period), self.dimensions, period)
+        return seed_and_roll(self.supplied_balances, self.turnover(period), self.dimensions, period)
+
+    def marts(self, period: Period) -> tuple[DataFrame, DataFrame]:
+        """:meth:`balances` and :meth:`turnover`, with the turnover computed at most once."""
+        if isinstance(self.source, Warehouse):
+            return self.balances(period), self.turnover(period)
+        turnover = materialize(self.turnover(period))
+        return seed_and_roll(self.supplied_balances, turnover, self.dimensions, period), turnover

@@ -8,13 +8,13 @@ write goes to a new folder, and a numbered JSON listing says which folders make
 
 A job's changes become visible when its listing appears; a job that dies sooner changes nothing.
 Nothing is ever deleted here: :meth:`Warehouse.obsolete_folders` tells a retention job what may go.
-A warehouse has one writer at a time.
+One process writes at a time, though its threads and streams may change different tables at once.
 """
 
 from __future__ import annotations
 
-import copy
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -32,14 +32,35 @@ from ledgermill.session import side_by_side
 from ledgermill.sources.files import Folder
 
 
-@dataclass
+class ConcurrentChange(Exception):
+    """Someone else changed the warehouse meanwhile. Nothing was published; reopen it and retry."""
+
+
+@dataclass(frozen=True)
+class _Content:
+    """Where a table's rows lie: in its own folders, and perhaps in attached data elsewhere."""
+
+    folders: list[str] = field(default_factory=list)
+    attached: str | None = None
+
+
+@dataclass(frozen=True)
 class _Listing:
     """What the warehouse holds at one moment."""
 
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    attached: dict[str, str] = field(default_factory=dict)
-    stream_batches: dict[str, int] = field(default_factory=dict)
+    version: int = 0
     resets: int = 0
+    tables: dict[str, _Content] = field(default_factory=dict)
+    stream_batches: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, text: str) -> _Listing:
+        stored = json.loads(text)
+        tables = {name: _Content(**content) for name, content in stored.pop("tables").items()}
+        return cls(tables=tables, **stored)
+
+    def content(self, table: Table) -> _Content:
+        return self.tables.get(str(table), _Content())
 
 
 def _day_of(folder: str) -> date:
@@ -57,10 +78,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._version, self._listing = 0, _Listing()
+        self._publishing = threading.Lock()
+        self._listing = _Listing()
         if listings := self.root.names_in("listings"):
-            self._version = int(listings[-1].removesuffix(".json"))
-            self._listing = _Listing(**json.loads(self.root.read_text(f"listings/{listings[-1]}")))
+            self._listing = _Listing.from_json(self.root.read_text(f"listings/{listings[-1]}"))
 
     def reopen(self) -> Warehouse:
         """The same warehouse as a new process finds it, from stored state alone."""
@@ -68,20 +89,21 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The tables that exist, as ``layer.name``."""
-        return sorted(self._listing.folders)
+        return sorted(self._listing.tables)
 
     def has(self, table: Table) -> bool:
         """Whether the table exists, with or without rows."""
-        return str(table) in self._listing.folders
+        return str(table) in self._listing.tables
 
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """A table's rows, or only its partitions for ``days``. A missing table reads as empty.
 
         The result is a snapshot: later changes do not show in it.
         """
-        folders = self._listing.folders.get(str(table), [])
-        attached = self._listing.attached.get(str(table))
-        parts = [self.spark.read.schema(table.ddl).parquet(attached)] if attached else []
+        content = self._listing.content(table)
+        folders, parts = content.folders, []
+        if content.attached:
+            parts.append(self.spark.read.schema(table.ddl).parquet(content.attached))
         if days is not None:
             wanted = set(days)
             folders = [folder for folder in folders if _day_of(folder) in wanted]
@@ -109,30 +131,42 @@ class Warehouse:
 
         They may be removed when no job is writing and no reader holds an older snapshot.
         """
-        obsolete = []
-        for layer in (STAGE, DETAIL, MART, LOGS):
-            for name in self.root.names_in(layer):
-                live = set(self._listing.folders.get(f"{layer}.{name}", []))
-                live_batches = {folder.partition("/")[0] for folder in live}
-                base = f"{layer}/{name}"
-                for batch in self.root.names_in(base):
-                    written = [batch]
-                    if batch in live_batches and batch not in live:
-                        written = [f"{batch}/{day}" for day in self.root.names_in(f"{base}/{batch}")]
-                    obsolete += [f"{self.root.path}/{base}/{f}" for f in written if f not in live]
-        return obsolete
+        return [
+            f"{self.root.path}/{layer}/{name}/{folder}"
+            for layer in (STAGE, DETAIL, MART, LOGS)
+            for name in self.root.names_in(layer)
+            for folder in self._unused_folders(layer, name)
+        ]
+
+    def _unused_folders(self, layer: str, name: str) -> Iterator[str]:
+        used = set(self._listing.tables.get(f"{layer}.{name}", _Content()).folders)
+        used_batches = {folder.partition("/")[0] for folder in used}
+        for batch in self.root.names_in(f"{layer}/{name}"):
+            if batch not in used_batches:
+                yield batch
+            elif batch not in used:
+                days = {f"{batch}/{day}" for day in self.root.names_in(f"{layer}/{name}/{batch}")}
+                yield from sorted(days - used)
 
     @contextmanager
     def changes(self) -> Iterator[Changes]:
         """Collect changes to any tables; on leaving the block, write and publish all or none."""
-        listing = copy.deepcopy(self._listing)
-        changes = Changes(self, listing)
+        base = self._listing
+        changes = Changes(self, base)
         yield changes
-        writes = [partial(self._write, table, rows) for table, rows in changes.pending]
-        for (table, _), folders in zip(changes.pending, side_by_side(self.spark, writes)):
-            listing.folders[str(table)] += folders
-        self.root.create_text(f"listings/{self._version + 1:010}.json", json.dumps(asdict(listing)))
-        self._version, self._listing = self._version + 1, listing
+        writes = [partial(self._write, table, rows) for table, rows in changes.added]
+        written = side_by_side(self.spark, writes)
+        with self._publishing:
+            current = self._listing
+            if any(current.tables.get(name) != base.tables.get(name) for name in changes.kept):
+                raise ConcurrentChange(f"one of {sorted(changes.kept)} has changed")
+            listing = changes.applied_to(current, written)
+            try:
+                text = json.dumps(asdict(listing))
+                self.root.create_text(f"listings/{listing.version:010}.json", text)
+            except FileExistsError as error:
+                raise ConcurrentChange(f"another process has written to {self.root.path}") from error
+            self._listing = listing
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to a new folder of the table, and name the folders that hold its files."""
@@ -149,40 +183,43 @@ class Warehouse:
 
 
 class Changes:
-    """The changes of one :meth:`Warehouse.changes` block. Change each table at most once."""
-
-    def __init__(self, warehouse: Warehouse, listing: _Listing):
-        self.pending: list[tuple[Table, DataFrame]] = []
+    """The changes of one :meth:`Warehouse.changes` block. Change each table at most once.
+
+    Attributes:
+        kept: What remains of each table that is not merely appended to; None if it is dropped.
+        added: The rows to write, with their tables.
+    """
+
+    def __init__(self, warehouse: Warehouse, base: _Listing):
+        self.kept: dict[str, _Content | None] = {}
+        self.added: list[tuple[Table, DataFrame]] = []
+        self._stream_batches: dict[str, int] = {}
+        self._is_reset = False
         self._warehouse = warehouse
-        self._listing = listing
+        self._base = base
 
     def reset(self, tables: Iterable[Table]) -> None:
         """Drop every table, forget every stream, and create ``tables`` empty."""
-        self._listing.folders = {str(table): [] for table in tables}
-        self._listing.attached.clear()
-        self._listing.stream_batches.clear()
-        self._listing.resets += 1
+        self.kept = dict.fromkeys(self._base.tables) | {str(table): _Content() for table in tables}
+        self._is_reset = True
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet data the table's content, without copying or ever changing it."""
-        self._listing.folders[str(table)] = []
-        self._listing.attached[str(table)] = path
+        self.kept[str(table)] = _Content(attached=path)
 
     def drop(self, table: Table) -> None:
         """Take the table out of the warehouse, if it is there."""
-        self._listing.folders.pop(str(table), None)
-        self._listing.attached.pop(str(table), None)
+        self.kept[str(table)] = None
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
-        self._listing.folders.setdefault(str(table), [])
-        self.pending.append((table, rows))
+        self.added.append((table, rows))
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Create the table from rows. Fails if it exists."""
-        if str(table) in self._listing.folders:
+        if str(table) in self._base.tables:
             raise FileExistsError(f"table {table} already exists")
-        self.append(table, rows)
+        self.replace(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -194,14 +231,14 @@ class Changes:
 
         An attached table has no day folders to keep, so it is copied in on its first change.
         """
-        replaced = set(days)
-        if str(table) in self._listing.attached:
+        replaced, content = set(days), self._base.content(table)
+        if content.attached:
             others = self._warehouse.read(table).where(f"NOT {is_among(table.day, replaced)}")
             self.replace(table, others.unionByName(rows.select(table.columns)))
-            return
-        folders = self._listing.folders.get(str(table), [])
-        self._listing.folders[str(table)] = [f for f in folders if _day_of(f) not in replaced]
-        self.append(table, rows)
+        else:
+            others = [folder for folder in content.folders if _day_of(folder) not in replaced]
+            self.kept[str(table)] = _Content(others)
+            self.append(table, rows)
 
     def merge(
         self,
@@ -214,8 +251,8 @@ class Changes:
 
         Pass ``days`` if they are known, to save a pass over ``rows``.
         """
-        has_day_folders = table.day is not None and self._listing.folders.get(str(table))
-        if not has_day_folders or str(table) in self._listing.attached:
+        content = self._base.content(table)
+        if table.day is None or content.attached or not content.folders:
             self.replace(table, combine(self._warehouse.read(table), rows))
         else:
             days = distinct_days(rows, table.day) if days is None else list(days)
@@ -227,4 +264,17 @@ class Changes:
 
     def mark_batch(self, stream: str, batch: int) -> None:
         """Record that these changes are a stream's micro-batch, so that a replay can be skipped."""
-        self._listing.stream_batches[stream] = batch
+        self._stream_batches[stream] = batch
+
+    def applied_to(self, listing: _Listing, written: list[list[str]]) -> _Listing:
+        """The listing that follows, given the folders that each of ``added`` was written to."""
+        tables = listing.tables | self.kept
+        for (table, _), folders in zip(self.added, written):
+            content = tables.get(str(table)) or _Content()
+            tables[str(table)] = _Content(content.folders + folders, content.attached)
+        return _Listing(
+            version=listing.version + 1,
+            resets=listing.resets + self._is_reset,
+            tables={name: content for name, content in tables.items() if content is not None},
+            stream_batches=({} if self._is_reset else listing.stream_batches) | self._stream_batches,
+        )

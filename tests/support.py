@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.schema import FEED_LINES, Table
+from ledgermill.schema import FEED_LINES, RUN_LOG, Table
+from ledgermill.sources.warehouse import Warehouse
 
 FOREVER = date(2050, 12, 31)
 LONG_AGO = date(2017, 1, 1)
@@ -60,7 +61,8 @@ def write_extract(folder: Path, tables: dict[Table, Iterable[Sequence | dict]])
 
 def read_rows(folder: str, table: Table) -> list[tuple]:
     """The rows of an extract's table, read without Spark."""
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()]
+    rows = pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
+    return [tuple(row.get(column) for column in table.columns) for row in rows]
 
 
 def file_lines(*files: tuple[str, str | bytes], first_id: int = 1) -> list[tuple]:
@@ -124,3 +126,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def log_of(warehouse: Warehouse) -> list[tuple]:
+    """The stored run log as sorted ``(table_name, status, message)``."""
+    log = warehouse.reopen().read(RUN_LOG)
+    return sorted(rows_of(log.select("table_name", "status", "message")), key=str)
