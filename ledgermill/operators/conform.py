@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgermill.functions import named
 from ledgermill.functions.dates import parse_date
 from ledgermill.schema import Field, Table
 

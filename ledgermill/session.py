@@ -23,12 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgermill-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermill-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from ledgermill.operators.joins import BROADCAST_SETTING
 from ledgermill.plans.nightly import reset_warehouse
-from ledgermill.session import SHARED_FOLDER_SETTING
 from ledgermill.sources.warehouse import Warehouse
 from tests import small_bank
 from tests.awkward import awkward_tables
@@ -27,7 +26,7 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -38,8 +37,6 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

@@ -57,10 +57,10 @@ def test_amount_quantiles(spark, folder):
 
 
 def assert_busiest(result, legs):
-    reported = {account: (estimate, total) for account, estimate, total in result.collect()}
-    assert {account for account in legs if legs[account] >= 0.002 * legs.total()} <= reported.keys()
-    for account, (estimate, total) in reported.items():
-        assert total == legs.total() and legs[account] >= 0.001 * total
+    reported, total = result.collect(), legs.total()
+    assert {account for account in legs if legs[account] >= 0.002 * total} <= {r[0] for r in reported}
+    for account, estimate, total_legs in reported:
+        assert total_legs == total and legs[account] >= 0.001 * total
         assert abs(estimate - legs[account]) <= 0.001 * total
 
 

@@ -98,8 +98,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark, nothing_fits_broadcast, skew
 def test_salting_spreads_copies_of_one_row(spark, nothing_fits_broadcast, configure, skewed):
     configure("spark.sql.adaptive.enabled", "false")
     joined = lookup(skewed, spark.range(5000).selectExpr("id AS key"), ["key"])
-    sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 1.3 * sum(sizes) / 8
+    copies = joined.groupBy(F.spark_partition_id()).agg(F.count_if(joined.key == 0)).collect()
+    sizes = [count for _, count in copies]
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure, skewed):
