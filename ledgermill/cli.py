@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.period import Period
 from ledgermill.plans import loading, marts, nightly, staging
 from ledgermill.schema import DETAIL_TABLES
+from ledgermill.session import temporary_scratch
 from ledgermill.sources.feed_folder import read_feed_folder
 from ledgermill.sources.warehouse import Warehouse
 
@@ -40,15 +41,11 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse)
 
 
-def _period(text: str) -> Period:
-    first, _, last = text.partition("/")
-    return Period(date.fromisoformat(first), date.fromisoformat(last or first))
-
-
 def _nightly(args: argparse.Namespace) -> None:
     """Stage and load a folder of feed files, and fill the period's turnover."""
     run = nightly.run_full if args.balances else nightly.run_nightly
-    run(_warehouse(args), read_feed_folder(_session(), args.feeds), args.period, args.reset)
+    with temporary_scratch(_session()):
+        run(_warehouse(args), read_feed_folder(_session(), args.feeds), args.period, args.reset)
 
 
 def _turnover(args: argparse.Namespace) -> None:
@@ -74,8 +71,8 @@ def _discard(args: argparse.Namespace) -> None:
 
 
 def _obsolete(args: argparse.Namespace) -> None:
-    """List the folders that the warehouse no longer uses."""
-    print(*_warehouse(args).obsolete_folders(), sep="\n")
+    """List the files and folders that the warehouse no longer uses."""
+    print(*_warehouse(args).obsolete_paths(), sep="\n")
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -90,17 +87,18 @@ def _query(args: argparse.Namespace) -> None:
     given = {name: vars(args)[name] for name in ("period", "day", "cutoff") if vars(args)[name]}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no --{unknown.pop()}")
-    result = query(_session(), args.data, **given)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    with temporary_scratch(_session()):
+        result = query(_session(), args.data, **given)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgermill")
     commands = parser.add_subparsers(required=True, metavar="command")
-    period = {"type": _period, "metavar": "DAY[/LAST_DAY]"}
+    period = {"type": Period.parse, "metavar": "DAY[/LAST_DAY]"}
 
     def command(run: Callable, warehouse: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)

@@ -24,6 +24,6 @@ def daily_sample(postings: DataFrame, per_day: int, seed: int) -> DataFrame:
         first_per_group(different, "oper_date", f"{lot}, {values}", per_day)
         .join(day_sizes, "oper_date")
         .selectExpr(
-            *POSTINGS.columns, "day_postings", f"day_postings / least(day_postings, {per_day}) AS weight"
+            *POSTINGS.columns, "day_postings", f"greatest(day_postings / {per_day}, 1) AS weight"
         )
     )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from ledgermill.functions import named
 from ledgermill.functions.accounts import ledger_code
 from ledgermill.operators.history import History
-from ledgermill.operators.joins import lookup, size_of
+from ledgermill.operators.joins import lookup
+from ledgermill.operators.sizing import size_of
 from ledgermill.schema import POSTINGS
 from ledgermill.session import materialize
 
@@ -45,35 +46,47 @@ def _profiles(postings: DataFrame, accounts: History) -> DataFrame:
         .join(peer_groups, "debet_account_rk", "left")
         .fillna("unknown", "peers")
     )
-    shared = own.groupBy("peers").agg(*named(**{f"peer_{habit}": f"sum({habit})" for habit in _HABITS}))
+    peer_sums = {f"peer_{habit}": f"sum({habit})" for habit in _HABITS}
+    shared = own.groupBy("peers").agg(*named(**peer_sums))
     return materialize(lookup(own, shared, ["peers"], table_size=size_of(own)))
 
 
-def anomaly_scores(postings: DataFrame, accounts: History) -> DataFrame:
-    """Every posting with its amount, day and counterparty score, and their sum ``anomaly_score``."""
-    pair = ["debet_account_rk", "credit_account_rk"]
-    pair_counts = postings.groupBy(pair).agg(*named(pair_postings="count(*)"))
-    rows = lookup(postings, pair_counts, pair)
-    rows = lookup(rows, _profiles(postings, accounts), ["debet_account_rk"], key_source=postings)
+def _usual(own_sum: str, own_count: str, this: str, peer_mean: str) -> str:
+    """A mean over the account's postings other than ``this`` one, drawn towards its peers' mean."""
+    weighted = f"{own_sum} - {this} + {_PEER_WEIGHT} * {peer_mean}"
+    return f"(({weighted}) / ({own_count} - 1 + {_PEER_WEIGHT}))"
 
-    def blended(own_sum: str, this: str, own_count: str, peer_mean: str) -> str:
-        """The mean over the account's other postings, drawn towards that of its peers."""
-        return f"(({own_sum} - {this} + {_PEER_WEIGHT} * {peer_mean}) / ({own_count} - 1 + {_PEER_WEIGHT}))"
 
-    def peer_mean(habit: str, this: str) -> str:
-        return f"coalesce(try_divide(peer_{habit} - {this}, peer_sized - 1), {this})"
+def _amount_score() -> str:
+    """Half the squared distance of the log amount from the usual one, in standard deviations."""
 
-    def same_weekday(prefix: str) -> str:
-        return f"array({', '.join(prefix + name for name in _WEEKDAYS)})[weekday(oper_date)]"
+    def usual(habit: str, this: str) -> str:
+        peer_mean = f"coalesce(try_divide(peer_{habit} - {this}, peer_sized - 1), {this})"
+        return _usual(habit, "sized", this, peer_mean)
 
-    square = f"pow({_SIZE}, 2)"
-    mean = blended("sizes", _SIZE, "sized", peer_mean("sizes", _SIZE))
-    mean_square = blended("squares", square, "sized", peer_mean("squares", square))
+    mean, mean_square = usual("sizes", _SIZE), usual("squares", f"pow({_SIZE}, 2)")
     variance = f"greatest({mean_square} - pow({mean}, 2), {_MIN_VARIANCE}D)"
-    day_share = blended(same_weekday(""), "1", "postings", f"{same_weekday('peer_')} / (peer_postings + 6)")
+    return f"coalesce(pow({_SIZE} - {mean}, 2) / (2 * {variance}), 0)"
+
+
+def _day_score() -> str:
+    """The surprise of the weekday. The peers are taken to have one more posting on every day."""
+    own, peers = (
+        f"array({', '.join(prefix + name for name in _WEEKDAYS)})[weekday(oper_date)]"
+        for prefix in ("", "peer_")
+    )
+    return f"-ln({_usual(own, 'postings', '1', f'{peers} / (peer_postings + 6)')})"
+
+
+def anomaly_scores(postings: DataFrame, accounts: History) -> DataFrame:
+    """Every posting with its amount, day and counterparty score, and their sum."""
+    pair = ["debet_account_rk", "credit_account_rk"]
+    pair_counts = postings.groupBy(pair).agg(*named(pair_postings="count(*)"))
+    rows = lookup(postings, pair_counts, pair)
+    rows = lookup(rows, _profiles(postings, accounts), ["debet_account_rk"], key_source=postings)
     return rows.selectExpr(
         *POSTINGS.columns,
-        f"coalesce(pow({_SIZE} - {mean}, 2) / (2 * {variance}), 0) AS amount_score",
-        f"-ln({day_share}) AS day_score",
+        f"{_amount_score()} AS amount_score",
+        f"{_day_score()} AS day_score",
         "ln(postings / pair_postings) AS counterparty_score",
     ).selectExpr("*", "amount_score + day_score + counterparty_score AS anomaly_score")

@@ -13,7 +13,6 @@ from ledgermill.functions import named
 from ledgermill.functions.accounts import ACTIVE, PASSIVE
 from ledgermill.operators.history import History
 from ledgermill.operators.legs import posting_legs
-from ledgermill.period import Period
 from ledgermill.session import materialize_and_measure
 
 _RIDGE = 0.01
@@ -54,8 +53,9 @@ def _learn_probability(
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
     learner = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
     model = learner.fit(assembler.transform(examples.select("label", *named(**columns))))
-    terms = (f"{w!r}D * ({f})" for w, f in zip(model.coefficients.toArray().tolist(), features))
-    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
+    # Six places keep the model the same in whatever order its examples were summed.
+    terms = (f"{weight:.6f}D * ({term})" for weight, term in zip(model.coefficients, features))
+    return f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))"
 
 
 def account_types(postings: DataFrame, accounts: History) -> DataFrame:
@@ -85,7 +85,8 @@ def account_types(postings: DataFrame, accounts: History) -> DataFrame:
         behaviour.join(labels, "account_rk").selectExpr("*", f"{split} AS split"),
         "size(collect_set(IF(split = 'train', label, NULL)))",
     )
-    p_active = _learn_probability(rows.where("split = 'train'"), _TYPE_FEATURES, outcomes, _DEBIT_SHARE)
+    examples = rows.where("split = 'train'")
+    p_active = _learn_probability(examples, _TYPE_FEATURES, outcomes, _DEBIT_SHARE)
     return rows.selectExpr("account_rk", "label", "split", f"{p_active} AS p_active")
 
 
@@ -97,7 +98,7 @@ def silence_risk(postings: DataFrame, cutoff: date, horizon_days: int = 14) -> D
     """
     earlier = cutoff - timedelta(days=horizon_days)
     active_days = (
-        posting_legs(postings.where(f"oper_date <= DATE'{Period.after(cutoff, horizon_days).last}'"))
+        posting_legs(postings.where(f"oper_date <= DATE'{cutoff}' + {horizon_days}"))
         .select("account_rk", "oper_date")
         .distinct()
         .selectExpr("*", f"explode(array(DATE'{earlier}', DATE'{cutoff}')) AS asked_on")
@@ -113,7 +114,8 @@ def silence_risk(postings: DataFrame, cutoff: date, horizon_days: int = 14) -> D
     )
     is_example = f"asked_on = DATE'{earlier}'"
     rows, outcomes = materialize_and_measure(
-        histories.where("active_days > 0"), f"size(collect_set(IF({is_example}, went_silent, NULL)))"
+        histories.where("active_days > 0"),
+        f"size(collect_set(IF({is_example}, went_silent, NULL)))",
     )
     examples = rows.where(is_example).selectExpr("*", "int(went_silent) AS label")
     p_silent = _learn_probability(examples, _SILENCE_FEATURES, outcomes, _IDLE_SHARE)

@@ -42,9 +42,9 @@ def forecast_turnover(
 ) -> DataFrame:
     """``forecast_rub`` for each day after the cutoff, beside the ``actual_rub`` that came.
 
-    A forecast is the ledger's level times the weekday's weight. The weights are learned from the leg
-    counts of the whole bank, which single large amounts cannot sway. The level is the median of the
-    ledger's days divided by their weights, itself weighted, which minimises the absolute error.
+    A forecast is the ledger's level times the weekday's weight. The weights are learned from the
+    leg counts of the whole bank, which single large amounts cannot sway. The level is the weighted
+    median of the ledger's days, each divided by its weight, which minimises the absolute error.
     """
     past, future = Period.ending_on(cutoff, history_days), Period.after(cutoff, horizon_days)
     observed = materialize(_ledger_days(postings, dimensions, Period(past.first, future.last)))
@@ -59,9 +59,10 @@ def forecast_turnover(
         .selectExpr("ledger_account", "weight", "double(coalesce(amount, 0)) / weight AS level")
         .selectExpr(
             "*",
-            f"sum(weight) OVER ({by_ledger} ORDER BY level) / sum(weight) OVER ({by_ledger}) AS quantile",
+            f"sum(weight) OVER ({by_ledger} ORDER BY level) AS weight_up_to",
+            f"sum(weight) OVER ({by_ledger}) AS whole_weight",
         )
-        .where("quantile >= 0.5")
+        .where("2 * weight_up_to >= whole_weight")
         .groupBy("ledger_account")
         .agg(*named(level="min(level)"))
     )

@@ -21,7 +21,9 @@ def posting_profiles(postings: DataFrame) -> DataFrame:
         legs.groupBy("account_rk", "counterparty_rk")
         .agg(*named(debits="count_if(is_debit)", credits="count_if(NOT is_debit)"))
         .groupBy("account_rk")
-        .agg(*named(debet_legs="sum(debits)", credit_legs="sum(credits)", counterparties="count(*)"))
+        .agg(
+            *named(debet_legs="sum(debits)", credit_legs="sum(credits)", counterparties="count(*)")
+        )
     )
     days = legs.groupBy("account_rk").agg(*named(active_days="count(DISTINCT oper_date)"))
     return partners.join(days, "account_rk")

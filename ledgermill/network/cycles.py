@@ -5,44 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
-from ledgermill.operators.joins import lookup, size_of
+from ledgermill.network.links import daily_payments
+from ledgermill.operators.joins import lookup
+from ledgermill.operators.sizing import size_of
 from ledgermill.session import materialize
 
 # Accounts with no more payment partners in a day than this need not be ranked among themselves.
 _FEW_PARTNERS = 16
 
 
-def three_way_cycles(postings: DataFrame) -> DataFrame:
-    """Per day, every cycle in which ``first_rk``, the smallest, pays a second that pays a third.
-
-    A cycle is looked for only from its least busy account: one payment out and one in, each with a
-    busier partner, and then a join for the payment that closes it. A hub has hardly any busier
-    partners, so its payers are never paired with its payees, yet every cycle through it is found.
-    """
-    payments = materialize(
-        postings.where("debet_amount > 0 AND debet_account_rk != credit_account_rk")
-        .selectExpr("oper_date", "debet_account_rk AS payer", "credit_account_rk AS payee")
-        .distinct()
-    )
+def _with_direction(payments: DataFrame) -> DataFrame:
+    """Add ``is_uphill``: the target has more partners that day, or as many and the greater key."""
     busy = (
-        payments.selectExpr("oper_date", "explode(array(payer, payee)) AS account_rk")
+        payments.selectExpr("oper_date", "explode(array(source, target)) AS account_rk")
         .groupBy("oper_date", "account_rk")
         .agg(*named(partners="count(*)"))
         .where(f"partners > {_FEW_PARTNERS}")
     )
     busy_size = 2 * size_of(payments) // _FEW_PARTNERS
-    ranked = payments
-    for end in ("payer", "payee"):
+    rows, ranks = payments, []
+    for end in ("source", "target"):
         table = busy.selectExpr("oper_date", f"account_rk AS {end}", f"partners AS {end}_partners")
-        ranked = lookup(ranked, table, ["oper_date", end], "left", table_size=busy_size, key_source=payments)
+        keys = ["oper_date", end]
+        rows = lookup(rows, table, keys, "left", table_size=busy_size, key_source=payments)
+        ranks.append(f"array(coalesce({end}_partners, 0), {end})")
+    return rows.selectExpr(*payments.columns, f"{' < '.join(ranks)} AS is_uphill")
 
-    pays_a_busier = "array(coalesce(payer_partners, 0), payer) < array(coalesce(payee_partners, 0), payee)"
-    paid_out = ranked.where(pays_a_busier).selectExpr("oper_date", "payer AS start", "payee AS payer")
-    paid_in = ranked.where(f"NOT {pays_a_busier}").selectExpr("oper_date", "payee AS start", "payer AS payee")
-    cycles = paid_out.join(paid_in, ["oper_date", "start"]).join(
-        payments, ["oper_date", "payer", "payee"], "left_semi"
-    )
-    from_smallest = "least(array(start, payer, payee), array(payer, payee, start), array(payee, start, payer))"
-    return cycles.selectExpr("oper_date", f"{from_smallest} AS cycle").selectExpr(
-        "oper_date", "cycle[0] AS first_rk", "cycle[1] AS second_rk", "cycle[2] AS third_rk"
+
+def three_way_cycles(postings: DataFrame) -> DataFrame:
+    """Per day, every cycle in which ``first_rk``, the smallest, pays a second that pays a third.
+
+    A cycle is looked for only from its least busy account: one payment out and one in, each with a
+    busier partner, and then a join for the payment that closes it. A hub has hardly any busier
+    partners, so its payers are never paired with its payees, yet every cycle through it is found.
+    """
+    payments = materialize(daily_payments(postings))
+    directed = _with_direction(payments)
+    outward = directed.where("is_uphill").selectExpr("oper_date", "source AS a", "target AS b")
+    inward = directed.where("NOT is_uphill").selectExpr("oper_date", "source AS c", "target AS a")
+    closing = payments.selectExpr("oper_date", "source AS b", "target AS c")
+    open_cycles = outward.join(inward, ["oper_date", "a"]).where("b != c")
+    return (
+        lookup(open_cycles, closing, ["oper_date", "b", "c"], "left_semi")
+        .selectExpr("oper_date", "least(array(a, b, c), array(b, c, a), array(c, a, b)) AS cycle")
+        .select("oper_date", *named(first_rk="cycle[0]", second_rk="cycle[1]", third_rk="cycle[2]"))
     )

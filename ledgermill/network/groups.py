@@ -8,11 +8,13 @@ and their number grows only with the logarithm of the longest chain.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
-from ledgermill.operators.joins import lookup, size_of
+from ledgermill.operators.joins import lookup
+from ledgermill.operators.sizing import size_of
 from ledgermill.session import materialize, materialize_and_measure
 
 _BOTH_ENDS = "stack(2, low, high, high, low) AS (node, neighbour)"
@@ -73,7 +75,8 @@ def _merge(
 
 def _named_groups(members: DataFrame, name: str) -> DataFrame:
     """Per ``leader``, its group's smallest account as ``<name>_rk``, and ``<name>_size``."""
-    return members.groupBy("leader").agg(*named(**{f"{name}_rk": "min(node)", f"{name}_size": "count(*)"}))
+    description = {f"{name}_rk": "min(node)", f"{name}_size": "count(*)"}
+    return members.groupBy("leader").agg(*named(**description))
 
 
 def _pick_by_hash(links: DataFrame) -> DataFrame:
@@ -99,7 +102,8 @@ def _pick_by_modularity(links: DataFrame, postings: int) -> DataFrame:
 
     The excess is scaled by both nodes' volumes, so that a hub does not swallow whoever pays it.
     """
-    volumes = links.selectExpr(_BOTH_ENDS, "weight").groupBy("node").agg(*named(volume="sum(weight)"))
+    ends = links.selectExpr(_BOTH_ENDS, "weight")
+    volumes = ends.groupBy("node").agg(*named(volume="sum(weight)"))
     offers = (
         _at_both_ends(links, volumes, "volume", size_of(links))
         .selectExpr("*", "double(low_volume) * high_volume AS volumes")
@@ -128,11 +132,12 @@ def communities(postings: DataFrame, min_gain: float = 0.002) -> DataFrame:
     side is in it too, postings from an account to itself aside.
     """
     between_two = postings.where("debet_account_rk != credit_account_rk").count()
-    members, links = _merge(postings, lambda links: _pick_by_modularity(links, between_two), min_gain)
+    members, links = _merge(postings, partial(_pick_by_modularity, postings=between_two), min_gain)
+    internal = "sum(IF(node = neighbour, weight, 0))"
     shares = (
         links.selectExpr(_BOTH_ENDS, "weight")
         .groupBy(*named(leader="node"))
-        .agg(*named(internal_share="coalesce(try_divide(sum(IF(node = neighbour, weight, 0)), sum(weight)), 1)"))
+        .agg(*named(internal_share=f"coalesce(try_divide({internal}, sum(weight)), 1)"))
     )
     described = _named_groups(members, "community").join(shares, "leader")
     return lookup(members, described, ["leader"], table_size=size_of(links)).selectExpr(

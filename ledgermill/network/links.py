@@ -1,4 +1,4 @@
-"""A fixed table of links that an iterative job follows again and again."""
+"""The links between accounts, and following them again and again."""
 
 from __future__ import annotations
 
@@ -8,7 +8,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.joins import Salting, fits_broadcast
+from ledgermill.operators.joins import Salting
+from ledgermill.operators.sizing import fits_broadcast
+
+
+def daily_payments(postings: DataFrame) -> DataFrame:
+    """Once per day, each ``source`` account that pays a positive amount to another, ``target``."""
+    return (
+        postings.where("debet_amount > 0 AND debet_account_rk != credit_account_rk")
+        .selectExpr("oper_date", "debet_account_rk AS source", "credit_account_rk AS target")
+        .distinct()
+    )
 
 
 @contextmanager

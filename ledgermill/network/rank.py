@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
 from ledgermill.network.links import following
-from ledgermill.operators.joins import lookup, size_of
+from ledgermill.operators.joins import lookup
 from ledgermill.operators.legs import posting_legs
+from ledgermill.operators.sizing import size_of
 from ledgermill.session import materialize, materialize_and_measure
 
 _STEPS_PER_PASS = 5
@@ -20,7 +21,7 @@ _STEPS_PER_PASS = 5
 
 def _unused_key(accounts: DataFrame) -> int:
     """A key that no account has. There is always one next to some account's key."""
-    nearby = accounts.selectExpr("explode(array(try_add(source, -1), try_add(source, 1))) AS source")
+    nearby = accounts.selectExpr("stack(2, try_add(source, -1), try_add(source, 1)) AS source")
     return nearby.dropna().join(accounts, "source", "left_anti").first()[0]
 
 
@@ -55,23 +56,23 @@ def flow_rank(postings: DataFrame, steps: int = 20, damping: float = 0.85) -> Da
     without outgoing links passes its score evenly to all.
     """
     out_links = "count_if(is_debit AND account_rk != counterparty_rk)"
-    accounts, count = materialize_and_measure(
-        posting_legs(postings).groupBy(*named(source="account_rk")).agg(*named(out_links=out_links)),
-        "count(*)",
-    )
+    by_account = posting_legs(postings).groupBy(*named(source="account_rk"))
+    linked = by_account.agg(*named(out_links=out_links))
+    accounts, count = materialize_and_measure(linked, "count(*)")
     if not count:
         return accounts.selectExpr("source AS account_rk", "0D AS score")
 
     floor = f"{_unused_key(accounts)}L"
     transitions = materialize(_transitions(postings, accounts, count, floor, damping))
-    state = postings.sparkSession.sql(f"SELECT {floor} AS source, 1D / {count} AS value")
+    state = accounts.selectExpr("source", f"1D / {count} AS value")
     with following(transitions, size_of(accounts)) as follow:
         for step in range(1, steps + 1):
-            state = follow(state).groupBy(*named(source="target")).agg(*named(value="sum(value * weight)"))
+            by_target = follow(state).groupBy(*named(source="target"))
+            state = by_target.agg(*named(value="sum(value * weight)"))
             if step % _STEPS_PER_PASS == 0 or step == steps:
                 state = materialize(state)
 
-    floor_value = state.where(f"source = {floor}").first()["value"]
+    floor_value = state.where(f"source = {floor}").selectExpr("coalesce(sum(value), 0)").first()[0]
     return accounts.join(state, "source", "left").selectExpr(
         "source AS account_rk", f"{floor_value!r}D + coalesce(value, 0) AS score"
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
-from ledgermill.network.links import following
-from ledgermill.operators.joins import lookup, size_of
+from ledgermill.network.links import daily_payments, following
+from ledgermill.operators.joins import lookup
+from ledgermill.operators.sizing import size_of
 from ledgermill.session import materialize, materialize_and_measure
 
 _HOPS_PER_PASS = 3
@@ -36,18 +38,24 @@ def _first_shortcuts(hops: DataFrame, reached: DataFrame) -> DataFrame:
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Extend each shortcut by the first one that leaves where it arrives. Their number cannot grow."""
-    onward = shortcuts.selectExpr(
-        "source AS target", "departs AS next_departs", "arrives AS next_arrives", "target AS next_target"
-    )
+    """Extend each shortcut by the first that leaves where it arrives. Their number cannot grow."""
+    onward = shortcuts.selectExpr("source AS target", "struct(departs, arrives, target) AS onward")
     return (
-        lookup(shortcuts, onward, ["target"], condition="next_departs >= arrives")
+        lookup(shortcuts, onward, ["target"], condition="onward.departs >= arrives")
         .groupBy("source", "departs")
-        .agg(
-            *named(
-                arrives="min_by(next_arrives, next_departs)", target="min_by(next_target, next_departs)"
-            )
-        )
+        .agg(*named(onward="min(onward)"))
+        .select("source", "departs", "onward.arrives", "onward.target")
+    )
+
+
+def _improve(reached: DataFrame, arrivals: list[DataFrame]) -> DataFrame:
+    """Take in new arrivals, and mark as ``improved`` the accounts that are now reached sooner."""
+    known = reached.selectExpr("source", "reached_on", "reached_on AS known")
+    return (
+        reduce(DataFrame.unionByName, arrivals)
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("source")
+        .agg(*named(reached_on="min(reached_on)", improved="NOT min(reached_on) <=> min(known)"))
     )
 
 
@@ -61,31 +69,24 @@ def earliest_arrivals(postings: DataFrame, sources: DataFrame) -> DataFrame:
     shortcuts that double in length with every pass carry it down long chains. They only stand for
     real chains, and the search still ends only when single hops improve nothing, so it is exact.
     """
-    hops = materialize(
-        postings.where("debet_amount > 0 AND debet_account_rk != credit_account_rk")
-        .selectExpr("debet_account_rk AS source", "credit_account_rk AS target", "oper_date AS departs")
-        .distinct()
-    ).selectExpr("*", "departs AS arrives")
-    reached = materialize(sources.selectExpr("account_rk AS source", "reached_on", "true AS improved"))
-    shortcuts = None
+    hops = materialize(daily_payments(postings)).selectExpr(
+        "source", "target", "oper_date AS departs", "oper_date AS arrives"
+    )
+    start = sources.selectExpr("account_rk AS source", "reached_on", "true AS improved")
+    reached, shortcuts = materialize(start), None
 
     with following(hops, size_of(hops) + size_of(reached)) as follow:
         for passes in count(1):
-            found = reached.selectExpr("source", "reached_on", "reached_on AS known_since")
-            frontier = reached.where("improved").drop("improved")
-            for _ in range(_HOPS_PER_PASS):
-                frontier = _arrivals(follow(frontier))
-                found = found.unionByName(frontier, allowMissingColumns=True)
+            arrivals = [_arrivals(follow(reached.where("improved")))]
+            while len(arrivals) < _HOPS_PER_PASS:
+                arrivals.append(_arrivals(follow(arrivals[-1])))
             if passes > _PASSES_WITHOUT_SHORTCUTS:
                 shortcuts = materialize(
                     _first_shortcuts(hops, reached) if shortcuts is None else _doubled(shortcuts)
                 )
-                leaps = _arrivals(shortcuts.join(reached, "source"))
-                found = found.unionByName(leaps, allowMissingColumns=True)
-
-            best = named(reached_on="min(reached_on)", improved="NOT min(reached_on) <=> min(known_since)")
+                arrivals.append(_arrivals(shortcuts.join(reached, "source")))
             reached, improved = materialize_and_measure(
-                found.groupBy("source").agg(*best), "count_if(improved)"
+                _improve(reached, arrivals), "count_if(improved)"
             )
             if not improved:
                 return reached.selectExpr("source AS account_rk", "reached_on")

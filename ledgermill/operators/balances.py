@@ -31,7 +31,7 @@ _ROUBLE_VALUE = f"balance_out * {rate_or_one('reduced_cource')}"
 
 
 def _currency_timelines(dimensions: Dimensions) -> History:
-    """Currency versions and rate rows (``is_rate``), each with whether it ``overlaps`` an earlier."""
+    """Currency versions and rate rows (``is_rate``), marked where they overlap their own kind."""
     currencies, rates = dimensions.currencies, dimensions.rates
     rows = currencies.versions.selectExpr("currency_rk", "false AS is_rate", START, END).union(
         rates.versions.selectExpr("currency_rk", "true", START, END)
@@ -41,7 +41,7 @@ def _currency_timelines(dimensions: Dimensions) -> History:
 
 
 def _sound_currencies(dimensions: Dimensions) -> History:
-    """The unbroken runs of days on which a currency is in force, for currencies without overlaps."""
+    """The unbroken runs of days on which each currency without overlaps is in force."""
     timelines = _currency_timelines(dimensions)
     versions = timelines.versions.selectExpr(
         "*", "bool_or(overlaps_earlier) OVER (PARTITION BY currency_rk) AS is_ambiguous"
@@ -144,7 +144,8 @@ def running_balances(
         )
     )
     days = steps.selectExpr("*", f"explode({days_from_to('holds_from', 'holds_until')}) AS day")
-    return days.selectExpr(*runs.columns, "day", "IF(day >= moved_on, after, before) AS balance_out")
+    balance = "IF(day >= moved_on, after, before)"
+    return days.selectExpr(*runs.columns, "day", f"{balance} AS balance_out")
 
 
 def _runs(stored: DataFrame, currencies: History, period: Period) -> DataFrame:
@@ -182,7 +183,11 @@ def _runs(stored: DataFrame, currencies: History, period: Period) -> DataFrame:
 
 
 def _roll(runs: DataFrame, turnover: DataFrame, rates: History, keep_stored: bool) -> DataFrame:
-    """The days of the runs as mart rows. The eve of a run stands for the row that it started from."""
+    """The days of the runs as mart rows.
+
+    The eve of a run stands for the stored row that it started from. That row keeps its rouble
+    value, or is valued on its own date if it has none yet.
+    """
     net_debit = "coalesce(debet_amount, 0) - coalesce(credit_amount, 0)"
     movements = turnover.selectExpr("account_rk", "on_date", f"{net_debit} AS net_debit")
     rows = running_balances(runs, movements, ["account_rk", "stored_on"], keep_stored).selectExpr(

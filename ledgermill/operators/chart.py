@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgermill.operators.history import History
 from ledgermill.operators.intervals import END, START
-from ledgermill.operators.joins import size_of
+from ledgermill.operators.sizing import size_of
 
 
 def chart_history(chart: DataFrame) -> History:

@@ -32,20 +32,27 @@ def cell_rules(table: Table) -> list[CellRule]:
             rules.append(CellRule(cell, "bad_date", unreadable))
         if field.length is not None:
             overlong = f"length(rtrim({cell})) > {field.length}"
-            rules.append(CellRule(cell, "too_long" if field.strict else "cut", overlong, field.strict))
+            name = "too_long" if field.strict else "cut"
+            rules.append(CellRule(cell, name, overlong, rejects_load=field.strict))
     return rules
 
 
 def cell_fault(table: Table) -> str:
     """SQL describing the first cell that keeps a staged row from loading; null if there is none."""
     branches = " ".join(
-        f"WHEN {rule.broken} THEN concat_ws(': ', '{rule.name} in {rule.column}', string({rule.column}))"
+        f"WHEN {rule.broken}"
+        f" THEN concat_ws(': ', '{rule.name} in {rule.column}', string({rule.column}))"
         for rule in cell_rules(table)
         if rule.rejects_load
     )
     return f"CASE {branches} END"
 
 
+def record_fault(table: Table) -> str:
+    """:func:`cell_fault` for a staged feed record, which may also have an unreadable number."""
+    return f"coalesce(unreadable, {cell_fault(table)})"
+
+
 def _stored_value(field: Field) -> str:
     if field.type == "date":
         return parse_date(field.name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from ledgermill.functions.dates import covers
 from ledgermill.operators import intervals
 from ledgermill.operators.intervals import END, START
-from ledgermill.operators.joins import lookup, size_of
+from ledgermill.operators.joins import lookup
 from ledgermill.operators.merge import latest
+from ledgermill.operators.sizing import fits_broadcast, size_of
 from ledgermill.schema import ACCOUNTS, CURRENCIES, RATES, Table
 
 _RATE_SLOTS = 128
@@ -65,6 +67,18 @@ class History:
         """The history of being in force at all: one version per unbroken run of covered days."""
         return replace(self, versions=intervals.spans(self.versions, [self.key]))
 
+    @cached_property
+    def _slotted_size(self) -> int:
+        """A bound on the bytes once each version is repeated for every slot that it reaches.
+
+        The repeats are counted only if their worst case alone would prevent a broadcast.
+        """
+        spark, worst_case = self.versions.sparkSession, self.size * self.slots
+        if fits_broadcast(spark, worst_case) or not fits_broadcast(spark, self.size):
+            return worst_case
+        repeats = f"ceil(avg(least(datediff({END}, {START}) + 1, {self.slots})))"
+        return self.size * (intervals.non_empty(self.versions).selectExpr(repeats).first()[0] or 0)
+
     def attach(
         self,
         rows: DataFrame,
@@ -98,7 +112,7 @@ class History:
             keys,
             how,
             condition=f"{day} BETWEEN _from AND _to",
-            table_size=self.size * self.slots,
+            table_size=self._slotted_size,
             skewed=skewed,
             key_source=key_source,
         ).drop("_from", "_to", "_slot")

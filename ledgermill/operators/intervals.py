@@ -122,7 +122,8 @@ def resolve_overlaps(versions: DataFrame, key: str) -> DataFrame:
         .join(holes, key)
         .where(f"{START} < hole_start AND hole_start <= {END}")
     )
-    filled = f"max({END}) OVER (PARTITION BY {key}, hole_start ORDER BY {START} DESC {_EARLIER_ROWS})"
+    by_hole = f"PARTITION BY {key}, hole_start ORDER BY {START} DESC"
+    filled = f"max({END}) OVER ({by_hole} {_EARLIER_ROWS})"
     later_turns = fillers.selectExpr("*", f"{filled} AS filled_until").selectExpr(
         key,
         f"coalesce(filled_until + 1, hole_start) AS {START}",

@@ -9,30 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_SETTING = "spark.ledgermill.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+from ledgermill.operators.sizing import fits_broadcast, size_of
 
 _HOT_KEY_SAMPLE = 0.01
 _HOT_KEY_SHARE = 0.001
 
 
-def size_of(rows: DataFrame) -> int:
-    """The bytes of ``rows`` by Spark's statistics, without running a job.
-
-    For a table, and filters or aggregates over one, this follows from its files. It overstates a
-    join and ignores ``explode``, so the callers that use those state a bound of their own.
-    """
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether that many bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-
-
 @dataclass(frozen=True)
 class Salting:
     """Spreads the rows of hot keys over many partitions through an extra join key, ``_salt``."""
@@ -95,5 +80,6 @@ def lookup(
         rows, table, keys = salting.scatter(rows), salting.replicate(table), [*keys, "_salt"]
     renamed = {key: f"_table_{key}" for key in keys}
     matches = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(f"{matches} AND ({condition})"), how)
+    table = table.withColumnsRenamed(renamed)
+    joined = rows.join(table, F.expr(f"{matches} AND ({condition})"), how)
     return joined.drop(*renamed.values(), "_salt")

@@ -20,8 +20,8 @@ def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     incoming = rows.withColumnsRenamed(renamed).selectExpr("*", "true AS _supplied")
     return stored.join(incoming, list(key), "full").selectExpr(
         *(
-            f"IF(_supplied, {renamed[column]}, {column}) AS {column}" if column in renamed else column
-            for column in stored.columns
+            f"IF(_supplied, {renamed[name]}, {name}) AS {name}" if name in renamed else name
+            for name in stored.columns
         )
     )
 

@@ -13,6 +13,15 @@ class Period:
     first: date
     last: date
 
+    def __str__(self) -> str:
+        return f"{self.first}/{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read ``2018-01-01/2018-01-31``, or a single day."""
+        first, _, last = text.partition("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last or first))
+
     @classmethod
     def of_day(cls, day: date) -> Period:
         """The period that holds just one day."""

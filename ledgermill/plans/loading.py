@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
 from ledgermill.functions.dates import is_among
-from ledgermill.operators.conform import cell_fault, conform, row_faults
+from ledgermill.operators.conform import cell_fault, conform, record_fault, row_faults
 from ledgermill.operators.history import TableSource
 from ledgermill.operators.merge import latest, upsert
 from ledgermill.plans.run_log import FAILURE, SUCCESS, Entry, logged_step
@@ -132,16 +132,17 @@ def _verdicts(rows: Mapping[Table, DataFrame]) -> list[Verdict]:
 
 def validate_deliveries(source: TableSource, tables: Sequence[Table] = tuple(DELIVERIES)) -> Load:
     """Judge the staged deliveries of ``tables``. Identical rows of a delivery count once."""
-    rows = {
-        table: conform(
-            source.read(DELIVERIES[table]).distinct(),
-            table,
-            "delivery_date",
-            f"{cell_fault(table)} AS fault",
-        )
-        for table in tables
-    }
-    return Load(rows, _verdicts(rows))
+
+    def judged(staged: DataFrame, table: Table) -> DataFrame:
+        return conform(staged, table, "delivery_date", f"{cell_fault(table)} AS fault")
+
+    rows, checked = {}, {}
+    for table in tables:
+        staged = source.read(DELIVERIES[table])
+        rows[table] = judged(staged.distinct(), table)
+        # Without a key, repeats cannot be a fault, so the check needs no shuffle to drop them.
+        checked[table] = rows[table] if table.key else judged(staged, table)
+    return Load(rows, _verdicts(checked))
 
 
 def validate_feeds(warehouse: Warehouse, tables: Sequence[Table] = DETAIL_TABLES) -> Load:
@@ -152,7 +153,7 @@ def validate_feeds(warehouse: Warehouse, tables: Sequence[Table] = DETAIL_TABLES
             warehouse.read(STAGED_FEEDS[table]),
             table,
             f"DATE'{today}' AS delivery_date",
-            f"coalesce(unreadable, {cell_fault(table)}) AS fault",
+            f"{record_fault(table)} AS fault",
         )
         for table in tables
     }

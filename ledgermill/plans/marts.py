@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermill.operators.balances import ambiguous_accounts, opening_balances, roll_balances
 from ledgermill.operators.history import Dimensions
@@ -12,7 +14,14 @@ from ledgermill.operators.merge import latest_before
 from ledgermill.operators.turnover import daily_turnover
 from ledgermill.period import Period
 from ledgermill.plans.run_log import logged_days, logged_step, unfinished_part
-from ledgermill.schema import AMBIGUOUS_ACCOUNTS, BALANCES, POSTINGS, SUPPLIED_BALANCES, TURNOVER
+from ledgermill.schema import (
+    AMBIGUOUS_ACCOUNTS,
+    BALANCES,
+    CARRIED_BALANCES,
+    POSTINGS,
+    SUPPLIED_BALANCES,
+    TURNOVER,
+)
 from ledgermill.session import side_by_side
 from ledgermill.sources.warehouse import Warehouse
 
@@ -38,14 +47,28 @@ def seed_balances(warehouse: Warehouse) -> None:
         dimensions = Dimensions.read_from(warehouse)
         changes.create(BALANCES, opening_balances(warehouse.read(SUPPLIED_BALANCES), dimensions))
         changes.replace(AMBIGUOUS_ACCOUNTS, ambiguous_accounts(dimensions))
+        changes.drop(CARRIED_BALANCES)
+
+
+def _carried_to(warehouse: Warehouse, day: date) -> DataFrame:
+    """Each account's last row of the balance mart before the day, however old.
+
+    The last roll has stored the same for its own first day. Unless this day is earlier, only the
+    mart's days since then are read, so the daily job does not slow down as history grows.
+    """
+    for since in warehouse.days(CARRIED_BALANCES):
+        if since <= day:
+            newer = warehouse.read(BALANCES, Period(since, day).days[:-1])
+            carried = warehouse.read(CARRIED_BALANCES).drop("carried_to")
+            return latest_before(carried.unionByName(newer), day)
+    return latest_before(warehouse.read(BALANCES), day)
 
 
 def rolled_days(warehouse: Warehouse, period: Period, keep_stored: bool = True) -> DataFrame:
     """The period's rows of the balance mart as rolling it from the stored marts leaves them."""
     if not warehouse.has(BALANCES):
         raise FileNotFoundError(f"table {BALANCES} does not exist: seed it first")
-    mart = warehouse.read(BALANCES)
-    stored = latest_before(mart, period.first).unionByName(mart.where(period.holds("on_date")))
+    stored = _carried_to(warehouse, period.first).unionByName(warehouse.read(BALANCES, period.days))
     turnover = warehouse.read(TURNOVER, period.days)
     rolled = roll_balances(stored, turnover, Dimensions.read_from(warehouse), period, keep_stored)
     return rolled.where(period.holds("on_date"))
@@ -56,8 +79,10 @@ def write_balances(warehouse: Warehouse, period: Period) -> None:
 
     ``dm.ambiguous_accounts`` is brought up to date with the accounts that could not be rolled.
     """
+    carried = _carried_to(warehouse, period.first).withColumn("carried_to", F.lit(period.first))
     with warehouse.changes() as changes:
         changes.replace_days(BALANCES, rolled_days(warehouse, period), period.days)
+        changes.replace(CARRIED_BALANCES, carried)
         changes.replace(AMBIGUOUS_ACCOUNTS, ambiguous_accounts(Dimensions.read_from(warehouse)))
 
 

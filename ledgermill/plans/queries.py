@@ -119,7 +119,7 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(
             "table_name",
             f"'{FAILURE if load.rejections else SUCCESS}' AS status",
-            *(f"coalesce({count}, 0) AS {count}" for count in ("staged_rows", "inserted", "updated")),
+            *(f"coalesce({name}, 0) AS {name}" for name in ("staged_rows", "inserted", "updated")),
             "rows_after",
         )
     )

@@ -68,15 +68,18 @@ def rate_change_impact(
         "left_semi",
         table_size=old_rates.size + new_rates.size,
     )
-    affected = replace(accounts, versions=accounts.versions.join(exposed, "account_rk", "left_semi"))
-    old, new = (
-        daily_turnover(postings, replace(dimensions, accounts=affected, rates=rates), period).selectExpr(
+    versions = accounts.versions.join(exposed, "account_rk", "left_semi")
+    affected = replace(accounts, versions=versions)
+
+    def valued(state: str, rates: History) -> DataFrame:
+        at_rates = Dimensions(affected, dimensions.currencies, rates)
+        return daily_turnover(postings, at_rates, period).selectExpr(
             *TURNOVER.key,
             f"credit_amount_rub AS {state}_credit_rub",
             f"debet_amount_rub AS {state}_debet_rub",
         )
-        for state, rates in (("old", old_rates), ("new", new_rates))
-    )
+
+    old, new = valued("old", old_rates), valued("new", new_rates)
     return (
         old.join(new, list(TURNOVER.key))
         .where("NOT (old_credit_rub <=> new_credit_rub AND old_debet_rub <=> new_debet_rub)")

@@ -30,7 +30,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .selectExpr(*FILE, "place", f"{text.cell_value('get(raw_cells, place)')} AS cell")
     )
     needs = f"""CASE
-        WHEN {text.is_integer('cell')} THEN IF(try_cast(cell AS bigint) IS NULL, {_STRING}, {_BIGINT})
+        WHEN {text.is_integer('cell')} THEN nvl2(try_cast(cell AS bigint), {_BIGINT}, {_STRING})
         WHEN cell IS NULL OR {text.is_number('cell')} THEN {_DOUBLE}
         ELSE {_STRING}
     END"""
@@ -69,7 +69,7 @@ def cell_violations(staged: DataFrame, table: Table) -> DataFrame:
 
 
 def key_conflicts(staged: DataFrame, table: Table) -> DataFrame:
-    """The keys that one delivery supplies in several ``variants``, rows being compared as staged."""
+    """The keys that one delivery supplies in several ``variants``, rows compared as staged."""
     key_id, key_date = table.key
     return (
         staged.groupBy(staged.columns)

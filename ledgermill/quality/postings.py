@@ -12,8 +12,9 @@ from ledgermill.functions.money import exact_total, total
 from ledgermill.operators import intervals
 from ledgermill.operators.history import Dimensions, History
 from ledgermill.operators.intervals import END, START
-from ledgermill.operators.joins import lookup, size_of
+from ledgermill.operators.joins import lookup
 from ledgermill.operators.legs import counted_postings, posting_legs
+from ledgermill.operators.sizing import size_of
 from ledgermill.session import materialize
 
 

@@ -96,7 +96,9 @@ def daily_double_entry_check(
     return reconciliation.double_entry_totals(ledger.postings, ledger.turnover(period), period)
 
 
-def balance_coverage_gaps(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
+def balance_coverage_gaps(
+    spark: SparkSession, data_dir: str, period: Period = JANUARY
+) -> DataFrame:
     """The accounts with turnover on days for which they have no balance, and why."""
     ledger = Ledger.open(spark, data_dir)
     return reconciliation.balance_coverage_gaps(*ledger.marts(period), ledger.dimensions)

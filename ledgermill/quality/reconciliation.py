@@ -60,7 +60,9 @@ def double_entry_totals(postings: DataFrame, turnover: DataFrame, period: Period
         .agg(*named(postings="count(*)"))
     )
     turned_over = turnover.groupBy(*named(day="on_date")).agg(
-        *named(accounts="count(*)", debet=total("debet_amount_rub"), credit=total("credit_amount_rub"))
+        *named(
+            accounts="count(*)", debet=total("debet_amount_rub"), credit=total("credit_amount_rub")
+        )
     )
     first_day = postings.sparkSession.sql(f"SELECT DATE'{period.first}' AS day")
     # Each day's totals count towards that day and all later ones, which also yields the empty days.

@@ -50,7 +50,8 @@ def dormant_accounts(
 def top_accounts(turnover: DataFrame, places: int = 20) -> DataFrame:
     """Each day's accounts with the largest rouble turnover, and their share of the whole day."""
     both_sides = "coalesce(debet_amount_rub, 0) + coalesce(credit_amount_rub, 0)"
-    sizes = turnover.selectExpr("on_date", "account_rk", f"CAST({both_sides} AS {TOTAL}) AS turnover_rub")
+    size = named(turnover_rub=f"CAST({both_sides} AS {TOTAL})")
+    sizes = turnover.select("on_date", "account_rk", *size)
     day_totals = sizes.groupBy("on_date").agg(*named(day_total=total("turnover_rub")))
     return (
         first_per_group(sizes, "on_date", "turnover_rub DESC, account_rk", places)

@@ -88,6 +88,8 @@ def currency_positions(balances: DataFrame, accounts: History, period: Period) -
 def average_balances(balances: DataFrame, period: Period) -> DataFrame:
     """Per account, the mean, lowest and highest of the balances that it has in the period."""
     lowest = "min(balance_out) OVER (PARTITION BY account_rk)"
+    is_lowest = """balance_out = lowest
+        OR (balance_out - lowest < 1e-8 AND round(balance_out, 8) = round(lowest, 8))"""
     return (
         balances.where(f"{period.holds('on_date')} AND balance_out IS NOT NULL")
         .selectExpr("*", f"{lowest} AS lowest")
@@ -99,7 +101,7 @@ def average_balances(balances: DataFrame, period: Period) -> DataFrame:
                 avg_balance_rub="avg(balance_out_rub)",
                 min_balance="min(balance_out)",
                 max_balance="max(balance_out)",
-                min_date="min(on_date) FILTER (WHERE balance_out = lowest)",
+                min_date=f"min(on_date) FILTER (WHERE {is_lowest})",
             )
         )
     )

@@ -18,7 +18,7 @@ _PAIR = {
 
 
 def bilateral_netting(postings: DataFrame) -> DataFrame:
-    """Per day and pair of accounts that paid each other, the ``net`` on the lower account's side."""
+    """Per day and two accounts that paid each other, the ``net`` on the lower account's side."""
     return (
         postings.where(_BETWEEN_TWO)
         .groupBy("oper_date", *named(**_PAIR))
@@ -91,7 +91,9 @@ def reversed_postings(postings: DataFrame, within_days: int = 7) -> DataFrame:
     )
 
 
-def recurring_payments(postings: DataFrame, every_days: int = 7, min_payments: int = 3) -> DataFrame:
+def recurring_payments(
+    postings: DataFrame, every_days: int = 7, min_payments: int = 3
+) -> DataFrame:
     """Runs of one amount between the same two accounts, each payment ``every_days`` after the last.
 
     Dates that are a whole number of intervals apart share a phase. Within a phase, the dates of a

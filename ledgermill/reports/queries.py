@@ -62,7 +62,9 @@ def form_101_rounded(spark: SparkSession, data_dir: str, period: Period = JANUAR
     return _filed_form(Ledger.open(spark, data_dir), period)
 
 
-def ledger_turnover_rollup(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
+def ledger_turnover_rollup(
+    spark: SparkSession, data_dir: str, period: Period = JANUARY
+) -> DataFrame:
     """The period's rouble turnover with subtotals at every level of the chart of accounts."""
     ledger = Ledger.open(spark, data_dir)
     return ledgers.turnover_rollup(ledger.turnover(period), ledger.accounts, ledger.chart)
@@ -98,7 +100,9 @@ def currency_position_daily(
     return balances.currency_positions(ledger.balances(period), ledger.accounts, period)
 
 
-def average_daily_balance(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
+def average_daily_balance(
+    spark: SparkSession, data_dir: str, period: Period = JANUARY
+) -> DataFrame:
     """Each account's average, lowest and highest balance: the basis for interest and fees."""
     return balances.average_balances(Ledger.open(spark, data_dir).balances(period), period)
 
@@ -125,7 +129,9 @@ def negative_balance_spells(
 def dormant_accounts(spark: SparkSession, data_dir: str, day: date = JANUARY.last) -> DataFrame:
     """The open accounts without a posting for thirty days, with their last activity and balance."""
     ledger = Ledger.open(spark, data_dir)
-    return activity.dormant_accounts(ledger.accounts, ledger.postings, ledger.supplied_balances, day)
+    return activity.dormant_accounts(
+        ledger.accounts, ledger.postings, ledger.supplied_balances, day
+    )
 
 
 def top_accounts_by_turnover(

@@ -16,7 +16,9 @@ from ledgermill.operators.joins import lookup
 from ledgermill.period import Period
 
 
-def accounts_in_force(accounts: History, currencies: History, chart: History, day: date) -> DataFrame:
+def accounts_in_force(
+    accounts: History, currencies: History, chart: History, day: date
+) -> DataFrame:
     """Every account that is open on the day, with its currency's letters and its chart entry."""
     letters = currencies.as_of(day).select("currency_rk", "code_iso_char")
     entries = chart.as_of(day).select("ledger_code", "ledger_account", "ledger_account_name")

@@ -55,7 +55,9 @@ def trial_balance(
     lines = per_account.groupBy(*line).agg(*named(**sums))
     chapters = chart.as_of(period.last).select("ledger_code", "chapter")
     heading = named(
-        from_date=f"DATE'{period.first}'", to_date=f"DATE'{period.last}'", ledger_account="ledger_code"
+        from_date=f"DATE'{period.first}'",
+        to_date=f"DATE'{period.last}'",
+        ledger_account="ledger_code",
     )
     return (
         lookup(lines, chapters, ["ledger_code"], "left", table_size=chart.size)
@@ -77,5 +79,5 @@ def file_form(warehouse: Warehouse, form: DataFrame, period: Period) -> DataFram
     with logged_step(warehouse, FORM_101.layer, FORM_101.name) as entries:
         with warehouse.changes() as changes:
             changes.merge(FORM_101, form, replace_period, [period.first])
-        entries.append(Entry(FORM_101.layer, FORM_101.name, message=f"{period.first}/{period.last}"))
+        entries.append(Entry(FORM_101.layer, FORM_101.name, message=str(period)))
     return warehouse.read(FORM_101).where(_of_period(period))

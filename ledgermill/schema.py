@@ -240,6 +240,15 @@ BALANCES = Table(
     day="on_date",
 )
 
+# Each account's last row of the balance mart before ``carried_to``, the first day of the last roll.
+CARRIED_BALANCES = Table(
+    MART,
+    "carried_balances",
+    (*BALANCES.fields, Field("carried_to", "date")),
+    key=("account_rk",),
+    day="carried_to",
+)
+
 AMBIGUOUS_ACCOUNTS = Table(
     MART,
     "ambiguous_accounts",

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_scratch_made: ContextVar[list[str] | None] = ContextVar("scratch_made", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it.
@@ -35,7 +39,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/ledgermill/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/ledgermill/{purpose}-{uuid.uuid4().hex}"
+    if (made := _scratch_made.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that were made in it, and nothing else.
+
+    Results computed in the block must be stored or collected before it ends.
+    """
+    made: list[str] = []
+    outer = _scratch_made.set(made)
+    try:
+        yield
+    finally:
+        _scratch_made.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -64,5 +88,8 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

@@ -7,7 +7,7 @@ write goes to a new folder, and a numbered JSON listing says which folders make
     <root>/dm/account_turnover_f/batch=<id>/on_date=2018-01-15/part-*.parquet
 
 A job's changes become visible when its listing appears; a job that dies sooner changes nothing.
-Nothing is ever deleted here: :meth:`Warehouse.obsolete_folders` tells a retention job what may go.
+Nothing is ever deleted here: :meth:`Warehouse.obsolete_paths` tells a retention job what may go.
 One process writes at a time, though its threads and streams may change different tables at once.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import is_among
 from ledgermill.operators.merge import upsert
+from ledgermill.operators.sizing import fits_broadcast, input_size_of
 from ledgermill.schema import DETAIL, LOGS, MART, STAGE, Table
 from ledgermill.session import side_by_side
 from ledgermill.sources.files import Folder
@@ -67,6 +68,18 @@ def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
+def _group_days(rows: DataFrame, day: str) -> DataFrame:
+    """Bring each day's rows together, so that a quiet day becomes one file.
+
+    Rebalancing also splits a busy day over many tasks. It goes by bytes alone, though, and would
+    leave all the files of a small write to a single task.
+    """
+    spark = rows.sparkSession
+    if fits_broadcast(spark, input_size_of(rows)):
+        return rows.repartition(spark.sparkContext.defaultParallelism, day)
+    return rows.hint("rebalance", F.col(day))
+
+
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days that occur in a column. The calendar bounds their number, however many rows."""
     return [day for (day,) in rows.select(column).distinct().collect()]
@@ -95,6 +108,10 @@ class Warehouse:
         """Whether the table exists, with or without rows."""
         return str(table) in self._listing.tables
 
+    def days(self, table: Table) -> list[date]:
+        """The days that a partitioned table has folders for, in order."""
+        return sorted({_day_of(folder) for folder in self._listing.content(table).folders})
+
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """A table's rows, or only its partitions for ``days``. A missing table reads as empty.
 
@@ -126,17 +143,17 @@ class Warehouse:
         """The number of the stream's last micro-batch that the tables contain, or -1."""
         return self._listing.stream_batches.get(stream, -1)
 
-    def obsolete_folders(self) -> list[str]:
-        """The written folders that no table uses any more, or never did.
+    def obsolete_paths(self) -> list[str]:
+        """The older listings, and the written folders that no table uses any more or ever did.
 
         They may be removed when no job is writing and no reader holds an older snapshot.
         """
-        return [
-            f"{self.root.path}/{layer}/{name}/{folder}"
-            for layer in (STAGE, DETAIL, MART, LOGS)
-            for name in self.root.names_in(layer)
-            for folder in self._unused_folders(layer, name)
-        ]
+        obsolete = [f"listings/{name}" for name in self.root.names_in("listings")[:-1]]
+        current = self.reopen()
+        for layer in (STAGE, DETAIL, MART, LOGS):
+            for name in self.root.names_in(layer):
+                obsolete += [f"{layer}/{name}/{f}" for f in current._unused_folders(layer, name)]
+        return [f"{self.root.path}/{path}" for path in obsolete]
 
     def _unused_folders(self, layer: str, name: str) -> Iterator[str]:
         used = set(self._listing.tables.get(f"{layer}.{name}", _Content()).folders)
@@ -165,20 +182,19 @@ class Warehouse:
                 text = json.dumps(asdict(listing))
                 self.root.create_text(f"listings/{listing.version:010}.json", text)
             except FileExistsError as error:
-                raise ConcurrentChange(f"another process has written to {self.root.path}") from error
+                raise ConcurrentChange(f"another process wrote to {self.root.path}") from error
             self._listing = listing
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to a new folder of the table, and name the folders that hold its files."""
         batch = f"batch={uuid.uuid4().hex}"
         folder = f"{table.layer}/{table.name}/{batch}"
+        path = f"{self.root.path}/{folder}"
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
         if table.day is None:
-            rows.write.parquet(f"{self.root.path}/{folder}")
+            rows.write.parquet(path)
             return [batch]
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        by_day = rows.hint("rebalance", F.col(table.day)).write.partitionBy(table.day)
-        by_day.parquet(f"{self.root.path}/{folder}")
+        _group_days(rows, table.day).write.partitionBy(table.day).parquet(path)
         return [f"{batch}/{day}" for day in self.root.names_in(folder)]
 
 
@@ -276,5 +292,5 @@ class Changes:
             version=listing.version + 1,
             resets=listing.resets + self._is_reset,
             tables={name: content for name, content in tables.items() if content is not None},
-            stream_batches=({} if self._is_reset else listing.stream_batches) | self._stream_batches,
+            stream_batches={} if self._is_reset else listing.stream_batches | self._stream_batches,
         )

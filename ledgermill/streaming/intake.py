@@ -1,4 +1,4 @@
-"""Streams that take raw rows in. A bad row is set aside with its fault; it never holds up others."""
+"""Streams that take raw rows in. A bad row is set aside with its fault and holds up no other."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions import named
 from ledgermill.functions.money import exact_total
-from ledgermill.operators.conform import cell_fault, conform
+from ledgermill.operators.conform import cell_fault, conform, record_fault
 from ledgermill.plans.staging import new_files
 from ledgermill.schema import (
     CONSUMED_FILES,
@@ -86,7 +86,7 @@ def stage_posting_files(
         if not fed_tables:
             return
         records = materialize(distinct_records(numbered, files, POSTINGS))
-        sound = _sound_rows(records, f"coalesce(unreadable, {cell_fault(POSTINGS)})", staging, changes)
+        sound = _sound_rows(records, record_fault(POSTINGS), staging, changes)
         totals = named(
             postings="count(*)",
             credit_amount=exact_total("credit_amount"),

@@ -86,14 +86,16 @@ def _add_movements(stored: DataFrame, movements: DataFrame) -> DataFrame:
 def maintain_current_balances(
     warehouse: Warehouse, postings: DataFrame, opening_day: date, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each account's balance of ``opening_day`` up to date with all postings dated after it."""
+    """Keep each account's balance of ``opening_day`` up to date with all later postings."""
     if not warehouse.has(CURRENT_BALANCES):
         with warehouse.changes() as changes:
             changes.create(CURRENT_BALANCES, _opening_state(warehouse, opening_day))
 
     def apply(batch: DataFrame, changes: Changes) -> None:
         movement = named(
-            net_debit=exact_total("(debet - credit)"), new_legs="count(*)", newest_date="max(oper_date)"
+            net_debit=exact_total("(debet - credit)"),
+            new_legs="count(*)",
+            newest_date="max(oper_date)",
         )
         legs = posting_legs(batch.where(f"oper_date > DATE'{opening_day}'"))
         changes.merge(CURRENT_BALANCES, legs.groupBy("account_rk").agg(*movement), _add_movements)

@@ -6,9 +6,12 @@ returns the table that the job maintains.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.period import JANUARY
 from ledgermill.schema import (
@@ -20,52 +23,57 @@ from ledgermill.schema import (
     RATES,
     SUPPLIED_BALANCES,
     TURNOVER,
+    Table,
 )
 from ledgermill.sources.extract import Extract
+from ledgermill.sources.warehouse import Warehouse
 from ledgermill.streaming import intake, marts
 
+_Job = Callable[[Warehouse, DataFrame], StreamingQuery]
+
+
+def _caught_up(extract: Extract, job: _Job, streamed: Table, *stored: Table) -> Warehouse:
+    """Run the job to a stop, then restart it from stored state for whatever landed meanwhile."""
+    warehouse = extract.warehouse(*stored)
+    job(warehouse, extract.stream(streamed)).awaitTermination()
+    restarted = warehouse.reopen()
+    job(restarted, extract.stream(streamed)).awaitTermination()
+    return restarted
+
 
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals per file and day that staging the posting files as a stream leaves."""
-    extract = Extract(spark, data_dir)
-    warehouse = extract.warehouse()
-    intake.stage_posting_files(warehouse, extract.stream(FEED_LINES)).awaitTermination()
+    warehouse = _caught_up(Extract(spark, data_dir), intake.stage_posting_files, FEED_LINES)
     return warehouse.read(intake.FILE_TOTALS)
 
 
 def stream_posting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed postings of a stream of raw records, without repeats and bad rows."""
     extract = Extract(spark, data_dir)
-    warehouse = extract.warehouse()
-    intake.deduplicate_postings(warehouse, extract.stream(DELIVERIES[POSTINGS])).awaitTermination()
+    warehouse = _caught_up(extract, intake.deduplicate_postings, DELIVERIES[POSTINGS])
     return warehouse.read(intake.DELIVERED_POSTINGS).drop("written_date")
 
 
 def stream_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied balances after a stream of corrections, with the delivery that won each key."""
-    extract = Extract(spark, data_dir)
-    warehouse = extract.warehouse(SUPPLIED_BALANCES)
-    corrections = extract.stream(DELIVERIES[SUPPLIED_BALANCES])
-    intake.correct_balances(warehouse, corrections).awaitTermination()
+    extract, corrections = Extract(spark, data_dir), DELIVERIES[SUPPLIED_BALANCES]
+    warehouse = _caught_up(extract, intake.correct_balances, corrections, SUPPLIED_BALANCES)
     return warehouse.read(intake.CORRECTED_BALANCES)
 
 
 def stream_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover mart for every day, kept current from a stream of postings."""
     extract = Extract(spark, data_dir)
-    warehouse = extract.warehouse(ACCOUNTS, CURRENCIES, RATES)
-    marts.maintain_turnover(warehouse, extract.stream(POSTINGS)).awaitTermination()
+    warehouse = _caught_up(extract, marts.maintain_turnover, POSTINGS, ACCOUNTS, CURRENCIES, RATES)
     return warehouse.read(TURNOVER)
 
 
 def stream_current_balances(
-    spark: SparkSession, data_dir: str, opening_day: date = JANUARY.eve
+    spark: SparkSession, data_dir: str, day: date = JANUARY.eve
 ) -> DataFrame:
-    """Every account's current balance, kept up to date from a stream of postings."""
-    extract = Extract(spark, data_dir)
-    warehouse = extract.warehouse(ACCOUNTS, SUPPLIED_BALANCES)
-    postings = extract.stream(POSTINGS)
-    marts.maintain_current_balances(warehouse, postings, opening_day).awaitTermination()
+    """Every account's balance of the day, kept up to date from a stream of later postings."""
+    job = partial(marts.maintain_current_balances, opening_day=day)
+    warehouse = _caught_up(Extract(spark, data_dir), job, POSTINGS, ACCOUNTS, SUPPLIED_BALANCES)
     return warehouse.read(marts.CURRENT_BALANCES).selectExpr(
         "account_rk", "double(balance_out) AS balance_out", "legs", "last_posting_date"
     )

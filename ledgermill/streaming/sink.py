@@ -1,9 +1,9 @@
 """Applying each micro-batch of a stream to the warehouse exactly once.
 
-Ledger rows may arrive any time after their date, so no watermark could ever release streaming state.
-The jobs therefore keep none: the stored tables are their state, and a batch is merged into just the
-partitions that it falls on. Its number is published together with its rows, which makes the batch
-that Spark replays after a stop recognisable.
+Ledger rows may arrive any time after their date, so no watermark could ever release streaming
+state. The jobs therefore keep none: the stored tables are their state, and a batch is merged into
+just the partitions that it falls on. Its number is published together with its rows, which makes
+the batch that Spark replays after a stop recognisable.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermill.session import temporary_scratch
 from ledgermill.sources.warehouse import Changes, Warehouse
 
 
@@ -34,7 +35,7 @@ def start_stream(
     def write_batch(batch: DataFrame, number: int) -> None:
         if number <= warehouse.last_batch(name):
             return
-        with warehouse.changes() as changes:
+        with temporary_scratch(warehouse.spark), warehouse.changes() as changes:
             apply(batch, changes)
             changes.mark_batch(name, number)
 

@@ -68,7 +68,7 @@ class _Maker:
         return [
             self.account(key, start)
             for key in _ACCOUNTS
-            for start in self.one_of([LONG_AGO], [LONG_AGO], self.days(1), self.days(2), self.days(6))
+            for start in self.one_of([LONG_AGO], [LONG_AGO], *map(self.days, (1, 2, 6)))
         ]
 
     def rate(self, currency: int, start: date, end: date | None) -> tuple:
@@ -86,11 +86,14 @@ class _Maker:
     def balance(self, key: int, day: date) -> tuple:
         return day, key, self.one_of(1, 2, None), self.amount()
 
+    def balance_days(self) -> list[date]:
+        return sorted({*self.days(self.one_of(0, 2, 5)), *self.one_of([jan(0)], [jan(0)], [])})
+
     def balances(self) -> list[tuple]:
         return [
             self.balance(key, day)
             for key in range(0, 63)
-            for day in sorted({*self.days(self.one_of(0, 2, 5)), *self.one_of([jan(0)], [jan(0)], [])})
+            for day in self.balance_days()
         ]
 
     def chart_entry(self, code: int, start: date) -> tuple:
@@ -107,6 +110,10 @@ class _Maker:
         }
         return tuple(values.get(column) for column in CHART.columns)
 
+    def chart(self) -> list[tuple]:
+        rows = [self.chart_entry(code, day) for code in _LEDGERS for day in (LONG_AGO, self.day())]
+        return rows[1:]
+
     def spelled(self, row: tuple) -> tuple:
         patterns = "%Y-%m-%d", "%d.%m.%Y", " %d.%m.%Y  "
         return tuple(v.strftime(self.one_of(*patterns)) if isinstance(v, date) else v for v in row)
@@ -173,7 +180,7 @@ _CURRENCY_ROWS = [
 _FEED_FILES = (
     (
         "ft_posting_f",
-        '﻿Debet_Amount;"OPER_DATE";credit_account_rk;debet_account_rk;credit_amount;Заметка\n'
+        '\ufeffDebet_Amount;"OPER_DATE";credit_account_rk;debet_account_rk;credit_amount;Заметка\n'
         "1.5;2018-01-05;1;2;1.5;a\n"
         '1.50;2018-01-05;1.0;"2";15e-1;"a"\n'
         "1.5;2018-01-05;1;2;1.5;b\n"
@@ -185,7 +192,7 @@ _FEED_FILES = (
         "uno; NA ;99999999999999999999",
     ),
     ("ft_posting_f", "\n\noper_date;credit_account_rk\n2018-01-05; +1 \n2018-01-05;1"),
-    ("ft_balance_f", "﻿\nON_DATE;ACCOUNT_RK"),
+    ("ft_balance_f", "\ufeff\nON_DATE;ACCOUNT_RK"),
     ("md_account_d", "\n"),
     ("md_currency_d", b"currency_rk;currency_code\n1;036\n1;36\n;\xd0\x90\n2;\x98\xe9\x80"),
     ("FT_POSTING_F", "a;b\n1;2;3"),
@@ -202,7 +209,7 @@ def awkward_tables(seed: int, fine_amounts: bool = True) -> dict[Table, list]:
         ACCOUNTS: make.accounts(),
         CURRENCIES: _CURRENCY_ROWS,
         RATES: make.rates(),
-        CHART: [make.chart_entry(code, day) for code in _LEDGERS for day in (LONG_AGO, make.day())][1:],
+        CHART: make.chart(),
         FEED_LINES: file_lines(*_FEED_FILES)[::-1],
         **{staging: make.deliveries(table) for table, staging in DELIVERIES.items()},
     }

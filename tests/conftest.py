@@ -1,17 +1,17 @@
 """Fixtures: one Spark session, the sample tables, and scratch warehouses."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from ledgermill.operators.joins import BROADCAST_SETTING
 from ledgermill.plans.nightly import reset_warehouse
 from ledgermill.sources.warehouse import Warehouse
 from tests import small_bank
 from tests.awkward import awkward_tables
-from tests.support import write_extract
+from tests.support import AS_IF_HUGE, settings_changed, write_extract
 
 # Every example is a Spark job, so the tests draw few examples with many cases in each.
 settings.register_profile(
@@ -24,6 +24,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tables are tiny, so the optimising compiler would never earn back its time.
+QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,9 +34,11 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_STARTING_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.crossJoin.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -64,26 +69,22 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def configure(spark):
-    """A function that changes session settings until the end of the test."""
-    before = {}
+    """A function that changes a session setting until the end of the test."""
+    with ExitStack() as changed:
+        yield lambda key, value: changed.enter_context(settings_changed(spark, {key: value}))
 
-    def change(key, value):
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
 
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture
+def nothing_fits_broadcast(spark):
+    with settings_changed(spark, AS_IF_HUGE):
+        yield
 
 
-@pytest.fixture
-def nothing_fits_broadcast(configure):
-    """Take the paths meant for tables of any size."""
-    configure(BROADCAST_SETTING, "-1")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.fixture(params=[{}, AS_IF_HUGE], ids=["small", "as_if_huge"])
+def any_size(spark, request):
+    """Run the test on the code paths for small tables, and again on those for large ones."""
+    with settings_changed(spark, request.param):
+        yield
 
 
 @pytest.fixture

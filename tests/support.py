@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -12,12 +13,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.operators.sizing import BROADCAST_SETTING
 from ledgermill.schema import FEED_LINES, RUN_LOG, Table
 from ledgermill.sources.warehouse import Warehouse
 
 FOREVER = date(2050, 12, 31)
 LONG_AGO = date(2017, 1, 1)
 
+# Settings under which small tables take the code paths meant for large ones.
+AS_IF_HUGE = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -30,6 +35,18 @@ _ARROW_TYPES = {
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "varchar[]": "array<string>"}
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings that are at their defaults, for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def jan(day: int) -> date:
     """A day counted from January 2018, so 0 is the last day of 2017."""
     return date(2017, 12, 31) + timedelta(days=day)
@@ -65,20 +82,20 @@ def read_rows(folder: str, table: Table) -> list[tuple]:
     return [tuple(row.get(column) for column in table.columns) for row in rows]
 
 
-def file_lines(*files: tuple[str, str | bytes], first_id: int = 1) -> list[tuple]:
-    """The feed lines of files given as ``(feed, content)``, numbered from ``first_id``."""
+def file_lines(*files: tuple[str, str | bytes]) -> list[tuple]:
+    """The feed lines of files given as ``(feed, content)``, numbered from 1."""
     return [
         (feed, file_id, line_no, line)
-        for file_id, (feed, content) in enumerate(files, first_id)
+        for file_id, (feed, content) in enumerate(files, 1)
         for line_no, line in enumerate(
             (content.encode() if isinstance(content, str) else content).split(b"\n"), 1
         )
     ]
 
 
-def feed_frame(spark: SparkSession, *files: tuple[str, str | bytes], first_id: int = 1) -> DataFrame:
+def feed_frame(spark: SparkSession, *files: tuple[str, str | bytes]) -> DataFrame:
     """:func:`file_lines` as a DataFrame."""
-    return frame(spark, FEED_LINES, file_lines(*files, first_id=first_id))
+    return frame(spark, FEED_LINES, file_lines(*files))
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -98,7 +115,7 @@ def _same(one, other) -> bool:
 
 
 def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    """The same rows in any order. Doubles may differ by rounding noise, everything else not at all."""
+    """The same rows in any order. Doubles may differ by rounding noise, nothing else at all."""
     actual, expected = sorted(rows_of(result), key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"

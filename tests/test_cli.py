@@ -25,7 +25,8 @@ def test_from_feed_files_to_a_report(spark, tmp_path, capsys):
     assert main(nightly) == 0
     assert_same_rows(Warehouse(spark, root).read(BALANCES), small_bank.EXPECTED_BALANCES)
 
-    assert main(["query", "average_daily_balance", "--data", root, *PERIOD, "--output", report]) == 0
+    query = ["query", "average_daily_balance", "--data", root, *PERIOD, "--output", report]
+    assert main(query) == 0
     averages = spark.read.parquet(report).select("account_rk", "avg_balance")
     assert_same_rows(averages, [(1, 1110.0), (2, 12.25), (3, 94.75), (4, 200.0)])
 

@@ -32,9 +32,12 @@ def test_active_accounts(spark, folder):
 
 def test_active_accounts_beyond_the_size_of_the_sketch(spark):
     postings = spark.range(500_000).selectExpr(
-        "DATE'2018-01-01' AS oper_date", "id AS credit_account_rk", "id + 250000 AS debet_account_rk"
+        "DATE'2018-01-01' AS oper_date",
+        "id AS credit_account_rk",
+        "id + 250000 AS debet_account_rk",
     )
-    assert sketches.active_accounts(postings).first().accounts_7d == pytest.approx(750_000, rel=0.02)
+    estimate = sketches.active_accounts(postings).first().accounts_7d
+    assert estimate == pytest.approx(750_000, rel=0.02)
 
 
 def test_amount_quantiles(spark, folder):
@@ -58,7 +61,8 @@ def test_amount_quantiles(spark, folder):
 
 def assert_busiest(result, legs):
     reported, total = result.collect(), legs.total()
-    assert {account for account in legs if legs[account] >= 0.002 * total} <= {r[0] for r in reported}
+    busy = {account for account in legs if legs[account] >= 0.002 * total}
+    assert busy <= {row.account_rk for row in reported}
     for account, estimate, total_legs in reported:
         assert total_legs == total and legs[account] >= 0.001 * total
         assert abs(estimate - legs[account]) <= 0.001 * total

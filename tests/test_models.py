@@ -66,7 +66,7 @@ def test_account_types_are_predicted_for_held_out_accounts(spark, larger_sample_
 
     held_out = table[table.split == "test"]
     legs = legs_by_account(larger_sample_dir)
-    debit_share = held_out.account_rk.map(lambda account: np.mean([leg[1] for leg in legs[account]]))
+    debit_share = held_out.account_rk.map(lambda key: np.mean([leg[1] for leg in legs[key]]))
     baseline = area_under_roc(debit_share, held_out.label == 1)
     assert area_under_roc(held_out.p_active, held_out.label == 1) >= baseline - 0.03
 
@@ -75,11 +75,12 @@ def test_held_out_labels_do_not_reach_the_type_model(ledger):
     relabelled = ledger.accounts.versions.selectExpr(
         "* EXCEPT (char_type)", f"IF(account_rk % 5 = 0, '{ACTIVE}', char_type) AS char_type"
     )
-    true, false = (
-        dict(rows_of(classification.account_types(ledger.postings, accounts).drop("label", "split")))
-        for accounts in (ledger.accounts, History.of_accounts(relabelled))
-    )
-    assert true == pytest.approx(false)
+
+    def predictions(accounts):
+        types = classification.account_types(ledger.postings, accounts)
+        return dict(rows_of(types.select("account_rk", "p_active")))
+
+    assert predictions(ledger.accounts) == predictions(History.of_accounts(relabelled))
 
 
 def test_silence_is_predicted_from_the_past_alone(spark, larger_sample_dir, ledger):
@@ -102,7 +103,9 @@ def test_silence_is_predicted_from_the_past_alone(spark, larger_sample_dir, ledg
 
 
 @pytest.mark.parametrize("cutoff", [jan(28), jan(35)], ids=str)
-def test_the_forecast_beats_naive_ones_without_looking_ahead(spark, larger_sample_dir, ledger, cutoff):
+def test_the_forecast_beats_naive_ones_without_looking_ahead(
+    spark, larger_sample_dir, ledger, cutoff
+):
     days = (
         database(larger_sample_dir)
         .sql(definition("rouble_legs"))
@@ -114,7 +117,8 @@ def test_the_forecast_beats_naive_ones_without_looking_ahead(spark, larger_sampl
     codes = {code for code, day in actual if 0 <= (cutoff - day).days < 28}
     week = [cutoff + timedelta(days=n) for n in range(1, 8)]
     result = queries.ledger_turnover_forecast(spark, larger_sample_dir, cutoff)
-    assert_same_rows(result.drop("forecast_rub"), [(c, d, actual[c, d]) for c in codes for d in week])
+    expected = [(code, day, actual[code, day]) for code in codes for day in week]
+    assert_same_rows(result.drop("forecast_rub"), expected)
 
     rows = rows_of(result)
     error = sum(abs(float(amount) - predicted) for _, _, amount, predicted in rows)
@@ -139,7 +143,8 @@ def test_each_kind_of_unusual_posting_tops_its_score(spark):
         "counterparty_score": (jan(3), 999, 3, None, 1500.0),
     }
     postings = frame(spark, POSTINGS, usual + list(unusual.values()))
-    scored = anomalies.anomaly_scores(postings, History.of_accounts(frame(spark, ACCOUNTS, []))).collect()
+    no_accounts = History.of_accounts(frame(spark, ACCOUNTS, []))
+    scored = anomalies.anomaly_scores(postings, no_accounts).collect()
     for score, posting in unusual.items():
         assert max(scored, key=lambda row: row[score])[:5] == posting
     top = sorted(scored, key=lambda row: row.anomaly_score)[-3:]

@@ -11,10 +11,6 @@ from ledgermill.network.links import following
 from ledgermill.schema import POSTINGS
 from tests.support import assert_same_rows, frame, jan, plan_of, read_rows, rows_of
 
-with_and_without_broadcast = pytest.mark.parametrize(
-    "setup", ["configure", "nothing_fits_broadcast"], ids=["broadcast", "shuffled"]
-)
-
 
 def payment(payer, payee, day=1, amount=1.0):
     return jan(day), payee, payer, amount, amount
@@ -26,7 +22,8 @@ def tangle():
     rows = [payment(*random.sample([0, n], 2), random.randint(1, 2)) for n in range(1, 200)]
     for _ in range(600):
         amount = random.choice([1.0, 1.0, 1.0, 0.0, None])
-        rows.append(payment(random.randrange(260), random.randrange(260), random.randint(1, 2), amount))
+        payer, payee = random.randrange(260), random.randrange(260)
+        rows.append(payment(payer, payee, random.randint(1, 2), amount))
     rows += [payment(n, n + 1) for n in range(1000, 1030)]
     return rows + rows[:9] + [payment(-7, -7), payment(2**63 - 1, -(2**63))]
 
@@ -41,20 +38,17 @@ def components(rows):
     return [(account, min(group), len(group)) for account, group in members.items()]
 
 
-@with_and_without_broadcast
-def test_clusters(spark, request, setup):
-    request.getfixturevalue(setup)
+def test_clusters(spark, any_size):
     assert_same_rows(groups.clusters(frame(spark, POSTINGS, tangle())), components(tangle()))
 
 
 def test_a_long_chain_is_one_cluster(spark):
     chain = [payment(n, n + 1) for n in range(3000)]
-    assert_same_rows(groups.clusters(frame(spark, POSTINGS, chain)), [(n, 0, 3001) for n in range(3001)])
+    clusters = groups.clusters(frame(spark, POSTINGS, chain))
+    assert_same_rows(clusters, [(n, 0, 3001) for n in range(3001)])
 
 
-@with_and_without_broadcast
-def test_flow_rank(spark, request, setup):
-    request.getfixturevalue(setup)
+def test_flow_rank(spark, any_size):
     rows = tangle()
     accounts = {account for row in rows for account in row[1:3]}
     links = [(payer, payee) for _, payee, payer, *_ in rows if payer != payee]
@@ -66,12 +60,11 @@ def test_flow_rank(spark, request, setup):
         for payer, payee in links:
             received[payee] += scores[payer] / out_links[payer]
         scores = {account: 0.15 / len(accounts) + 0.85 * received[account] for account in accounts}
-    assert dict(rows_of(rank.flow_rank(frame(spark, POSTINGS, rows)))) == pytest.approx(scores, rel=1e-12)
+    ranked = rank.flow_rank(frame(spark, POSTINGS, rows))
+    assert dict(rows_of(ranked)) == pytest.approx(scores, rel=1e-12)
 
 
-@with_and_without_broadcast
-def test_cycles(spark, request, setup):
-    request.getfixturevalue(setup)
+def test_cycles(spark, any_size):
     rows = tangle() + [payment(a, b, day=3) for a, b in permutations(range(12), 2)]
     payees = defaultdict(set)
     for day, payee, payer, _, amount in rows:
@@ -113,7 +106,8 @@ def test_communities_find_planted_groups_that_all_pay_one_hub(spark):
     planted = [range(start, start + 12) for start in range(100, 2100, 100)]
     rows = [payment(*random.sample(group, 2)) for group in planted for _ in range(150)]
     rows += [payment(account, 0) for group in planted for account in group] + [payment(-7, -7)]
-    found = {row.account_rk: row for row in groups.communities(frame(spark, POSTINGS, rows)).collect()}
+    communities = groups.communities(frame(spark, POSTINGS, rows))
+    found = {row.account_rk: row for row in communities.collect()}
 
     names = [{found[account].community_rk for account in group} for group in planted]
     assert all(len(name) == 1 for name in names)

@@ -1,7 +1,7 @@
 """Joins, interval operators and merges, against brute force."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators import intervals
 from ledgermill.operators.history import History
-from ledgermill.operators.joins import BROADCAST_SETTING, lookup
+from ledgermill.operators.joins import lookup
 from ledgermill.operators.merge import latest_before, upsert
 from ledgermill.operators.ranking import first_per_group
+from ledgermill.operators.sizing import BROADCAST_SETTING
 from ledgermill.schema import RATES, SUPPLIED_BALANCES
 from tests.support import assert_same_rows, frame, jan, plan_of, rows_of
 
@@ -38,7 +39,7 @@ def covering(versions):
 
 
 def days_of(result):
-    return result.select("*", F.expr("explode(sequence(data_actual_date, data_actual_end_date)) AS day"))
+    return result.selectExpr("*", f"explode(sequence({intervals.START}, {intervals.END})) AS day")
 
 
 def test_resolving_overlaps_leaves_each_day_its_latest_starting_version(spark, versions):
@@ -57,7 +58,7 @@ def test_spans_and_gaps_alternate(spark, versions):
 
     ordered = sorted(rows_of(spans))
     one_day = jan(1) - jan(0)
-    between = [(a[0], a[2] + one_day, b[1] - one_day) for a, b in zip(ordered, ordered[1:]) if a[0] == b[0]]
+    between = [(a[0], a[2] + one_day, b[1] - one_day) for a, b in pairwise(ordered) if a[0] == b[0]]
     assert all(first <= last for _, first, last in between)
     assert_same_rows(intervals.gaps(rows, KEY), between)
 
@@ -72,15 +73,24 @@ def test_overlapping_pairs(spark, versions):
     assert_same_rows(intervals.overlapping_pairs(frame(spark, RATES, versions), KEY), expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["1000000000", "-1"])
-def test_attach_finds_every_covering_version(spark, configure, versions, broadcast_bytes):
-    configure(BROADCAST_SETTING, broadcast_bytes)
+def test_attach_finds_every_covering_version(spark, versions, any_size):
     probes = frame(spark, SUPPLIED_BALANCES, [(day, 0, key) for key in range(41) for day in DAYS])
-    found = History.of_rates(frame(spark, RATES, versions)).attach(probes, "on_date", "reduced_cource")
+    rates = History.of_rates(frame(spark, RATES, versions))
+    found = rates.attach(probes, "on_date", "reduced_cource")
     expected = [(key, day, version[3]) for key, day, version in covering(versions)]
     assert_same_rows(found.select("currency_rk", "on_date", "reduced_cource"), expected)
 
 
+def test_daily_rates_are_broadcast_although_long_ones_would_not_be(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_SETTING, "100000")
+    probes = frame(spark, SUPPLIED_BALANCES, [(jan(1), 0, 1)])
+    for last_day, is_broadcast in ((None, True), (DAYS[-1], False)):
+        rates = frame(spark, RATES, [(day, last_day or day, 1) for day in DAYS])
+        joined = History.of_rates(rates).attach(probes, "on_date")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows are copies of one row, and some have no key."""
@@ -100,7 +110,8 @@ def test_salting_spreads_copies_of_one_row(spark, nothing_fits_broadcast, config
     joined = lookup(skewed, spark.range(5000).selectExpr("id AS key"), ["key"])
     copies = joined.groupBy(F.spark_partition_id()).agg(F.count_if(joined.key == 0)).collect()
     sizes = [count for _, count in copies]
-    assert sum(sizes) == 20_000 and max(sizes) < 10_000
+    assert sum(sizes) == skewed.where("key = 0").count()
+    assert max(sizes) < 10_000
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure, skewed):
@@ -116,12 +127,13 @@ def test_upsert_overwrites_with_nulls_and_keeps_unlisted_columns(spark):
     rows = frame(spark, SUPPLIED_BALANCES, [(jan(1), 1, 99, None), (jan(2), 1, 99, 3.0)])
     once = upsert(stored, rows.drop("currency_rk"), SUPPLIED_BALANCES.key)
     twice = upsert(once, rows.drop("currency_rk"), SUPPLIED_BALANCES.key)
-    for result in (once, twice):
-        assert_same_rows(result, [(jan(1), 1, 10, None), (jan(1), 2, 10, 2.0), (jan(2), 1, None, 3.0)])
+    expected = [(jan(1), 1, 10, None), (jan(1), 2, 10, 2.0), (jan(2), 1, None, 3.0)]
+    assert_same_rows(once, expected)
+    assert_same_rows(twice, expected)
 
 
 def test_the_latest_row_is_taken_even_if_its_values_are_null(spark):
-    rows = [(jan(1), 1, 10, 1.0), (jan(2), 1, None, None), (jan(3), 1, 10, 3.0), (jan(3), 2, 10, 4.0)]
+    rows = [(jan(1), 1, 10, 1.0), (jan(2), 1), (jan(3), 1, 10, 3.0), (jan(3), 2, 10, 4.0)]
     found = latest_before(frame(spark, SUPPLIED_BALANCES, rows), jan(3))
     assert_same_rows(found, [(1, jan(2), None, None)])
 

@@ -15,7 +15,8 @@ def test_a_form_replaces_only_the_form_of_its_own_period(spark, bank):
     for period in (PERIOD, Period(jan(1), jan(2)), PERIOD):
         form = queries.form_101(spark, bank.root.path, period)
     lines = form.select("balance_in_total", "turn_deb_rub", "turn_deb_val", "balance_out_total")
-    assert_same_rows(lines, [(1200.0, 163.0, 9.0, 1100.0), (500.0, 0.0, 60.0, 12.0), (100.0, 7.0, 0.0, 93.0)])
+    expected = [(1200.0, 163.0, 9.0, 1100.0), (500.0, 0.0, 60.0, 12.0), (100.0, 7.0, 0.0, 93.0)]
+    assert_same_rows(lines, expected)
     filed = bank.reopen().read(FORM_101).groupBy("to_date").count()
     assert_same_rows(filed, [(jan(2), 3), (jan(4), 3)])
 
