@@ -12,7 +12,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.period import Period
-from ledgermill.plans import loading, marts, nightly, staging
+from ledgermill.plans import export, loading, marts, nightly, staging
 from ledgermill.schema import DETAIL_TABLES
 from ledgermill.session import temporary_scratch
 from ledgermill.sources.feed_folder import read_feed_folder
@@ -70,6 +70,11 @@ def _discard(args: argparse.Namespace) -> None:
     staging.discard_staged(_warehouse(args), _FEEDS[args.feed])
 
 
+def _export(args: argparse.Namespace) -> None:
+    """Write the detail tables as feed files that another warehouse can load."""
+    export.export_feeds(_warehouse(args), args.feeds)
+
+
 def _obsolete(args: argparse.Namespace) -> None:
     """List the files and folders that the warehouse no longer uses."""
     print(*_warehouse(args).obsolete_paths(), sep="\n")
@@ -118,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--resume", action="store_true", help="seed if needed; skip logged days")
     command(_deliveries)
     command(_discard).add_argument("feed", choices=_FEEDS)
+    command(_export).add_argument("--feeds", required=True, help="the folder to write to")
     command(_obsolete)
     command(_list, warehouse=False)
     options = command(_query, warehouse=False)

@@ -11,18 +11,18 @@ from ledgermill.functions.accounts import ledger_code
 from ledgermill.functions.dates import days_from_to
 from ledgermill.functions.money import total
 from ledgermill.operators.history import Dimensions
-from ledgermill.operators.legs import legs_in_roubles
+from ledgermill.operators.legs import at_rate, attach_dimensions, posting_legs
 from ledgermill.period import Period
 from ledgermill.session import materialize
 
 
 def _ledger_days(postings: DataFrame, dimensions: Dimensions, period: Period) -> DataFrame:
     """The debit ``legs`` and rouble ``amount`` of each ledger account on each day that has any."""
+    debits = posting_legs(postings.where(period.holds("oper_date"))).where("is_debit")
     return (
-        legs_in_roubles(postings.where(period.holds("oper_date")), dimensions)
-        .where("side = 'debet'")
+        attach_dimensions(debits, dimensions)
         .groupBy(*named(ledger_account=ledger_code("account_number"), on_date="oper_date"))
-        .agg(*named(legs="count(*)", amount=total("amount_rub")))
+        .agg(*named(legs="count(*)", amount=total(at_rate("amount"))))
     )
 
 

@@ -1,4 +1,4 @@
-"""Combining keyed rows: upserts and latest-wins."""
+"""Setting new rows against stored ones: upserts, differences and latest-wins."""
 
 from __future__ import annotations
 
@@ -26,6 +26,13 @@ def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def count_copies(stored: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each different row of either side with its ``stored_copies`` and ``new_copies``."""
+    both = stored.selectExpr(*columns, "false AS is_new").union(new.selectExpr(*columns, "true"))
+    copies = named(stored_copies="count_if(NOT is_new)", new_copies="count_if(is_new)")
+    return both.groupBy(*columns).agg(*copies)
+
+
 def latest(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
     """Per key, the row with the greatest ``by``, nulls and all. ``by`` must be unique in a key.
 

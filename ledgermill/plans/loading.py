@@ -178,14 +178,14 @@ def load_feeds(warehouse: Warehouse, tables: Sequence[Table] = DETAIL_TABLES) ->
 
     Writing the same feeds again changes nothing, so a load that stopped anywhere can be repeated.
     """
-    with logged_step(warehouse, DETAIL) as entries:
+    # Begun before the load, the drop is refused if more records are staged in the meantime.
+    with warehouse.changes() as clean_up, logged_step(warehouse, DETAIL) as entries:
         load = write_feeds(warehouse, tables)
-        failures = [Entry(DETAIL, v.table_name, FAILURE, v.fault) for v in load.rejections]
-        entries += failures or [Entry(DETAIL, table.name) for table in tables]
-    if not load.rejections:
-        with warehouse.changes() as changes:
+        entries += [Entry(DETAIL, v.table_name, FAILURE, v.fault) for v in load.rejections]
+        if not load.rejections:
             for table in tables:
-                changes.drop(STAGED_FEEDS[table])
+                entries.append(Entry(DETAIL, table.name))
+                clean_up.drop(STAGED_FEEDS[table])
     return load
 
 
@@ -196,8 +196,8 @@ def load_deliveries(warehouse: Warehouse, tables: Sequence[Table] = tuple(DELIVE
     table. A rejected delivery stays staged and is logged once; later ones still load.
     """
     with logged_step(warehouse, DETAIL) as entries:
-        load = validate_deliveries(warehouse, tables)
         with warehouse.changes() as changes:
+            load = validate_deliveries(warehouse, tables)
             load.apply(changes)
             for table in filter(load.accepted, tables):
                 backlog = warehouse.read(DELIVERIES[table])

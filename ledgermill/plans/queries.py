@@ -17,6 +17,7 @@ from ledgermill.operators.history import Dimensions, History
 from ledgermill.operators.turnover import daily_turnover
 from ledgermill.period import JANUARY, MID_JANUARY, Period
 from ledgermill.plans import loading, marts, restatement
+from ledgermill.plans.export import compare_detail_layers, export_feeds
 from ledgermill.plans.nightly import LoadRejected, ingest_feeds, run_full, run_nightly
 from ledgermill.plans.run_log import FAILURE, SUCCESS
 from ledgermill.plans.staging import stage_feeds
@@ -36,8 +37,9 @@ from ledgermill.schema import (
     TURNOVER,
     Table,
 )
-from ledgermill.session import materialize
+from ledgermill.session import materialize, scratch_path
 from ledgermill.sources.extract import Extract
+from ledgermill.sources.feed_folder import read_feed_folder
 from ledgermill.sources.feed_records import cells_by_name
 from ledgermill.sources.warehouse import Warehouse
 
@@ -103,6 +105,16 @@ def stage_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells_by_name(lines, files).join(reduce(DataFrame.union, staged), line, "left_semi")
 
 
+def feed_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the detail tables as feed files, load them elsewhere and count what is lost."""
+    extract, folder = Extract(spark, data_dir), scratch_path(spark, "feeds")
+    export_feeds(extract, folder)
+    copy = extract.warehouse()
+    with suppress(LoadRejected):
+        ingest_feeds(copy, read_feed_folder(spark, folder))
+    return compare_detail_layers(extract, copy)
+
+
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six feeds into the stored detail tables and report what each table received."""
     extract = Extract(spark, data_dir)

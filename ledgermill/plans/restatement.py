@@ -6,28 +6,22 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from ledgermill.functions import named
 from ledgermill.functions.money import exact
 from ledgermill.operators.history import Dimensions, History
 from ledgermill.operators.joins import lookup
+from ledgermill.operators.merge import count_copies
 from ledgermill.operators.turnover import daily_turnover
 from ledgermill.period import Period
-from ledgermill.schema import BALANCES, POSTINGS, RATES, TURNOVER
+from ledgermill.schema import BALANCES, POSTINGS, RATES, TURNOVER, Table
 
 
-def _copies_compared(stored: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
-    """The different rows whose ``stored_copies`` and ``new_copies`` differ, nulls being equal."""
-    both = stored.selectExpr(*columns, "false AS is_new").union(new.selectExpr(*columns, "true"))
-    return (
-        both.groupBy(columns)
-        .agg(*named(stored_copies="count_if(NOT is_new)", new_copies="count_if(is_new)"))
-        .where("stored_copies != new_copies")
-    )
+def _differences(stored: DataFrame, new: DataFrame, table: Table) -> DataFrame:
+    return count_copies(stored, new, table.columns).where("stored_copies != new_copies")
 
 
 def changed_postings(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The postings that replacing ``stored`` by ``new`` adds or removes, with both copy counts."""
-    return _copies_compared(stored, new, POSTINGS.columns)
+    return _differences(stored, new, POSTINGS)
 
 
 def flag_stale(mart: DataFrame, recomputed: DataFrame) -> DataFrame:
@@ -60,7 +54,7 @@ def rate_change_impact(
     Only accounts that ever were in a currency with a changed rate are valued twice.
     """
     old_rates, accounts = dimensions.rates, dimensions.accounts
-    changed = _copies_compared(old_rates.versions, new_rates.versions, RATES.columns)
+    changed = _differences(old_rates.versions, new_rates.versions, RATES)
     exposed = lookup(
         accounts.versions,
         changed.select("currency_rk").distinct(),

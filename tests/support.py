@@ -126,7 +126,8 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table of an extract."""
     connection = duckdb.connect(config={"threads": 2})
     for path in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
