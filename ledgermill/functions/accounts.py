@@ -17,7 +17,7 @@ def debit_sign(char_type: str) -> str:
 
 def signed(net_debit: str, sign: str) -> str:
     """By how much debits minus credits move the balance of an account with that debit sign."""
-    return f"IF({sign} > 0, {net_debit}, -{net_debit})"
+    return f"IF({sign} > 0, {net_debit}, -({net_debit}))"
 
 
 def ledger_code(account_number: str) -> str:

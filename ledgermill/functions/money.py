@@ -15,7 +15,7 @@ _AMOUNT_FACTOR, _RATE_FACTOR = "decimal(33,18)", "decimal(32,18)"
 
 def _to_decimal(number: str, decimal_type: str) -> str:
     """A cast that fails on NaN and infinity, which Spark would turn into null."""
-    return f"""CASE WHEN {number} IS NOT NULL THEN coalesce(
+    return f"""CASE WHEN ({number}) IS NOT NULL THEN coalesce(
         CAST({number} AS {decimal_type}),
         raise_error(concat({number}, ' does not fit {decimal_type}'))
     ) END"""
@@ -25,13 +25,13 @@ def has_places(number: str, places: int) -> str:
     """True if the double prints with at most ``places`` decimal places and at most 15 digits."""
     return (
         f"(abs({number}) < 1e{15 - places}"
-        f" AND rint({number} * 1e{places}) / 1e{places} = {number})"
+        f" AND rint(({number}) * 1e{places}) / 1e{places} = ({number}))"
     )
 
 
 def scaled(number: str, places: int) -> str:
     """A double that :func:`has_places`, as an integer count of its last place."""
-    return f"bigint(rint({number} * 1e{places}))"
+    return f"bigint(rint(({number}) * 1e{places}))"
 
 
 def exact(amount: str) -> str:
@@ -43,7 +43,8 @@ def exact_sum(amount: str) -> str:
     """Aggregate: the exact sum of doubles. Skips nulls, and is null if every term is.
 
     Kopecks and millionths of a kopeck are added up as two integers, which is several times faster
-    than adding decimals. Only an amount finer than a kopeck is ever converted to a decimal.
+    than adding decimals. Only an amount finer than a kopeck is ever converted to a decimal. A sum
+    beyond 9e16, ninety times what the marts can hold, fails the job.
     """
     in_kopecks = has_places(amount, 2)
     kopecks = f"IF({in_kopecks}, {scaled(amount, 2)}, bigint({exact(amount)} * 100))"

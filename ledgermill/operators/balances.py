@@ -126,6 +126,7 @@ def running_balances(
     moves = movements.selectExpr("account_rk AS moved_rk", "on_date AS moved_on", "net_debit")
     in_run = F.expr("account_rk = moved_rk AND moved_on BETWEEN first_day AND last_day")
     in_order = f"PARTITION BY {', '.join(restart_by)} ORDER BY first_day, moved_on"
+    # Broadcast movements would leave all the expanding to the few tasks that hold the runs.
     steps = (
         runs.join(moves.hint("merge"), in_run, "left")
         .selectExpr("*", f"coalesce({signed('net_debit', 'sign')}, 0) AS change")
@@ -182,7 +183,7 @@ def _runs(stored: DataFrame, currencies: History, period: Period) -> DataFrame:
     )
 
 
-def _roll(runs: DataFrame, turnover: DataFrame, rates: History, keep_stored: bool) -> DataFrame:
+def _roll(runs: DataFrame, turnover: DataFrame, rates: History) -> DataFrame:
     """The days of the runs as mart rows.
 
     The eve of a run stands for the stored row that it started from. That row keeps its rouble
@@ -190,7 +191,7 @@ def _roll(runs: DataFrame, turnover: DataFrame, rates: History, keep_stored: boo
     """
     net_debit = "coalesce(debet_amount, 0) - coalesce(credit_amount, 0)"
     movements = turnover.selectExpr("account_rk", "on_date", f"{net_debit} AS net_debit")
-    rows = running_balances(runs, movements, ["account_rk", "stored_on"], keep_stored).selectExpr(
+    rows = running_balances(runs, movements, ["account_rk", "stored_on"], from_eve=True).selectExpr(
         "account_rk",
         "currency_rk",
         "IF(day < first_day, stored_on, day) AS on_date",
@@ -205,11 +206,7 @@ def _roll(runs: DataFrame, turnover: DataFrame, rates: History, keep_stored: boo
 
 
 def roll_balances(
-    stored: DataFrame,
-    turnover: DataFrame,
-    dimensions: Dimensions,
-    period: Period,
-    keep_stored: bool = True,
+    stored: DataFrame, turnover: DataFrame, dimensions: Dimensions, period: Period
 ) -> DataFrame:
     """The ``stored`` balances with every day of the period rolled and upserted into them.
 
@@ -221,13 +218,11 @@ def roll_balances(
     * a lapse of the currency stalls an account until a later stored row;
     * turnover between an old balance and the period is not applied;
     * a null balance stays null.
-
-    Without ``keep_stored``, only the rolled rows are returned.
     """
     currencies = _sound_currencies(dimensions)
     rows = stored.join(_single_version_accounts(dimensions.accounts), "account_rk", "left")
     rows = currencies.attach(rows, "on_date", "true AS in_force", how="left")
-    return _roll(_runs(rows, currencies, period), turnover, dimensions.rates, keep_stored)
+    return _roll(_runs(rows, currencies, period), turnover, dimensions.rates)
 
 
 def seed_and_roll(
@@ -237,7 +232,7 @@ def seed_and_roll(
     currencies = _sound_currencies(dimensions)
     seeds = _seeds(supplied, dimensions.accounts, currencies)
     unvalued = seeds.selectExpr("*", "double(NULL) AS balance_out_rub")
-    return _roll(_runs(unvalued, currencies, period), turnover, dimensions.rates, keep_stored=True)
+    return _roll(_runs(unvalued, currencies, period), turnover, dimensions.rates)
 
 
 def versioned_balances(

@@ -37,7 +37,7 @@ def net_debits(postings: DataFrame) -> DataFrame:
     return (
         posting_legs(postings)
         .groupBy("account_rk", *named(on_date="oper_date"))
-        .agg(*named(net_debit=exact_total("(debet - credit)")))
+        .agg(*named(net_debit=exact_total("debet - credit")))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_SETTING = "spark.ledgermill.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def size_of(rows: DataFrame) -> int:

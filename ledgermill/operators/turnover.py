@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
 from ledgermill.functions.money import exact_sum, has_places, rate_or_one, scaled
+from ledgermill.operators import intervals
 from ledgermill.operators.history import Dimensions
 from ledgermill.operators.legs import at_rate, attach_dimensions, posting_legs
 from ledgermill.period import Period
@@ -68,8 +69,10 @@ def daily_turnover(
     and not at all without an account or currency version. A missing rate is 1. Sums skip nulls and
     are null only if every term is. Without a ``period``, every day is computed.
     """
+    rates = dimensions.rates.versions
     if period is not None:
         postings = postings.where(period.holds("oper_date"))
-    if _needs_rounding(postings, dimensions.rates.versions):
+        rates = intervals.clip(rates, period)
+    if _needs_rounding(postings, rates):
         return _convert_then_sum(posting_legs(postings), dimensions)
     return _sum_then_convert(posting_legs(postings), dimensions)

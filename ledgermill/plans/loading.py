@@ -114,7 +114,7 @@ class Load:
 
 
 def _verdicts(rows: Mapping[Table, DataFrame]) -> list[Verdict]:
-    """Validate all tables in one Spark job. Only one row per table and delivery day comes back."""
+    """Validate all tables in one query. Only one row per table and delivery day comes back."""
     faults = (
         row_faults(table_rows, table).selectExpr("*", f"'{table.name}' AS table_name")
         for table, table_rows in rows.items()

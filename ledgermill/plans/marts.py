@@ -1,4 +1,4 @@
-"""Filling the turnover and balance marts. Every job here can be repeated safely."""
+"""Filling the turnover and balance marts. Any day can be filled again without harm."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def fill_turnover(warehouse: Warehouse, period: Period) -> None:
     """
     with logged_days(warehouse, TURNOVER, period), warehouse.changes() as changes:
         postings = warehouse.read(POSTINGS, period.days)
-        turnover = daily_turnover(postings, Dimensions.read_from(warehouse))
+        turnover = daily_turnover(postings, Dimensions.read_from(warehouse), period)
         changes.upsert(TURNOVER, turnover, period.days)
 
 
@@ -64,13 +64,13 @@ def _carried_to(warehouse: Warehouse, day: date) -> DataFrame:
     return latest_before(warehouse.read(BALANCES), day)
 
 
-def rolled_days(warehouse: Warehouse, period: Period, keep_stored: bool = True) -> DataFrame:
+def rolled_days(warehouse: Warehouse, period: Period) -> DataFrame:
     """The period's rows of the balance mart as rolling it from the stored marts leaves them."""
     if not warehouse.has(BALANCES):
         raise FileNotFoundError(f"table {BALANCES} does not exist: seed it first")
     stored = _carried_to(warehouse, period.first).unionByName(warehouse.read(BALANCES, period.days))
     turnover = warehouse.read(TURNOVER, period.days)
-    rolled = roll_balances(stored, turnover, Dimensions.read_from(warehouse), period, keep_stored)
+    rolled = roll_balances(stored, turnover, Dimensions.read_from(warehouse), period)
     return rolled.where(period.holds("on_date"))
 
 

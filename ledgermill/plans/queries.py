@@ -24,6 +24,7 @@ from ledgermill.plans.staging import stage_feeds
 from ledgermill.schema import (
     ACCOUNTS,
     BALANCES,
+    CARRIED_BALANCES,
     CHART,
     CURRENCIES,
     DELIVERIES,
@@ -216,7 +217,7 @@ def turnover_rerun(spark: SparkSession, data_dir: str, period: Period = JANUARY)
     warehouse = _with_turnover(Extract(spark, data_dir), period)
     _reload_postings(warehouse, period)
     postings = warehouse.read(POSTINGS, period.days)
-    recomputed = daily_turnover(postings, Dimensions.read_from(warehouse))
+    recomputed = daily_turnover(postings, Dimensions.read_from(warehouse), period)
     return restatement.flag_stale(warehouse.read(TURNOVER), recomputed)
 
 
@@ -229,9 +230,11 @@ def opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_day(spark: SparkSession, data_dir: str, day: date = MID_JANUARY) -> DataFrame:
     """The daily balance job on a freshly seeded mart: the rows that it rolls to one day."""
-    period = Period.of_day(day)
-    warehouse = _with_both_marts(Extract(spark, data_dir), period)
-    return marts.rolled_days(warehouse, period, keep_stored=False)
+    warehouse = _with_both_marts(Extract(spark, data_dir), Period.of_day(day))
+    # A seeded row's currency is in force, so every account that had one to carry was rolled.
+    carried = warehouse.read(CARRIED_BALANCES)
+    rolled = warehouse.read(BALANCES, [day]).join(carried, "account_rk", "left_semi")
+    return rolled.select(BALANCES.columns)
 
 
 def balance_backfill(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:

@@ -42,7 +42,7 @@ def revaluation(
     balances: DataFrame, turnover: DataFrame, accounts: History, period: Period
 ) -> DataFrame:
     """The part of each account's change in rouble value that its turnover does not explain."""
-    net_debit = "(coalesce(turn_deb, 0) - coalesce(turn_cre, 0))"
+    net_debit = "coalesce(turn_deb, 0) - coalesce(turn_cre, 0)"
     return (
         period_figures(balances, turnover, period)
         .join(accounts.versions, "account_rk")
@@ -78,8 +78,8 @@ def currency_positions(balances: DataFrame, accounts: History, period: Period) -
                 accounts="count(*)",
                 active_balance=summed("IF(sign > 0, balance_out, 0D)"),
                 passive_balance=summed("IF(sign > 0, 0D, balance_out)"),
-                net_position=summed("(sign * balance_out)"),
-                net_position_rub=summed("(sign * balance_out_rub)"),
+                net_position=summed("sign * balance_out"),
+                net_position_rub=summed("sign * balance_out_rub"),
             )
         )
     )

@@ -93,7 +93,7 @@ def maintain_current_balances(
 
     def apply(batch: DataFrame, changes: Changes) -> None:
         movement = named(
-            net_debit=exact_total("(debet - credit)"),
+            net_debit=exact_total("debet - credit"),
             new_legs="count(*)",
             newest_date="max(oper_date)",
         )
