@@ -42,9 +42,8 @@ def active_accounts(postings: DataFrame) -> DataFrame:
 def amount_quantiles(postings: DataFrame, accounts: History) -> DataFrame:
     """Per currency of the debited account: the exact range of amounts and three quantiles."""
     with_amount = postings.where("debet_amount IS NOT NULL")
-    amounts = accounts.without_overlaps().attach(
-        with_amount, "oper_date", "currency_rk", key="debet_account_rk"
-    )
+    in_force = accounts.indexed().without_overlaps()
+    amounts = in_force.attach(with_amount, "oper_date", "currency_rk", key="debet_account_rk")
     quantiles = f"approx_percentile(debet_amount, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return amounts.groupBy("currency_rk").agg(
         *named(

@@ -1,4 +1,9 @@
-"""Looking up accounts, currencies and rates as they stood on a day."""
+"""Looking up accounts, currencies and rates as they stood on a day.
+
+A join on key and date range compares each row with every version of its key. For a key with many
+versions, days are therefore dealt in turn into slots, each version is listed under the slots of its
+days, and a row meets only the versions listed under its own.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +22,9 @@ from ledgermill.operators.merge import latest
 from ledgermill.operators.sizing import fits_broadcast, size_of
 from ledgermill.schema import ACCOUNTS, CURRENCIES, RATES, Table
 
-_RATE_SLOTS = 128
+_SLOTS = 128
+_FEW_VERSIONS = 16
+_MAX_SLOTTED_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -26,14 +33,13 @@ class History:
 
     Attributes:
         size: An upper bound on the bytes of ``versions``, which decides whether to broadcast.
-        slots: For keys with many versions. Days are dealt round-robin into this many slots, and
-            a row is only compared with the versions that cover some day of its own slot.
+        slotted: SQL condition for the keys that use slots, with ``{key}`` standing for the key.
     """
 
     versions: DataFrame
     key: str
     size: int
-    slots: int = 1
+    slotted: str | None = None
 
     @classmethod
     def of_accounts(cls, accounts: DataFrame) -> History:
@@ -48,7 +54,7 @@ class History:
     @classmethod
     def of_rates(cls, rates: DataFrame) -> History:
         """The history in rows of the rate table, where a currency may have a row for every day."""
-        return cls(rates, "currency_rk", size_of(rates), _RATE_SLOTS)
+        return cls(rates, "currency_rk", size_of(rates), slotted="true")
 
     def newest(self) -> DataFrame:
         """Each key's latest-starting version, whatever its end."""
@@ -67,16 +73,30 @@ class History:
         """The history of being in force at all: one version per unbroken run of covered days."""
         return replace(self, versions=intervals.spans(self.versions, [self.key]))
 
+    def indexed(self) -> History:
+        """The same history, with slots for the keys that have the most versions.
+
+        Finding them takes a pass over the versions, which pays before joining single postings.
+        """
+        counts = self.versions.groupBy(self.key).count().where(f"count > {_FEW_VERSIONS}")
+        crowded = counts.orderBy("count", ascending=False).take(_MAX_SLOTTED_KEYS)
+        keys = ", ".join(f"{key}L" for key, _ in crowded)
+        return replace(self, slotted=f"{{key}} IN ({keys})") if keys else self
+
+    def _slots_of(self, key: str) -> str:
+        return f"IF({self.slotted.format(key=key)}, {_SLOTS}, 1)"
+
     @cached_property
-    def _slotted_size(self) -> int:
+    def _listed_size(self) -> int:
         """A bound on the bytes once each version is repeated for every slot that it reaches.
 
         The repeats are counted only if their worst case alone would prevent a broadcast.
         """
-        spark, worst_case = self.versions.sparkSession, self.size * self.slots
+        spark = self.versions.sparkSession
+        worst_case = self.size * (_SLOTS if self.slotted else 1)
         if fits_broadcast(spark, worst_case) or not fits_broadcast(spark, self.size):
             return worst_case
-        repeats = f"ceil(avg(least(datediff({END}, {START}) + 1, {self.slots})))"
+        repeats = f"ceil(avg(least(datediff({END}, {START}) + 1, {self._slots_of(self.key)})))"
         return self.size * (intervals.non_empty(self.versions).selectExpr(repeats).first()[0] or 0)
 
     def attach(
@@ -96,26 +116,27 @@ class History:
             key: The column of ``rows`` that holds the key, if it is named differently.
             how, skewed, key_source: As for :func:`ledgermill.operators.joins.lookup`.
         """
-        keys = [key or self.key]
+        key, condition = key or self.key, f"{day} BETWEEN _from AND _to"
         table = intervals.non_empty(self.versions).selectExpr(
-            f"{self.key} AS {keys[0]}", f"{START} AS _from", f"{END} AS _to", *columns
+            f"{self.key} AS {key}", f"{START} AS _from", f"{END} AS _to", *columns
         )
-        if self.slots > 1:
-            steps = f"sequence(0, least(datediff(_to, _from), {self.slots - 1}))"
-            slots = f"transform({steps}, step -> pmod(unix_date(_from) + step, {self.slots}))"
-            table = table.selectExpr("*", f"explode({slots}) AS _slot")
-            rows = rows.selectExpr("*", f"pmod(unix_date({day}), {self.slots}) AS _slot")
-            keys.append("_slot")
+        if self.slotted:
+            slots = self._slots_of(key)
+            steps = f"sequence(0, least(datediff(_to, _from), {slots} - 1))"
+            reached = f"transform({steps}, step -> pmod(unix_date(_from) + step, {slots}))"
+            table = table.selectExpr("*", f"explode({reached}) AS _listed_slot")
+            rows = rows.selectExpr("*", f"pmod(unix_date({day}), {slots}) AS _slot")
+            condition += " AND _slot = _listed_slot"
         return lookup(
             rows,
             table,
-            keys,
+            [key],
             how,
-            condition=f"{day} BETWEEN _from AND _to",
-            table_size=self._slotted_size,
+            condition=condition,
+            table_size=self._listed_size,
             skewed=skewed,
             key_source=key_source,
-        ).drop("_from", "_to", "_slot")
+        ).drop("_from", "_to", "_slot", "_listed_slot")
 
 
 class TableSource(Protocol):

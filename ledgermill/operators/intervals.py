@@ -117,10 +117,13 @@ def resolve_overlaps(versions: DataFrame, key: str) -> DataFrame:
     holes = placed.where(f"turn_end IS NULL OR {END} < turn_end").selectExpr(
         key, f"{END} + 1 AS hole_start", "turn_end AS hole_end"
     )
+    # A version never applies again once a newer one has started that lasts at least as long.
+    newer_end, newer_start = (f"lag({column}) OVER ({newest_first})" for column in (END, START))
     fillers = (
         placed.where("outlasts_a_newer")
+        .selectExpr("*", f"IF({newer_end} >= {END}, {newer_start} - 1, {END}) AS last_chance")
         .join(holes, key)
-        .where(f"{START} < hole_start AND hole_start <= {END}")
+        .where(f"{START} < hole_start AND hole_start <= last_chance")
     )
     by_hole = f"PARTITION BY {key}, hole_start ORDER BY {START} DESC"
     filled = f"max({END}) OVER ({by_hole} {_EARLIER_ROWS})"

@@ -60,9 +60,8 @@ def attach_dimensions(legs: DataFrame, dimensions: Dimensions, skewed: bool = Tr
     A leg without an account or currency version is dropped. One without a rate stays.
     ``skewed`` tells whether one account may hold a large share of the legs.
     """
-    in_accounts = dimensions.accounts.attach(
-        legs, "oper_date", "account_number", "currency_rk", skewed=skewed
-    )
+    accounts = dimensions.accounts.indexed() if skewed else dimensions.accounts
+    in_accounts = accounts.attach(legs, "oper_date", "account_number", "currency_rk", skewed=skewed)
     in_currencies = dimensions.currencies.attach(in_accounts, "oper_date")
     return attach_rate(in_currencies, dimensions.rates, "oper_date")
 

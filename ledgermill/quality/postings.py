@@ -44,6 +44,7 @@ def dropped_legs(postings: DataFrame, accounts: History, currencies: History) ->
     One join sorts out the sound legs. Only the few others are joined again to find their reason.
     """
     legs = posting_legs(postings).select("oper_date", "side", "account_rk", "amount")
+    accounts = accounts.indexed()
     lost = _countable_days(accounts, currencies).attach(legs, "oper_date", how="left_anti")
     lost = accounts.coverage().attach(
         lost, "oper_date", "true AS is_open", how="left", key_source=legs

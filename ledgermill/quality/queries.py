@@ -102,3 +102,10 @@ def balance_coverage_gaps(
     """The accounts with turnover on days for which they have no balance, and why."""
     ledger = Ledger.open(spark, data_dir)
     return reconciliation.balance_coverage_gaps(*ledger.marts(period), ledger.dimensions)
+
+
+def overwritten_balances(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
+    """The supplied balances that the balance mart silently overwrites with a different value."""
+    ledger = Ledger.open(spark, data_dir)
+    rolled = ledger.balances(period)
+    return reconciliation.overwritten_balances(ledger.supplied_balances, rolled, period)

@@ -110,3 +110,19 @@ def balance_coverage_gaps(
         .groupBy("account_rk", *named(reason=reason))
         .agg(*named(missing_days="count(*)", first_day="min(on_date)", last_day="max(on_date)"))
     )
+
+
+def overwritten_balances(supplied: DataFrame, balances: DataFrame, period: Period) -> DataFrame:
+    """The balances supplied within the period that rolling has replaced by another value.
+
+    ``difference`` is supplied minus rolled, and null if just one of them is.
+    """
+    given = supplied.where(period.holds("on_date")).selectExpr(
+        "on_date", "account_rk", "balance_out AS supplied"
+    )
+    rolled = balances.selectExpr("on_date", "account_rk", "balance_out AS rolled")
+    return (
+        given.join(rolled, ["on_date", "account_rk"])
+        .where("NOT supplied <=> rolled")
+        .selectExpr("*", f"CAST({exact('supplied')} - {exact('rolled')} AS {TOTAL}) AS difference")
+    )

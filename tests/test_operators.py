@@ -81,6 +81,18 @@ def test_attach_finds_every_covering_version(spark, versions, any_size):
     assert_same_rows(found.select("currency_rk", "on_date", "reduced_cource"), expected)
 
 
+def test_an_indexed_history_finds_the_same_versions(spark, versions, any_size):
+    crowded = [(jan(day), jan(day + day % 7), 99, float(-day)) for day in range(300)]
+    rows = [*versions, *crowded, (jan(-1), jan(400), 99, 0.5)]
+    history = History.of_currencies(frame(spark, RATES, rows)).indexed()
+    assert history.slotted == "{key} IN (99L)"
+
+    probes = frame(spark, SUPPLIED_BALANCES, [(day, 0, key) for key in range(100) for day in DAYS])
+    found = history.attach(probes, "on_date", "reduced_cource")
+    expected = [(key, day, version[3]) for key, day, version in covering(rows)]
+    assert_same_rows(found.select("currency_rk", "on_date", "reduced_cource"), expected)
+
+
 def test_daily_rates_are_broadcast_although_long_ones_would_not_be(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure(BROADCAST_SETTING, "100000")
