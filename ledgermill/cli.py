@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.period import Period
 from ledgermill.plans import export, loading, marts, nightly, staging
+from ledgermill.quality.feeds import infer_column_types
 from ledgermill.schema import DETAIL_TABLES
 from ledgermill.session import temporary_scratch
 from ledgermill.sources.feed_folder import read_feed_folder
@@ -48,6 +49,15 @@ def _nightly(args: argparse.Namespace) -> None:
         run(_warehouse(args), read_feed_folder(_session(), args.feeds), args.period, args.reset)
 
 
+def _inspect(args: argparse.Namespace) -> None:
+    """Show the column types that a folder's feed files have, without loading them."""
+    with temporary_scratch(_session()):
+        columns = infer_column_types(read_feed_folder(_session(), args.feeds))
+        kinds = columns.groupBy("feed", "column_name", "inferred_type")
+        for feed, column, inferred_type, files in sorted(kinds.count().collect()):
+            print(f"{feed}.{column}: {inferred_type} in {files} file(s)")
+
+
 def _turnover(args: argparse.Namespace) -> None:
     """Fill or refill the period's turnover from the stored postings."""
     marts.fill_turnover(_warehouse(args), args.period)
@@ -117,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--period", required=True, **period)
     options.add_argument("--balances", action="store_true", help="roll the balances too")
     options.add_argument("--reset", action="store_true", help="start from an empty warehouse")
+    options = command(_inspect, warehouse=False)
+    options.add_argument("--feeds", required=True, help="the folder of the feed files")
     command(_turnover).add_argument("--period", required=True, **period)
     options = command(_balances)
     options.add_argument("--period", required=True, **period)

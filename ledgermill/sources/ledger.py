@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.operators.balances import seed_and_roll
 from ledgermill.operators.chart import chart_history
 from ledgermill.operators.history import Dimensions, History
+from ledgermill.operators.merge import latest_before
 from ledgermill.operators.turnover import daily_turnover
 from ledgermill.period import Period
 from ledgermill.schema import (
@@ -85,9 +86,14 @@ class Ledger:
         return daily_turnover(self.postings, self.dimensions, period)
 
     def balances(self, period: Period) -> DataFrame:
-        """The whole balance mart, rolled through the period."""
+        """The balance mart, rolled through the period.
+
+        Of a stored mart's history before the period, only each account's last row is taken.
+        """
         if isinstance(self.source, Warehouse):
-            return self.source.read(BALANCES)
+            mart = self.source.read(BALANCES)
+            since = mart.where(f"on_date >= DATE'{period.first}'")
+            return since.unionByName(latest_before(mart, period.first))
         return seed_and_roll(self.supplied_balances, self.turnover(period), self.dimensions, period)
 
     def marts(self, period: Period) -> tuple[DataFrame, DataFrame]:

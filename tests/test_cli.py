@@ -31,6 +31,20 @@ def test_from_feed_files_to_a_report(spark, tmp_path, capsys):
     assert_same_rows(averages, [(1, 1110.0), (2, 12.25), (3, 94.75), (4, 200.0)])
 
 
+def test_single_steps_on_a_stored_warehouse(bank, tmp_path, capsys):
+    warehouse, feeds = ("--warehouse", bank.root.path), ("--feeds", str(tmp_path / "exported"))
+    assert main(["deliveries", *warehouse]) == 0
+    assert main(["turnover", *warehouse, *PERIOD]) == 0
+    assert main(["balances", *warehouse, *PERIOD, "--resume"]) == 0
+    assert_same_rows(bank.reopen().read(BALANCES), small_bank.EXPECTED_BALANCES)
+
+    assert main(["obsolete", *warehouse]) == 0
+    assert "listings/0000000001.json" in capsys.readouterr().out
+    assert main(["export", *warehouse, *feeds]) == 0
+    assert main(["inspect", *feeds]) == 0
+    assert "ft_posting_f.debet_amount: double in 1 file(s)" in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_refuse_options_that_they_lack(capsys):
     assert main(["list"]) == 0
     assert "turnover_day: The daily turnover job" in capsys.readouterr().out

@@ -2,12 +2,36 @@
 
 from decimal import ROUND_HALF_UP, Decimal
 
-from ledgermill.period import Period
+import pytest
+
+from ledgermill.definitions import definition
+from ledgermill.period import JANUARY, Period
 from ledgermill.plans.marts import fill_marts
+from ledgermill.quality.queries import balance_coverage_gaps
 from ledgermill.reports import queries
-from ledgermill.schema import FORM_101, FORM_101_FIGURES
+from ledgermill.schema import DETAIL_TABLES, FORM_101, FORM_101_FIGURES
+from ledgermill.sources.extract import Extract
 from tests.small_bank import PERIOD
-from tests.support import assert_same_rows, jan
+from tests.support import assert_matches_sql, assert_same_rows, jan
+
+
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_dir):
+    warehouse = Extract(spark, awkward_dir).warehouse(*DETAIL_TABLES)
+    fill_marts(warehouse, JANUARY)
+    return warehouse.root.path
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (queries.account_statements, "statements"),
+        (queries.form_101, "trial_balance"),
+        (balance_coverage_gaps, "missing_balances"),
+    ],
+)
+def test_stored_marts_give_the_same_report(spark, awkward_dir, awkward_warehouse, query, name):
+    assert_matches_sql(query(spark, awkward_warehouse), definition(name), awkward_dir)
 
 
 def test_a_form_replaces_only_the_form_of_its_own_period(spark, bank):
