@@ -32,13 +32,13 @@ from ledgermill.streaming import intake, marts
 _Job = Callable[[Warehouse, DataFrame], StreamingQuery]
 
 # The most input that a stop can make a job read again.
-_BATCH_SIZE = "500g"
+_BATCH_BYTES = 500 * 1024**3
 
 
 def _caught_up(extract: Extract, job: _Job, streamed: Table, *stored: Table) -> Warehouse:
     """Run the job to a stop, then restart it from stored state for whatever landed meanwhile."""
     # The lines of one feed file may lie anywhere in their table, so that table cannot be parted.
-    limit = {} if streamed == FEED_LINES else {"maxBytesPerTrigger": _BATCH_SIZE}
+    limit = {} if streamed == FEED_LINES else {"maxBytesPerTrigger": _BATCH_BYTES}
     stream, warehouse = extract.stream(streamed, **limit), extract.warehouse(*stored)
     job(warehouse, stream).awaitTermination()
     restarted = warehouse.reopen()
