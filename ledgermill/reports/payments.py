@@ -96,19 +96,28 @@ def recurring_payments(
 ) -> DataFrame:
     """Runs of one amount between the same two accounts, each payment ``every_days`` after the last.
 
-    Dates that are a whole number of intervals apart share a phase. Within a phase, the dates of a
-    run all lead back to the same day when each is moved back by one interval per row.
+    Dates that are a whole number of intervals apart share a phase, and a run never leaves its
+    phase. With lone dates and the middles of runs taken out, beginnings and ends alternate.
     """
     series = ["debet_account_rk", "credit_account_rk", "debet_amount"]
     dates = postings.where("debet_amount > 0").select(*series, "oper_date").distinct()
     phase = f"pmod(unix_date(oper_date), {every_days})"
-    rank = f"row_number() OVER (PARTITION BY {', '.join(series)}, {phase} ORDER BY oper_date)"
+    in_phase = f"PARTITION BY {', '.join(series)}, {phase} ORDER BY oper_date"
     return (
-        dates.repartition(*series)
-        .selectExpr("*", f"oper_date - {every_days} * {rank} AS run")
-        .groupBy(*series, "run")
-        .agg(*named(first_date="min(oper_date)", last_date="max(oper_date)", payments="count(*)"))
+        dates.selectExpr(
+            "*",
+            f"NOT lag(oper_date) OVER ({in_phase}) <=> oper_date - {every_days} AS begins",
+            f"NOT lead(oper_date) OVER ({in_phase}) <=> oper_date + {every_days} AS ends",
+        )
+        .where("begins != ends")
+        .selectExpr("*", f"lag(oper_date) OVER ({in_phase}) AS first_date")
+        .where("ends")
+        .selectExpr(
+            *series,
+            "first_date",
+            "oper_date AS last_date",
+            f"datediff(oper_date, first_date) DIV {every_days} + 1 AS payments",
+            f"oper_date + {every_days} AS next_date",
+        )
         .where(f"payments >= {min_payments}")
-        .selectExpr("*", f"last_date + {every_days} AS next_date")
-        .drop("run")
     )
