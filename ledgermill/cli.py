@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.period import Period
 from ledgermill.plans import export, loading, marts, nightly, staging
 from ledgermill.quality.feeds import infer_column_types
-from ledgermill.schema import DETAIL_TABLES
+from ledgermill.schema import CONSUMED_FILES, DETAIL_TABLES, RUN_LOG
 from ledgermill.session import temporary_scratch
 from ledgermill.sources.feed_folder import read_feed_folder
 from ledgermill.sources.warehouse import Warehouse
@@ -85,6 +85,13 @@ def _export(args: argparse.Namespace) -> None:
     export.export_feeds(_warehouse(args), args.feeds)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Gather the small files that every run adds to the logs."""
+    with _warehouse(args).changes() as changes:
+        changes.compact(RUN_LOG)
+        changes.compact(CONSUMED_FILES)
+
+
 def _obsolete(args: argparse.Namespace) -> None:
     """List the files and folders that the warehouse no longer uses."""
     print(*_warehouse(args).obsolete_paths(), sep="\n")
@@ -136,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_deliveries)
     command(_discard).add_argument("feed", choices=_FEEDS)
     command(_export).add_argument("--feeds", required=True, help="the folder to write to")
+    command(_compact)
     command(_obsolete)
     command(_list, warehouse=False)
     options = command(_query, warehouse=False)

@@ -22,8 +22,10 @@ from ledgermill.session import materialize
 _PEER_WEIGHT = 3
 # The least variance of log amounts, for accounts that always pay the same.
 _MIN_VARIANCE = 0.05
+# The variance assumed where nothing is known. It fades as the peers' postings add up.
+_PRIOR_VARIANCE = 10
 
-_SIZE = "log1p(abs(debet_amount))"
+_SIZE = "(signum(debet_amount) * log1p(abs(debet_amount)))"
 _WEEKDAYS = [f"on_weekday_{day}" for day in range(7)]
 _HABITS = {
     "postings": "count(*)",
@@ -58,15 +60,18 @@ def _usual(own_sum: str, own_count: str, this: str, peer_mean: str) -> str:
 
 
 def _amount_score() -> str:
-    """Half the squared distance of the log amount from the usual one, in standard deviations."""
+    """The surprise of the log amount under a t-distribution, whose tails thin out with history."""
 
     def usual(habit: str, this: str) -> str:
         peer_mean = f"coalesce(try_divide(peer_{habit} - {this}, peer_sized - 1), {this})"
         return _usual(habit, "sized", this, peer_mean)
 
     mean, mean_square = usual("sizes", _SIZE), usual("squares", f"pow({_SIZE}, 2)")
-    variance = f"greatest({mean_square} - pow({mean}, 2), {_MIN_VARIANCE}D)"
-    return f"coalesce(pow({_SIZE} - {mean}, 2) / (2 * {variance}), 0)"
+    observed = f"greatest({mean_square} - pow({mean}, 2), {_MIN_VARIANCE}D)"
+    variance = f"({observed} + {_PRIOR_VARIANCE} / greatest(peer_sized, 1))"
+    freedom = f"(sized - 1 + {_PEER_WEIGHT})"
+    distance = f"pow({_SIZE} - {mean}, 2) / {variance}"
+    return f"coalesce(({freedom} + 1) / 2 * log1p({distance} / {freedom}), 0)"
 
 
 def _day_score() -> str:

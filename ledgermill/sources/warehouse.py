@@ -242,6 +242,10 @@ class Changes:
         self.drop(table)
         self.append(table, rows)
 
+    def compact(self, table: Table) -> None:
+        """Gather the many small folders that appends leave into one."""
+        self.replace(table, self._warehouse.read(table).hint("rebalance"))
+
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``days``. The files of other days are not touched.
 

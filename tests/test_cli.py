@@ -4,9 +4,9 @@ import pytest
 
 from ledgermill import Warehouse
 from ledgermill.cli import main
-from ledgermill.schema import BALANCES
+from ledgermill.schema import BALANCES, RUN_LOG
 from tests import small_bank
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, log_of
 
 PERIOD = "--period", "2018-01-01/2018-01-04"
 
@@ -38,6 +38,9 @@ def test_single_steps_on_a_stored_warehouse(bank, tmp_path, capsys):
     assert main(["balances", *warehouse, *PERIOD, "--resume"]) == 0
     assert_same_rows(bank.reopen().read(BALANCES), small_bank.EXPECTED_BALANCES)
 
+    log = log_of(bank)
+    assert main(["compact", *warehouse]) == 0
+    assert log_of(bank) == log and len(bank.reopen().read(RUN_LOG).inputFiles()) == 1
     assert main(["obsolete", *warehouse]) == 0
     assert "listings/0000000001.json" in capsys.readouterr().out
     assert main(["export", *warehouse, *feeds]) == 0

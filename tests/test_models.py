@@ -13,7 +13,16 @@ from ledgermill.models import anomalies, classification, forecast, queries, segm
 from ledgermill.operators.history import History
 from ledgermill.schema import ACCOUNTS, POSTINGS
 from ledgermill.sources.ledger import Ledger
-from tests.support import assert_same_rows, database, frame, jan, read_rows, rows_of
+from tests.support import (
+    FOREVER,
+    LONG_AGO,
+    assert_same_rows,
+    database,
+    frame,
+    jan,
+    read_rows,
+    rows_of,
+)
 
 
 def area_under_roc(scores, outcomes):
@@ -142,9 +151,11 @@ def test_each_kind_of_unusual_posting_tops_its_score(spark):
         "day_score": (jan(7), 102, 2, None, 150.0),
         "counterparty_score": (jan(3), 999, 3, None, 1500.0),
     }
-    postings = frame(spark, POSTINGS, usual + list(unusual.values()))
-    no_accounts = History.of_accounts(frame(spark, ACCOUNTS, []))
-    scored = anomalies.anomaly_scores(postings, no_accounts).collect()
+    # Two postings of an account without peers say too little for either to stand out.
+    barely_known = [(jan(3), 109, 9, None, 5.0), (jan(3), 109, 9, None, 5000.0)]
+    postings = frame(spark, POSTINGS, [*usual, *unusual.values(), *barely_known])
+    accounts = frame(spark, ACCOUNTS, [(LONG_AGO, FOREVER, 9, "30102", ACTIVE, 1, "643")])
+    scored = anomalies.anomaly_scores(postings, History.of_accounts(accounts)).collect()
     for score, posting in unusual.items():
         assert max(scored, key=lambda row: row[score])[:5] == posting
     top = sorted(scored, key=lambda row: row.anomaly_score)[-3:]
