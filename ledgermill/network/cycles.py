@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from ledgermill.functions import named
 from ledgermill.network.links import daily_payments
 from ledgermill.operators.joins import lookup
-from ledgermill.operators.sizing import size_of
 from ledgermill.session import materialize
 
 # Accounts with no more payment partners in a day than this need not be ranked among themselves.
@@ -16,18 +15,16 @@ _FEW_PARTNERS = 16
 
 def _with_direction(payments: DataFrame) -> DataFrame:
     """Add ``is_uphill``: the target has more partners that day, or as many and the greater key."""
-    busy = (
+    busy = materialize(
         payments.selectExpr("oper_date", "explode(array(source, target)) AS account_rk")
         .groupBy("oper_date", "account_rk")
         .agg(*named(partners="count(*)"))
         .where(f"partners > {_FEW_PARTNERS}")
     )
-    busy_size = 2 * size_of(payments) // _FEW_PARTNERS
     rows, ranks = payments, []
     for end in ("source", "target"):
         table = busy.selectExpr("oper_date", f"account_rk AS {end}", f"partners AS {end}_partners")
-        keys = ["oper_date", end]
-        rows = lookup(rows, table, keys, "left", table_size=busy_size, key_source=payments)
+        rows = lookup(rows, table, ["oper_date", end], "left", key_source=payments)
         ranks.append(f"array(coalesce({end}_partners, 0), {end})")
     return rows.selectExpr(*payments.columns, f"{' < '.join(ranks)} AS is_uphill")
 
@@ -44,7 +41,7 @@ def three_way_cycles(postings: DataFrame) -> DataFrame:
     outward = directed.where("is_uphill").selectExpr("oper_date", "source AS a", "target AS b")
     inward = directed.where("NOT is_uphill").selectExpr("oper_date", "source AS c", "target AS a")
     closing = payments.selectExpr("oper_date", "source AS b", "target AS c")
-    open_cycles = outward.join(inward, ["oper_date", "a"]).where("b != c")
+    open_cycles = materialize(outward.join(inward, ["oper_date", "a"]).where("b != c"))
     return (
         lookup(open_cycles, closing, ["oper_date", "b", "c"], "left_semi")
         .selectExpr("oper_date", "least(array(a, b, c), array(b, c, a), array(c, a, b)) AS cycle")
