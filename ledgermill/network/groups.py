@@ -57,7 +57,8 @@ def _merge(
         links, open_links = materialize_and_measure(merged, "count_if(low != high)")
         if not open_links:
             break
-        picks = pick(links)
+        # With the filter that it would infer for one side, Spark computes both sides as one.
+        picks = pick(links).where("node IS NOT NULL")
         # A leader may itself move on in this pass, so its followers go to its leader.
         leaders, gain = materialize_and_measure(_then(picks, picks, size_of(links)), "sum(gain)")
         if gain <= min_gain:

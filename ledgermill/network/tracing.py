@@ -69,9 +69,9 @@ def earliest_arrivals(postings: DataFrame, sources: DataFrame) -> DataFrame:
     shortcuts that double in length with every pass carry it down long chains. They only stand for
     real chains, and the search still ends only when single hops improve nothing, so it is exact.
     """
-    hops = materialize(daily_payments(postings)).selectExpr(
-        "source", "target", "oper_date AS departs", "oper_date AS arrives"
-    )
+    # Spark infers this filter for only some uses of a hop, and would then not share their work.
+    payments = materialize(daily_payments(postings)).where("target IS NOT NULL")
+    hops = payments.selectExpr("source", "target", "oper_date AS departs", "oper_date AS arrives")
     start = sources.selectExpr("account_rk AS source", "reached_on", "true AS improved")
     reached, shortcuts = materialize(start), None
 
