@@ -104,7 +104,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
 
 
