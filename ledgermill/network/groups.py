@@ -17,6 +17,7 @@ from ledgermill.operators.joins import lookup
 from ledgermill.operators.sizing import size_of
 from ledgermill.session import materialize, materialize_and_measure
 
+_ACCOUNTS = ("debet_account_rk", "credit_account_rk")
 _BOTH_ENDS = "stack(2, low, high, high, low) AS (node, neighbour)"
 
 
@@ -43,15 +44,16 @@ def _then(first: DataFrame, second: DataFrame, second_size: int) -> DataFrame:
 
 
 def _merge(
-    postings: DataFrame, pick: Callable[[DataFrame], DataFrame], min_gain: float
+    pairs: DataFrame, pick: Callable[[DataFrame], DataFrame], min_gain: float
 ) -> tuple[DataFrame, DataFrame]:
     """Merge until no link joins two groups, or until a pass would gain no more than ``min_gain``.
 
     ``pick`` gives every node of a link table its ``leader`` and the ``gain`` of joining it. Returns
-    each account (``node``) with its final ``leader``, and the links among those leaders.
+    each ``node`` of the two columns of ``pairs`` with its final ``leader``, and the links among
+    those leaders.
     """
-    between_two = "int(debet_account_rk != credit_account_rk)"
-    merged = _undirected(postings, "debet_account_rk", "credit_account_rk", between_two)
+    one, other = pairs.columns
+    merged = _undirected(pairs, one, other, f"int({one} != {other})")
     mappings = []
     while True:
         links, open_links = materialize_and_measure(merged, "count_if(low != high)")
@@ -89,13 +91,22 @@ def _pick_by_hash(links: DataFrame) -> DataFrame:
     return picks.selectExpr("*", "int(leader != node) AS gain")
 
 
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` of a two-column table of links, with its ``component`` and ``component_size``.
+
+    A component is named by its smallest node.
+    """
+    members, _ = _merge(pairs, _pick_by_hash, min_gain=0)
+    described = _named_groups(members, "component")
+    return lookup(members, described, ["leader"], table_size=size_of(members)).selectExpr(
+        "node", "component_rk AS component", "component_size"
+    )
+
+
 def clusters(postings: DataFrame) -> DataFrame:
     """Each account with the smallest account and the size of its connected component."""
-    members, _ = _merge(postings, _pick_by_hash, min_gain=0)
-    named_clusters = _named_groups(members, "cluster")
-    return lookup(members, named_clusters, ["leader"], table_size=size_of(members)).selectExpr(
-        "node AS account_rk", "cluster_rk", "cluster_size"
-    )
+    components = connected_components(postings.select(*_ACCOUNTS))
+    return components.toDF("account_rk", "cluster_rk", "cluster_size")
 
 
 def _pick_by_modularity(links: DataFrame, postings: int) -> DataFrame:
@@ -133,7 +144,8 @@ def communities(postings: DataFrame, min_gain: float = 0.002) -> DataFrame:
     side is in it too, postings from an account to itself aside.
     """
     between_two = postings.where("debet_account_rk != credit_account_rk").count()
-    members, links = _merge(postings, partial(_pick_by_modularity, postings=between_two), min_gain)
+    pick = partial(_pick_by_modularity, postings=between_two)
+    members, links = _merge(postings.select(*_ACCOUNTS), pick, min_gain)
     internal = "sum(IF(node = neighbour, weight, 0))"
     shares = (
         links.selectExpr(_BOTH_ENDS, "weight")
