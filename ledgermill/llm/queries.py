@@ -10,8 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.llm import decontamination, importance, pieces, quality_rules, sharding, warc
+from ledgermill.llm import (
+    decontamination,
+    importance,
+    line_templates,
+    near_duplicates,
+    pieces,
+    quality_rules,
+    sharding,
+    style_tree,
+    toxicity,
+    warc,
+)
 from ledgermill.llm.examples import bounded_examples
+from ledgermill.llm.shingles import Similarity
 from ledgermill.llm.texts import utf8
 from ledgermill.session import scratch_path
 
@@ -68,6 +80,19 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its site's template."""
+    return style_tree.extract_main_text(read_table(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking documents that share 80% of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.find_near_duplicates(docs, Similarity(shingle_words=4, min_percent=80))
+
+
 def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -101,6 +126,17 @@ def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Data
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents, and which those were."""
+    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "clean_text AS text",
+        "n_lines",
+        "bigint(size(dropped_lines)) AS n_dropped_lines",
+        "dropped_lines",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its word and repetition counts, what cleaning removes, and whether it stays."""
     return quality_rules.apply_quality_rules(read_table(spark, data_dir, "documents")).selectExpr(
@@ -115,3 +151,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed_lines)) AS n_removed_lines",
         "lost_share",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, min_score: float = 0.7) -> DataFrame:
+    """Every document's toxicity. The labels of a third of them, the ``held_out``, are not used."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= min_score).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

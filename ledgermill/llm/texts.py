@@ -63,8 +63,10 @@ def with_computed(
                 arguments = [_values(column) for column in part.flatten()]
                 yield pa.array(list(map(function, *arguments)), arrow_type)
 
+    columns = (F.col(column) if isinstance(column, str) else column for column in inputs)
+    numbered = [column.alias(f"input_{n}") for n, column in enumerate(columns)]
     # Without the explode, Spark would call the function again for a filter on its results.
-    once = F.explode(F.array(compute(F.struct(*inputs))))
+    once = F.explode(F.array(compute(F.struct(*numbered))))
     result = unused_name(rows, "computed")
     computed = rows.withColumn(result, once).drop(*result_type.names)
     return computed.select("*", f"{result}.*").drop(result)
