@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence, Sized
 from functools import cached_property
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import inf
 
 import ahocorasick
@@ -34,6 +34,13 @@ def _packed(*ids: int) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
 
+def _as_text(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return data.decode(errors="surrogateescape").translate(_BAD_BYTES)
+
+
 class _Memo(dict):
     """The results of a function for short keys. It starts afresh when it is full."""
 
@@ -93,13 +100,10 @@ class PieceModel:
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ids. Control ids give nothing, and each stray byte gives U+FFFD."""
         surfaces = self._surfaces
-        joined = b"".join(map(surfaces.__getitem__, ids))
-        if next((token for token in ids if surfaces[token]), None) in self._word_starts:
-            joined = joined[1:]
-        try:
-            return joined.decode()
-        except UnicodeDecodeError:
-            return joined.decode(errors="surrogateescape").translate(_BAD_BYTES)
+        between_controls = groupby(map(surfaces.__getitem__, ids), bool)
+        text = "".join(_as_text(b"".join(run)) for _, run in between_controls)
+        first = next((token for token in ids if surfaces[token]), None)
+        return text[1:] if first in self._word_starts else text
 
     def _word_ids(self, word: str) -> bytes:
         # Where no longer piece fits, a prefix's last token can only be its last character.
