@@ -24,6 +24,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MODIFIER = re.compile(r"\S*\b(?:has|no|with|without|category|tag)[-_]\S*")
 _MAX_LINK_SHARE = 0.5
 
+Blocks = list[tuple[int, str]]
+
 
 def _with_ancestors(page: Page, index: int) -> list[int]:
     chain = []
@@ -41,76 +43,84 @@ def _within(page: Page, is_top: Callable[[int, Element], bool]) -> list[bool]:
     return flags
 
 
-def _remaining_chars(page: Page, blocks: list[tuple[int, str]]) -> list[int]:
-    chars = [0] * len(page.elements)
-    for index, text in blocks:
-        chars[index] += len(text)
-    for index in range(len(chars) - 1, 0, -1):
-        chars[page.elements[index].parent] += chars[index]
-    return chars
+def _without(page: Page, blocks: Blocks, is_cut: Callable[[int, Element], bool]) -> Blocks:
+    cut = _within(page, is_cut)
+    return [block for block in blocks if not cut[block[0]]]
+
+
+def _name_words(element: Element) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
+
+
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in _name_words(element)
 
 
 def _looks_like_furniture(element: Element, in_article: bool) -> bool:
-    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
-    is_prose = element.tag in HEADINGS or in_article and element.tag in TEXT_TAGS
+    """An article within the article is a comment on it, and a header within it is its own."""
+    may_be_link = element.tag in HEADINGS or (in_article and element.tag in TEXT_TAGS)
     return (
         element.tag == "form"
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or (not in_article and (element.tag == "header" or "header" in words))
-        or (not is_prose and element.link_chars > _MAX_LINK_SHARE * element.chars)
+        or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
+        or (element.tag == "article" if in_article else _is_header(element))
+        or (not may_be_link and element.link_chars > _MAX_LINK_SHARE * element.chars)
     )
 
 
-def _article(page: Page, chars: list[int]) -> int:
-    """The element that holds the article, going by what is left of each element's text.
+def _article(page: Page, blocks: Blocks) -> int:
+    """The element that holds the article, as far as these blocks tell.
 
-    That is the declared article around the title, or else the largest; without one, the smallest
-    element around the title that has a third of the text; without a title, the declared main part.
+    That is the declared article around a title; or else the largest, if it is substantial; or the
+    smallest substantial element around the last title; or the declared main part; or the page.
+    Substantial is a third of the longest run of paragraphs, which many short comments cannot raise.
     """
-    alive = [(index, element) for index, element in enumerate(page.elements) if chars[index]]
-    title = next((index for index, element in alive if element.tag == "h1"), None)
-    around = [] if title is None else _with_ancestors(page, title)[1:]
-    articles = [index for index, element in alive if element.tag == "article"]
-    if titled := [index for index in around if page.elements[index].tag == "article"]:
-        return titled[-1]
-    if articles and 3 * max(chars[index] for index in articles) >= chars[0]:
-        return max(articles, key=chars.__getitem__)
-    if around:
-        return next((index for index in around if 3 * (chars[index] - chars[title]) >= chars[0]), 0)
-    return next((index for index, element in alive if element.tag == "main"), 0)
+    elements = page.elements
+    chars, runs = [0] * len(elements), [0] * len(elements)
+    for index, text in blocks:
+        chars[index] += len(text)
+        runs[elements[index].parent] += len(text)
+    for index in range(len(elements) - 1, 0, -1):
+        chars[elements[index].parent] += chars[index]
+    substantial = max(runs) / 3
+
+    def tagged(tag: str) -> list[int]:
+        return [n for n, element in enumerate(elements) if element.tag == tag and chars[n]]
+
+    titles, in_article = tagged("h1"), _within(page, lambda _, element: element.tag == "article")
+    for title in filter(in_article.__getitem__, titles):
+        return next(n for n in _with_ancestors(page, title) if elements[n].tag == "article")
+    candidates = [(n, chars[n]) for n in sorted(tagged("article"), key=lambda n: -chars[n])]
+    if titles:
+        around = (n for n in _with_ancestors(page, titles[-1]) if not _is_header(elements[n]))
+        candidates += [(n, chars[n] - chars[titles[-1]]) for n in around if n]
+    candidates += [(n, chars[n]) for n in tagged("main")]
+    return next((n for n, size in candidates if size >= substantial), 0)
 
 
 def main_text(page: Page, noise: Container[int]) -> str:
     """The article's blocks in page order, joined by spaces. ``noise`` holds keys of elements.
 
-    A cut that rests on names, links or statistics is not made if it would leave nothing, as on a
-    site whose pages are all the same.
+    The noise is not cut if nothing would remain, as on a site whose pages are all the same.
     """
 
-    def without(blocks: list, is_cut: Callable[[int, Element], bool]) -> list:
-        cut = _within(page, is_cut)
-        return [block for block in blocks if not cut[block[0]]]
+    def is_furniture(index: int, element: Element) -> bool:
+        return index not in wrappers and _looks_like_furniture(element, inside[index])
 
     def is_noise(index: int, element: Element) -> bool:
         # A plain paragraph or heading stands or falls with its container.
         is_plain = element.tag in _PROSE_TAGS and not element.names and element.parent > 0
-        return element.key in noise and not is_plain and index not in declared
-
-    def is_furniture(index: int, element: Element) -> bool:
-        return index not in wrappers and _looks_like_furniture(element, inside[index])
+        return element.key in noise and not is_plain and index not in wrappers
 
-    blocks = without(page.blocks, lambda _, e: e.is_hidden or e.tag in _FURNITURE_TAGS)
-    article = _article(page, _remaining_chars(page, blocks))
-    is_declared = page.elements[article].tag in ("article", "main")
-    declared = set(_with_ancestors(page, article if is_declared else 0))
-    blocks = without(blocks, is_noise) or blocks
+    blocks = _without(page, page.blocks, lambda _, e: e.is_hidden or e.tag in _FURNITURE_TAGS)
 
-    article = _article(page, _remaining_chars(page, blocks))
-    inside = _within(page, lambda index, e: 0 < index == article or e.tag == "article")
+    # Whatever their names, the elements around a titled article are not cut.
+    guess = _article(page, blocks)
+    inside = _within(page, lambda _, element: 0 < guess == element.parent)
     has_title = any(inside[index] and page.elements[index].tag == "h1" for index, _ in blocks)
-    wrappers = set(_with_ancestors(page, article if has_title else 0))
-    blocks = without(blocks, is_furniture) or (blocks if is_declared else [])
+    wrappers = set(_with_ancestors(page, guess if has_title else 0))
 
-    article = _article(page, _remaining_chars(page, blocks))
+    blocks = _without(page, blocks, is_furniture)
+    blocks = _without(page, blocks, is_noise) or blocks
+    article = _article(page, blocks)
     inside = _within(page, lambda index, _: index == article)
     return " ".join(text for index, text in blocks if inside[index])

@@ -40,7 +40,10 @@ def _host() -> Column:
 
 
 def _observe(html: bytes) -> tuple:
-    """What a page shows at each of its nodes: one style, and each different block of text."""
+    """What a page shows at each of its nodes: one style, and each different block of text.
+
+    Digits are left out, so that dates and counters do not make a template look varied.
+    """
     page = Page(html.decode(errors="replace"))
     places = {0: (0, None, 0)}
     children, chars = defaultdict(list), defaultdict(int, {0: page.elements[0].chars})
@@ -50,12 +53,16 @@ def _observe(html: bytes) -> tuple:
             places[element.key] = element.key, parent, places[parent][2] + 1
             children[parent].append(element.key)
             chars[element.key] += element.chars
-    styles = [(key, True, str(children[key]), chars[key]) for key in places]
-    texts = {(page.elements[index].key, False, text, len(text)) for index, text in page.blocks}
+    styles = [(key, True, str(children[key]).encode(), chars[key]) for key in places]
+    texts = {
+        (page.elements[index].key, text.encode().translate(None, b"0123456789")): len(text)
+        for index, text in page.blocks
+    }
+    contents = [(key, False, text, size) for (key, text), size in texts.items()]
     return (
         [
-            (*places[key], is_style, xxh3_64_intdigest(feature.encode()) >> 1, size)
-            for key, is_style, feature, size in [*styles, *texts]
+            (*places[key], is_style, xxh3_64_intdigest(feature) >> 1, size)
+            for key, is_style, feature, size in styles + contents
         ],
     )
 
