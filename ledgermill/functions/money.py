@@ -7,10 +7,12 @@ places, with ties rounded away from zero. NaN, infinity and overflow fail the jo
 
 from __future__ import annotations
 
-from ledgermill.schema import MONEY, TOTAL
+from ledgermill.schema import TOTAL
 
-# Spark gives the product of these two types eight places, so it is rounded exactly once.
+# Spark gives the product of either pair of types eight places, so it is rounded exactly once. The
+# second pair is for amounts from 1e15, which as doubles have no places to lose.
 _AMOUNT_FACTOR, _RATE_FACTOR = "decimal(33,18)", "decimal(32,18)"
+_LARGE_AMOUNT_FACTOR, _SMALL_RATE_FACTOR = "decimal(22,2)", "decimal(27,18)"
 
 
 def _to_decimal(number: str, decimal_type: str) -> str:
@@ -42,14 +44,17 @@ def exact(amount: str) -> str:
 def exact_sum(amount: str) -> str:
     """Aggregate: the exact sum of doubles. Skips nulls, and is null if every term is.
 
-    Kopecks and millionths of a kopeck are added up as two integers, which is several times faster
-    than adding decimals. Only an amount finer than a kopeck is ever converted to a decimal. A sum
-    beyond 9e16, ninety times what the marts can hold, fails the job.
+    Thousands, kopecks and millionths of a kopeck are added up as three integers, which is several
+    times faster than adding decimals and holds any total that the result's type does. Only an
+    amount that is huge or finer than a kopeck is ever converted to a decimal.
     """
-    in_kopecks = has_places(amount, 2)
-    kopecks = f"IF({in_kopecks}, {scaled(amount, 2)}, bigint({exact(amount)} * 100))"
-    millionths = f"IF({in_kopecks}, 0, bigint({exact(amount)} % 0.01 * 100000000))"
-    return f"CAST(sum({kopecks}) * 0.01 + sum({millionths}) * 0.00000001 AS {TOTAL})"
+    is_plain, kopecks, decimal = has_places(amount, 2), scaled(amount, 2), exact(amount)
+    parts = {
+        "1000BD": f"IF({is_plain}, {kopecks} div 100000, {decimal} div 1000)",
+        "0.01": f"IF({is_plain}, {kopecks} % 100000, bigint({decimal} % 1000 * 100))",
+        "0.00000001": f"IF({is_plain}, 0, bigint({decimal} % 0.01 * 100000000))",
+    }
+    return f"CAST({' + '.join(f'sum({part}) * {unit}' for unit, part in parts.items())} AS {TOTAL})"
 
 
 def exact_total(amount: str) -> str:
@@ -75,10 +80,13 @@ def rate_factor(rate: str) -> str:
     return f"try_cast({rate} AS {_RATE_FACTOR})"
 
 
-def in_roubles(amount: str, rate: str, factor: str) -> str:
+def in_roubles(amount: str, rate: str, factor: str, result_type: str = TOTAL) -> str:
     """``amount`` times ``rate``, rounded to eight places. A missing rate is 1.
 
     ``factor`` is the rate's :func:`rate_factor`. A rate that has none fails only where it is used.
     """
     multiplier = f"coalesce({factor}, {_to_decimal(rate, _RATE_FACTOR)}, 1)"
-    return f"CAST({_to_decimal(amount, _AMOUNT_FACTOR)} * {multiplier} AS {MONEY})"
+    usual = f"{_to_decimal(amount, _AMOUNT_FACTOR)} * {multiplier}"
+    narrowed = f"CAST({multiplier} AS {_SMALL_RATE_FACTOR})"
+    large = f"{_to_decimal(amount, _LARGE_AMOUNT_FACTOR)} * {narrowed}"
+    return f"CAST(IF(abs({amount}) < 1e15, {usual}, {large}) AS {result_type})"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgermill.functions import named
 from ledgermill.functions.money import exact_total, in_roubles, rate_factor, rate_or_one
 from ledgermill.operators.history import Dimensions, History
-from ledgermill.schema import POSTINGS
+from ledgermill.schema import MONEY, POSTINGS, TOTAL
 
 
 def counted_postings(postings: DataFrame) -> DataFrame:
@@ -49,9 +49,9 @@ def attach_rate(
     return rates.attach(rows, day, *columns, how="left", key=currency)
 
 
-def at_rate(amount: str, name: str = "rate") -> str:
+def at_rate(amount: str, name: str = "rate", result_type: str = TOTAL) -> str:
     """SQL for the rouble value of an amount at a rate that :func:`attach_rate` has added."""
-    return in_roubles(amount, name, f"{name}_factor")
+    return in_roubles(amount, name, f"{name}_factor", result_type)
 
 
 def attach_dimensions(legs: DataFrame, dimensions: Dimensions, skewed: bool = True) -> DataFrame:
@@ -76,5 +76,5 @@ def legs_in_roubles(postings: DataFrame, dimensions: Dimensions) -> DataFrame:
         "currency_rk",
         "amount",
         f"{rate_or_one('rate')} AS rate",
-        f"{at_rate('amount')} AS amount_rub",
+        f"{at_rate('amount', result_type=MONEY)} AS amount_rub",
     )
