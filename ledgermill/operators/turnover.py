@@ -1,67 +1,93 @@
 """Daily debit and credit turnover per account.
 
-Rouble values are rounded leg by leg, which in general means joining every leg to its account and
-rate. But whole kopecks times a rate of up to six places need no rounding, and then converting the
-sum gives the same as summing the conversions. Where that holds, legs are added up first, as
-integers, and the joins see one row per account and day however busy the account is.
+Rouble values are rounded leg by leg. But whole kopecks times a rate of up to six places need no
+rounding, and then converting the sum gives the same as summing the conversions. So one scan adds up
+such legs as integers, and the joins see one row for them per account and day however busy the
+account is. Only a leg that may need rounding keeps its own amount until it has met its rate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
-from ledgermill.functions.money import exact_sum, has_places, rate_or_one, scaled
+from ledgermill.functions.money import exact, has_places, rate_or_one, scaled
 from ledgermill.operators import intervals
-from ledgermill.operators.history import Dimensions
+from ledgermill.operators.history import Dimensions, History
+from ledgermill.operators.intervals import END, START
 from ledgermill.operators.legs import at_rate, attach_dimensions, posting_legs
 from ledgermill.period import Period
-from ledgermill.schema import MONEY
+from ledgermill.schema import MONEY, TOTAL
 
 _SIDES = ("credit", "debet")
 _AMOUNT_PLACES, _RATE_PLACES = 2, 6
 
 
-def _needs_rounding(postings: DataFrame, rates: DataFrame) -> bool:
-    """Whether some amount times some rate could have more than eight places."""
-    in_kopecks = " AND ".join(has_places(f"{side}_amount", _AMOUNT_PLACES) for side in _SIDES)
-    fine_amounts = postings.where(f"NOT ({in_kopecks})").select()
-    fine_rates = rates.where(f"NOT {has_places('reduced_cource', _RATE_PLACES)}").select()
-    return fine_amounts.union(fine_rates).count() > 0
+def _finely_rated(rates: Sequence[History], period: Period) -> list[Period]:
+    """The runs of days on which some rate has over six places. The calendar bounds their number."""
+    versions = intervals.clip(reduce(DataFrame.union, (r.versions for r in rates)), period)
+    fine = versions.where(f"NOT {has_places('reduced_cource', _RATE_PLACES)}")
+    runs: list[Period] = []
+    for first, last in sorted(fine.groupBy(START).agg(*named(last=f"max({END})")).collect()):
+        if runs and (first - runs[-1].last).days <= 1:
+            runs[-1] = Period(runs[-1].first, max(runs[-1].last, last))
+        else:
+            runs.append(Period(first, last))
+    return runs
+
 
+def summed_legs(postings: DataFrame, rates: Sequence[History], period: Period) -> DataFrame:
+    """The period's legs, added up as far as valuing them at any of ``rates`` allows.
 
-def _sum_then_convert(legs: DataFrame, dimensions: Dimensions) -> DataFrame:
-    kopecks = {side: f"sum({scaled(side, _AMOUNT_PLACES)})" for side in _SIDES}
-    account_days = legs.groupBy("oper_date", "account_rk").agg(*named(**kopecks))
-    # Overlapping versions count a day several times over, each time at its own rate.
-    counted = (
-        attach_dimensions(account_days, dimensions, skewed=False)
-        .groupBy(account_days.columns)
-        .agg(*named(times="count(*)", rates=f"sum({scaled(rate_or_one('rate'), _RATE_PLACES)})"))
+    Per account and day, one row has the kopecks of the plain legs in ``credit`` and ``debet``. A
+    further row per amount that may need rounding has it in ``one_credit`` and ``one_debet``.
+    """
+    reasons = [run.holds("oper_date") for run in _finely_rated(rates, period)]
+    reasons.append(f"NOT {has_places('amount', _AMOUNT_PLACES)}")
+    single = {f"one_{side}": f"IF(rounds, {side}, NULL)" for side in _SIDES}
+    kopecks = {side: f"sum(IF(rounds, NULL, {scaled(side, _AMOUNT_PLACES)}))" for side in _SIDES}
+    return (
+        posting_legs(postings.where(period.holds("oper_date")))
+        .selectExpr("*", f"amount IS NOT NULL AND ({' OR '.join(reasons)}) AS rounds")
+        .groupBy("oper_date", "account_rk", *named(**single))
+        .agg(*named(legs="count(*)", **kopecks))
     )
-    measures = {}
-    for side in _SIDES:
-        roubles = f"CAST({side} AS decimal(17)) * CAST(rates * 0.00000001 AS decimal(18,8))"
-        measures[f"{side}_amount"] = f"CAST({side} * times * 0.01 AS {MONEY})"
-        measures[f"{side}_amount_rub"] = f"CAST({roubles} AS {MONEY})"
-    return counted.select(*named(on_date="oper_date"), "account_rk", *named(**measures))
 
 
-def _convert_then_sum(legs: DataFrame, dimensions: Dimensions) -> DataFrame:
+def valued_turnover(sums: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows of the turnover mart for :func:`summed_legs`."""
+    # Overlapping versions count the plain row several times over, each time at its own rate.
+    is_plain = "one_credit IS NULL"
+    totals = {
+        "times": f"count_if({is_plain})",
+        "rates": f"sum(IF({is_plain}, {scaled(rate_or_one('rate'), _RATE_PLACES)}, 0))",
+    }
     measures = {}
     for side in _SIDES:
-        measures[f"{side}_amount"] = f"CAST({exact_sum(side)} AS {MONEY})"
-        measures[f"{side}_amount_rub"] = f"CAST(sum(IF(side = '{side}', roubles, 0)) AS {MONEY})"
+        one = f"one_{side}"
+        roubles = f"CAST({side} AS decimal(17)) * CAST(rates * 0.00000001 AS decimal(18,8))"
+        for measure, plain, single in (
+            (f"{side}_amount", f"{side} * times * 0.01", f"CAST({exact(one)} AS {MONEY})"),
+            (f"{side}_amount_rub", roubles, at_rate(one, result_type=MONEY)),
+        ):
+            totals[side] = f"max({side})"
+            totals[measure] = f"CAST(sum({single} * CAST(legs AS decimal(14))) AS {TOTAL})"
+            both = f"coalesce({measure} + {plain}, {plain}, {measure})"
+            measures[measure] = f"CAST({both} AS {MONEY})"
     return (
-        attach_dimensions(legs, dimensions)
-        .selectExpr("*", f"{at_rate('amount')} AS roubles")
+        attach_dimensions(sums, dimensions, skewed=False)
         .groupBy(*named(on_date="oper_date"), "account_rk")
-        .agg(*named(**measures))
+        .agg(*named(**totals))
+        .select("on_date", "account_rk", *named(**measures))
     )
 
 
 def daily_turnover(
-    postings: DataFrame, dimensions: Dimensions, period: Period | None = None
+    postings: DataFrame, dimensions: Dimensions, period: Period = Period(date.min, date.max)
 ) -> DataFrame:
     """One row per day and account with a counted leg, in the account's currency and in roubles.
 
@@ -69,10 +95,4 @@ def daily_turnover(
     and not at all without an account or currency version. A missing rate is 1. Sums skip nulls and
     are null only if every term is. Without a ``period``, every day is computed.
     """
-    rates = dimensions.rates.versions
-    if period is not None:
-        postings = postings.where(period.holds("oper_date"))
-        rates = intervals.clip(rates, period)
-    if _needs_rounding(postings, rates):
-        return _convert_then_sum(posting_legs(postings), dimensions)
-    return _sum_then_convert(posting_legs(postings), dimensions)
+    return valued_turnover(summed_legs(postings, [dimensions.rates], period), dimensions)
