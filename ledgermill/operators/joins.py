@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from ledgermill.operators.sizing import fits_broadcast, size_of
 _HOT_KEY_SAMPLE = 0.01
 _HOT_KEY_SHARE = 0.001
 
+_hot_hashes: WeakKeyDictionary[DataFrame, dict[str, list[int]]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -29,12 +32,14 @@ class Salting:
     def for_rows(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Find the hot keys with a frequent-items sketch, which yields at most a thousand.
 
-        The sample only decides where rows are joined. Every row is joined either way.
+        The sample only decides where rows are joined. Every row is joined either way. Several joins
+        of one DataFrame on the same keys share one search.
         """
-        key_hash = f"xxhash64({', '.join(keys)})"
-        sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"{key_hash} AS key")
-        hashes = sample.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
-        listed = ", ".join(f"{value}L" for value in hashes) or "NULL"
+        key_hash, found = f"xxhash64({', '.join(keys)})", _hot_hashes.setdefault(rows, {})
+        if key_hash not in found:
+            sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"{key_hash} AS key")
+            found[key_hash] = sample.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+        listed = ", ".join(f"{value}L" for value in found[key_hash]) or "NULL"
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return cls(f"{key_hash} IN ({listed})", salts)
 
