@@ -1,8 +1,8 @@
 """A bank ledger warehouse on PySpark: feed files in, daily turnover and balances out."""
 
 from ledgermill.period import Period
-from ledgermill.plans.nightly import run_full, run_nightly
+from ledgermill.plans.nightly import run_full, run_night, run_nightly
 from ledgermill.sources.feed_folder import read_feed_folder
 from ledgermill.sources.warehouse import Warehouse
 
-__all__ = ["Period", "Warehouse", "read_feed_folder", "run_full", "run_nightly"]
+__all__ = ["Period", "Warehouse", "read_feed_folder", "run_full", "run_night", "run_nightly"]

@@ -16,7 +16,7 @@ from ledgermill.plans import export, loading, marts, nightly, staging
 from ledgermill.quality.feeds import infer_column_types
 from ledgermill.schema import CONSUMED_FILES, DETAIL_TABLES, RUN_LOG
 from ledgermill.session import temporary_scratch
-from ledgermill.sources.feed_folder import read_feed_folder
+from ledgermill.sources.feed_folder import StrayFeedFile, read_feed_folder
 from ledgermill.sources.warehouse import Warehouse
 
 _QUERY_PACKAGES = ("plans", "quality", "reports", "network", "streaming", "estimates", "models")
@@ -49,6 +49,12 @@ def _nightly(args: argparse.Namespace) -> None:
         run(_warehouse(args), read_feed_folder(_session(), args.feeds), args.period, args.reset)
 
 
+def _night(args: argparse.Namespace) -> None:
+    """Load a later night's feed files, and fill both marts for the days that are new."""
+    with temporary_scratch(_session()):
+        nightly.run_night(_warehouse(args), read_feed_folder(_session(), args.feeds), args.day)
+
+
 def _inspect(args: argparse.Namespace) -> None:
     """Show the column types that a folder's feed files have, without loading them."""
     with temporary_scratch(_session()):
@@ -134,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--period", required=True, **period)
     options.add_argument("--balances", action="store_true", help="roll the balances too")
     options.add_argument("--reset", action="store_true", help="start from an empty warehouse")
+    options = command(_night)
+    options.add_argument("--feeds", required=True, help="the folder of the feed files")
+    options.add_argument("--day", required=True, type=date.fromisoformat, help="the day it closes")
     options = command(_inspect, warehouse=False)
     options.add_argument("--feeds", required=True, help="the folder of the feed files")
     command(_turnover).add_argument("--period", required=True, **period)
@@ -161,7 +170,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(args)
-    except nightly.LoadRejected as rejection:
+    except (nightly.LoadRejected, StrayFeedFile) as rejection:
         print(f"load rejected: {rejection}", file=sys.stderr)
         return 1
     return 0

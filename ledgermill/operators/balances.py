@@ -9,7 +9,8 @@ is larger than the calendar.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from ledgermill.operators.legs import net_debits
 from ledgermill.operators.merge import latest_before
 from ledgermill.period import Period
 from ledgermill.schema import TOTAL
+from ledgermill.session import materialize, side_by_side
 
 _ROUBLE_VALUE = f"balance_out * {rate_or_one('reduced_cource')}"
 
@@ -60,15 +62,8 @@ def _counted_accounts(accounts: History) -> DataFrame:
     )
 
 
-def _single_version_accounts(accounts: History) -> DataFrame:
-    return _counted_accounts(accounts).where("versions = 1").drop("versions")
-
-
-def ambiguous_accounts(dimensions: Dimensions) -> DataFrame:
-    """The accounts that the balance mart leaves out, because a day would get several balances.
-
-    ``reason`` is 'several_versions', 'overlapping_currency_versions' or 'overlapping_rates'.
-    """
+def _judged_accounts(dimensions: Dimensions) -> DataFrame:
+    """:func:`_counted_accounts`, each with the ``reason`` why it is ambiguous, or null."""
     timelines = _currency_timelines(dimensions)
     clashes = (
         timelines.versions.where("overlaps_earlier")
@@ -81,17 +76,52 @@ def ambiguous_accounts(dimensions: Dimensions) -> DataFrame:
         WHEN NOT only_in_rates THEN 'overlapping_currency_versions'
         WHEN only_in_rates THEN 'overlapping_rates'
     END"""
-    return (
-        lookup(accounts, clashes, ["currency_rk"], "left", table_size=timelines.size)
-        .selectExpr("account_rk", f"{reason} AS reason")
-        .where("reason IS NOT NULL")
-    )
+    judged = lookup(accounts, clashes, ["currency_rk"], "left", table_size=timelines.size)
+    return judged.selectExpr(*accounts.columns, f"{reason} AS reason")
+
+
+@dataclass(frozen=True)
+class Standing:
+    """What balances need to know of the dimensions.
+
+    Attributes:
+        accounts: One row per account, with the ``reason`` why it is ambiguous, if it is.
+        currencies: The unbroken runs of days on which each currency without overlaps is in force.
+    """
+
+    accounts: DataFrame
+    currencies: History
+    rates: History
+
+    @classmethod
+    def of(cls, dimensions: Dimensions) -> Standing:
+        """The standing as the dimensions give it, computed anew wherever it is used."""
+        return cls(_judged_accounts(dimensions), _sound_currencies(dimensions), dimensions.rates)
+
+    def stored(self) -> Standing:
+        """The same, computed once for a job with several steps."""
+        writes = [partial(materialize, rows) for rows in (self.accounts, self.currencies.versions)]
+        accounts, runs = side_by_side(self.accounts.sparkSession, writes)
+        return Standing(accounts, replace(self.currencies, versions=runs), self.rates)
+
+    @property
+    def single_version_accounts(self) -> DataFrame:
+        """The accounts that have one ``currency_rk`` and one ``sign`` for all time."""
+        return self.accounts.where("versions = 1").drop("versions", "reason")
+
+    @property
+    def ambiguous_accounts(self) -> DataFrame:
+        """The accounts that the balance mart leaves out, because a day would get several balances.
+
+        ``reason`` is 'several_versions', 'overlapping_currency_versions' or 'overlapping_rates'.
+        """
+        return self.accounts.where("reason IS NOT NULL").select("account_rk", "reason")
 
 
-def _seeds(supplied: DataFrame, accounts: History, currencies: History) -> DataFrame:
+def _seeds(supplied: DataFrame, standing: Standing) -> DataFrame:
     """The supplied balances that the mart takes, with their account's currency and sign."""
-    known = supplied.drop("currency_rk").join(_single_version_accounts(accounts), "account_rk")
-    return currencies.attach(known, "on_date", "true AS in_force")
+    known = supplied.drop("currency_rk").join(standing.single_version_accounts, "account_rk")
+    return standing.currencies.attach(known, "on_date", "true AS in_force")
 
 
 def _valued(rows: DataFrame, rates: History, day: str, value: str = _ROUBLE_VALUE) -> DataFrame:
@@ -101,14 +131,13 @@ def _valued(rows: DataFrame, rates: History, day: str, value: str = _ROUBLE_VALU
     )
 
 
-def opening_balances(supplied: DataFrame, dimensions: Dimensions) -> DataFrame:
+def opening_balances(supplied: DataFrame, standing: Standing) -> DataFrame:
     """The supplied balances that seed the mart, with their rouble value on their own date.
 
     The currency is the account's, and must be in force on that date. The account's own dates do
     not matter. Unknown and ambiguous accounts are left out.
     """
-    seeds = _seeds(supplied, dimensions.accounts, _sound_currencies(dimensions))
-    return _valued(seeds, dimensions.rates, "on_date")
+    return _valued(_seeds(supplied, standing), standing.rates, "on_date")
 
 
 def running_balances(
@@ -206,7 +235,7 @@ def _roll(runs: DataFrame, turnover: DataFrame, rates: History) -> DataFrame:
 
 
 def roll_balances(
-    stored: DataFrame, turnover: DataFrame, dimensions: Dimensions, period: Period
+    stored: DataFrame, turnover: DataFrame, standing: Standing, period: Period
 ) -> DataFrame:
     """The ``stored`` balances with every day of the period rolled and upserted into them.
 
@@ -219,20 +248,17 @@ def roll_balances(
     * turnover between an old balance and the period is not applied;
     * a null balance stays null.
     """
-    currencies = _sound_currencies(dimensions)
-    rows = stored.join(_single_version_accounts(dimensions.accounts), "account_rk", "left")
-    rows = currencies.attach(rows, "on_date", "true AS in_force", how="left")
-    return _roll(_runs(rows, currencies, period), turnover, dimensions.rates)
+    rows = stored.join(standing.single_version_accounts, "account_rk", "left")
+    rows = standing.currencies.attach(rows, "on_date", "true AS in_force", how="left")
+    return _roll(_runs(rows, standing.currencies, period), turnover, standing.rates)
 
 
 def seed_and_roll(
-    supplied: DataFrame, turnover: DataFrame, dimensions: Dimensions, period: Period
+    supplied: DataFrame, turnover: DataFrame, standing: Standing, period: Period
 ) -> DataFrame:
     """:func:`roll_balances` of :func:`opening_balances`, with the dimensions joined only once."""
-    currencies = _sound_currencies(dimensions)
-    seeds = _seeds(supplied, dimensions.accounts, currencies)
-    unvalued = seeds.selectExpr("*", "double(NULL) AS balance_out_rub")
-    return _roll(_runs(unvalued, currencies, period), turnover, dimensions.rates)
+    unvalued = _seeds(supplied, standing).selectExpr("*", "double(NULL) AS balance_out_rub")
+    return _roll(_runs(unvalued, standing.currencies, period), turnover, standing.rates)
 
 
 def versioned_balances(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,12 @@ class CellRule:
     rejects_load: bool = True
 
 
-def cell_rules(table: Table) -> list[CellRule]:
+def _as_read(column: str) -> str:
+    """A date of a staged feed record, which staging has already parsed."""
+    return f"{column}_read"
+
+
+def cell_rules(table: Table, day_of: Callable[[str], str] = parse_date) -> list[CellRule]:
     """The rules for the staged cells of a detail table. Trailing spaces never count as length."""
     rules = []
     for field in table.loaded_fields:
@@ -28,7 +34,7 @@ def cell_rules(table: Table) -> list[CellRule]:
         if field.required:
             rules.append(CellRule(cell, "required_null", f"{cell} IS NULL"))
         if field.type == "date":
-            unreadable = f"{cell} IS NOT NULL AND {parse_date(cell)} IS NULL"
+            unreadable = f"{cell} IS NOT NULL AND {day_of(cell)} IS NULL"
             rules.append(CellRule(cell, "bad_date", unreadable))
         if field.length is not None:
             overlong = f"length(rtrim({cell})) > {field.length}"
@@ -37,12 +43,12 @@ def cell_rules(table: Table) -> list[CellRule]:
     return rules
 
 
-def cell_fault(table: Table) -> str:
+def cell_fault(table: Table, day_of: Callable[[str], str] = parse_date) -> str:
     """SQL describing the first cell that keeps a staged row from loading; null if there is none."""
     branches = " ".join(
         f"WHEN {rule.broken}"
         f" THEN concat_ws(': ', '{rule.name} in {rule.column}', string({rule.column}))"
-        for rule in cell_rules(table)
+        for rule in cell_rules(table, day_of)
         if rule.rejects_load
     )
     return f"CASE {branches} END"
@@ -50,12 +56,12 @@ def cell_fault(table: Table) -> str:
 
 def record_fault(table: Table) -> str:
     """:func:`cell_fault` for a staged feed record, which may also have an unreadable number."""
-    return f"coalesce(unreadable, {cell_fault(table)})"
+    return f"coalesce(unreadable, {cell_fault(table, _as_read)})"
 
 
-def _stored_value(field: Field) -> str:
+def _stored_value(field: Field, day_of: Callable[[str], str]) -> str:
     if field.type == "date":
-        return parse_date(field.name)
+        return day_of(field.name)
     if field.type == "int":
         return f"int(rint({field.name}))"
     if field.length is not None:
@@ -63,15 +69,22 @@ def _stored_value(field: Field) -> str:
     return field.name
 
 
-def conform(staged: DataFrame, table: Table, *extra: str) -> DataFrame:
+def conform(
+    staged: DataFrame, table: Table, *extra: str, day_of: Callable[[str], str] = parse_date
+) -> DataFrame:
     """The loaded columns with their stored types, and ``extra`` SQL expressions over staged ones.
 
     Dates are read, small integers are rounded half to even and text is cut to length.
     """
-    values = (f"{_stored_value(field)} AS {field.name}" for field in table.loaded_fields)
+    values = (f"{_stored_value(field, day_of)} AS {field.name}" for field in table.loaded_fields)
     return staged.selectExpr(*values, *extra)
 
 
+def conform_records(records: DataFrame, table: Table, *extra: str) -> DataFrame:
+    """:func:`conform` for staged feed records."""
+    return conform(records, table, *extra, day_of=_as_read)
+
+
 def row_faults(rows: DataFrame, table: Table) -> DataFrame:
     """The ``delivery_date`` and ``fault`` of each row, or of each key if the table has one.
 

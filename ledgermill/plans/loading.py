@@ -19,11 +19,25 @@ from pyspark.sql import DataFrame
 
 from ledgermill.functions import named
 from ledgermill.functions.dates import is_among
-from ledgermill.operators.conform import cell_fault, conform, record_fault, row_faults
+from ledgermill.operators.conform import (
+    cell_fault,
+    conform,
+    conform_records,
+    record_fault,
+    row_faults,
+)
 from ledgermill.operators.history import TableSource
 from ledgermill.operators.merge import latest, upsert
 from ledgermill.plans.run_log import FAILURE, SUCCESS, Entry, logged_step
-from ledgermill.schema import DELIVERIES, DETAIL, DETAIL_TABLES, STAGED_FEEDS, Table
+from ledgermill.plans.supplied import note_supplied
+from ledgermill.schema import (
+    DELIVERIES,
+    DETAIL,
+    DETAIL_TABLES,
+    STAGED_FEEDS,
+    SUPPLIED_BALANCES,
+    Table,
+)
 from ledgermill.sources.warehouse import Changes, Warehouse
 
 
@@ -71,11 +85,13 @@ class Load:
             return stored
         return upsert(stored, self.winners(table), table.key) if table.key else self.winners(table)
 
-    def apply(self, changes: Changes) -> None:
-        """Add the accepted deliveries to a set of changes."""
+    def apply(self, warehouse: Warehouse, changes: Changes) -> None:
+        """Add the accepted deliveries to a set of changes to the warehouse."""
         for table in filter(self.accepted, self.rows):
             write = changes.upsert if table.key else changes.replace
             write(table, self.winners(table))
+            if table == SUPPLIED_BALANCES:
+                note_supplied(warehouse, self.winners(table), changes)
 
     def counts(self, before: TableSource) -> DataFrame:
         """Per delivery and table with staged rows: its status, and how many rows were new.
@@ -119,7 +135,9 @@ def _verdicts(rows: Mapping[Table, DataFrame]) -> list[Verdict]:
         row_faults(table_rows, table).selectExpr("*", f"'{table.name}' AS table_name")
         for table, table_rows in rows.items()
     )
-    summary = "concat(min(fault), ' (faults: ', sum(count) FILTER (WHERE fault IS NOT NULL), ')')"
+    # An unclosed quote is named first, as it makes faulty records of the lines after it.
+    cause = "coalesce(min(fault) FILTER (WHERE fault LIKE 'unclosed quote%'), min(fault))"
+    summary = f"concat({cause}, ' (faults: ', sum(count) FILTER (WHERE fault IS NOT NULL), ')')"
     verdicts = (
         reduce(DataFrame.union, faults)
         .groupBy("delivery_date", "table_name", "fault")
@@ -149,8 +167,8 @@ def validate_feeds(warehouse: Warehouse, tables: Sequence[Table] = DETAIL_TABLES
     """Judge the staged feeds as one delivery, dated today. A missing feed rejects it."""
     today = date.today()
     rows = {
-        table: conform(
-            warehouse.read(STAGED_FEEDS[table]),
+        table: conform_records(
+            warehouse.read_if_any(STAGED_FEEDS[table]),
             table,
             f"DATE'{today}' AS delivery_date",
             f"{record_fault(table)} AS fault",
@@ -169,7 +187,7 @@ def write_feeds(warehouse: Warehouse, tables: Sequence[Table] = DETAIL_TABLES) -
     load = validate_feeds(warehouse, tables)
     if not load.rejections:
         with warehouse.changes() as changes:
-            load.apply(changes)
+            load.apply(warehouse, changes)
     return load
 
 
@@ -195,10 +213,13 @@ def load_deliveries(warehouse: Warehouse, tables: Sequence[Table] = tuple(DELIVE
     Accepted deliveries leave staging as they enter the detail tables, and are logged once per
     table. A rejected delivery stays staged and is logged once; later ones still load.
     """
+    tables = [table for table in tables if warehouse.has(DELIVERIES[table])]
+    if not tables:
+        return Load({}, [])
     with logged_step(warehouse, DETAIL) as entries:
         with warehouse.changes() as changes:
             load = validate_deliveries(warehouse, tables)
-            load.apply(changes)
+            load.apply(warehouse, changes)
             for table in filter(load.accepted, tables):
                 backlog = warehouse.read(DELIVERIES[table])
                 is_accepted = is_among("delivery_date", load.accepted(table))

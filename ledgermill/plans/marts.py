@@ -2,40 +2,59 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.balances import ambiguous_accounts, opening_balances, roll_balances
+from ledgermill.operators.balances import Standing, opening_balances, roll_balances
 from ledgermill.operators.history import Dimensions
-from ledgermill.operators.merge import latest_before
+from ledgermill.operators.merge import upsert
 from ledgermill.operators.turnover import daily_turnover
 from ledgermill.period import Period
+from ledgermill.plans.carrying import carried_to, forget_carried, store_carried
 from ledgermill.plans.run_log import logged_days, logged_step, unfinished_part
+from ledgermill.plans.supplied import take_in_supplied
 from ledgermill.schema import (
     AMBIGUOUS_ACCOUNTS,
     BALANCES,
     CARRIED_BALANCES,
+    FLAGGED_TURNOVER,
+    PENDING_BALANCES,
     POSTINGS,
     SUPPLIED_BALANCES,
     TURNOVER,
 )
-from ledgermill.session import side_by_side
-from ledgermill.sources.warehouse import Warehouse
+from ledgermill.session import side_by_side, temporary_scratch
+from ledgermill.sources.warehouse import Changes, Warehouse
 
 
 def fill_turnover(warehouse: Warehouse, period: Period) -> None:
     """Compute the period's turnover and upsert it on date and account.
 
     Only the period's partitions are read and written. Nothing is deleted, so a row outlives
-    postings that have since been removed. On an error no day is written.
+    postings that have since been removed, marked as ``stale``. On an error no day is written.
     """
-    with logged_days(warehouse, TURNOVER, period), warehouse.changes() as changes:
-        postings = warehouse.read(POSTINGS, period.days)
-        turnover = daily_turnover(postings, Dimensions.read_from(warehouse), period)
-        changes.upsert(TURNOVER, turnover, period.days)
+
+    def refreshed(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        old = stored.withColumn("stale", F.expr(f"{period.holds('on_date')} OR stale"))
+        return upsert(old, fresh.withColumn("stale", F.lit(False)), TURNOVER.key)
+
+    if period.days:
+        with logged_days(warehouse, TURNOVER, period), warehouse.changes() as changes:
+            postings = warehouse.read(POSTINGS, period.days)
+            turnover = daily_turnover(postings, Dimensions.read_from(warehouse), period)
+            changes.merge(FLAGGED_TURNOVER, turnover, refreshed, period.days)
+
+
+def _standing(warehouse: Warehouse) -> Standing:
+    return Standing.of(Dimensions.read_from(warehouse))
+
+
+def _seed(warehouse: Warehouse, standing: Standing, changes: Changes) -> None:
+    changes.create(BALANCES, opening_balances(warehouse.read(SUPPLIED_BALANCES), standing))
+    changes.drop(CARRIED_BALANCES)
+    changes.drop(PENDING_BALANCES)
 
 
 def seed_balances(warehouse: Warehouse) -> None:
@@ -44,61 +63,66 @@ def seed_balances(warehouse: Warehouse) -> None:
     The accounts that it has to leave out are reported in ``dm.ambiguous_accounts``.
     """
     with logged_step(warehouse, BALANCES.layer, BALANCES.name), warehouse.changes() as changes:
-        dimensions = Dimensions.read_from(warehouse)
-        changes.create(BALANCES, opening_balances(warehouse.read(SUPPLIED_BALANCES), dimensions))
-        changes.replace(AMBIGUOUS_ACCOUNTS, ambiguous_accounts(dimensions))
-        changes.drop(CARRIED_BALANCES)
-
+        standing = _standing(warehouse)
+        _seed(warehouse, standing, changes)
+        changes.replace(AMBIGUOUS_ACCOUNTS, standing.ambiguous_accounts)
 
-def _carried_to(warehouse: Warehouse, day: date) -> DataFrame:
-    """Each account's last row of the balance mart before the day, however old.
 
-    The last roll has stored the same for its own first day. Unless this day is earlier, only the
-    mart's days since then are read, so the daily job does not slow down as history grows.
-    """
-    for since in warehouse.days(CARRIED_BALANCES):
-        if since <= day:
-            newer = warehouse.read(BALANCES, Period(since, day).days[:-1])
-            carried = warehouse.read(CARRIED_BALANCES).drop("carried_to")
-            return latest_before(carried.unionByName(newer), day)
-    return latest_before(warehouse.read(BALANCES), day)
-
-
-def rolled_days(warehouse: Warehouse, period: Period) -> DataFrame:
+def rolled_days(warehouse: Warehouse, period: Period, standing: Standing | None = None) -> DataFrame:
     """The period's rows of the balance mart as rolling it from the stored marts leaves them."""
-    if not warehouse.has(BALANCES):
-        raise FileNotFoundError(f"table {BALANCES} does not exist: seed it first")
-    stored = _carried_to(warehouse, period.first).unionByName(warehouse.read(BALANCES, period.days))
+    stored = warehouse.read(BALANCES, period.days).unionByName(carried_to(warehouse, period.first))
     turnover = warehouse.read(TURNOVER, period.days)
-    rolled = roll_balances(stored, turnover, Dimensions.read_from(warehouse), period)
+    rolled = roll_balances(stored, turnover, standing or _standing(warehouse), period)
     return rolled.where(period.holds("on_date"))
 
 
-def write_balances(warehouse: Warehouse, period: Period) -> None:
+def write_balances(warehouse: Warehouse, period: Period, standing: Standing | None = None) -> None:
     """Roll the period and upsert it into the balance mart, without logging it.
 
     ``dm.ambiguous_accounts`` is brought up to date with the accounts that could not be rolled.
     """
+    standing = standing or _standing(warehouse)
+    if period.days:
+        store_carried(warehouse, period.first)
     with warehouse.changes() as changes:
-        carried = _carried_to(warehouse, period.first).withColumn("carried_to", F.lit(period.first))
-        changes.replace_days(BALANCES, rolled_days(warehouse, period), period.days)
-        changes.replace(CARRIED_BALANCES, carried)
-        changes.replace(AMBIGUOUS_ACCOUNTS, ambiguous_accounts(Dimensions.read_from(warehouse)))
+        changes.replace(AMBIGUOUS_ACCOUNTS, standing.ambiguous_accounts)
+        if period.days:
+            changes.replace_days(BALANCES, rolled_days(warehouse, period, standing), period.days)
+            forget_carried(warehouse, period.first, changes)
 
 
-def fill_balances(warehouse: Warehouse, period: Period) -> None:
-    """Roll every account through the period and log each day. Later days are not recomputed."""
-    with logged_days(warehouse, BALANCES, period):
-        write_balances(warehouse, period)
+def fill_balances(warehouse: Warehouse, period: Period, standing: Standing | None = None) -> None:
+    """Roll every account through the period and log each day. Later days are not recomputed.
+
+    Balances that have been supplied since the last roll are taken in first. A caller that has done
+    so already passes the ``standing`` that it used.
+    """
+    with temporary_scratch(warehouse.spark):
+        if standing is None and warehouse.has(PENDING_BALANCES):
+            standing = _prepare_roll(warehouse, period)
+        with logged_days(warehouse, BALANCES, period):
+            write_balances(warehouse, period, standing)
+
+
+def _prepare_roll(warehouse: Warehouse, period: Period) -> Standing:
+    """Do all that a roll needs besides turnover, judging accounts and currencies only once."""
+    standing = _standing(warehouse).stored()
+    if warehouse.has(BALANCES):
+        take_in_supplied(warehouse, standing)
+    else:
+        with logged_step(warehouse, BALANCES.layer, BALANCES.name), warehouse.changes() as changes:
+            _seed(warehouse, standing, changes)
+    if period.days:
+        store_carried(warehouse, period.first)
+    return standing
 
 
 def fill_marts(warehouse: Warehouse, period: Period) -> None:
-    """Fill the period's turnover and then its balances, seeding their mart the first time."""
-    independent = [partial(fill_turnover, warehouse, period)]
-    if not warehouse.has(BALANCES):
-        independent.append(partial(seed_balances, warehouse))
-    side_by_side(warehouse.spark, independent)
-    fill_balances(warehouse, period)
+    """Fill the period's turnover and then its balances, having taken in the supplied ones."""
+    independent = [partial(step, warehouse, period) for step in (fill_turnover, _prepare_roll)]
+    with temporary_scratch(warehouse.spark):
+        _, standing = side_by_side(warehouse.spark, independent)
+        fill_balances(warehouse, period, standing)
 
 
 def resume_balances(warehouse: Warehouse, period: Period) -> None:

@@ -6,19 +6,28 @@ and returns what the job stored. The extract itself is never changed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermill.functions import named
 from ledgermill.operators.history import Dimensions, History
-from ledgermill.operators.turnover import daily_turnover
+from ledgermill.operators.joins import lookup
 from ledgermill.period import JANUARY, MID_JANUARY, Period
 from ledgermill.plans import loading, marts, restatement
 from ledgermill.plans.export import compare_detail_layers, export_feeds
-from ledgermill.plans.nightly import LoadRejected, ingest_feeds, run_full, run_nightly
+from ledgermill.plans.nightly import (
+    LoadRejected,
+    ingest_feeds,
+    ingest_night,
+    run_full,
+    run_night,
+    run_nightly,
+)
 from ledgermill.plans.run_log import FAILURE, SUCCESS
 from ledgermill.plans.staging import stage_feeds
 from ledgermill.schema import (
@@ -30,6 +39,8 @@ from ledgermill.schema import (
     DELIVERIES,
     DETAIL_TABLES,
     FEED_LINES,
+    FEED_NIGHTS,
+    FLAGGED_TURNOVER,
     POSTINGS,
     RATES,
     RUN_LOG,
@@ -41,8 +52,8 @@ from ledgermill.schema import (
 from ledgermill.session import materialize, scratch_path
 from ledgermill.sources.extract import Extract
 from ledgermill.sources.feed_folder import read_feed_folder
-from ledgermill.sources.feed_records import cells_by_name
-from ledgermill.sources.warehouse import Warehouse
+from ledgermill.sources.feed_records import FILE
+from ledgermill.sources.warehouse import Warehouse, distinct_days
 
 
 def nightly_run(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
@@ -63,7 +74,7 @@ def _after_full_run(extract: Extract, period: Period) -> Warehouse:
 
 def feeds_to_balances(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
     """The balance mart of a warehouse built from nothing but the feed files."""
-    return _after_full_run(Extract(spark, data_dir), period).read(BALANCES)
+    return _after_full_run(Extract(spark, data_dir), period).read_if_any(BALANCES)
 
 
 def full_run_log(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
@@ -93,27 +104,65 @@ def nightly_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_attempt.read(POSTINGS)
 
 
+def _nights(extract: Extract) -> Iterator[tuple[DataFrame, date]]:
+    lines = extract.read(FEED_NIGHTS)
+    for night in sorted(distinct_days(lines, "night")):
+        yield lines.where(F.col("night") == night).drop("night"), night
+
+
+def second_nightly_run(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
+    """Both marts, side by side, after the later nights have gone on from a filled period.
+
+    Each night starts from stored state alone, and a rejected one contributes nothing.
+    """
+    extract = Extract(spark, data_dir)
+    warehouse = extract.warehouse(*DETAIL_TABLES)
+    marts.fill_marts(warehouse, period)
+    for lines, night in _nights(extract):
+        with suppress(LoadRejected):
+            run_night(warehouse.reopen(), lines, night)
+    warehouse = warehouse.reopen()
+    balances = warehouse.read(BALANCES).selectExpr("*", "true AS has_balance")
+    both = warehouse.read(TURNOVER).join(balances, list(BALANCES.key), "full")
+    return both.fillna(False, "has_balance")
+
+
+def load_chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart of accounts once the chart files of each sound night are upserted, in order."""
+    extract = Extract(spark, data_dir)
+    warehouse = extract.warehouse(CHART)
+    for lines, night in _nights(extract):
+        with suppress(LoadRejected):
+            ingest_night(warehouse, lines, night, [CHART])
+    return warehouse.read(CHART)
+
+
 def stage_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every feed file, and show each staged record as its line was written."""
     extract = Extract(spark, data_dir)
-    lines, warehouse = extract.read(FEED_LINES), extract.warehouse()
-    files = stage_feeds(warehouse, lines)
+    warehouse = extract.warehouse()
+    files = stage_feeds(warehouse, extract.read(FEED_LINES), keep_cells=True).files
     staged = (
-        warehouse.read(staging).selectExpr(f"'{staging.name}' AS feed", "file_id", "line_no")
-        for staging in STAGED_FEEDS.values()
+        warehouse.read_if_any(table).selectExpr(f"'{table.name}' AS feed", "file_id", "line_no", "cells")
+        for table in STAGED_FEEDS.values()
     )
-    line = ["feed", "file_id", "line_no"]
-    return cells_by_name(lines, files).join(reduce(DataFrame.union, staged), line, "left_semi")
+    records = lookup(reduce(DataFrame.union, staged), files.select(*FILE, "encoding"), FILE)
+    return records.select(*FILE, "line_no", "encoding", "cells")
 
 
 def feed_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the detail tables as feed files, load them elsewhere and count what is lost."""
+    """Export the detail tables as feed files, load them elsewhere and count what is lost.
+
+    If that load is rejected, everything is, and ``rejection`` says why.
+    """
     extract, folder = Extract(spark, data_dir), scratch_path(spark, "feeds")
     export_feeds(extract, folder)
-    copy = extract.warehouse()
-    with suppress(LoadRejected):
+    copy, rejection = extract.warehouse(), None
+    try:
         ingest_feeds(copy, read_feed_folder(spark, folder))
-    return compare_detail_layers(extract, copy)
+    except LoadRejected as error:
+        rejection = str(error)
+    return compare_detail_layers(extract, copy).withColumn("rejection", F.lit(rejection).cast("string"))
 
 
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,20 +171,24 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = extract.warehouse(*DETAIL_TABLES)
     stage_feeds(warehouse, extract.read(FEED_LINES))
     load = loading.load_feeds(warehouse)
-    sizes = (
-        warehouse.read(table).agg(*named(table_name=f"'{table.name}'", rows_after="count(*)"))
-        for table in DETAIL_TABLES
-    )
-    return (
-        reduce(DataFrame.union, sizes)
-        .join(load.counts(before=extract), "table_name", "left")
-        .selectExpr(
-            "table_name",
-            f"'{FAILURE if load.rejections else SUCCESS}' AS status",
-            *(f"coalesce({name}, 0) AS {name}" for name in ("staged_rows", "inserted", "updated")),
-            "rows_after",
-        )
+
+    # An upsert deletes nothing, so row counts tell what it inserted. They read no column.
+    marks = []
+    for table in DETAIL_TABLES:
+        states = {"staged": load.rows[table], "after": warehouse.read(table), "": spark.sql("SELECT 1")}
+        if table.key or load.rejections:
+            states["kept"] = extract.read(table)
+        for state, rows in states.items():
+            marks.append(rows.selectExpr(f"'{table.name}' AS table_name", f"'{state}' AS state"))
+    staged, after, kept = (f"count_if(state = '{state}')" for state in ("staged", "after", "kept"))
+    report = named(
+        status=f"'{FAILURE if load.rejections else SUCCESS}'",
+        staged_rows=staged,
+        inserted=f"{after} - {kept}",
+        updated="0L" if load.rejections else f"{staged} - {after} + {kept}",
+        rows_after=after,
     )
+    return reduce(DataFrame.union, marks).groupBy("table_name").agg(*report)
 
 
 def load_staged_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,9 +269,7 @@ def turnover_rerun(spark: SparkSession, data_dir: str, period: Period = JANUARY)
     """The turnover mart after a posting reload and a second fill, with left-over rows flagged."""
     warehouse = _with_turnover(Extract(spark, data_dir), period)
     _reload_postings(warehouse, period)
-    postings = warehouse.read(POSTINGS, period.days)
-    recomputed = daily_turnover(postings, Dimensions.read_from(warehouse), period)
-    return restatement.flag_stale(warehouse.read(TURNOVER), recomputed)
+    return warehouse.read(FLAGGED_TURNOVER)
 
 
 def opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:

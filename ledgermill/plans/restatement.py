@@ -10,9 +10,10 @@ from ledgermill.functions.money import exact
 from ledgermill.operators.history import Dimensions, History
 from ledgermill.operators.joins import lookup
 from ledgermill.operators.merge import count_copies
-from ledgermill.operators.turnover import daily_turnover
+from ledgermill.operators.turnover import summed_legs, valued_turnover
 from ledgermill.period import Period
 from ledgermill.schema import BALANCES, POSTINGS, RATES, TURNOVER, Table
+from ledgermill.session import materialize
 
 
 def _differences(stored: DataFrame, new: DataFrame, table: Table) -> DataFrame:
@@ -24,14 +25,6 @@ def changed_postings(stored: DataFrame, new: DataFrame) -> DataFrame:
     return _differences(stored, new, POSTINGS)
 
 
-def flag_stale(mart: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Mark as ``stale`` the turnover rows that a recomputation no longer produces."""
-    fresh = recomputed.selectExpr(*TURNOVER.key, "true AS fresh")
-    return mart.join(fresh, list(TURNOVER.key), "left").selectExpr(
-        *TURNOVER.columns, "fresh IS NULL AS stale"
-    )
-
-
 def changed_balances(old: DataFrame, new: DataFrame) -> DataFrame:
     """The account-days whose balance differs, at eight places, between two states of the mart."""
     before = old.selectExpr(*BALANCES.key, "balance_out AS old_balance")
@@ -51,7 +44,8 @@ def rate_change_impact(
 ) -> DataFrame:
     """The account-days whose rouble turnover differs under ``new_rates``.
 
-    Only accounts that ever were in a currency with a changed rate are valued twice.
+    The legs are summed once. Only accounts that ever were in a currency with a changed rate are
+    then valued, at both rate tables.
     """
     old_rates, accounts = dimensions.rates, dimensions.accounts
     changed = _differences(old_rates.versions, new_rates.versions, RATES)
@@ -64,10 +58,11 @@ def rate_change_impact(
     )
     versions = accounts.versions.join(exposed, "account_rk", "left_semi")
     affected = replace(accounts, versions=versions)
+    sums = materialize(summed_legs(postings, [old_rates, new_rates], period))
 
     def valued(state: str, rates: History) -> DataFrame:
         at_rates = Dimensions(affected, dimensions.currencies, rates)
-        return daily_turnover(postings, at_rates, period).selectExpr(
+        return valued_turnover(sums, at_rates).selectExpr(
             *TURNOVER.key,
             f"credit_amount_rub AS {state}_credit_rub",
             f"debet_amount_rub AS {state}_debet_rub",

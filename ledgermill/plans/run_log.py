@@ -79,12 +79,17 @@ def logged_days(warehouse: Warehouse, mart: Table, period: Period) -> Iterator[N
         entries += [Entry(mart.layer, mart.name, message=day.isoformat()) for day in period.days]
 
 
-def unfinished_part(warehouse: Warehouse, mart: Table, period: Period) -> Period | None:
-    """The period from its first day without a logged success; None if every day has one."""
+def filled_days(warehouse: Warehouse, mart: Table) -> set[date]:
+    """The days of a mart that have a logged success."""
     successes = (
         warehouse.read(RUN_LOG)
         .where(f"table_name = '{mart.name}' AND status = '{SUCCESS}'")
         .selectExpr("try_cast(message AS date) AS day")
     )
-    missing = set(period.days) - set(distinct_days(successes.where(period.holds("day")), "day"))
+    return set(distinct_days(successes, "day")) - {None}
+
+
+def unfinished_part(warehouse: Warehouse, mart: Table, period: Period) -> Period | None:
+    """The period from its first day without a logged success; None if every day has one."""
+    missing = set(period.days) - filled_days(warehouse, mart)
     return Period(min(missing), period.last) if missing else None

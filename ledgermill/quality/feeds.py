@@ -9,8 +9,14 @@ from ledgermill.functions.dates import parse_date
 from ledgermill.operators.conform import cell_fault, cell_rules, conform
 from ledgermill.operators.joins import lookup
 from ledgermill.schema import DELIVERIES, Table
-from ledgermill.session import materialize
-from ledgermill.sources.feed_records import FILE, describe_files, of_feeds, split_records
+from ledgermill.session import materialize_and_measure
+from ledgermill.sources.feed_records import (
+    FILE,
+    describe_files,
+    of_feeds,
+    split_records,
+    whole_records,
+)
 
 # The types that a column can be inferred to have, narrowest first.
 _BIGINT, _DOUBLE, _STRING = 1, 2, 3
@@ -23,9 +29,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     columns of a file without records are 'string'.
     """
     lines = of_feeds(lines)
-    files = materialize(describe_files(lines))
+    spanning = "collect_set(IF(spans_lines, feed, NULL))"
+    files, spanning_feeds = materialize_and_measure(describe_files(lines), spanning)
     cells = (
-        split_records(lines, files)
+        split_records(whole_records(lines, spanning_feeds), files)
         .selectExpr(*FILE, "raw_cells", "posexplode(names) AS (place, column_name)")
         .selectExpr(*FILE, "place", f"{text.cell_value('get(raw_cells, place)')} AS cell")
     )

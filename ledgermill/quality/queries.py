@@ -62,7 +62,7 @@ def account_reference_mismatches(spark: SparkSession, data_dir: str) -> DataFram
 
 def ambiguous_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that the balance mart leaves out, and which history to repair for each."""
-    return balances.ambiguous_accounts(Ledger.open(spark, data_dir).dimensions)
+    return balances.Standing.of(Ledger.open(spark, data_dir).dimensions).ambiguous_accounts
 
 
 def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def balance_coverage_gaps(
 ) -> DataFrame:
     """The accounts with turnover on days for which they have no balance, and why."""
     ledger = Ledger.open(spark, data_dir)
-    return reconciliation.balance_coverage_gaps(*ledger.marts(period), ledger.dimensions)
+    marts = ledger.marts(period, with_last_before=period.first)
+    return reconciliation.balance_coverage_gaps(*marts, ledger.dimensions)
 
 
 def overwritten_balances(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:

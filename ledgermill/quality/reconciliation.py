@@ -8,7 +8,7 @@ from ledgermill.functions import named
 from ledgermill.functions.accounts import debit_sign, signed
 from ledgermill.functions.dates import days_from_to
 from ledgermill.functions.money import exact, total
-from ledgermill.operators.balances import ambiguous_accounts
+from ledgermill.operators.balances import Standing
 from ledgermill.operators.history import Dimensions, History
 from ledgermill.operators.legs import net_debits
 from ledgermill.period import Period
@@ -99,7 +99,9 @@ def balance_coverage_gaps(
     missing = timeline.selectExpr("*", f"{last_balance} AS last_balance").where(
         "NOT last_balance <=> on_date"
     )
-    ambiguous = ambiguous_accounts(dimensions).selectExpr("account_rk", "true AS is_ambiguous")
+    ambiguous = Standing.of(dimensions).ambiguous_accounts.selectExpr(
+        "account_rk", "true AS is_ambiguous"
+    )
     reason = """CASE
         WHEN is_ambiguous THEN 'ambiguous_account'
         WHEN last_balance IS NULL THEN 'no_earlier_balance'

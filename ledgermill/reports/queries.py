@@ -46,7 +46,8 @@ def accounts_in_force(spark: SparkSession, data_dir: str, day: date = MID_JANUAR
 
 
 def _filed_form(ledger: Ledger, period: Period) -> DataFrame:
-    marts = ledger.marts(period)
+    # Every account of the mart is on the form, and its very last row is the cheapest to find.
+    marts = ledger.marts(period, [period.eve, period.last], with_last_before=date.max)
     form = trial_balance(*marts, ledger.accounts, ledger.currencies, ledger.chart, period)
     return file_form(ledger.writable(), form, period)
 
@@ -110,13 +111,15 @@ def average_daily_balance(
 def currency_revaluation(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
     """Each account's change in rouble value, split into turnover and the effect of rates."""
     ledger = Ledger.open(spark, data_dir)
-    return balances.revaluation(*ledger.marts(period), ledger.accounts, period)
+    marts = ledger.marts(period, [period.eve, period.last])
+    return balances.revaluation(*marts, ledger.accounts, period)
 
 
 def account_statements(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
     """Every account's statement for the period."""
     ledger = Ledger.open(spark, data_dir)
-    return balances.statements(*ledger.marts(period), ledger.accounts)
+    marts = ledger.marts(period, with_last_before=period.first)
+    return balances.statements(*marts, ledger.accounts)
 
 
 def negative_balance_spells(

@@ -6,7 +6,7 @@ feeds and reports, and must stay as they are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 STAGE, DETAIL, MART, LOGS = "stage", "ds", "dm", "logs"
 
@@ -185,8 +185,12 @@ FEED_LINES = Table(
     ),
 )
 
-# Per detail table, where the records of its feed files wait. ``unreadable`` describes the cells
-# that should be numbers and are not.
+# The feed files of several nights. ``night`` is the last business day that a night's run closes.
+FEED_NIGHTS = Table(STAGE, "feed_nights", (*FEED_LINES.fields, Field("night", "date")))
+
+# Per detail table, where the records of its feed files wait. ``unreadable`` describes what is
+# wrong with a record's numbers or form, and each date is also there as it was ``<column>_read``.
+# ``cells`` has the record as written, if staging was asked to keep it.
 STAGED_FEEDS = {
     table: Table(
         STAGE,
@@ -194,13 +198,23 @@ STAGED_FEEDS = {
         (
             Field("file_id", "bigint"),
             Field("line_no", "bigint"),
-            *table.staged_fields,
+            *(staged for staged, field in zip(table.staged_fields, table.fields) if field.loaded),
             Field("unreadable", "string"),
+            *(Field(f"{f.name}_read", "date") for f in table.loaded_fields if f.type == "date"),
+            Field("cells", "array<string>"),
         ),
     )
     for table in DETAIL_TABLES
 }
 
+# Per detail table, the staged records of the nights that were rejected.
+REJECTED_FEEDS = {
+    table: Table(
+        STAGE, f"{table.name}_rejected", (*staging.fields, Field("night", "date")), day="night"
+    )
+    for table, staging in STAGED_FEEDS.items()
+}
+
 # Per detail table, where its backlog of dated, already parsed deliveries waits.
 DELIVERIES = {
     table: Table(STAGE, name, (*table.staged_fields, Field("delivery_date", "date")))
@@ -227,6 +241,9 @@ TURNOVER = Table(
     day="on_date",
 )
 
+# The turnover mart itself, seen with whether the last fill of a row's day no longer produced it.
+FLAGGED_TURNOVER = replace(TURNOVER, fields=(*TURNOVER.fields, Field("stale", "boolean")))
+
 BALANCES = Table(
     MART,
     "account_balance_f",
@@ -240,7 +257,7 @@ BALANCES = Table(
     day="on_date",
 )
 
-# Each account's last row of the balance mart before ``carried_to``, the first day of the last roll.
+# Each account's last row of the balance mart before ``carried_to``, a day on which a roll began.
 CARRIED_BALANCES = Table(
     MART,
     "carried_balances",
@@ -249,6 +266,15 @@ CARRIED_BALANCES = Table(
     day="carried_to",
 )
 
+# The supplied balances that the balance mart has yet to take. One that ``is_new``, or changed,
+# overwrites the mart's row; the others only fill a gap.
+PENDING_BALANCES = Table(
+    MART,
+    "pending_balances",
+    (*BALANCES.fields[:3], Field("is_new", "boolean")),
+    key=BALANCES.key,
+)
+
 AMBIGUOUS_ACCOUNTS = Table(
     MART,
     "ambiguous_accounts",
@@ -292,10 +318,17 @@ RUN_LOG = Table(
     ),
 )
 
+# Per feed, the files that are staged or, if it has no staging table, those of its last load.
 CONSUMED_FILES = Table(
     LOGS,
     "consumed_files",
-    (Field("feed", "string"), Field("file_id", "bigint"), Field("encoding", "string")),
+    (
+        Field("feed", "string"),
+        Field("file_id", "bigint"),
+        Field("encoding", "string"),
+        Field("digest", "bigint"),
+        Field("night", "date"),
+    ),
     key=("feed", "file_id"),
 )
 

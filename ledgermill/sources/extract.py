@@ -26,12 +26,6 @@ class Extract:
         """The table with its declared schema."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
-    def stream(self, table: Table, **options: str | int) -> DataFrame:
-        """The table as a stream of its files. ``options`` go to Spark's file source."""
-        # That source takes a single file only by way of a pattern.
-        pattern = f"{self.folder}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.ddl).options(**options).parquet(pattern)
-
     def warehouse(self, *tables: Table) -> Warehouse:
         """A new warehouse in the shared scratch folder that starts out with these tables."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))

@@ -43,5 +43,12 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a subfolder another place in this folder, where nothing may be yet."""
+        target = self._resolve(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.operators.balances import seed_and_roll
+from ledgermill.functions.dates import is_among
+from ledgermill.operators.balances import Standing, seed_and_roll
 from ledgermill.operators.chart import chart_history
 from ledgermill.operators.history import Dimensions, History
-from ledgermill.operators.merge import latest_before
 from ledgermill.operators.turnover import daily_turnover
 from ledgermill.period import Period
+from ledgermill.plans.carrying import carried_to
+from ledgermill.plans.run_log import unfinished_part
 from ledgermill.schema import (
     ACCOUNTS,
     BALANCES,
@@ -22,12 +26,17 @@ from ledgermill.schema import (
     RATES,
     SUPPLIED_BALANCES,
     TURNOVER,
+    Table,
 )
 from ledgermill.session import materialize
 from ledgermill.sources.extract import Extract
 from ledgermill.sources.warehouse import Warehouse
 
 
+class NotFilled(Exception):
+    """A report needs days of a stored mart that have not been computed."""
+
+
 @dataclass(frozen=True)
 class Ledger:
     """Detail tables and marts. A warehouse has its marts stored; an extract's are computed."""
@@ -80,25 +89,45 @@ class Ledger:
         return self.source if isinstance(self.source, Warehouse) else self.source.warehouse()
 
     def turnover(self, period: Period) -> DataFrame:
-        """The turnover mart's rows for the period."""
+        """The turnover mart's rows for the period, which a stored mart must have been filled for."""
         if isinstance(self.source, Warehouse):
-            return self.source.read(TURNOVER, period.days)
+            return self._stored(TURNOVER, period, period.days)
         return daily_turnover(self.postings, self.dimensions, period)
 
     def balances(self, period: Period) -> DataFrame:
-        """The balance mart, rolled through the period.
-
-        Of a stored mart's history before the period, only each account's last row is taken.
-        """
+        """The balance mart's rows for the period, which a stored mart must have been rolled through."""
         if isinstance(self.source, Warehouse):
-            mart = self.source.read(BALANCES)
-            since = mart.where(f"on_date >= DATE'{period.first}'")
-            return since.unionByName(latest_before(mart, period.first))
-        return seed_and_roll(self.supplied_balances, self.turnover(period), self.dimensions, period)
-
-    def marts(self, period: Period) -> tuple[DataFrame, DataFrame]:
-        """:meth:`balances` and :meth:`turnover`, with the turnover computed at most once."""
-        if isinstance(self.source, Warehouse):
-            return self.balances(period), self.turnover(period)
-        turnover = materialize(self.turnover(period))
-        return seed_and_roll(self.supplied_balances, turnover, self.dimensions, period), turnover
+            return self._stored(BALANCES, period, period.days)
+        return self._rolled(self.turnover(period), period).where(period.holds("on_date"))
+
+    def marts(
+        self,
+        period: Period,
+        days: Sequence[date] | None = None,
+        with_last_before: date | None = None,
+    ) -> tuple[DataFrame, DataFrame]:
+        """The balance mart and the period's turnover, with the turnover computed at most once.
+
+        A computed balance mart comes whole. Of a stored one, only what the caller names is read.
+
+        Args:
+            days: The days whose balances are needed. By default those of the period.
+            with_last_before: A day before which each account's last balance is needed too.
+        """
+        if isinstance(self.source, Extract):
+            turnover = materialize(self.turnover(period))
+            return self._rolled(turnover, period), turnover
+        days = period.days if days is None else days
+        balances = self._stored(BALANCES, period, days)
+        if with_last_before:
+            last = carried_to(self.source, with_last_before)
+            balances = balances.unionByName(last.where(f"NOT {is_among('on_date', days)}"))
+        return balances, self.turnover(period)
+
+    def _rolled(self, turnover: DataFrame, period: Period) -> DataFrame:
+        return seed_and_roll(self.supplied_balances, turnover, Standing.of(self.dimensions), period)
+
+    def _stored(self, mart: Table, period: Period, days: Sequence[date]) -> DataFrame:
+        if missing := unfinished_part(self.source, mart, period):
+            raise NotFilled(f"{mart} has not been filled for {missing.first}")
+        return self.source.read(mart, days)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -112,11 +112,21 @@ class Warehouse:
         """The days that a partitioned table has folders for, in order."""
         return sorted({_day_of(folder) for folder in self._listing.content(table).folders})
 
+    def folder_count(self, table: Table) -> int:
+        """Over how many folders the table's appends have spread it."""
+        return len(self._listing.content(table).folders)
+
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
-        """A table's rows, or only its partitions for ``days``. A missing table reads as empty.
+        """A table's rows, or only its partitions for ``days``. Fails if there is no such table.
 
         The result is a snapshot: later changes do not show in it.
         """
+        if not self.has(table):
+            raise FileNotFoundError(f"there is no table {table} in {self.root.path}")
+        return self.read_if_any(table, days)
+
+    def read_if_any(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
+        """:meth:`read`, for a table that counts as empty until something is written to it."""
         content = self._listing.content(table)
         folders, parts = content.folders, []
         if content.attached:
@@ -171,8 +181,9 @@ class Warehouse:
         base = self._listing
         changes = Changes(self, base)
         yield changes
-        writes = [partial(self._write, table, rows) for table, rows in changes.added]
-        written = side_by_side(self.spark, writes)
+        writes = [partial(self._write, *addition) for addition in changes.added]
+        writes += [partial(self._write_parted, *addition) for addition in changes.parted]
+        written = [pair for some in side_by_side(self.spark, writes) for pair in some.items()]
         with self._publishing:
             current = self._listing
             if any(current.tables.get(name) != base.tables.get(name) for name in changes.kept):
@@ -185,7 +196,7 @@ class Warehouse:
                 raise ConcurrentChange(f"another process wrote to {self.root.path}") from error
             self._listing = listing
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame) -> dict[Table, list[str]]:
         """Write rows to a new folder of the table, and name the folders that hold its files."""
         batch = f"batch={uuid.uuid4().hex}"
         folder = f"{table.layer}/{table.name}/{batch}"
@@ -193,22 +204,36 @@ class Warehouse:
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
         if table.day is None:
             rows.write.parquet(path)
-            return [batch]
+            return {table: [batch]}
         _group_days(rows, table.day).write.partitionBy(table.day).parquet(path)
-        return [f"{batch}/{day}" for day in self.root.names_in(folder)]
+        return {table: [f"{batch}/{day}" for day in self.root.names_in(folder)]}
+
+    def _write_parted(
+        self, tables: Sequence[Table], rows: DataFrame, by: str
+    ) -> dict[Table, list[str]]:
+        """Write rows once, and hand each table the folder that has its name."""
+        batch = f"batch={uuid.uuid4().hex}"
+        folder = f"{STAGE}/unparted/{batch}"
+        rows.write.partitionBy(by).parquet(f"{self.root.path}/{folder}")
+        parts = self.root.names_in(folder)
+        filled = [table for table in tables if f"{by}={table.name}" in parts]
+        for table in filled:
+            self.root.move(f"{folder}/{by}={table.name}", f"{table.layer}/{table.name}/{batch}")
+        return {table: [batch] if table in filled else [] for table in tables}
 
 
 class Changes:
-    """The changes of one :meth:`Warehouse.changes` block. Change each table at most once.
+    """The changes of one :meth:`Warehouse.changes` block. Appends aside, change a table once.
 
     Attributes:
         kept: What remains of each table that is not merely appended to; None if it is dropped.
-        added: The rows to write, with their tables.
+        added, parted: The rows to write, with their tables.
     """
 
     def __init__(self, warehouse: Warehouse, base: _Listing):
         self.kept: dict[str, _Content | None] = {}
         self.added: list[tuple[Table, DataFrame]] = []
+        self.parted: list[tuple[Sequence[Table], DataFrame, str]] = []
         self._stream_batches: dict[str, int] = {}
         self._is_reset = False
         self._warehouse = warehouse
@@ -231,6 +256,10 @@ class Changes:
         """Add rows, creating the table if it is absent."""
         self.added.append((table, rows))
 
+    def append_parted(self, tables: Sequence[Table], rows: DataFrame, by: str) -> None:
+        """Append to several tables without days in one pass. Column ``by`` names a row's table."""
+        self.parted.append((tables, rows, by))
+
     def create(self, table: Table, rows: DataFrame) -> None:
         """Create the table from rows. Fails if it exists."""
         if str(table) in self._base.tables:
@@ -244,7 +273,12 @@ class Changes:
 
     def compact(self, table: Table) -> None:
         """Gather the many small folders that appends leave into one."""
-        self.replace(table, self._warehouse.read(table).hint("rebalance"))
+        self.replace(table, self._warehouse.read_if_any(table).hint("rebalance"))
+
+    def drop_days(self, table: Table, days: Collection[date]) -> None:
+        """Take some days out of a table that the warehouse has written."""
+        folders = self._base.content(table).folders
+        self.kept[str(table)] = _Content([name for name in folders if _day_of(name) not in days])
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``days``. The files of other days are not touched.
@@ -256,8 +290,7 @@ class Changes:
             others = self._warehouse.read(table).where(f"NOT {is_among(table.day, replaced)}")
             self.replace(table, others.unionByName(rows.select(table.columns)))
         else:
-            others = [folder for folder in content.folders if _day_of(folder) not in replaced]
-            self.kept[str(table)] = _Content(others)
+            self.drop_days(table, replaced)
             self.append(table, rows)
 
     def merge(
@@ -273,7 +306,7 @@ class Changes:
         """
         content = self._base.content(table)
         if table.day is None or content.attached or not content.folders:
-            self.replace(table, combine(self._warehouse.read(table), rows))
+            self.replace(table, combine(self._warehouse.read_if_any(table), rows))
         else:
             days = distinct_days(rows, table.day) if days is None else list(days)
             self.replace_days(table, combine(self._warehouse.read(table, days), rows), days)
@@ -286,10 +319,10 @@ class Changes:
         """Record that these changes are a stream's micro-batch, so that a replay can be skipped."""
         self._stream_batches[stream] = batch
 
-    def applied_to(self, listing: _Listing, written: list[list[str]]) -> _Listing:
-        """The listing that follows, given the folders that each of ``added`` was written to."""
+    def applied_to(self, listing: _Listing, written: list[tuple[Table, list[str]]]) -> _Listing:
+        """The listing that follows, given the folders that the new rows were written to."""
         tables = listing.tables | self.kept
-        for (table, _), folders in zip(self.added, written):
+        for table, folders in written:
             content = tables.get(str(table)) or _Content()
             tables[str(table)] = _Content(content.folders + folders, content.attached)
         return _Listing(

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions import named
+from ledgermill.functions.dates import is_among
 from ledgermill.functions.money import exact_total
-from ledgermill.operators.conform import cell_fault, conform, record_fault
-from ledgermill.plans.staging import new_files
+from ledgermill.operators.conform import cell_fault, conform, conform_records, record_fault
+from ledgermill.operators.joins import lookup
+from ledgermill.plans.staging import Offer
+from ledgermill.plans.supplied import note_supplied
 from ledgermill.schema import (
-    CONSUMED_FILES,
     DELIVERIES,
     DETAIL,
     LOGS,
@@ -24,9 +26,8 @@ from ledgermill.schema import (
     Field,
     Table,
 )
-from ledgermill.session import materialize
+from ledgermill.session import materialize_and_measure
 from ledgermill.sources.feed_folder import number_lines
-from ledgermill.sources.feed_records import distinct_records
 from ledgermill.sources.warehouse import Changes, Warehouse, distinct_days
 from ledgermill.streaming.sink import start_stream
 
@@ -64,9 +65,10 @@ def set_aside_table(staging: Table) -> Table:
 
 
 def _sound_rows(rows: DataFrame, fault: str, staging: Table, changes: Changes) -> DataFrame:
-    """Set the rows with a fault aside and return the others."""
-    judged = rows.selectExpr("*", f"{fault} AS fault")
-    changes.append(set_aside_table(staging), judged.where("fault IS NOT NULL"))
+    """Set the rows with a fault aside, if there are any, and return the others as a table."""
+    judged, faults = materialize_and_measure(rows.selectExpr("*", f"{fault} AS fault"), "count(fault)")
+    if faults:
+        changes.append(set_aside_table(staging), judged.where("fault IS NOT NULL"))
     return judged.where("fault IS NULL").drop("fault")
 
 
@@ -82,20 +84,22 @@ def stage_posting_files(
 
     def apply(batch: DataFrame, changes: Changes) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
-        files, fed_tables = new_files(warehouse, numbered, [POSTINGS])
-        if not fed_tables:
+        offer = Offer(warehouse, numbered, [POSTINGS])
+        if not offer.tables:
             return
-        records = materialize(distinct_records(numbered, files, POSTINGS))
-        sound = _sound_rows(records, record_fault(POSTINGS), staging, changes)
+        offer.consume(changes)
+        if offer.has_known_ids:
+            earlier = warehouse.read_if_any(FILE_TOTALS)
+            changes.replace(FILE_TOTALS, earlier.join(offer.files, "file_id", "left_anti"))
+        sound = _sound_rows(offer.records(strict=False), record_fault(POSTINGS), staging, changes)
         totals = named(
             postings="count(*)",
             credit_amount=exact_total("credit_amount"),
             debet_amount=exact_total("debet_amount"),
         )
-        typed = conform(sound, POSTINGS, "file_id")
+        typed = conform_records(sound, POSTINGS, "file_id")
         changes.append(staging, sound)
         changes.append(FILE_TOTALS, typed.groupBy(*FILE_TOTALS.key).agg(*totals))
-        changes.append(CONSUMED_FILES, files)
 
     return start_stream(warehouse, "posting_files", lines, apply, interval)
 
@@ -105,16 +109,22 @@ def deduplicate_postings(
 ) -> StreamingQuery:
     """Append each different staged posting once, however long after its first copy a repeat comes.
 
-    A repeat has the delivery date of its original, so a batch is compared only with the stored rows
-    of its own deliveries.
+    A repeat has the dates of its original. So only the stored rows of the batch's own deliveries
+    and days are read, and only those with the hash of an arriving row go into the comparison.
     """
     table = DELIVERED_POSTINGS
     is_same_row = " AND ".join(f"arrived.{column} <=> seen.{column}" for column in table.columns)
+    row_hash = f"xxhash64({', '.join(table.columns)}) AS hash"
 
     def apply(batch: DataFrame, changes: Changes) -> None:
         sound = _sound_rows(batch, cell_fault(POSTINGS), DELIVERIES[POSTINGS], changes)
-        arrived = conform(sound.distinct(), POSTINGS, "delivery_date", "oper_date AS written_date")
-        seen = warehouse.read(table, distinct_days(batch, "delivery_date"))
+        typed = conform(sound.distinct(), POSTINGS, "delivery_date", "oper_date AS written_date")
+        arrived, (deliveries, days) = materialize_and_measure(
+            typed, "array(collect_set(delivery_date), collect_set(oper_date))"
+        )
+        stored = warehouse.read_if_any(table, deliveries).where(is_among("oper_date", days))
+        hashes = arrived.selectExpr(row_hash)
+        seen = lookup(stored.selectExpr("*", row_hash), hashes, ["hash"], "left_semi", skewed=False)
         unseen = arrived.alias("arrived").join(seen.alias("seen"), F.expr(is_same_row), "left_anti")
         changes.append(table, unseen)
 
@@ -141,6 +151,9 @@ def correct_balances(
         staging = DELIVERIES[SUPPLIED_BALANCES]
         sound = _sound_rows(batch, cell_fault(SUPPLIED_BALANCES), staging, changes)
         corrections = conform(sound, SUPPLIED_BALANCES, "delivery_date")
-        changes.merge(CORRECTED_BALANCES, corrections, _newest_balances)
+        days = distinct_days(corrections, "on_date")
+        changes.merge(CORRECTED_BALANCES, corrections, _newest_balances, days)
+        winners = _newest_balances(warehouse.read(CORRECTED_BALANCES, days), corrections)
+        note_supplied(warehouse, winners, changes)
 
     return start_stream(warehouse, "balance_corrections", staged, apply, interval)

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions import named
 from ledgermill.functions.accounts import debit_sign, signed
-from ledgermill.functions.money import exact, exact_total
+from ledgermill.functions.money import exact, exact_total, total
 from ledgermill.operators.history import Dimensions, History
 from ledgermill.operators.legs import posting_legs
+from ledgermill.operators.sizing import input_size_of
 from ledgermill.operators.turnover import daily_turnover
+from ledgermill.period import Period
 from ledgermill.schema import (
     ACCOUNTS,
     MART,
@@ -26,7 +28,8 @@ from ledgermill.schema import (
 from ledgermill.sources.warehouse import Changes, Warehouse, distinct_days
 from ledgermill.streaming.sink import start_stream
 
-CURRENT_BALANCES = Table(
+# The balances as of the last fold, and what has moved since. Read them with ``current_balances``.
+FOLDED_BALANCES = Table(
     MART,
     "current_balances",
     (
@@ -38,6 +41,18 @@ CURRENT_BALANCES = Table(
     ),
     key=("account_rk",),
 )
+RECENT_MOVEMENTS = Table(
+    MART,
+    "recent_movements",
+    (
+        Field("account_rk", "bigint"),
+        Field("net_debit", TOTAL),
+        Field("new_legs", "bigint"),
+        Field("newest_date", "date"),
+    ),
+)
+
+_MAX_MOVEMENT_FOLDERS = 64
 
 
 def _add_turnover(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -51,8 +66,10 @@ def maintain_turnover(
     """Add streamed postings to the turnover mart. A late one rewrites only its own day."""
 
     def apply(batch: DataFrame, changes: Changes) -> None:
-        arrived = daily_turnover(batch, Dimensions.read_from(warehouse))
-        changes.merge(TURNOVER, arrived, _add_turnover, distinct_days(batch, "oper_date"))
+        if days := distinct_days(batch, "oper_date"):
+            period = Period(min(days), max(days))
+            arrived = daily_turnover(batch, Dimensions.read_from(warehouse), period)
+            changes.merge(TURNOVER, arrived, _add_turnover, days)
 
     return start_stream(warehouse, "turnover", postings, apply, interval)
 
@@ -73,8 +90,15 @@ def _opening_state(warehouse: Warehouse, opening_day: date) -> DataFrame:
     )
 
 
-def _add_movements(stored: DataFrame, movements: DataFrame) -> DataFrame:
-    return stored.join(movements, "account_rk", "left").selectExpr(
+def _per_account(movements: DataFrame) -> DataFrame:
+    sums = named(net_debit=total("net_debit"), new_legs="sum(new_legs)", newest_date="max(newest_date)")
+    return movements.groupBy("account_rk").agg(*sums)
+
+
+def current_balances(warehouse: Warehouse) -> DataFrame:
+    """The balances that :func:`maintain_current_balances` keeps, with their recent movements."""
+    movements = _per_account(warehouse.read_if_any(RECENT_MOVEMENTS))
+    return warehouse.read(FOLDED_BALANCES).join(movements, "account_rk", "left").selectExpr(
         "account_rk",
         "sign",
         f"balance_out + coalesce({signed('net_debit', 'sign')}, 0) AS balance_out",
@@ -86,10 +110,14 @@ def _add_movements(stored: DataFrame, movements: DataFrame) -> DataFrame:
 def maintain_current_balances(
     warehouse: Warehouse, postings: DataFrame, opening_day: date, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each account's balance of ``opening_day`` up to date with all later postings."""
-    if not warehouse.has(CURRENT_BALANCES):
+    """Keep each account's balance of ``opening_day`` up to date with all later postings.
+
+    A batch only appends its movements. They are folded into the balances once they take as much
+    room as those, so the rewriting stays in proportion to what arrives.
+    """
+    if not warehouse.has(FOLDED_BALANCES):
         with warehouse.changes() as changes:
-            changes.create(CURRENT_BALANCES, _opening_state(warehouse, opening_day))
+            changes.create(FOLDED_BALANCES, _opening_state(warehouse, opening_day))
 
     def apply(batch: DataFrame, changes: Changes) -> None:
         movement = named(
@@ -98,6 +126,12 @@ def maintain_current_balances(
             newest_date="max(oper_date)",
         )
         legs = posting_legs(batch.where(f"oper_date > DATE'{opening_day}'"))
-        changes.merge(CURRENT_BALANCES, legs.groupBy("account_rk").agg(*movement), _add_movements)
+        recent = warehouse.read_if_any(RECENT_MOVEMENTS)
+        if input_size_of(recent) >= input_size_of(warehouse.read(FOLDED_BALANCES)):
+            changes.replace(FOLDED_BALANCES, current_balances(warehouse))
+            changes.drop(RECENT_MOVEMENTS)
+        elif warehouse.folder_count(RECENT_MOVEMENTS) >= _MAX_MOVEMENT_FOLDERS:
+            changes.replace(RECENT_MOVEMENTS, _per_account(recent))
+        changes.append(RECENT_MOVEMENTS, legs.groupBy("account_rk").agg(*movement))
 
     return start_stream(warehouse, "current_balances", postings, apply, interval)

@@ -1,7 +1,8 @@
 """The streaming jobs, ready to run on an extract.
 
-Each function streams a table of ``data_dir`` into a scratch warehouse until it has caught up, and
-returns the table that the job maintains.
+Each function is a recovery drill. It replays a table of ``data_dir`` as files that land in several
+waves, stops the job after each wave and restarts it from stored state, and returns the table that
+the job maintains.
 """
 
 from __future__ import annotations
@@ -25,38 +26,45 @@ from ledgermill.schema import (
     TURNOVER,
     Table,
 )
+from ledgermill.session import scratch_path, temporary_scratch
 from ledgermill.sources.extract import Extract
+from ledgermill.sources.files import Folder
 from ledgermill.sources.warehouse import Warehouse
 from ledgermill.streaming import intake, marts
 
 _Job = Callable[[Warehouse, DataFrame], StreamingQuery]
 
-# The most input that a stop can make a job read again.
-_BATCH_BYTES = 500 * 1024**3
+_WAVES = 3
 
 
 def _caught_up(extract: Extract, job: _Job, streamed: Table, *stored: Table) -> Warehouse:
-    """Run the job to a stop, then restart it from stored state for whatever landed meanwhile."""
-    # The lines of one feed file may lie anywhere in their table, so that table cannot be parted.
-    limit = {} if streamed == FEED_LINES else {"maxBytesPerTrigger": _BATCH_BYTES}
-    stream, warehouse = extract.stream(streamed, **limit), extract.warehouse(*stored)
-    job(warehouse, stream).awaitTermination()
-    restarted = warehouse.reopen()
-    job(restarted, stream).awaitTermination()
-    return restarted
+    """Run the job on each wave as it lands. A feed file lands whole; repeats of a row may not."""
+    spark, warehouse = extract.spark, extract.warehouse(*stored)
+    together = "feed, file_id" if streamed == FEED_LINES else "_metadata.row_index"
+    rows = extract.read(streamed).selectExpr("*", f"pmod(xxhash64({together}), {_WAVES}) AS wave")
+    with temporary_scratch(spark):
+        folder = Folder(spark, scratch_path(spark, "replay"))
+        rows.write.partitionBy("wave").parquet(f"{folder.path}/waiting")
+        waves = folder.names_in("waiting")
+        stream = spark.readStream.schema(streamed.ddl).parquet(f"{folder.path}/landed/*")
+        for number in range(max(1, len(waves))):
+            if waves:
+                folder.move(f"waiting/{waves[number]}", f"landed/{number}")
+            job(warehouse.reopen(), stream).awaitTermination()
+    return warehouse.reopen()
 
 
 def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals per file and day that staging the posting files as a stream leaves."""
     warehouse = _caught_up(Extract(spark, data_dir), intake.stage_posting_files, FEED_LINES)
-    return warehouse.read(intake.FILE_TOTALS)
+    return warehouse.read_if_any(intake.FILE_TOTALS)
 
 
 def stream_posting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed postings of a stream of raw records, without repeats and bad rows."""
     extract = Extract(spark, data_dir)
     warehouse = _caught_up(extract, intake.deduplicate_postings, DELIVERIES[POSTINGS])
-    return warehouse.read(intake.DELIVERED_POSTINGS).drop("written_date")
+    return warehouse.read_if_any(intake.DELIVERED_POSTINGS).drop("written_date")
 
 
 def stream_balance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +87,6 @@ def stream_current_balances(
     """Every account's balance of the day, kept up to date from a stream of later postings."""
     job = partial(marts.maintain_current_balances, opening_day=day)
     warehouse = _caught_up(Extract(spark, data_dir), job, POSTINGS, ACCOUNTS, SUPPLIED_BALANCES)
-    return warehouse.read(marts.CURRENT_BALANCES).selectExpr(
+    return marts.current_balances(warehouse).selectExpr(
         "account_rk", "double(balance_out) AS balance_out", "legs", "last_posting_date"
     )

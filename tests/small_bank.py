@@ -74,12 +74,12 @@ EXPECTED_BALANCES = [
 ]
 
 
-def feed_files() -> dict[str, str]:
-    """The bank's tables as the text of six feed files, by feed name."""
+def feed_files(tables: dict = TABLES) -> dict[str, str]:
+    """Tables, by default the bank's six, as the text of feed files, by feed name."""
     return {
         table.name: "".join(
             ";".join("" if cell is None else str(cell) for cell in row) + "\n"
             for row in [table.columns, *rows]
         )
-        for table, rows in TABLES.items()
+        for table, rows in tables.items()
     }

@@ -1,12 +1,15 @@
 """The command line, from real feed files to a report."""
 
+import gzip
+import os
+
 import pytest
 
 from ledgermill import Warehouse
 from ledgermill.cli import main
-from ledgermill.schema import BALANCES, RUN_LOG
+from ledgermill.schema import BALANCES, POSTINGS, RATES, RUN_LOG
 from tests import small_bank
-from tests.support import assert_same_rows, log_of
+from tests.support import assert_same_rows, jan, log_of
 
 PERIOD = "--period", "2018-01-01/2018-01-04"
 
@@ -31,6 +34,59 @@ def test_from_feed_files_to_a_report(spark, tmp_path, capsys):
     assert_same_rows(averages, [(1, 1110.0), (2, 12.25), (3, 94.75), (4, 200.0)])
 
 
+@pytest.fixture
+def feeds(tmp_path):
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    for feed, content in small_bank.feed_files().items():
+        (folder / f"{feed}.csv").write_text(content)
+    return folder
+
+
+@pytest.fixture
+def nightly(feeds, warehouse):
+    return ["nightly", "--feeds", str(feeds), "--warehouse", warehouse.root.path, *PERIOD]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["ft_posting_f-2.csv.gz", "ft_posting_f-3.CSV", "ft_posting_f_old.csv", "ft_posting_f/a/1.csv"],
+)
+def test_a_file_that_would_not_be_read_fails_the_load(feeds, nightly, warehouse, capsys, name):
+    (feeds / name).parent.mkdir(parents=True, exist_ok=True)
+    (feeds / name).write_bytes(gzip.compress(b"oper_date\n2018-01-01\n"))
+    assert main(nightly) == 1
+    assert name.removesuffix("/1.csv") in capsys.readouterr().err
+    assert warehouse.reopen().days(POSTINGS) == []
+
+
+def test_a_retry_skips_touched_files_and_replaces_changed_ones(feeds, nightly, warehouse, capsys):
+    header, rates = ";".join(POSTINGS.columns), feeds / f"{RATES.name}.csv"
+    second = feeds / "ft_posting_f-2.csv"
+    second.write_text(f"{header}\n2018-01-01;7;8;1;1\n")
+    held_back = rates.rename(feeds / "later")
+    assert main(nightly) == 1
+
+    held_back.rename(rates)
+    os.utime(feeds / "ft_posting_f.csv", (1, 1))
+    withdrawn = second.rename(feeds / "withdrawn")
+    assert main(nightly) == 1
+    assert "ft_posting_f has staged files that are gone" in capsys.readouterr().err
+
+    withdrawn.rename(second).write_text(f"{header}\n2018-01-01;7;8;2;2\n")
+    assert main(nightly) == 0
+    expected = [*small_bank.TABLES[POSTINGS], (jan(1), 7, 8, 2.0, 2.0)]
+    assert_same_rows(warehouse.reopen().read(POSTINGS), expected)
+
+
+def test_a_later_night_arrives_under_the_same_file_names(feeds, nightly, warehouse):
+    assert main([*nightly, "--balances"]) == 0
+    (feeds / "ft_posting_f.csv").write_text(f"{';'.join(POSTINGS.columns)}\n2018-01-06;9;1;5;5\n")
+    assert main(["night", *nightly[1:5], "--day", "2018-01-06"]) == 0
+    rolled = warehouse.reopen().read(BALANCES, [jan(5), jan(6)]).where("account_rk = 1")
+    assert_same_rows(rolled, [(jan(5), 1, 1100.0, 1100.0), (jan(6), 1, 1105.0, 1105.0)])
+
+
 def test_single_steps_on_a_stored_warehouse(bank, tmp_path, capsys):
     warehouse, feeds = ("--warehouse", bank.root.path), ("--feeds", str(tmp_path / "exported"))
     assert main(["deliveries", *warehouse]) == 0

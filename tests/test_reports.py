@@ -1,16 +1,18 @@
 """Reports on a stored warehouse, and the filing of form 101."""
 
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 
 from ledgermill.definitions import definition
 from ledgermill.period import JANUARY, Period
-from ledgermill.plans.marts import fill_marts
-from ledgermill.quality.queries import balance_coverage_gaps
+from ledgermill.plans.marts import fill_marts, fill_turnover
+from ledgermill.quality.queries import balance_coverage_gaps, infer_feed_types, overwritten_balances
 from ledgermill.reports import queries
-from ledgermill.schema import DETAIL_TABLES, FORM_101, FORM_101_FIGURES
+from ledgermill.schema import BALANCES, DETAIL_TABLES, FORM_101, FORM_101_FIGURES
 from ledgermill.sources.extract import Extract
+from ledgermill.sources.ledger import NotFilled
 from tests.small_bank import PERIOD
 from tests.support import assert_matches_sql, assert_same_rows, jan
 
@@ -23,15 +25,36 @@ def awkward_warehouse(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "name"),
+    ("query", "name", "days"),
     [
-        (queries.account_statements, "statements"),
-        (queries.form_101, "trial_balance"),
-        (balance_coverage_gaps, "missing_balances"),
+        (queries.account_statements, "statements", JANUARY.days),
+        (queries.form_101, "trial_balance", []),
+        (balance_coverage_gaps, "missing_balances", JANUARY.days),
+        (queries.average_daily_balance, "average_balances", JANUARY.days),
+        (queries.currency_position_daily, "currency_positions", JANUARY.days),
+        (queries.negative_balance_spells, "negative_spells", JANUARY.days),
+        (queries.currency_revaluation, "revaluations", [JANUARY.eve, JANUARY.last]),
+        (overwritten_balances, "overwritten_balances", JANUARY.days),
     ],
 )
-def test_stored_marts_give_the_same_report(spark, awkward_dir, awkward_warehouse, query, name):
-    assert_matches_sql(query(spark, awkward_warehouse), definition(name), awkward_dir)
+def test_stored_marts_give_the_same_report_from_its_own_days(
+    spark, awkward_dir, awkward_warehouse, query, name, days
+):
+    report = query(spark, awkward_warehouse)
+    assert_matches_sql(report, definition(name), awkward_dir)
+    read = {Path(file).parent.name for file in report.inputFiles() if BALANCES.name in file}
+    assert read == {f"on_date={day}" for day in days}
+
+
+def test_a_report_on_what_is_not_there_fails_and_files_nothing(spark, bank):
+    fill_turnover(bank, PERIOD)
+    with pytest.raises(NotFilled, match="account_balance_f has not been filled for 2018-01-01"):
+        queries.form_101(spark, bank.root.path, PERIOD)
+    with pytest.raises(NotFilled, match="account_turnover_f has not been filled for 2018-01-05"):
+        queries.top_accounts_by_turnover(spark, bank.root.path)
+    with pytest.raises(FileNotFoundError, match="stage.feed_lines"):
+        infer_feed_types(spark, bank.root.path)
+    assert bank.reopen().read(FORM_101).isEmpty()
 
 
 def test_a_form_replaces_only_the_form_of_its_own_period(spark, bank):
