@@ -177,6 +177,9 @@ _CURRENCY_ROWS = [
     (8, LONG_AGO, date.max, "008", "GGG"),
 ]
 
+_QUIET_ACCOUNTS = [(LONG_AGO, FOREVER, key, "99999", PASSIVE, 1, "643") for key in range(7001, 7005)]
+_QUIET_POSTINGS = [(jan(day), key, 1, None, 1.0) for day, key in ((1, 7001), (2, 7002), (32, 7003))]
+
 _FEED_FILES = (
     (
         "ft_posting_f",
@@ -204,9 +207,9 @@ def awkward_tables(seed: int, fine_amounts: bool = True) -> dict[Table, list]:
     make = _Maker(seed, fine_amounts)
     postings = [make.posting() for _ in range(2500)]
     return {
-        POSTINGS: postings + postings[:40] * 2,
+        POSTINGS: postings + postings[:40] * 2 + _QUIET_POSTINGS,
         SUPPLIED_BALANCES: make.balances(),
-        ACCOUNTS: make.accounts(),
+        ACCOUNTS: make.accounts() + _QUIET_ACCOUNTS,
         CURRENCIES: _CURRENCY_ROWS,
         RATES: make.rates(),
         CHART: make.chart(),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
@@ -146,6 +146,20 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the Spark jobs of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return int(str(context.dagScheduler().nextStageId()))
+
+    first = next_stage()
+    action()
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def log_of(warehouse: Warehouse) -> list[tuple]:
     """The stored run log as sorted ``(table_name, status, message)``."""
     log = warehouse.reopen().read(RUN_LOG)

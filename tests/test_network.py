@@ -6,10 +6,10 @@ from random import Random
 
 import pytest
 
-from ledgermill.network import cycles, groups, rank, tracing
+from ledgermill.network import cycles, groups, queries, rank, tracing
 from ledgermill.network.links import following
 from ledgermill.schema import POSTINGS
-from tests.support import assert_same_rows, frame, jan, plan_of, read_rows, rows_of
+from tests.support import assert_same_rows, frame, jan, plan_of, read_rows, rows_of, write_extract
 
 
 def payment(payer, payee, day=1, amount=1.0):
@@ -135,3 +135,13 @@ def test_communities_of_the_sample_are_modular_and_described_truly(spark, larger
 )
 def test_no_postings(spark, analysis):
     assert analysis(frame(spark, POSTINGS, [])).isEmpty()
+
+
+def test_the_ready_made_queries_on_two_separate_triangles(spark, tmp_path):
+    circles = [payment(base + n, base + (n + 1) % 3) for base in (10, 20) for n in range(3)]
+    folder = write_extract(tmp_path, {POSTINGS: circles})
+    members = [(base + n, base, 3) for base in (10, 20) for n in range(3)]
+    assert_same_rows(queries.account_clusters(spark, folder), members)
+    assert_same_rows(queries.account_communities(spark, folder), [(*row, 1.0) for row in members])
+    ranks = dict(row[:2] for row in rows_of(queries.account_flow_rank(spark, folder)))
+    assert ranks == pytest.approx({account: ranks[10] for account, _, _ in members})

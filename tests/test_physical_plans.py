@@ -4,10 +4,16 @@ import re
 
 import pytest
 
+from ledgermill.operators.turnover import summed_legs
 from ledgermill.period import JANUARY, Period
+from ledgermill.plans import queries
 from ledgermill.reports.activity import top_accounts
+from ledgermill.schema import DELIVERIES, FEED_LINES, POSTINGS, RATES
 from ledgermill.sources.ledger import Ledger
-from tests.support import jan, plan_of
+from tests import small_bank
+from tests.support import assert_same_rows, file_lines, jan, plan_of, rows_scanned, write_extract
+
+MANY = 20_000
 
 
 @pytest.fixture
@@ -16,12 +22,13 @@ def ledger(spark, sample_dir, configure):
     return Ledger.open(spark, sample_dir)
 
 
-def test_turnover_filters_at_the_scan_and_shuffles_once(ledger):
+def test_turnover_filters_at_the_scan_and_shuffles_only_sums(ledger):
     plan = plan_of(ledger.turnover(JANUARY))
     assert plan.count("ft_posting_f.parquet") == 1
     assert "GreaterThanOrEqual(oper_date,2018-01-01)" in plan
     assert "account_number" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert len(shuffled) == 2 and all("partial_sum" in step for step in shuffled)
 
 
 def test_legs_are_summed_before_any_shuffle(ledger, nothing_fits_broadcast):
@@ -38,3 +45,37 @@ def test_a_year_of_balances_takes_the_same_steps_as_a_day(ledger):
 def test_top_accounts_are_cut_down_before_a_day_is_gathered(ledger):
     plan = plan_of(top_accounts(ledger.turnover(JANUARY)))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "query, passes",
+    [(queries.turnover_backfill, 1), (queries.rate_correction_impact, 1), (queries.turnover_rerun, 2)],
+)
+def test_each_fill_of_turnover_reads_the_postings_once(spark, tmp_path, any_size, query, passes):
+    tables = {
+        POSTINGS: [(jan(2), 2, 1, 1.0, 60.0)] * MANY + [(jan(2), 2, 1, 0.001, 1.0)],
+        DELIVERIES[POSTINGS]: [],
+        DELIVERIES[RATES]: [("2018-01-02", "2018-01-02", 20, 60.1234567, "020", jan(9))],
+    }
+    folder = write_extract(tmp_path, small_bank.TABLES | tables)
+    assert rows_scanned(spark, lambda: query(spark, folder).collect()) // MANY == passes
+
+
+def test_only_legs_that_may_need_rounding_keep_their_amounts(spark, tmp_path):
+    postings = [(jan(day), 2, 2, amount, amount) for day in (1, 3) for amount in (1.0, 2.0, 2.0)]
+    tables = {
+        POSTINGS: [*postings, (jan(1), 2, 2, 0.005, 4.0)],
+        RATES: [(jan(3), jan(3), 20, 0.1234567, None)],
+    }
+    ledger = Ledger.open(spark, write_extract(tmp_path, tables))
+    sums = summed_legs(ledger.postings, [ledger.rates], JANUARY).where("NOT one_credit <=> 0")
+    expected = [(1, None, 500, 7), (1, 0.005, None, 1), (3, 1.0, None, 1), (3, 2.0, None, 2)]
+    assert_same_rows(sums.selectExpr("day(oper_date)", "one_credit", "credit", "legs"), expected)
+
+
+@pytest.mark.parametrize("query", [queries.stage_feed_files, queries.nightly_run])
+def test_feed_lines_are_read_twice_however_the_feeds_are_mixed(spark, tmp_path, query):
+    files = small_bank.feed_files()
+    files[POSTINGS.name] += "2018-01-01;1;2;1;1\n" * MANY
+    folder = write_extract(tmp_path, {FEED_LINES: file_lines(*files.items())})
+    assert rows_scanned(spark, lambda: query(spark, folder).collect()) // MANY == 2
