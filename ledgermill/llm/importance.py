@@ -20,6 +20,7 @@ from ledgermill.llm.texts import ngram_hashes, spaced_words, utf8, with_computed
 from ledgermill.session import materialize
 
 _UNIFORM_BITS = 52
+_STANDARD_DEVIATIONS = 1.5
 
 
 def _features(text: bytes, buckets: int) -> np.ndarray:
@@ -50,17 +51,20 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 1 << 16) -> np.ndarray:
     """Per bucket, the log of its probability in the ``text`` of ``target`` over that in ``raw``.
 
-    All rows of both are counted. The target model is smoothed towards the raw one by one
-    observation per bucket, so without target text every ratio is 1.
+    All rows of both are counted. Each target count is moved towards what the raw model expects, by
+    as much as chance could explain; otherwise a small target would penalise every word that it
+    happens to lack. Without target text every ratio is 1.
     """
     target_counts, raw_counts = _bucket_counts(target, buckets), _bucket_counts(raw, buckets)
     raw_model = (raw_counts + 1) / (raw_counts.sum() + buckets)
-    target_model = (target_counts + buckets * raw_model) / (target_counts.sum() + buckets)
-    return np.log(target_model / raw_model)
+    expected = raw_model * target_counts.sum()
+    chance = _STANDARD_DEVIATIONS * np.sqrt(expected)
+    smoothed = np.clip(expected, target_counts - chance, target_counts + chance) + raw_model
+    return np.log(smoothed / smoothed.sum() / raw_model)
 
 
 def with_log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add ``n_features`` and ``log_weight`` of each whole ``text``; both 0 if it is null or empty."""
+    """Add ``n_features`` and ``log_weight`` of each whole ``text``. Null or empty gives 0."""
 
     def weigh(text: bytes) -> tuple:
         features = _features(text, len(log_ratios))
@@ -82,6 +86,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, size: int, seed: int = 0)
     uniform = (bits + 0.5) / float(1 << _UNIFORM_BITS)
     weighted = with_log_weights(docs.select("doc_id", "text"), log_ratios).drop("text")
     keyed = weighted.withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform)))
-    ranked = with_total_before(materialize(keyed), [F.desc("gumbel_key"), F.asc("doc_id")], F.lit(1))
+    order = [F.desc("gumbel_key"), F.asc("doc_id")]
+    ranked = with_total_before(materialize(keyed), order, F.lit(1))
     draw = F.col("total_before") + 1
     return ranked.withColumns({"draw": draw, "selected": draw <= size}).drop("total_before")
