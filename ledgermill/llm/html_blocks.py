@@ -128,12 +128,14 @@ class Page:
     def _start(self, tag: str, written: str) -> None:
         if tag in ("br", "hr"):
             self._pending.append(" ")
-        if tag in _VOID_TAGS or tag in _FRAME_TAGS or written.endswith((' /', '"/')) or written == "/":
+        closes_itself = written == "/" or written.endswith((" /", '"/'))
+        if tag in _VOID_TAGS or tag in _FRAME_TAGS or closes_itself:
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
         if tag == "a" and "href" not in attributes:
             return
-        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        style = attributes.get("style", "")
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(style))
         index = self._current
         if tag in _BLOCK_TAGS or tag in CONTROL_TAGS or is_hidden:
             self._finish_block()

@@ -115,7 +115,8 @@ class Forest:
         names = ["doc_id", "other", "agreement", "log_risk"]
         for batch in filter(len, batches):
             ids = batch["doc_id"].to_numpy()
-            labels, sketches = _matrix(batch["label"], np.uint16), _matrix(batch["sketch"], np.uint8)
+            labels = _matrix(batch["label"], np.uint16)
+            sketches = _matrix(batch["sketch"], np.uint8)
             common = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1) - 1
             depths = self._depths(common)
             pairs = [*self._neighbours(common, depths), *self._centres(common, sketches)]

@@ -117,7 +117,7 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), trees: int = 20
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`find_near_duplicates` keeps, one per id, with all columns."""
+    """The whole rows of ``docs`` that :func:`find_near_duplicates` keeps, one per id."""
     verdicts = (
         find_near_duplicates(docs, similarity, trees)
         .groupBy("doc_id")

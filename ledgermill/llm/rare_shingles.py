@@ -22,7 +22,7 @@ _TILE_SIDE = 250
 
 
 def _leading_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document, the shingles that could be the first it shares with a link in another component.
+    """Per document, the shingles in which it could first meet a link in another component.
 
     ``rest`` counts its shared shingles from that one on. ``parity`` has a bit per hash bucket, set
     if the document has an odd number of shingles there, so each differing bit proves a difference.
@@ -51,7 +51,8 @@ def _leading_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
         shared.withColumn("rest", F.row_number().over(frequent_first).cast("bigint"))
         .where(f"100 * rest >= {percent} * size")
         .where(f"{100 + percent} * rest >= {percent} * (size + least_size)")
-        .selectExpr("doc_id", "component", "size", "shingle", "rest", "component != largest AS asks")
+        .withColumn("asks", F.col("component") != F.col("largest"))
+        .select("doc_id", "component", "size", "shingle", "rest", "asks")
         .join(described.select("doc_id", "parity").hint("shuffle_hash"), "doc_id")
     )
 
@@ -77,7 +78,9 @@ def unconnected_candidates(docs: DataFrame, similarity: Similarity) -> DataFrame
         "*", "explode(sequence(0, height - 1)) AS row", "pmod(xxhash64(doc_id), width) AS column"
     )
     percent, sizes = similarity.min_percent, "(a.size + b.size)"
-    differing = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(_PARITY_WORDS))
+    differing = " + ".join(
+        f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(_PARITY_WORDS)
+    )
     return (
         asking.alias("a")
         .join(asked.alias("b").hint("merge"), ["shingle", "row", "column"])

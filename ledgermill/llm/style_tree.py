@@ -74,10 +74,10 @@ def style_nodes(pages: DataFrame) -> DataFrame:
     1, different on each. ``own_chars`` and ``branch_chars`` total the text in and below the node.
     """
     hosted = pages.select(_host().alias("host"), "html").where("host IS NOT NULL")
-    place = ["host", "node", "parent", "depth"]
+    place, n_pages = ["host", "node", "parent", "depth"], "sum(IF(is_style, n, 0))"
 
     def entropy(weight: str) -> str:
-        certainty = f"try_divide(sum({weight} * ln(n)), sum({weight}) * ln(sum(IF(is_style, n, 0))))"
+        certainty = f"try_divide(sum({weight} * ln(n)), sum({weight}) * ln({n_pages}))"
         return f"1 - coalesce({certainty}, 0)"
 
     return (
@@ -88,7 +88,7 @@ def style_nodes(pages: DataFrame) -> DataFrame:
         .groupBy(*place)
         .agg(
             *named(
-                n_pages="sum(IF(is_style, n, 0))",
+                n_pages=n_pages,
                 n_styles="count_if(is_style)",
                 own_chars="sum(IF(is_style, 0, chars))",
                 branch_chars="sum(IF(is_style, chars, 0))",
@@ -158,4 +158,5 @@ def extract_main_text(pages: DataFrame, noise: DataFrame | None = None) -> DataF
     host, branches = unused_name(pages, "host"), unused_name(pages, "noise")
     noise = (site_noise(pages) if noise is None else noise).toDF(host, branches)
     joined = lookup(pages.withColumn(host, _host()), noise, [host], "left")
-    return with_computed(joined, "text string", _extract, utf8("html"), branches).drop(host, branches)
+    extracted = with_computed(joined, "text string", _extract, utf8("html"), branches)
+    return extracted.drop(host, branches)

@@ -75,7 +75,7 @@ class Dictionaries:
         return ordinary - toxic
 
     def features(self, text: bytes) -> np.ndarray:
-        """Per threshold, how densely the gains pass it: in the whole text, and in its worst passage."""
+        """Per threshold, how densely gains pass it in the whole text and in its worst passage."""
         passed = self.gains(text)[:, None] >= _GAIN_THRESHOLDS
         running = np.cumsum(np.pad(passed, ((_PASSAGE_WINDOWS + 1, 0), (0, 0))), axis=0)
         worst = (running[_PASSAGE_WINDOWS:] - running[:-_PASSAGE_WINDOWS]).max(axis=0)
@@ -144,7 +144,8 @@ def _count_fragments(examples: DataFrame, sizes: np.ndarray) -> list[Row]:
     frequent_first = [F.desc("n"), "fragment"]
     leaning = counts.where("leans").orderBy(frequent_first).take(_MAX_ENTRIES)
     beginnings = list({row.fragment[:_MIN_LETTERS] for row in leaning})
-    alike = counts.where(~F.col("leans") & F.substring("fragment", 1, _MIN_LETTERS).isin(beginnings))
+    begins_alike = F.substring("fragment", 1, _MIN_LETTERS).isin(beginnings)
+    alike = counts.where(begins_alike & ~F.col("leans"))
     return leaning + alike.orderBy(frequent_first).take(_MAX_ENTRIES)
 
 
@@ -168,7 +169,8 @@ def _train(counts: list[Row], sizes: np.ndarray, folds: list[int]) -> Dictionari
         holders = [example for example in row.holders if example % _FOLDS in folds]
         ordinary = sum(row.ordinary[fold] for fold in folds)
         if len(holders) * n_ordinary > _MIN_RATE_RATIO * ordinary * n_toxic:
-            telling.append((_evidence(len(holders), ordinary, share), row.fragment, holders, ordinary))
+            evidence = _evidence(len(holders), ordinary, share)
+            telling.append((evidence, row.fragment, holders, ordinary))
         elif ordinary:
             usual.append(row.fragment)
     cover, chosen = Counter(), []
@@ -227,10 +229,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 2000) -
         counts, folds = _count_fragments(examples, sizes), list(range(_FOLDS))
         blind_to = [_train(counts, sizes, [f for f in folds if f != fold]) for fold in folds]
 
-        def held_out_features(text: bytes, fold: int) -> tuple:
+        def measure(text: bytes, fold: int) -> tuple:
             return (blind_to[fold].features(text),)
 
-        measured = with_computed(examples, "features array<double>", held_out_features, "text", "fold")
+        measured = with_computed(examples, "features array<double>", measure, "text", "fold")
         rows = sorted(measured.select("example", "label", "features").collect())
     features = np.reshape([row.features for row in rows], (len(rows), 2 * len(_GAIN_THRESHOLDS)))
     weights = _calibrate(features, np.array([row.label for row in rows]))

@@ -85,7 +85,9 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
-def _write_records(pages: Iterator[dict], folder: str, date: str, file_bytes: int) -> Iterator[dict]:
+def _write_records(
+    pages: Iterator[dict], folder: str, date: str, file_bytes: int
+) -> Iterator[dict]:
     """Write a task's pages to archives of about ``file_bytes``, and yield their index rows."""
     store, archives = _archive_folder(folder)
     for first in pages:
@@ -183,8 +185,8 @@ def _fetch(entries: DataFrame, folder: str, max_gap: int, max_read: int) -> Data
             start, end = group[0]["offset"], group[-1]["offset"] + group[-1]["length"]
             with store.open_input_file(f"{archives}/{group[0]['file']}") as archive:
                 data = memoryview(archive.read_at(end - start, start))
-            records = [_checked_record(data[e["offset"] - start :][: e["length"]], e) for e in group]
-            yield pa.RecordBatch.from_pylist(records, schema)
+            members = (data[entry["offset"] - start :][: entry["length"]] for entry in group)
+            yield pa.RecordBatch.from_pylist(list(map(_checked_record, members, group)), schema)
 
     # The number of tasks is given, as Spark would go by the size of the index and choose too few.
     return (

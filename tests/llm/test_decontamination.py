@@ -27,9 +27,12 @@ def test_hits_spans_and_verdicts(spark, limit):
         f"red-fox and RED_FOX {ITEM}",
         "a lone wolf",
     ]
-    benchmark = items(spark, (9, ITEM), (10, "Red fox."), (10, "red fox"), (None, "wolf"), (3, None))
+    benchmark = items(
+        spark, (9, ITEM), (10, "Red fox."), (10, "red fox"), (None, "wolf"), (3, None)
+    )
     rows = by_id(find_contamination(documents(spark, texts), benchmark, max_broadcast_bytes=limit))
-    assert [(row.n_words, row.n_hit, row.item_ids, row.contaminated) for _, row in sorted(rows.items())] == [
+    in_order = [rows[n] for n in range(len(texts))]
+    assert [(row.n_words, row.n_hit, row.item_ids, row.contaminated) for row in in_order] == [
         (17, 14, ["9"], True),
         (12, 0, [], False),
         (40, 2, ["10"], True),
@@ -54,7 +57,9 @@ def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):
 def test_odd_rows(spark, limit):
     long = f"{' '.join(words(random.Random(2), 100_000))} {ITEM}"
     rows = [(None, ITEM), (1, None), (2, ""), (3, ITEM), (3, ITEM), (4, long)]
-    docs = with_clashing(table(spark, "doc_id bigint, text string", rows), "n_hit", "doc_key", "hashes")
+    docs = with_clashing(
+        table(spark, "doc_id bigint, text string", rows), "n_hit", "doc_key", "hashes"
+    )
     result = find_contamination(docs, items(spark, (1, ITEM), (2, "?")), max_broadcast_bytes=limit)
     found = result.orderBy("doc_id").select("n_hit", "doc_key", "hashes").collect()
     assert [tuple(row) for row in found] == [(n, "mine", "mine") for n in (14, 0, 0, 14, 14, 14)]

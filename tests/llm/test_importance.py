@@ -13,17 +13,29 @@ from tests.llm.support import by_id, documents, table, with_clashing, words
 
 
 def test_weights_equal_those_of_unhashed_counts(spark):
-    target, raw, buckets = ["a b a", "b c"], ["a b a", "c c D", "d a"], 1 << 16
+    target, raw, buckets = ["a b a " * 5000, "b c"], ["a b a", "c c D", "d a"], 1 << 16
 
     def grams(text):
         return [*text.lower().split(), *pairwise(text.lower().split())]
 
-    in_target, in_raw = (Counter(g for text in texts for g in grams(text)) for texts in (target, raw))
+    in_target, in_raw = (
+        Counter(g for text in texts for g in grams(text)) for texts in (target, raw)
+    )
+
+    def raw_chance(gram):
+        return (in_raw[gram] + 1) / (in_raw.total() + buckets)
+
+    def smoothed(gram):
+        expected = raw_chance(gram) * in_target.total()
+        excess = in_target[gram] - expected
+        beyond_chance = max(0, abs(excess) - 1.5 * math.sqrt(expected))
+        return expected + math.copysign(beyond_chance, excess) + raw_chance(gram)
+
+    seen = in_target | in_raw
+    total = sum(map(smoothed, seen)) + (buckets - len(seen)) * smoothed("unseen")
 
     def log_ratio(gram):
-        raw_chance = (in_raw[gram] + 1) / (in_raw.total() + buckets)
-        chance = (in_target[gram] + buckets * raw_chance) / (in_target.total() + buckets)
-        return math.log(chance / raw_chance)
+        return math.log(smoothed(gram) / total / raw_chance(gram))
 
     ratios = fit_log_ratios(documents(spark, target), documents(spark, raw), buckets)
     rows = by_id(with_log_weights(documents(spark, raw), ratios))
@@ -35,7 +47,9 @@ def test_unseen_documents_like_the_target_are_drawn(spark):
     rng = random.Random(1)
     good, bad = words(rng, 50), words(rng, 50)
     target = documents(spark, [" ".join(rng.choices(good, k=2000)) for _ in range(30)])
-    raw = documents(spark, [" ".join(rng.choices(bad if n % 2 else good, k=200)) for n in range(100)])
+    raw = documents(
+        spark, [" ".join(rng.choices(bad if n % 2 else good, k=200)) for n in range(100)]
+    )
     drawn = resample(raw, fit_log_ratios(target, raw), 50).where("selected")
     assert set(by_id(drawn)) == set(range(0, 100, 2))
 

@@ -31,7 +31,9 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
 
 
 def test_only_different_documents_count_towards_recurring(spark):
-    texts = ["Thrice.\nTwice.\n" + "Refrain.\n" * 9, "Thrice.\nTwice.", " Thrice.\r", *["A copy."] * 9]
+    texts = [
+        "Thrice.\nTwice.\n" + "Refrain.\n" * 9, "Thrice.\nTwice.", " Thrice.\r", *["A copy."] * 9
+    ]
     tree = TemplateTree(min_documents=3)
     rows = by_id(drop_recurring_lines(documents(spark, texts), tree, keep_first=False))
     assert [rows[n].dropped_lines for n in range(12)] == [[0]] * 3 + [[]] * 9
@@ -45,5 +47,7 @@ def test_odd_rows(spark):
     docs = with_clashing(table(spark, "doc_id bigint, text string", rows), "finding", "n_lines")
     result = drop_recurring_lines(docs, TemplateTree(min_documents=4))
     expected = [("Menu\nA", 2), (None, 0), ("", 0), ("B", 2), ("B", 2), ("C", 2), (long, 20_001)]
-    assert_same_rows(result.select("clean_text", "n_lines", "finding"), [(*row, "mine") for row in expected])
+    assert_same_rows(
+        result.select("clean_text", "n_lines", "finding"), [(*row, "mine") for row in expected]
+    )
     assert drop_recurring_lines(documents(spark, [])).collect() == []

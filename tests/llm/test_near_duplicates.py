@@ -62,10 +62,14 @@ def test_groups_equal_brute_force(spark, size, percent):
     assert_same_rows(found, brute_force(texts, size, percent))
 
 
-def test_no_link_is_lost_when_the_sorted_orders_are_cut_up(spark, configure, nothing_fits_broadcast):
+def test_no_link_is_lost_when_the_sorted_orders_are_cut_up(
+    spark, configure, nothing_fits_broadcast
+):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     texts = crowd(random.Random(1), 12)
-    assert_same_rows(find_near_duplicates(documents(spark, texts), Similarity(3)), brute_force(texts, 3))
+    assert_same_rows(
+        find_near_duplicates(documents(spark, texts), Similarity(3)), brute_force(texts, 3)
+    )
 
 
 def test_the_exact_search_finds_every_link_between_components_and_little_else(spark):
@@ -76,7 +80,8 @@ def test_the_exact_search_finds_every_link_between_components_and_little_else(sp
         "IF(doc_id < 200, 0, doc_id) AS component",
         "IF(doc_id < 200, 200, NULL) AS component_size",
     )
-    found = {tuple(sorted(pair)) for pair in unconnected_candidates(docs, Similarity(4)).distinct().collect()}
+    candidates = unconnected_candidates(docs, Similarity(4)).distinct()
+    found = {tuple(sorted(pair)) for pair in candidates.collect()}
     links = {(a, b) for a, b in all_links([shingle_set(text, 4) for text in texts]) if b >= 200}
     assert links <= found and len(found) < 1.5 * len(links)
     assert all(b >= 200 for _, b in found)

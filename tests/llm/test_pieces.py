@@ -36,7 +36,8 @@ def test_pieces_glued_together_and_runs_of_spaces(model, library):
     rng = random.Random(1)
     pieces = [library.id_to_piece(token) for token in range(library.get_piece_size())]
     for _ in range(3000):
-        parts = [rng.choice([piece, piece.strip("▁"), " " * rng.randrange(40)]) for piece in rng.sample(pieces, 6)]
+        chosen = rng.sample(pieces, 6)
+        parts = [rng.choice([piece, piece.strip("▁"), " " * rng.randrange(40)]) for piece in chosen]
         assert model.encode("".join(parts)).tolist() == library.encode("".join(parts))
 
 
@@ -48,8 +49,17 @@ def test_any_ids_decode_alike(model, library):
 
 
 def test_odd_rows(spark, model, library):
-    texts = [*ODD_TEXTS, "one", "<s></s><unk><0x41>▁x", "ab" * 100_000, " " * 1000, "a few words, " * 50_000]
-    docs = with_clashing(table(spark, "doc_id bigint, text string", [(None, t) for t in texts]), "ids")
+    texts = [
+        *ODD_TEXTS,
+        "one",
+        "<s></s><unk><0x41>▁x",
+        "ab" * 100_000,
+        " " * 1000,
+        "a few words, " * 50_000,
+    ]
+    docs = with_clashing(
+        table(spark, "doc_id bigint, text string", [(None, t) for t in texts]), "ids"
+    )
     rows = decode_ids(encode_texts(docs, model, add_begin=True), model).collect()
     for row, text in zip(rows, texts, strict=True):
         assert row.ids == library.encode(text or "", add_bos=True, add_eos=True)
@@ -58,4 +68,5 @@ def test_odd_rows(spark, model, library):
 
 def test_no_rows_and_no_ids(spark, model):
     assert encode_texts(documents(spark, []), model).collect() == []
-    assert decode_ids(spark.sql("SELECT CAST(NULL AS array<int>) AS ids"), model).first().decoded == ""
+    no_ids = spark.sql("SELECT CAST(NULL AS array<int>) AS ids")
+    assert decode_ids(no_ids, model).first().decoded == ""

@@ -58,7 +58,9 @@ def test_queries_equal_their_sql(spark, corpus_dir, query, sql):
 
 
 def test_text_counts_equal_their_sql(spark, corpus_dir):
-    counts = queries.quality_verdicts(spark, corpus_dir).drop("kept", "n_removed_lines", "lost_share")
+    counts = queries.quality_verdicts(spark, corpus_dir).drop(
+        "kept", "n_removed_lines", "lost_share"
+    )
     assert_matches_sql(counts, definitions.TEXT_COUNTS, corpus_dir)
 
 
@@ -88,7 +90,9 @@ def test_token_digests_equal_the_library(spark, corpus_dir):
 
 def test_every_text_is_in_one_of_sixteen_even_shards(spark, corpus_dir):
     rows = by_id(queries.hilbert_shards(spark, corpus_dir))
-    texts = {row["doc_id"]: (row["text"] or "").encode() for row in rows_in(corpus_dir, "documents")}
+    texts = {
+        row["doc_id"]: (row["text"] or "").encode() for row in rows_in(corpus_dir, "documents")
+    }
     assert {n: (row.size, row.text_crc32) for n, row in rows.items()} == {
         n: (len(text) + 1, zlib.crc32(text)) for n, text in texts.items()
     }
@@ -114,7 +118,9 @@ def test_frequent_lines_remain_once_and_long_unique_ones_all_stay(spark, corpus_
         (queries.toxicity_scores, "predicted", "toxic", "held_out", 0.95),
     ],
 )
-def test_verdicts_agree_with_the_labels(spark, larger_sample_dir, query, verdict, label, rows, accuracy):
+def test_verdicts_agree_with_the_labels(
+    spark, larger_sample_dir, query, verdict, label, rows, accuracy
+):
     labels = queries.read_table(spark, larger_sample_dir, "labels")
     judged = query(spark, larger_sample_dir).where(rows).join(labels, "doc_id")
     assert judged.selectExpr(f"avg(int(int({verdict}) = {label}))").first()[0] >= accuracy
@@ -124,11 +130,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(1)
     item, clean = sentence(rng, 30), [sentence(rng, 200) for _ in range(6)]
     texts = [f"Home | News | Sport\n{text}\nThanks for reading." for text in clean]
-    texts += [None, "spam " * 50, texts[1], edited(rng, clean[2].split(), 1), f"{sentence(rng, 90)} {item}"]
+    texts += [
+        None,
+        "spam " * 50,
+        texts[1],
+        edited(rng, clean[2].split(), 1),
+        f"{sentence(rng, 90)} {item}",
+    ]
     pq.write_table(documents(spark, texts).toArrow(), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
     rows = by_id(corpus_pipeline.run(spark, str(tmp_path)))
-    decoded = {n: queries.piece_model().decode(row.ids) for n, row in rows.items() if row.is_lossless}
+    decoded = {
+        n: queries.piece_model().decode(row.ids) for n, row in rows.items() if row.is_lossless
+    }
     assert decoded == dict(enumerate([f"{clean[0]}\nThanks for reading.", *clean[1:]]))
 
 
@@ -138,7 +152,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 def test_stages_take_odd_rows(spark, corpus_dir, stage, kept):
     rng = random.Random(2)
     twice = f"{sentence(rng, 40)}\nRead more"
-    texts = [(None, sentence(rng, 20)), (1, None), (2, ""), (3, twice), (3, twice), (4, sentence(rng, 50_000))]
+    texts = [
+        (None, sentence(rng, 20)),
+        (1, None),
+        (2, ""),
+        (3, twice),
+        (3, twice),
+        (4, sentence(rng, 50_000)),
+    ]
     docs = table(spark, "doc_id bigint, text string", texts).selectExpr(
         "*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars"
     )

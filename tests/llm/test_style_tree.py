@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 
 PAGES = "page_id bigint, url string, html string"
 BODY = "<h1>Title</h1><p>The story itself.</p>"
+REPLY = "<div><b>Kim</b><p>I do not agree at all.</div>"
 
 
 @pytest.mark.parametrize(
@@ -21,7 +22,10 @@ BODY = "<h1>Title</h1><p>The story itself.</p>"
         ("", ""),
         ("plain  text, 1 < 2", "plain text, 1 < 2"),
         ("<p>a&amp;b &#233;&#x41; &amp;lt; &lt;i&gt;</p>", "a&b éA &lt; <i>"),
-        ("<P>un<B>bro</B>ken<br>line\n\t two<p>next<ul><li>x<li>y</ul>", "unbroken line two next x y"),
+        (
+            "<P>un<B>bro</B>ken<br>line\n\t two<p>next<ul><li>x<li>y</ul>",
+            "unbroken line two next x y",
+        ),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p>a', "a"),
         ('<p title="a > b">a</i></div><span style="display: none">b</span><p hidden>c<p>d', "a d"),
         ("<p>a<script>never closed", "a"),
@@ -29,8 +33,10 @@ BODY = "<h1>Title</h1><p>The story itself.</p>"
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
         ("<nav>Home</nav><div class=ad>Buy</div><footer>Legal</footer>", ""),
         ("<header>Site</header><article><header><h1>T</h1></header><p>a</article>", "T a"),
-        ('<article><p>See <a href="/x">this long report</a>.<p>It says a great deal more.</article>',
-         "See this long report. It says a great deal more."),
+        (
+            '<article><p>See <a href="/x">this report</a>.<p>It says so.',
+            "See this report. It says so.",
+        ),
     ],
 )
 def test_markup(html, text):
@@ -48,7 +54,7 @@ def test_markup(html, text):
         f'<article>{BODY}<section><article><p>{"A long reply. " * 9}</article></section></article>',
         f'<header><h1>Site</h1><p>{"Our motto. " * 9}</header><div>{BODY}</div>',
         f'<div id="header"><h1>Site</h1></div><div>{BODY}</div><div><p>Nice one!</div>',
-        f"<div>{BODY}</div><div><h3>3 replies</h3>{'<div><b>Kim</b><p>I do not agree at all.</div>' * 3}</div>",
+        f"<div>{BODY}</div><div><h3>3 replies</h3>{REPLY * 3}</div>",
     ],
 )
 def test_furniture_around_an_article(html):
@@ -61,15 +67,18 @@ def unlabelled_page(rng, article, notices):
     return (
         f"<div><div>Welcome to the finest site on the web.</div><div>{rng.choice(notices)}</div>"
         f"<div>{paragraphs}<div>Tell your friends about us.</div></div>"
-        f"<div><p>We were founded long ago.</p><p>Page made in {rng.random()} seconds.</p></div></div>"
+        f"<div><p>We were founded long ago.</p><p>Page made in {rng.random()} s.</p></div></div>"
     )
 
 
 def test_a_template_is_learned_per_host(spark, any_size):
     rng = random.Random(1)
     notices = [sentence(rng, 30) for _ in range(2)]
-    articles = [[*(sentence(rng, 20) for _ in range(1 + n % 3)), "A shared ending."] for n in range(30)]
-    rows = [(n, f"https://News.example:80/{n}", unlabelled_page(rng, articles[n], notices)) for n in range(30)]
+    articles = [
+        [*(sentence(rng, 20) for _ in range(1 + n % 3)), "A shared ending."] for n in range(30)
+    ]
+    pages = [unlabelled_page(rng, article, notices) for article in articles]
+    rows = [(n, f"https://News.example:80/{n}", page) for n, page in enumerate(pages)]
     rows.append((30, "https://other.example/", rows[0][2]))
     found = by_id(extract_main_text(table(spark, PAGES, rows)), "page_id")
     assert [found[n].text for n in range(30)] == [" ".join(article) for article in articles]
@@ -79,7 +88,8 @@ def test_a_template_is_learned_per_host(spark, any_size):
 def test_entropies_of_a_small_site(spark):
     bodies = ["<p>a", "<p>a", "<p>b<h2>x", "<p>c<h2>x"]
     nodes = style_nodes(table(spark, PAGES, [(0, "//h/", body) for body in bodies]))
-    found = nodes.select("depth", "n_pages", "n_styles", "presentation", "content").where("depth > 0")
+    shown = "depth", "n_pages", "n_styles", "presentation", "content"
+    found = nodes.where("depth > 0").select(*shown)
     assert_same_rows(found, [(1, 4, 1, 0.0, 1 - 0.5 * math.log(2, 4)), (1, 2, 1, 0.0, 0.0)])
     assert nodes.where("depth = 0").first().presentation == pytest.approx(0.5)
 

@@ -40,13 +40,17 @@ def test_odd_rows(spark, model):
     rng = random.Random(2)
     long = " ".join(rng.choices(VOCABULARY, k=100_000))
     texts = [*ODD_TEXTS, None, long, f"{long} {' and then '.join(INSULTS * 3).upper()}!"]
-    docs = with_clashing(table(spark, "doc_id bigint, text string", [(None, t) for t in texts]), "score")
+    docs = with_clashing(
+        table(spark, "doc_id bigint, text string", [(None, t) for t in texts]), "score"
+    )
     *clean, toxic_at_the_end = (row.score for row in score_toxicity(docs, model).collect())
     assert all(0 <= score < 0.3 for score in clean) and 0.7 <= toxic_at_the_end <= 1
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(1, 0)], 0, 0.2), ([(0, 1)], 0.8, 1)])
+@pytest.mark.parametrize(
+    "labels, low, high", [([], 0.5, 0.5), ([(1, 0)], 0, 0.2), ([(0, 1)], 0.8, 1)]
+)
 def test_without_both_classes_all_texts_score_alike(spark, corpus, labels, low, high):
     flat = fit_toxicity(corpus, table(spark, LABELS, labels))
     assert low <= flat.score(b"") == flat.score(b"zorblat quaxle") <= high

@@ -57,7 +57,8 @@ def test_the_index_points_at_standard_records_and_only_those_are_read(spark, tmp
         record = gzip.decompress(archive[entry.offset :][: entry.length]).decode()
         head, block = record.split("\r\n\r\n", 1)
         assert head.startswith("WARC/1.1\r\nWARC-Type: response\r\n") and f"URI: {url}\r\n" in head
-        assert head.endswith(f"Content-Length: {len(block) - 4}") and block.endswith(f"{html}\r\n\r\n")
+        assert head.endswith(f"Content-Length: {len(block) - 4}")
+        assert block.endswith(f"{html}\r\n\r\n")
         assert (entry.url, entry.digest) == (url, hashlib.sha256(html.encode()).hexdigest())
 
     # One record is damaged on purpose, and a lost task's half-written archive is made up.
