@@ -32,7 +32,7 @@ def _unpacked(packed: DataFrame, text: str) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove menus, notices and noise, and the documents that the rules reject, such as empty ones."""
+    """Remove menus, notices and noise, and the rejected documents, such as empty ones."""
     return _unpacked(apply_quality_rules(_packed(docs)).where("kept"), "clean_text")
 
 
