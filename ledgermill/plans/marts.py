@@ -68,7 +68,9 @@ def seed_balances(warehouse: Warehouse) -> None:
         changes.replace(AMBIGUOUS_ACCOUNTS, standing.ambiguous_accounts)
 
 
-def rolled_days(warehouse: Warehouse, period: Period, standing: Standing | None = None) -> DataFrame:
+def rolled_days(
+    warehouse: Warehouse, period: Period, standing: Standing | None = None
+) -> DataFrame:
     """The period's rows of the balance mart as rolling it from the stored marts leaves them."""
     stored = warehouse.read(BALANCES, period.days).unionByName(carried_to(warehouse, period.first))
     turnover = warehouse.read(TURNOVER, period.days)

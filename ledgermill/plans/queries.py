@@ -142,8 +142,9 @@ def stage_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = extract.warehouse()
     files = stage_feeds(warehouse, extract.read(FEED_LINES), keep_cells=True).files
+    shown = "file_id", "line_no", "cells"
     staged = (
-        warehouse.read_if_any(table).selectExpr(f"'{table.name}' AS feed", "file_id", "line_no", "cells")
+        warehouse.read_if_any(table).selectExpr(f"'{table.name}' AS feed", *shown)
         for table in STAGED_FEEDS.values()
     )
     records = lookup(reduce(DataFrame.union, staged), files.select(*FILE, "encoding"), FILE)
@@ -162,7 +163,8 @@ def feed_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest_feeds(copy, read_feed_folder(spark, folder))
     except LoadRejected as error:
         rejection = str(error)
-    return compare_detail_layers(extract, copy).withColumn("rejection", F.lit(rejection).cast("string"))
+    report = compare_detail_layers(extract, copy)
+    return report.withColumn("rejection", F.lit(rejection).cast("string"))
 
 
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +177,11 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     # An upsert deletes nothing, so row counts tell what it inserted. They read no column.
     marks = []
     for table in DETAIL_TABLES:
-        states = {"staged": load.rows[table], "after": warehouse.read(table), "": spark.sql("SELECT 1")}
+        states = {
+            "listed": spark.sql("SELECT 1"),
+            "staged": load.rows[table],
+            "after": warehouse.read(table),
+        }
         if table.key or load.rejections:
             states["kept"] = extract.read(table)
         for state, rows in states.items():

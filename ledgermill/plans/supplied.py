@@ -50,8 +50,8 @@ def take_in_supplied(warehouse: Warehouse, standing: Standing) -> None:
         pending, their_days = _pending(warehouse), "collect_set(on_date)"
         usable, days = materialize_and_measure(opening_balances(pending, standing), their_days)
         overwritten = pending.where("is_new")
-        standing_rows = warehouse.read(BALANCES, days).join(overwritten, _KEY, "left_anti")
-        taken, days = materialize_and_measure(usable.join(standing_rows, _KEY, "left_anti"), their_days)
+        kept = warehouse.read(BALANCES, days).join(overwritten, _KEY, "left_anti")
+        taken, days = materialize_and_measure(usable.join(kept, _KEY, "left_anti"), their_days)
         changes.replace(PENDING_BALANCES, _listed(pending.join(usable, _KEY, "left_anti"), False))
         if days:
             changes.upsert(BALANCES, taken, days)

@@ -89,13 +89,13 @@ class Ledger:
         return self.source if isinstance(self.source, Warehouse) else self.source.warehouse()
 
     def turnover(self, period: Period) -> DataFrame:
-        """The turnover mart's rows for the period, which a stored mart must have been filled for."""
+        """The turnover mart's rows for the period. A stored mart must be filled for it."""
         if isinstance(self.source, Warehouse):
             return self._stored(TURNOVER, period, period.days)
         return daily_turnover(self.postings, self.dimensions, period)
 
     def balances(self, period: Period) -> DataFrame:
-        """The balance mart's rows for the period, which a stored mart must have been rolled through."""
+        """The balance mart's rows for the period. A stored mart must be rolled through it."""
         if isinstance(self.source, Warehouse):
             return self._stored(BALANCES, period, period.days)
         return self._rolled(self.turnover(period), period).where(period.holds("on_date"))

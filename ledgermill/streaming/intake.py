@@ -66,7 +66,9 @@ def set_aside_table(staging: Table) -> Table:
 
 def _sound_rows(rows: DataFrame, fault: str, staging: Table, changes: Changes) -> DataFrame:
     """Set the rows with a fault aside, if there are any, and return the others as a table."""
-    judged, faults = materialize_and_measure(rows.selectExpr("*", f"{fault} AS fault"), "count(fault)")
+    judged, faults = materialize_and_measure(
+        rows.selectExpr("*", f"{fault} AS fault"), "count(fault)"
+    )
     if faults:
         changes.append(set_aside_table(staging), judged.where("fault IS NOT NULL"))
     return judged.where("fault IS NULL").drop("fault")

@@ -91,7 +91,9 @@ def _opening_state(warehouse: Warehouse, opening_day: date) -> DataFrame:
 
 
 def _per_account(movements: DataFrame) -> DataFrame:
-    sums = named(net_debit=total("net_debit"), new_legs="sum(new_legs)", newest_date="max(newest_date)")
+    sums = named(
+        net_debit=total("net_debit"), new_legs="sum(new_legs)", newest_date="max(newest_date)"
+    )
     return movements.groupBy("account_rk").agg(*sums)
 
 

@@ -177,7 +177,9 @@ _CURRENCY_ROWS = [
     (8, LONG_AGO, date.max, "008", "GGG"),
 ]
 
-_QUIET_ACCOUNTS = [(LONG_AGO, FOREVER, key, "99999", PASSIVE, 1, "643") for key in range(7001, 7005)]
+_QUIET_ACCOUNTS = [
+    (LONG_AGO, FOREVER, key, "99999", PASSIVE, 1, "643") for key in range(7001, 7005)
+]
 _QUIET_POSTINGS = [(jan(day), key, 1, None, 1.0) for day, key in ((1, 7001), (2, 7002), (32, 7003))]
 
 _FEED_FILES = (

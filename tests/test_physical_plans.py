@@ -49,7 +49,11 @@ def test_top_accounts_are_cut_down_before_a_day_is_gathered(ledger):
 
 @pytest.mark.parametrize(
     "query, passes",
-    [(queries.turnover_backfill, 1), (queries.rate_correction_impact, 1), (queries.turnover_rerun, 2)],
+    [
+        (queries.turnover_backfill, 1),
+        (queries.rate_correction_impact, 1),
+        (queries.turnover_rerun, 2),
+    ],
 )
 def test_each_fill_of_turnover_reads_the_postings_once(spark, tmp_path, any_size, query, passes):
     tables = {
