@@ -56,6 +56,7 @@ class Element:
         names: Its classes, id and role, without digits.
         key: The same for the elements at this place in the layout of any page.
         chars, link_chars: The length of the text in and below it, and of the part within links.
+        prose_chars: The most text outside links that one block in or below it has.
     """
 
     parent: int
@@ -65,6 +66,7 @@ class Element:
     is_hidden: bool = False
     chars: int = 0
     link_chars: int = 0
+    prose_chars: int = 0
 
 
 class Page:
@@ -94,8 +96,10 @@ class Page:
                 self._add_text(text)
         self._finish_block()
         for element in self.elements[:0:-1]:
-            self.elements[element.parent].chars += element.chars
-            self.elements[element.parent].link_chars += element.link_chars
+            parent = self.elements[element.parent]
+            parent.chars += element.chars
+            parent.link_chars += element.link_chars
+            parent.prose_chars = max(parent.prose_chars, element.prose_chars)
 
     @property
     def _current(self) -> int:
@@ -112,8 +116,10 @@ class Page:
             if self.elements[index].tag not in TEXT_TAGS:
                 index = self._add_element("#text", "", False)
             self.blocks.append((index, text))
-            self.elements[index].chars += len(text)
-            self.elements[index].link_chars += self._pending_link_chars
+            element = self.elements[index]
+            element.chars += len(text)
+            element.link_chars += self._pending_link_chars
+            element.prose_chars = max(element.prose_chars, len(text) - self._pending_link_chars)
         self._pending, self._pending_link_chars = [], 0
 
     def _add_element(self, tag: str, names: str, is_hidden: bool) -> int:

@@ -23,6 +23,8 @@ _PROSE_TAGS = TEXT_TAGS | {"dl", "figure", "ol", "ul"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MODIFIER = re.compile(r"\S*\b(?:has|no|with|without|category|tag)[-_]\S*")
 _MAX_LINK_SHARE = 0.5
+_MIN_PROSE_CHARS = 60
+_MIN_WRAPPER_SHARE = 0.9
 
 Blocks = list[tuple[int, str]]
 
@@ -58,12 +60,13 @@ def _is_header(element: Element) -> bool:
 
 def _looks_like_furniture(element: Element, in_article: bool) -> bool:
     """An article within the article is a comment on it, and a header within it is its own."""
+    is_mostly_links = element.link_chars > _MAX_LINK_SHARE * element.chars
     may_be_link = element.tag in HEADINGS or (in_article and element.tag in TEXT_TAGS)
     return (
         element.tag == "form"
         or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
         or (element.tag == "article" if in_article else _is_header(element))
-        or (not may_be_link and element.link_chars > _MAX_LINK_SHARE * element.chars)
+        or (is_mostly_links and element.prose_chars < _MIN_PROSE_CHARS and not may_be_link)
     )
 
 
@@ -97,6 +100,13 @@ def _article(page: Page, blocks: Blocks) -> int:
     return next((n for n, size in candidates if size >= substantial), 0)
 
 
+def _belongs_with(article: Element, element: Element) -> bool:
+    """Whether an element beside the article is its title, or a further part of it."""
+    is_alike = (element.tag, element.names) == (article.tag, article.names)
+    is_part = is_alike and (article.tag == "section" or article.tag == "div" and article.names)
+    return element.parent == article.parent and bool(is_part or element.tag == "h1")
+
+
 def main_text(page: Page, noise: Container[int]) -> str:
     """The article's blocks in page order, joined by spaces. ``noise`` holds keys of elements.
 
@@ -113,14 +123,16 @@ def main_text(page: Page, noise: Container[int]) -> str:
 
     blocks = _without(page, page.blocks, lambda _, e: e.is_hidden or e.tag in _FURNITURE_TAGS)
 
-    # Whatever their names, the elements around a titled article are not cut.
+    # Whatever their names, the elements around a titled article, or around everything, are not cut.
     guess = _article(page, blocks)
     inside = _within(page, lambda _, element: 0 < guess == element.parent)
     has_title = any(inside[index] and page.elements[index].tag == "h1" for index, _ in blocks)
-    wrappers = set(_with_ancestors(page, guess if has_title else 0))
+    nearly_all = _MIN_WRAPPER_SHARE * page.elements[0].chars
+    innermost = max(n for n, element in enumerate(page.elements) if element.chars >= nearly_all)
+    wrappers = set(_with_ancestors(page, guess if has_title else innermost))
 
     blocks = _without(page, blocks, is_furniture)
     blocks = _without(page, blocks, is_noise) or blocks
-    article = _article(page, blocks)
-    inside = _within(page, lambda index, _: index == article)
+    article = page.elements[_article(page, blocks)]
+    inside = _within(page, lambda _, e: e is article or _belongs_with(article, e))
     return " ".join(text for index, text in blocks if inside[index])

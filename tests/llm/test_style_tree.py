@@ -55,12 +55,21 @@ def test_markup(html, text):
         f'<header><h1>Site</h1><p>{"Our motto. " * 9}</header><div>{BODY}</div>',
         f'<div id="header"><h1>Site</h1></div><div>{BODY}</div><div><p>Nice one!</div>',
         f"<div>{BODY}</div><div><h3>3 replies</h3>{REPLY * 3}</div>",
+        '<form class="sidebar"><h2>Title</h2><div>The story<br><br>itself.</div></form>',
+        "<main><h1>Title</h1><article>The story itself.</article><div>Elsewhere</div></main>",
+        "<div class=t><h1>Title</h1>The story</div><div>Buy!</div><div class=t>itself.</div>",
     ],
 )
 def test_furniture_around_an_article(html):
     assert main_text(Page(html), ()) == "Title The story itself."
 
 
+def test_long_menus_do_not_take_a_short_article_with_them():
+    story = sentence(random.Random(1), 15)
+    html = f"<div><ul>{'<li><a href=/>A section</a>' * 40}</ul><p>{story}</p></div>"
+    assert main_text(Page(f"{html}<footer>{'Legal. ' * 40}</footer>"), ()) == story
+
+
 def unlabelled_page(rng, article, notices):
     """Nothing in this markup tells the template from the article."""
     paragraphs = "".join(f"<p>{paragraph}</p>" for paragraph in article)
