@@ -42,11 +42,16 @@ def net_debits(postings: DataFrame) -> DataFrame:
 
 
 def attach_rate(
-    rows: DataFrame, rates: History, day: str, currency: str = "currency_rk", name: str = "rate"
+    rows: DataFrame,
+    rates: History,
+    day: str,
+    currency: str = "currency_rk",
+    name: str = "rate",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the rate of ``currency`` on ``day``: null without a rate row, repeated for several."""
     columns = f"reduced_cource AS {name}", f"{rate_factor('reduced_cource')} AS {name}_factor"
-    return rates.attach(rows, day, *columns, how="left", key=currency)
+    return rates.attach(rows, day, *columns, how="left", key=currency, key_source=key_source)
 
 
 def at_rate(amount: str, name: str = "rate", result_type: str = TOTAL) -> str:
@@ -58,12 +63,14 @@ def attach_dimensions(legs: DataFrame, dimensions: Dimensions, skewed: bool = Tr
     """Repeat each leg per combination of account version, currency version and rate in force.
 
     A leg without an account or currency version is dropped. One without a rate stays.
-    ``skewed`` tells whether one account may hold a large share of the legs.
+    ``skewed`` tells whether one account may hold a large share of the legs. If none does, the hot
+    currencies are those of the most accounts, and the legs need not be read to find them.
     """
     accounts = dimensions.accounts.indexed() if skewed else dimensions.accounts
     in_accounts = accounts.attach(legs, "oper_date", "account_number", "currency_rk", skewed=skewed)
-    in_currencies = dimensions.currencies.attach(in_accounts, "oper_date")
-    return attach_rate(in_currencies, dimensions.rates, "oper_date")
+    hot = None if skewed else accounts.versions
+    in_currencies = dimensions.currencies.attach(in_accounts, "oper_date", key_source=hot)
+    return attach_rate(in_currencies, dimensions.rates, "oper_date", key_source=hot)
 
 
 def legs_in_roubles(postings: DataFrame, dimensions: Dimensions) -> DataFrame:
