@@ -12,8 +12,11 @@ from ledgermill.operators.legs import posting_legs
 
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
 _HLL_BITS = 15
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size has a quantile's rank right to about one part in 6,000.
+_KLL_SIZE = 20_000
+
+# The tasks' sketches are first merged in groups, so that no task has to merge them all.
+_MERGE_GROUP = "spark_partition_id() % 512 AS merge_group"
 
 _TRAILING_DAYS = {"accounts_day": 1, "accounts_7d": 7, "accounts_30d": 30}
 
@@ -44,17 +47,23 @@ def amount_quantiles(postings: DataFrame, accounts: History) -> DataFrame:
     with_amount = postings.where("debet_amount IS NOT NULL")
     in_force = accounts.indexed().without_overlaps()
     amounts = in_force.attach(with_amount, "oper_date", "currency_rk", key="debet_account_rk")
-    quantiles = f"approx_percentile(debet_amount, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
-    return amounts.groupBy("currency_rk").agg(
+    groups = amounts.selectExpr("*", _MERGE_GROUP).groupBy("currency_rk", "merge_group")
+    sketched = groups.agg(
         *named(
             postings="count(*)",
-            min_amount="min(debet_amount)",
-            p50=f"{quantiles}[0]",
-            p90=f"{quantiles}[1]",
-            p99=f"{quantiles}[2]",
-            max_amount="max(debet_amount)",
+            lowest="min(debet_amount)",
+            highest="max(debet_amount)",
+            sketch=f"kll_sketch_agg_double(debet_amount, {_KLL_SIZE})",
         )
     )
+    quantiles = {
+        f"p{percent}": f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch), 0.{percent}D)"
+        for percent in (50, 90, 99)
+    }
+    return sketched.groupBy("currency_rk").agg(
+        *named(postings="sum(postings)", min_amount="min(lowest)"),
+        *named(**quantiles, max_amount="max(highest)"),
+    )
 
 
 def busiest_accounts(postings: DataFrame, share: float = 0.002) -> DataFrame:
@@ -64,10 +73,18 @@ def busiest_accounts(postings: DataFrame, share: float = 0.002) -> DataFrame:
     reported from three quarters of it.
     """
     cut_off = 0.75 * share
-    busiest = f"approx_top_k(account_rk, {math.ceil(2 / share)}, {math.ceil(16 / share)})"
+    tracked = math.ceil(16 / share)
+    sketch = f"approx_top_k_accumulate(account_rk, {tracked})"
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    busiest = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"
     return (
         posting_legs(postings)
-        .agg(*named(busiest=busiest, total_legs="count(*)"))
+        .selectExpr("account_rk", _MERGE_GROUP)
+        .groupBy("merge_group")
+        .agg(*named(sketch=sketch, legs="count(*)"))
+        .groupBy(*named(has_legs="legs > 0"))
+        .agg(*named(sketch=merged, total_legs="sum(legs)"))
+        .selectExpr(f"{busiest} AS busiest", "total_legs")
         .selectExpr("inline(busiest) AS (account_rk, legs)", "total_legs")
         .where(f"legs >= {cut_off}D * total_legs")
     )
