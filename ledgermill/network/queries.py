@@ -1,4 +1,7 @@
-"""The network analyses, ready to run on the tables in ``data_dir``."""
+"""The network analyses, ready to run on the tables in ``data_dir``.
+
+Those that work in passes store their result and then remove the tables of the passes.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.network import cycles, groups, rank, tracing
 from ledgermill.period import JANUARY
+from ledgermill.session import stored_result
 from ledgermill.sources.ledger import Ledger
 
 
@@ -18,25 +22,24 @@ def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts grouped by any chain of postings, which exposes closed circles."""
-    return groups.clusters(Ledger.open(spark, data_dir).postings)
+    return stored_result(spark, lambda: groups.clusters(Ledger.open(spark, data_dir).postings))
 
 
 def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts grouped by whom they mostly post with, which points to related clients."""
-    return groups.communities(Ledger.open(spark, data_dir).postings)
+    return stored_result(spark, lambda: groups.communities(Ledger.open(spark, data_dir).postings))
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each account is in the flow of payments."""
-    return rank.flow_rank(Ledger.open(spark, data_dir).postings)
+    return stored_result(spark, lambda: rank.flow_rank(Ledger.open(spark, data_dir).postings))
 
 
 def funds_trace(spark: SparkSession, data_dir: str, day: date = JANUARY.eve) -> DataFrame:
     """Where money from the accounts that were overdrawn on the day can have gone since."""
     ledger = Ledger.open(spark, data_dir)
     overdrawn = ledger.supplied_balances.where(f"on_date = DATE'{day}' AND balance_out < 0")
-    reached = tracing.earliest_arrivals(
-        ledger.postings.where(f"oper_date > DATE'{day}'"),
-        overdrawn.selectExpr("account_rk", "on_date AS reached_on"),
-    )
+    later = ledger.postings.where(f"oper_date > DATE'{day}'")
+    sources = overdrawn.selectExpr("account_rk", "on_date AS reached_on")
+    reached = stored_result(spark, lambda: tracing.earliest_arrivals(later, sources))
     return reached.selectExpr("*", f"reached_on = DATE'{day}' AS is_source")

@@ -80,6 +80,15 @@ def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame,
     return stored, observation.get["value"]
 
 
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the scratch tables made on the way."""
+    path = scratch_path(spark, "result")
+    with temporary_scratch(spark):
+        result = build()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not wait for large ones.
 
