@@ -18,6 +18,7 @@ from ledgermill.schema import CONSUMED_FILES, DETAIL_TABLES, RUN_LOG
 from ledgermill.session import temporary_scratch
 from ledgermill.sources.feed_folder import StrayFeedFile, read_feed_folder
 from ledgermill.sources.warehouse import Warehouse
+from ledgermill.streaming.intake import APPENDED_TABLES
 
 _QUERY_PACKAGES = ("plans", "quality", "reports", "network", "streaming", "estimates", "models")
 _FEEDS = {table.name: table for table in DETAIL_TABLES}
@@ -92,10 +93,11 @@ def _export(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Gather the small files that every run adds to the logs."""
-    with _warehouse(args).changes() as changes:
-        changes.compact(RUN_LOG)
-        changes.compact(CONSUMED_FILES)
+    """Gather the small files that runs and streams add to the logs and to the rows set aside."""
+    warehouse = _warehouse(args)
+    with warehouse.changes() as changes:
+        for table in filter(warehouse.has, (RUN_LOG, CONSUMED_FILES, *APPENDED_TABLES)):
+            changes.compact(table)
 
 
 def _obsolete(args: argparse.Namespace) -> None:

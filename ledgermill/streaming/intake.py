@@ -64,6 +64,12 @@ def set_aside_table(staging: Table) -> Table:
     return replace(staging, name=f"{staging.name}_set_aside", fields=fields)
 
 
+_STREAMED_INTO = STAGED_FEEDS[POSTINGS], DELIVERIES[POSTINGS], DELIVERIES[SUPPLIED_BALANCES]
+
+# The tables that these streams only ever append to, a folder at a time.
+APPENDED_TABLES = (FILE_TOTALS, *map(set_aside_table, _STREAMED_INTO))
+
+
 def _sound_rows(rows: DataFrame, fault: str, staging: Table, changes: Changes) -> DataFrame:
     """Set the rows with a fault aside, if there are any, and return the others as a table."""
     judged, faults = materialize_and_measure(
