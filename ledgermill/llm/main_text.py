@@ -51,6 +51,8 @@ def _without(page: Page, blocks: Blocks, is_cut: Callable[[int, Element], bool])
 
 
 def _name_words(element: Element) -> set[str]:
+    if not element.names:
+        return set()
     return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
 
 
