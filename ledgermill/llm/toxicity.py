@@ -210,9 +210,10 @@ def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 2000) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic`` as 0 or 1).
 
-    At most ``max_examples`` whole texts of each class are used. Equal texts with one label count
-    once, and null labels not at all. Without examples of both classes the dictionaries are empty
-    and every text gets one score, which is a half if there is no example at all.
+    At most ``max_examples`` whole texts of each class are used, and the scores are corrected to the
+    classes' shares among all labels. Equal texts with one label count once, and null labels not at
+    all. Without examples of both classes the dictionaries are empty and every text gets one score,
+    which is a half if there is no example at all.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     classes = [bounded_examples(docs, marked.where(f"label = {n}"), max_examples) for n in (0, 1)]
@@ -236,6 +237,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 2000) -
         rows = sorted(measured.select("example", "label", "features").collect())
     features = np.reshape([row.features for row in rows], (len(rows), 2 * len(_GAIN_THRESHOLDS)))
     weights = _calibrate(features, np.array([row.label for row in rows]))
+    labelled = marked.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    ordinary_thinning, toxic_thinning = (max(1, count / max_examples) for count in labelled)
+    weights[-1] += log(toxic_thinning / ordinary_thinning)
     return ToxicityModel(_train(counts, sizes, folds), weights)
 
 
