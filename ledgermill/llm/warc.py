@@ -46,7 +46,8 @@ def _archive_folder(folder: str) -> tuple[fs.FileSystem, str]:
     place = urlsplit(folder)
     if place.scheme in ("", "file"):
         return fs.LocalFileSystem(), f"{place.path if place.scheme else folder}/archives"
-    return fs.FileSystem.from_uri(f"{folder}/archives")
+    scheme = "s3" if place.scheme == "s3a" else place.scheme
+    return fs.FileSystem.from_uri(f"{scheme}://{place.netloc}{place.path}/archives")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
