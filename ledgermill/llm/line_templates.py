@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgermill.functions import named
-from ledgermill.llm.spreading import salted_join, stored_result, with_group_totals
+from ledgermill.llm.spreading import salted_join, with_group_totals
 from ledgermill.llm.texts import unused_name, utf8, with_computed, word_hashes
-from ledgermill.session import materialize
+from ledgermill.session import materialize, stored_result
 
 WILDCARD = b"<*>"
 
@@ -81,7 +81,7 @@ class TemplateTree:
 
 
 def _models(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``shape`` that resembles a more frequent one, with that ``template`` and its ``fields``."""
+    """Each ``shape`` like a more frequent one, with that ``template`` and the ``fields``."""
     shapes = lines.groupBy("leaf", "shape", "tokens").agg(*named(frequency="count(*)"))
     rest = f"greatest(length(tokens) div 2 - {tree.leading_tokens}, 0)"
     edges = [

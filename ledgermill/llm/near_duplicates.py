@@ -21,11 +21,11 @@ from ledgermill.functions import named
 from ledgermill.llm.lsh_forest import Forest
 from ledgermill.llm.rare_shingles import unconnected_candidates
 from ledgermill.llm.shingles import Similarity
-from ledgermill.llm.spreading import salted_join, stored_result
+from ledgermill.llm.spreading import salted_join
 from ledgermill.llm.texts import unused_name, utf8, with_computed
 from ledgermill.network.groups import connected_components
 from ledgermill.operators.sizing import fits_broadcast, size_of
-from ledgermill.session import materialize, materialize_and_measure
+from ledgermill.session import materialize, materialize_and_measure, stored_result
 
 
 def _filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -37,7 +37,11 @@ def _filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidate pairs that are links, as ``low, high``."""
+    """The candidate pairs that are links, as ``low, high``.
+
+    A region has a centre per stretch of the forest, so no document is in the pairs of a whole large
+    group. These are plain merge joins, whose larger partitions Spark splits.
+    """
     pairs = candidates.selectExpr("least(doc_id, other) AS low", "greatest(doc_id, other) AS high")
     pairs = pairs.where("low < high").distinct()
     for end in ("low", "high"):
@@ -102,9 +106,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """For each row of ``docs`` (``doc_id, text``): ``doc_id, n_shingles, component_id, kept``.
 
-    ``component_id`` is the smallest id that a chain of links reaches, and ``kept`` marks that
-    document. No link is false. One at the very threshold is missed about once in 100,000 at worst,
-    and a closer one far less often. Thresholds under a half need more ``trees``.
+    Ids are integers. ``component_id`` is the smallest that a chain of links reaches, and ``kept``
+    marks that document. No link is false. One at the very threshold is missed about once in 100,000
+    at worst, and a closer one far less often. Thresholds under a half need more ``trees``.
 
     Whole texts are compared. A null or wordless text has no shingles and is a group of its own.
     Repeated rows get equal results, and rows that share an id share their links. A row with a

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions import named
 from ledgermill.llm.texts import unused_name
-from ledgermill.session import materialize, scratch_path, temporary_scratch
+from ledgermill.session import materialize
+
+# Every task reports the salts that it has of a group, so their number needs a bound of its own.
+_MAX_SALTS = 1024
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -18,19 +20,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write what ``build`` returns to the shared folder, and remove the tables made on the way."""
-    path = scratch_path(spark, "result")
-    with temporary_scratch(spark):
-        result = build()
-        result.write.parquet(path)
-    return spark.read.schema(result.schema).parquet(path)
-
-
 def _salted(rows: DataFrame, spread_by: str) -> tuple[DataFrame, str]:
     """The salt comes from the data, so a task that runs again deals its rows in the same way."""
-    salt = unused_name(rows, "salt")
-    return rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows))), salt
+    salt, salts = unused_name(rows, "salt"), min(shuffle_partitions(rows), _MAX_SALTS)
+    return rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts)), salt
 
 
 def salted_join(

@@ -21,10 +21,10 @@ from xxhash import xxh3_64_intdigest
 from ledgermill.functions import named
 from ledgermill.llm.html_blocks import Page
 from ledgermill.llm.main_text import main_text
-from ledgermill.llm.spreading import stored_result, with_group_totals
+from ledgermill.llm.spreading import with_group_totals
 from ledgermill.llm.texts import unused_name, utf8, with_computed
 from ledgermill.operators.joins import lookup
-from ledgermill.session import materialize
+from ledgermill.session import materialize, stored_result
 
 _ATTENUATION = 0.9
 _OBSERVATIONS = """
