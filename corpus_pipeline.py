@@ -15,7 +15,7 @@ from ledgermill.llm.near_duplicates import drop_near_duplicates
 from ledgermill.llm.pieces import decode_ids, encode_texts
 from ledgermill.llm.quality_rules import apply_quality_rules
 from ledgermill.llm.queries import piece_model, read_table
-from ledgermill.session import materialize
+from ledgermill.session import materialize, stored_result
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -75,8 +75,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    Only the last result remains there afterwards.
+    """
+
+    def last_stage() -> DataFrame:
+        *earlier, last = (stage for _, stage in STAGES)
+        docs = read_table(spark, sf_dir, "documents")
+        for stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return stored_result(spark, last_stage)
