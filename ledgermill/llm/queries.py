@@ -1,6 +1,6 @@
 """Each operator applied to the whole tables of a corpus folder.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels``, each as ``<table>.parquet``.
+The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def piece_model(tokenizer_dir: str | None = None) -> pieces.PieceModel:
 
 
 def importance_sample(spark: SparkSession, data_dir: str, max_examples: int = 50_000) -> DataFrame:
-    """Weigh all documents against those labelled good, and draw the share that the labels call good.
+    """Weigh all documents against those labelled good, and draw the share that is labelled so.
 
     The target model is fitted on at most ``max_examples`` good documents, the raw model on all
     documents. Without labels every document is drawn.
@@ -114,7 +114,8 @@ def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Data
     one shard more the curve is cut anew.
     """
     docs, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "shards")
-    return sharding.write_shards(docs, folder, ["lang", "source", "n_chars"], shards).select(
+    dimensions = ["lang", "source", "n_chars"]
+    return sharding.write_shards(docs, folder, dimensions, shards, size="n_chars").select(
         "doc_id",
         (F.length(utf8("text")).cast("bigint") + 1).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),

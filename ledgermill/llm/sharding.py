@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -46,16 +47,16 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _quantile_cuts(docs: DataFrame, value: Column, parts: int, total: int) -> Cuts:
-    """The values, at most ``parts``, at which the sorted rows enter a new part of equal size."""
-    counts = docs.groupBy(value.alias("value")).count()
-    ranked = with_total_before(counts, [F.asc_nulls_first("value")], F.col("count"))
-    firsts = (
-        ranked.where("value IS NOT NULL")
-        .groupBy(F.expr(f"total_before * {parts} div {total}").alias("quantile"))
-        .agg(F.min("value"), F.min("total_before"))
+def _quantile_cuts(docs: DataFrame, value: Column, parts: int, weight: Column, total: int) -> Cuts:
+    """The values, at most ``parts``, at which the sorted rows enter a new part of equal weight."""
+    counts = docs.groupBy(value.alias("value")).agg(
+        F.count("*").alias("n"), F.sum(weight).alias("weight")
     )
-    return [(value, below) for _, value, below in sorted(firsts.collect())]
+    quantile = F.expr(f"IF(value IS NULL, -1, total_before div {-(-total // parts)}) AS quantile")
+    ranked = with_total_before(counts, [F.asc_nulls_first("value")], F.col("weight"))
+    found = sorted(ranked.groupBy(quantile).agg(F.min("value"), F.sum("n")).collect())
+    rows_below = accumulate((n for _, _, n in found), initial=0)
+    return [(first, below) for (part, first, _), below in zip(found, rows_below) if part >= 0]
 
 
 def _cuts_reached(value: Column, cuts: Cuts) -> Column:
@@ -78,7 +79,7 @@ def _rows_below(reached: Column, cuts: Cuts) -> Column:
 def _curve_index(docs: DataFrame, dimensions: Sequence[str], bits: int, total: int) -> Column:
     """The expression for a row's position on the curve, from the ranks of all rows."""
     columns = [F.col(name) for name in dimensions]
-    jobs = [partial(_quantile_cuts, docs, column, 1 << bits, total) for column in columns]
+    jobs = [partial(_quantile_cuts, docs, axis, 1 << bits, F.lit(1), total) for axis in columns]
     levels = [
         F.floor(_rows_below(_cuts_reached(column, cuts), cuts) * (1 << bits) / total)
         for column, cuts in zip(columns, side_by_side(docs.sparkSession, jobs))
@@ -92,13 +93,14 @@ def _curve_index(docs: DataFrame, dimensions: Sequence[str], bits: int, total: i
 
 
 def assign_shards(
-    docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8
+    docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8, size: str | None = None
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` and ``slot``, the row's place in its shard from 0.
 
     The shards are consecutive runs of the curve, and their row counts are at most one apart.
     ``dimensions`` are sortable columns, each quantised to ``bits`` bits; null sorts first. The
-    passes that count read only those and ``doc_id``, and whole rows are shuffled once.
+    passes that count read only those and ``doc_id``, and whole rows are shuffled once. ``size``
+    may name a column with each row's length, so that tasks get equal bytes rather than equal rows.
 
     Rows of one cell are ordered by a hash of ``doc_id``, so a cell of any size is split over tasks
     and shards. Repeated rows take consecutive slots. With fewer rows than shards, some shards
@@ -107,13 +109,14 @@ def assign_shards(
     tie_bits = _KEY_BITS - bits * len(dimensions)
     if shards < 1 or not 0 < bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"need a shard or more, and 1 to {_MAX_CURVE_BITS} bits in all")
-    total = max(1, docs.count())
+    weight = F.greatest(F.col(size).cast("bigint"), F.lit(1)) if size else F.lit(1)
+    total, total_weight = (n or 1 for n in docs.select(F.count("*"), F.sum(weight)).first())
     runs = shuffle_partitions(docs)
     tie = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - tie_bits)
     key = F.shiftleft("curve_index", tie_bits).bitwiseOR(tie)
     with temporary_scratch(docs.sparkSession):
         indexed = docs.withColumn("curve_index", _curve_index(docs, dimensions, bits, total))
-        cuts = _quantile_cuts(indexed, key, runs, total)
+        cuts = _quantile_cuts(indexed, key, runs, weight, total_weight)
 
     run, rank = unused_name(docs, "run"), unused_name(docs, "rank")
     place = F.row_number().over(Window.partitionBy(run).orderBy(key, "doc_id"))
@@ -128,14 +131,19 @@ def assign_shards(
 
 
 def write_shards(
-    docs: DataFrame, folder: str, dimensions: Sequence[str], shards: int, bits: int = 8
+    docs: DataFrame,
+    folder: str,
+    dimensions: Sequence[str],
+    shards: int,
+    bits: int = 8,
+    size: str | None = None,
 ) -> DataFrame:
     """Write the rows of :func:`assign_shards` to a new folder, and return a scan of them.
 
     ``<folder>/rows/shard=<n>`` holds a shard's Parquet files, each a run of the curve.
     ``<folder>/bounds`` is written last and holds each shard's range in every dimension.
     """
-    assigned = assign_shards(docs, dimensions, shards, bits)
+    assigned = assign_shards(docs, dimensions, shards, bits, size)
     ordered = assigned.sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(f"{folder}/rows")
     stored = docs.sparkSession.read.schema(assigned.schema).parquet(f"{folder}/rows")

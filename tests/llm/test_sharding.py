@@ -24,13 +24,16 @@ def assert_even_runs(rows, shards):
     assert set(sizes) <= set(range(shards))
     assert max(sizes.values()) - min(sizes[shard] for shard in range(shards)) <= 1
     rows = sorted(rows, key=lambda row: (row.shard, row.slot))
-    assert [row.slot for row in rows] == [slot for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert [row.slot for row in rows] == [
+        slot for shard in sorted(sizes) for slot in range(sizes[shard])
+    ]
     assert [row.curve_index for row in rows] == sorted(row.curve_index for row in rows)
 
 
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     grid = [(n, f"site{x:02}", 2.0**y) for n, (x, y) in enumerate(product(range(32), repeat=2))]
-    docs, folder = table(spark, "doc_id bigint, site string, size double", grid), str(tmp_path / "out")
+    docs = table(spark, "doc_id bigint, site string, size double", grid)
+    folder = str(tmp_path / "out")
     rows = write_shards(docs, folder, ["site", "size"], 16).collect()
     assert_even_runs(rows, 16)
     assert sorted((row.doc_id, row.site, row.size) for row in rows) == grid
@@ -46,11 +49,16 @@ def test_a_hot_cell_nulls_repeats_and_clashing_columns(spark):
     rows += [(n, rng.choice(["a", "", None]), rng.choice([None, n]), None) for n in range(300, 500)]
     rows += [(None, None, None, "x" * 2_000_000), *[(7, "hot", 1, "")] * 40]
     docs = table(spark, "doc_id bigint, source string, n bigint, text string", rows)
-    result = assign_shards(with_clashing(docs, "run", "rank", "shard"), ["source", "n"], 7).collect()
+    clashing = with_clashing(docs, "run", "rank", "shard")
+    result = assign_shards(clashing, ["source", "n"], 7).collect()
     assert_even_runs(result, 7)
-    assert Counter(tuple(row)[:6] for row in result) == Counter((*row, "mine", "mine") for row in rows)
-    again = assign_shards(docs.repartition(5), ["source", "n"], 7).collect()
-    assert {(r.doc_id, r.shard, r.slot) for r in again} == {(r.doc_id, r.shard, r.slot) for r in result}
+    assert Counter(tuple(row)[:6] for row in result) == Counter(
+        (*row, "mine", "mine") for row in rows
+    )
+    again = assign_shards(docs.repartition(5), ["source", "n"], 7, size="n").collect()
+    assert {(r.doc_id, r.shard, r.slot) for r in again} == {
+        (r.doc_id, r.shard, r.slot) for r in result
+    }
 
 
 def test_fewer_rows_than_shards(spark, tmp_path):
