@@ -117,17 +117,22 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     in_busy_leaves = materialize(
         with_group_totals(lines, "leaf", "doc_id", f"n >= {tree.min_documents}", n="count(*)")
     )
-    placed = salted_join(
-        in_busy_leaves.drop("tokens"), _models(in_busy_leaves, tree), "shape", "doc_id", "left"
-    ).selectExpr("doc_id", "text_hash", "line_no", "coalesce(template, shape) AS template", "fields")
-    return with_group_totals(
-        materialize(placed),
-        key="template",
-        spread_by="doc_id",
-        having=f"n_documents >= {tree.min_documents}",
-        n_documents="count(DISTINCT text_hash)",
-        first="min(struct(doc_id, text_hash, line_no))",
-    ).withColumn("is_first", F.expr("first <=> struct(doc_id, text_hash, line_no)"))
+    models = _models(in_busy_leaves, tree)
+    placed = materialize(
+        salted_join(in_busy_leaves.drop("tokens"), models, "shape", "doc_id", "left").selectExpr(
+            "doc_id", "text_hash", "line_no", "coalesce(template, shape) AS template", "fields"
+        )
+    )
+    place = "struct(doc_id, text_hash, line_no)"
+    recurring = (
+        placed.groupBy("template", "text_hash")
+        .agg(*named(first=f"min({place})"))
+        .groupBy("template")
+        .agg(*named(n_documents="count(*)", first="min(first)"))
+        .where(F.col("n_documents") >= tree.min_documents)
+    )
+    found = salted_join(placed, recurring, "template", spread_by="doc_id")
+    return found.selectExpr("*", f"first <=> {place} AS is_first")
 
 
 def _attach(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
