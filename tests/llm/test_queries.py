@@ -21,7 +21,8 @@ from tests.support import assert_matches_sql, assert_same_rows
 
 
 def rows_in(folder, name):
-    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    stored = pq.read_table(f"{folder}/{name}.parquet")
+    return stored.sort_by(stored.column_names[0]).to_pylist()
 
 
 def digest(text):
