@@ -27,6 +27,11 @@ def carried_to(warehouse: Warehouse, day: date) -> DataFrame:
     return latest_before(carried.unionByName(warehouse.read(BALANCES, newer)), day)
 
 
+def start_carried(mart: DataFrame, day: date, changes: Changes) -> None:
+    """Store what a new mart carries to a day, as the mart is being created."""
+    changes.replace(CARRIED_BALANCES, latest_before(mart, day).withColumn("carried_to", F.lit(day)))
+
+
 def store_carried(warehouse: Warehouse, day: date) -> None:
     """Store :func:`carried_to` for a day on which a roll is about to begin."""
     stored = warehouse.days(CARRIED_BALANCES)

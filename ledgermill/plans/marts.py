@@ -12,7 +12,7 @@ from ledgermill.operators.history import Dimensions
 from ledgermill.operators.merge import upsert
 from ledgermill.operators.turnover import daily_turnover
 from ledgermill.period import Period
-from ledgermill.plans.carrying import carried_to, forget_carried, store_carried
+from ledgermill.plans.carrying import carried_to, forget_carried, start_carried, store_carried
 from ledgermill.plans.run_log import logged_days, logged_step, unfinished_part
 from ledgermill.plans.supplied import take_in_supplied
 from ledgermill.schema import (
@@ -51,10 +51,12 @@ def _standing(warehouse: Warehouse) -> Standing:
     return Standing.of(Dimensions.read_from(warehouse))
 
 
-def _seed(warehouse: Warehouse, standing: Standing, changes: Changes) -> None:
-    changes.create(BALANCES, opening_balances(warehouse.read(SUPPLIED_BALANCES), standing))
+def _seed(warehouse: Warehouse, standing: Standing, changes: Changes) -> DataFrame:
+    seeds = opening_balances(warehouse.read(SUPPLIED_BALANCES), standing)
+    changes.create(BALANCES, seeds)
     changes.drop(CARRIED_BALANCES)
     changes.drop(PENDING_BALANCES)
+    return seeds
 
 
 def seed_balances(warehouse: Warehouse) -> None:
@@ -113,7 +115,7 @@ def _prepare_roll(warehouse: Warehouse, period: Period) -> Standing:
         take_in_supplied(warehouse, standing)
     else:
         with logged_step(warehouse, BALANCES.layer, BALANCES.name), warehouse.changes() as changes:
-            _seed(warehouse, standing, changes)
+            start_carried(_seed(warehouse, standing, changes), period.first, changes)
     if period.days:
         store_carried(warehouse, period.first)
     return standing

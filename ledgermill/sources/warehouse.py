@@ -29,7 +29,7 @@ from ledgermill.functions.dates import is_among
 from ledgermill.operators.merge import upsert
 from ledgermill.operators.sizing import fits_broadcast, input_size_of
 from ledgermill.schema import DETAIL, LOGS, MART, STAGE, Table
-from ledgermill.session import side_by_side
+from ledgermill.session import new_folder_writer, side_by_side
 from ledgermill.sources.files import Folder
 
 
@@ -203,9 +203,9 @@ class Warehouse:
         path = f"{self.root.path}/{folder}"
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
         if table.day is None:
-            rows.write.parquet(path)
+            new_folder_writer(rows).parquet(path)
             return {table: [batch]}
-        _group_days(rows, table.day).write.partitionBy(table.day).parquet(path)
+        new_folder_writer(_group_days(rows, table.day)).partitionBy(table.day).parquet(path)
         return {table: [f"{batch}/{day}" for day in self.root.names_in(folder)]}
 
     def _write_parted(
@@ -214,7 +214,7 @@ class Warehouse:
         """Write rows once, and hand each table the folder that has its name."""
         batch = f"batch={uuid.uuid4().hex}"
         folder = f"{STAGE}/unparted/{batch}"
-        rows.write.partitionBy(by).parquet(f"{self.root.path}/{folder}")
+        new_folder_writer(rows).partitionBy(by).parquet(f"{self.root.path}/{folder}")
         parts = self.root.names_in(folder)
         filled = [table for table in tables if f"{by}={table.name}" in parts]
         for table in filled:
