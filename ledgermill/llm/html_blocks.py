@@ -45,6 +45,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_BEYOND_UNICODE = re.compile(r"&#[0-9]{100,};?")
 _DIGITS = re.compile(r"\d+")
 
 
@@ -106,7 +107,7 @@ class Page:
         return self._open[-1][1]
 
     def _add_text(self, text: str) -> None:
-        self._pending.append(unescape(text))
+        self._pending.append(unescape(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", text)))
         if self._open_counts["a"]:
             self._pending_link_chars += len(self._pending[-1].strip())
 

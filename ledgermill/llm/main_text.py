@@ -21,7 +21,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _PROSE_TAGS = TEXT_TAGS | {"dl", "figure", "ol", "ul"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MODIFIER = re.compile(r"\S*\b(?:has|no|with|without|category|tag)[-_]\S*")
+_MODIFIER = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]")
 _MAX_LINK_SHARE = 0.5
 _MIN_PROSE_CHARS = 60
 _MIN_WRAPPER_SHARE = 0.9
@@ -51,9 +51,11 @@ def _without(page: Page, blocks: Blocks, is_cut: Callable[[int, Element], bool])
 
 
 def _name_words(element: Element) -> set[str]:
+    """The words in an element's names. One like ``has-sidebar`` does not say what it is."""
     if not element.names:
         return set()
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
+    names = " ".join(name for name in element.names.split() if not _MODIFIER.search(name))
+    return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
 def _is_header(element: Element) -> bool:

@@ -64,6 +64,11 @@ def test_furniture_around_an_article(html):
     assert main_text(Page(html), ()) == "Title The story itself."
 
 
+def test_absurdly_long_names_and_references():
+    html = f'<div class="{"a-" * 100_000}">x &#{"1" * 5000};</div><p>and more'
+    assert main_text(Page(html), ()) == "x \N{REPLACEMENT CHARACTER} and more"
+
+
 def test_long_menus_do_not_take_a_short_article_with_them():
     story = sentence(random.Random(1), 15)
     html = f"<div><ul>{'<li><a href=/>A section</a>' * 40}</ul><p>{story}</p></div>"
