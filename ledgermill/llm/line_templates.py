@@ -29,6 +29,7 @@ WILDCARD = b"<*>"
 _VARIABLE = re.compile(rb"[0-9@/]")
 _LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
 _LINES = "lines array<struct<line_no: int, leaf: bigint, shape: bigint, tokens: binary>>"
+_PLACE = ("doc_id", "text_hash", "line_no")
 
 
 def _hash(tokens: list[bytes], seed: int = 0) -> int:
@@ -44,14 +45,17 @@ class TemplateTree:
         min_similarity: The share of positions in which a line must agree with its template's model.
         sections: Into how many parts the other tokens are cut. Similar lines that differ in fewer
             places, masked tokens aside, always have a section in common.
-        min_documents: In how many different texts a template must occur. Copies of a whole
-            document count once, as they are better removed whole.
+        min_documents: In how many different texts, two or more, a template must occur. Copies of a
+            whole document count once, as they are better removed whole.
+        passage_tokens: A line of more tokens is a *passage*. No two texts share one by chance, so
+            it also recurs once a second text has the very same tokens, masked ones aside.
     """
 
     leading_tokens: int = 2
     min_similarity: float = 0.7
     sections: int = 4
     min_documents: int = 5
+    passage_tokens: int = 50
 
     def tokens(self, line: bytes) -> list[bytes]:
         """A line's tokens, with numbers, addresses and paths masked unless no word would remain."""
@@ -109,29 +113,37 @@ def _models(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line of a recurring template, with the template's totals and its ``first`` line."""
+def _shared_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line whose template is in several texts, with its totals and its ``first`` line.
+
+    A passage is also listed as a template of its own. A template recurs if it ``is_frequent`` or
+    ``is_passage``.
+    """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     parsed = with_computed(texts, _LINES, tree.parse, utf8("text"))
     lines = materialize(parsed.select("doc_id", "text_hash", F.inline("lines")))
-    in_busy_leaves = materialize(
-        with_group_totals(lines, "leaf", "doc_id", f"n >= {tree.min_documents}", n="count(*)")
+    in_several_texts = "min(text_hash) != max(text_hash)"
+    in_shared_leaves = materialize(
+        with_group_totals(lines, "leaf", "doc_id", "is_shared", is_shared=in_several_texts)
+    )
+    models = _models(in_shared_leaves, tree)
+    modelled = salted_join(in_shared_leaves, models, "shape", "doc_id", "left").selectExpr(
+        *_PLACE, "coalesce(template, shape) AS template", "fields", "false AS is_passage"
     )
-    models = _models(in_busy_leaves, tree)
-    placed = materialize(
-        salted_join(in_busy_leaves.drop("tokens"), models, "shape", "doc_id", "left").selectExpr(
-            "doc_id", "text_hash", "line_no", "coalesce(template, shape) AS template", "fields"
-        )
+    passages = in_shared_leaves.where(f"length(tokens) div 2 > {tree.passage_tokens}").selectExpr(
+        *_PLACE, "xxhash64(shape) AS template", "NULL AS fields", "true AS is_passage"
     )
-    place = "struct(doc_id, text_hash, line_no)"
-    recurring = (
+    placed = materialize(modelled.unionByName(passages))
+    place = f"struct({', '.join(_PLACE)})"
+    shared = (
         placed.groupBy("template", "text_hash")
         .agg(*named(first=f"min({place})"))
         .groupBy("template")
         .agg(*named(n_documents="count(*)", first="min(first)"))
-        .where(F.col("n_documents") >= tree.min_documents)
+        .where("n_documents > 1")
+        .withColumn("is_frequent", F.col("n_documents") >= tree.min_documents)
     )
-    found = salted_join(placed, recurring, "template", spread_by="doc_id")
+    found = salted_join(placed, shared, "template", spread_by="doc_id")
     return found.selectExpr("*", f"first <=> {place} AS is_first")
 
 
@@ -144,21 +156,35 @@ def _attach(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame,
 
 
 def _lines_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    lines = _recurring_lines(docs, tree).where("NOT is_first" if keep_first else "true")
-    return lines.groupBy("doc_id", "text_hash").agg(*named(line_nos="collect_set(line_no)"))
+    """Per text, the numbers of its ``frequent`` lines, its ``passages`` and all ``shared`` ones."""
+    may_go = "NOT is_first" if keep_first else "true"
+    numbers = named(
+        frequent=f"collect_set(line_no) FILTER (WHERE is_frequent AND {may_go})",
+        passages=f"collect_set(line_no) FILTER (WHERE is_passage AND {may_go})",
+        shared="collect_set(line_no)",
+    )
+    per_text = _shared_lines(docs, tree).groupBy("doc_id", "text_hash").agg(*numbers)
+    return per_text.where("size(frequent) + size(passages) > 0")
 
 
-def _without_lines(text: bytes | None, line_nos: np.ndarray | None) -> tuple:
+def _without_lines(text: bytes | None, found: dict | None, near_copy_share: float) -> tuple:
     if text is None:
         return None, 0, []
-    dropped = set() if line_nos is None else set(line_nos.tolist())
     lines = text.decode(errors="replace").split("\n") if text else []
+    dropped = set()
+    if found:
+        dropped.update(found["frequent"])
+        if sum(len(lines[n]) for n in found["shared"]) <= near_copy_share * sum(map(len, lines)):
+            dropped.update(found["passages"])
     rest = "\n".join(line for line_no, line in enumerate(lines) if line_no not in dropped)
     return rest, len(lines), sorted(dropped)
 
 
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = True,
+    near_copy_share: float = 1.0,
 ) -> DataFrame:
     """Add to ``docs`` (``doc_id, text``) their ``clean_text``, ``n_lines`` and ``dropped_lines``.
 
@@ -166,14 +192,18 @@ def drop_recurring_lines(
     ``keep_first``, each template's first line in the document with the smallest id stays, so that
     no content leaves the corpus altogether.
 
+    A near copy that has lost its passages no longer resembles its original. Where near duplicates
+    are removed afterwards, lower ``near_copy_share``: a text with more than that share of its
+    characters in lines that others have too loses only the templates of ``min_documents`` texts.
+
     Lines of any length are parsed whole, and blank ones stay. A null text stays null and has no
     lines. Repeated rows count once and get equal results. A null id is the smallest.
     """
     to_drop = stored_result(docs.sparkSession, partial(_lines_to_drop, docs, tree, keep_first))
     joined, found = _attach(docs, to_drop, "left")
     schema = "clean_text string, n_lines bigint, dropped_lines array<int>"
-    text = F.col("text").cast("binary")
-    return with_computed(joined, schema, _without_lines, text, f"{found}.line_nos").drop(found)
+    clean = partial(_without_lines, near_copy_share=near_copy_share)
+    return with_computed(joined, schema, clean, F.col("text").cast("binary"), found).drop(found)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -189,7 +219,8 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         return (b" ".join(tokens).decode(errors="replace"),)
 
     def templates() -> DataFrame:
-        fields = _recurring_lines(docs, tree).withColumn("field", F.explode_outer("fields"))
+        recurring = _shared_lines(docs, tree).where("is_frequent OR is_passage")
+        fields = recurring.withColumn("field", F.explode_outer("fields"))
         grouped = fields.groupBy("template", "first", "n_documents")
         return grouped.agg(*named(fields="collect_set(field)")).select("*", "first.*")
 

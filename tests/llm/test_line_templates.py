@@ -40,6 +40,28 @@ def test_only_different_documents_count_towards_recurring(spark):
     assert rows[2].clean_text == ""
 
 
+def test_a_line_of_over_fifty_tokens_recurs_from_its_second_text(spark):
+    rng = random.Random(3)
+    line, passage = sentence(rng, 50), words(rng, 51)
+    reworded = [*passage[:30], "otherwise", *passage[31:]]
+    own = [f"{sentence(rng, 60)}\n{line}" for _ in range(3)]
+    texts = [f"{text}\n{' '.join(end)}" for text, end in zip(own, [passage, passage, reworded])]
+    docs = documents(spark, texts)
+    rows = by_id(drop_recurring_lines(docs))
+    assert [rows[n].clean_text for n in range(3)] == [texts[0], own[1], texts[2]]
+    assert_same_rows(recurring_templates(docs), [(" ".join(passage), 2)])
+
+
+def test_near_copies_can_keep_their_passages(spark):
+    rng = random.Random(4)
+    passage, short_lines = sentence(rng, 60), "\n".join(sentence(rng, 20) for _ in range(6))
+    original = f"Menu\n{passage}\n{short_lines}"
+    texts = [original, f"{original}\nA postscript.", f"Menu\n{passage}\n{sentence(rng, 90)}"]
+    docs, tree = documents(spark, [*texts, "Menu"]), TemplateTree(min_documents=4)
+    rows = by_id(drop_recurring_lines(docs, tree, near_copy_share=0.5))
+    assert [rows[n].dropped_lines for n in range(4)] == [[], [0], [0, 1], [0]]
+
+
 def test_odd_rows(spark):
     long = sentence(random.Random(2), 100_000)
     rows = [(None, "Menu\nA"), (1, None), (2, ""), (3, "Menu\nB"), (3, "Menu\nB"), (3, "C\nMenu")]
