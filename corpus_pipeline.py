@@ -37,8 +37,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove recurring lines, and the documents that consisted of nothing else."""
-    cleaned = drop_recurring_lines(_packed(docs))
+    """Remove recurring lines, and the documents that consisted of nothing else.
+
+    A text that shares most of itself keeps its passages, for the next stage to judge it whole.
+    """
+    cleaned = drop_recurring_lines(_packed(docs), near_copy_share=0.5)
     is_emptied = (F.size("dropped_lines") > 0) & ~F.col("clean_text").rlike(r"\S")
     return _unpacked(cleaned.where(~is_emptied), "clean_text")
 
