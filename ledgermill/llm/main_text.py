@@ -74,6 +74,22 @@ def _looks_like_furniture(element: Element, in_article: bool) -> bool:
     )
 
 
+def _in_data_table(page: Page) -> list[bool]:
+    """For each element, whether it is part of a table of data, not of one that lays out the page.
+
+    A table of data has a header cell or no prose.
+    """
+    owners, tables = [0], set()
+    for index, element in enumerate(page.elements[1:], 1):
+        parent = element.parent
+        owners.append(parent if page.elements[parent].tag == "table" else owners[parent])
+        if element.tag == "th":
+            tables.add(owners[index])
+        elif element.tag == "table" and element.prose_chars < _MIN_PROSE_CHARS:
+            tables.add(index)
+    return [owner > 0 and owner in tables for owner in owners]
+
+
 def _article(page: Page, blocks: Blocks) -> int:
     """The element that holds the article, as far as these blocks tell.
 
@@ -121,10 +137,11 @@ def main_text(page: Page, noise: Container[int]) -> str:
         return index not in wrappers and _looks_like_furniture(element, inside[index])
 
     def is_noise(index: int, element: Element) -> bool:
-        # A plain paragraph or heading stands or falls with its container.
+        # A plain paragraph or heading stands or falls with its container, a cell with its table.
         is_plain = element.tag in _PROSE_TAGS and not element.names and element.parent > 0
-        return element.key in noise and not is_plain and index not in wrappers
+        return element.key in noise and not (is_plain or in_table[index] or index in wrappers)
 
+    in_table = _in_data_table(page)
     blocks = _without(page, page.blocks, lambda _, e: e.is_hidden or e.tag in _FURNITURE_TAGS)
 
     # Whatever their names, the elements around a titled article, or around everything, are not cut.

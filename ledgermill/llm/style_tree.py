@@ -39,12 +39,22 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", pattern, 1)), F.lit(""))
 
 
-def _observe(html: bytes) -> tuple:
-    """What a page shows at each of its nodes: one style, and each different block of text.
+def _parsed(html: bytes) -> Page:
+    return Page(html.decode("utf-8-sig", errors="replace"))
+
+
+def _content(text: str) -> bytes:
+    """Words without their digits, so that dates and counters do not make a template look varied.
 
-    Digits are left out, so that dates and counters do not make a template look varied.
+    A block without a letter, such as a figure in a table, has nothing else to differ in.
     """
-    page = Page(html.decode(errors="replace"))
+    has_letter = any(map(str.isalpha, text))
+    return text.encode().translate(None, b"0123456789" if has_letter else b"")
+
+
+def _observe(html: bytes) -> tuple:
+    """What a page shows at each of its nodes: one style, and each different block of text."""
+    page = _parsed(html)
     places = {0: (0, None, 0)}
     children, chars = defaultdict(list), defaultdict(int, {0: page.elements[0].chars})
     for element in page.elements[1:]:
@@ -54,10 +64,7 @@ def _observe(html: bytes) -> tuple:
             children[parent].append(element.key)
             chars[element.key] += element.chars
     styles = [(key, True, str(children[key]).encode(), chars[key]) for key in places]
-    texts = {
-        (page.elements[index].key, text.encode().translate(None, b"0123456789")): len(text)
-        for index, text in page.blocks
-    }
+    texts = {(page.elements[index].key, _content(text)): len(text) for index, text in page.blocks}
     contents = [(key, False, text, size) for (key, text), size in texts.items()]
     return (
         [
@@ -144,8 +151,7 @@ def site_noise(
 
 
 def _extract(html: bytes, noise: np.ndarray | None) -> tuple:
-    page = Page(html.decode("utf-8-sig", errors="replace"))
-    return (main_text(page, () if noise is None else set(noise.tolist())),)
+    return (main_text(_parsed(html), () if noise is None else set(noise.tolist())),)
 
 
 def extract_main_text(pages: DataFrame, noise: DataFrame | None = None) -> DataFrame:

@@ -99,6 +99,19 @@ def test_a_template_is_learned_per_host(spark, any_size):
     assert found[30].text.startswith("Welcome")
 
 
+def test_a_table_of_figures_stays_whole_and_a_layout_table_is_cut(spark):
+    rng = random.Random(2)
+    rows, expected = [], []
+    for n in range(6):
+        story = sentence(rng, 20)
+        figures = f"<table><tr><th>Team<th>Goals<tr><td>Home<td>{n}<tr><td>Away<td>{9 - n}</table>"
+        layout = f"<table><tr><td>Our motto.<td><p>{story}</p>{figures}<td>Our address.</table>"
+        rows += [(n, "//a/", f"<article><p>{story}</p>{figures}</article>"), (n, "//b/", layout)]
+        expected += [(n, f"{story} Team Goals Home {n} Away {9 - n}")] * 2
+    found = extract_main_text(table(spark, PAGES, rows))
+    assert_same_rows(found.select("page_id", "text"), expected)
+
+
 def test_entropies_of_a_small_site(spark):
     bodies = ["<p>a", "<p>a", "<p>b<h2>x", "<p>c<h2>x"]
     nodes = style_nodes(table(spark, PAGES, [(0, "//h/", body) for body in bodies]))
