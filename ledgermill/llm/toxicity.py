@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import zip_longest
+from itertools import groupby, zip_longest
 from math import log
 
 import numpy as np
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions import named
 from ledgermill.llm.examples import bounded_examples
+from ledgermill.llm.near_duplicates import find_near_duplicates
 from ledgermill.llm.texts import utf8, with_computed
 from ledgermill.session import materialize, temporary_scratch
 
@@ -42,7 +43,6 @@ _PADDING = bytes(12)
 _GAIN_THRESHOLDS = np.arange(3, 10)
 _PASSAGE_WINDOWS = 32
 _FOLDS = 5
-_MAX_ENTRIES = 2000
 _MIN_EVIDENCE = 7.0
 _MIN_RATE_RATIO = 6
 _WANTED_COVER = 6
@@ -50,10 +50,13 @@ _RIDGE = 0.05
 _NEWTON_STEPS = 30
 
 
+def _beginnings(strings: Iterable[bytes]) -> set[bytes]:
+    return {string[:n] for string in strings for n in range(_MIN_LETTERS, len(string) + 1)}
+
+
 def _fragments(text: bytes) -> tuple:
     """The different beginnings of a text's stems, from which dictionaries are put together."""
-    stems = {stem + _WORD_END for stem in _STEM.findall(text.lower())}
-    return (list({stem[:n] for stem in stems for n in range(_MIN_LETTERS, len(stem) + 1)}),)
+    return (list(_beginnings({stem + _WORD_END for stem in _STEM.findall(text.lower())})),)
 
 
 @dataclass(frozen=True)
@@ -84,12 +87,13 @@ class Dictionaries:
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
+        reach = max(14, len(self.toxic).bit_length(), len(self.ordinary).bit_length())
         parameters = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_GREEDY,
             min_match=_MIN_MATCH,
-            window_log=14,
-            hash_log=12,
-            chain_log=14,
+            window_log=reach,
+            hash_log=reach - 2,
+            chain_log=reach,
             search_log=5,
         )
         return [
@@ -120,74 +124,96 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _count_fragments(examples: DataFrame, sizes: np.ndarray) -> list[Row]:
-    """The fragments that lean most to toxic text, and the ordinary ones that begin like those.
+def _grouped(examples: DataFrame) -> DataFrame:
+    """Add each example's ``family`` of near copies, and the ``fold`` that holds all of them."""
+    groups = find_near_duplicates(examples.selectExpr("example AS doc_id", "text"))
+    families = groups.selectExpr("doc_id AS example", "component_id AS family").distinct()
+    return examples.join(F.broadcast(families), "example").withColumn(
+        "fold", F.pmod("family", F.lit(_FOLDS))
+    )
+
 
-    Each has its toxic ``holders``, and per fold the number of ``ordinary`` examples that hold it.
+def _count_fragments(examples: DataFrame, sizes: list[list[int]]) -> DataFrame:
+    """Each fragment as seen without each fold in turn, and with all where ``blind_to`` is no fold.
+
+    It has the toxic families that are its ``holders``, the number of ``ordinary`` ones, whether it
+    ``leans`` to toxic text, and its :func:`_evidence`.
     """
-    per_fold = ", ".join(f"count_if(label = 0 AND fold = {fold})" for fold in range(_FOLDS))
-    n_ordinary, n_toxic = sizes.sum(axis=1)
+    per_fold = ", ".join(f"count_if(label = 0 AND fold != {fold})" for fold in range(len(sizes)))
+    n_ordinary, n_toxic = (F.lit(list(counts))[F.col("blind_to")] for counts in zip(*sizes))
+    toxic, ordinary = F.size("holders").cast("bigint"), F.col("ordinary")
+    evidence = sum(
+        F.when(n > 0, n * F.log(n / (toxic + ordinary) * (n_toxic + n_ordinary) / of)).otherwise(0)
+        for n, of in ((toxic, n_toxic), (ordinary, n_ordinary))
+    )
     counts = materialize(
         with_computed(examples, "fragments array<binary>", _fragments, "text")
-        .select("example", "fold", "label", F.explode("fragments").alias("fragment"))
+        .select("family", "fold", "label", F.explode("fragments").alias("fragment"))
+        .distinct()
         .groupBy("fragment")
-        .agg(
-            *named(
-                n="count(*)",
-                holders="collect_list(IF(label = 1, example, NULL))",
-                ordinary=f"array({per_fold})",
-                leans=f"sum(label) * {n_ordinary} > 3 * sum(1 - label) * {n_toxic}",
-            )
-        )
-        .where("n > 1")
+        .agg(*named(holders="collect_list(IF(label = 1, family, NULL))", rest=f"array({per_fold})"))
+        .where(f"size(holders) + rest[{_FOLDS}] > 1")
+    )
+    return (
+        counts.selectExpr("fragment", "holders", "posexplode(rest) AS (blind_to, ordinary)")
+        .withColumn("holders", F.expr(f"filter(holders, h -> pmod(h, {_FOLDS}) != blind_to)"))
+        .withColumn("leans", toxic * n_ordinary > _MIN_RATE_RATIO * ordinary * n_toxic)
+        .withColumn("evidence", evidence)
     )
-    frequent_first = [F.desc("n"), "fragment"]
-    leaning = counts.where("leans").orderBy(frequent_first).take(_MAX_ENTRIES)
-    beginnings = list({row.fragment[:_MIN_LETTERS] for row in leaning})
-    begins_alike = F.substring("fragment", 1, _MIN_LETTERS).isin(beginnings)
-    alike = counts.where(begins_alike & ~F.col("leans"))
-    return leaning + alike.orderBy(frequent_first).take(_MAX_ENTRIES)
 
 
 def _evidence(toxic: int, ordinary: int, toxic_share: float) -> float:
-    """The log likelihood ratio against a fragment's holders being a random draw of the examples."""
+    """The log likelihood ratio against a fragment's holders being a random draw of the families."""
     seen = (toxic, toxic_share), (ordinary, 1 - toxic_share)
     return sum(n * log(n / (toxic + ordinary) / share) for n, share in seen if n)
 
 
-def _train(counts: list[Row], sizes: np.ndarray, folds: list[int]) -> Dictionaries:
-    """Dictionaries from the examples of some folds.
+def _choose(telling: Iterable[Row], n_ordinary: int, n_toxic: int) -> list[bytes]:
+    """Take the telling fragments, strongest first, while they cover families that lack cover.
 
-    The toxic one takes the telling fragments, strongest first, while they cover examples that
-    lack cover; that keeps out the many words that near copies of one example share. The ordinary
-    one takes the fragments that could be mistaken for those.
+    That keeps out the many words of a passage that several toxic texts share.
     """
-    n_ordinary, n_toxic = sizes[:, folds].sum(axis=1)
-    share = n_toxic / max(1, n_toxic + n_ordinary)
-    telling, usual = [], []
-    for row in counts:
-        holders = [example for example in row.holders if example % _FOLDS in folds]
-        ordinary = sum(row.ordinary[fold] for fold in folds)
-        if len(holders) * n_ordinary > _MIN_RATE_RATIO * ordinary * n_toxic:
-            evidence = _evidence(len(holders), ordinary, share)
-            telling.append((evidence, row.fragment, holders, ordinary))
-        elif ordinary:
-            usual.append(row.fragment)
-    cover, chosen = Counter(), []
-    for _, fragment, holders, ordinary in sorted(telling, reverse=True):
-        lacking = sum(cover[example] < _WANTED_COVER for example in holders)
+    share = n_toxic / (n_toxic + n_ordinary)
+    cover, chosen, begun = Counter(), [], set()
+    for row in telling:
+        lacking = sum(cover[family] < _WANTED_COVER for family in row.holders)
         if (
-            lacking * n_ordinary > _MIN_RATE_RATIO * ordinary * n_toxic
-            and _evidence(lacking, ordinary, share) >= _MIN_EVIDENCE
-            and not _begins_any(fragment, chosen)
+            lacking * n_ordinary > _MIN_RATE_RATIO * row.ordinary * n_toxic
+            and _evidence(lacking, row.ordinary, share) >= _MIN_EVIDENCE
+            and row.fragment not in begun
         ):
-            chosen.append(fragment)
-            cover.update(holders)
-    return Dictionaries(_content(chosen), _content(f for f in usual if _begins_any(f, chosen)))
+            chosen.append(row.fragment)
+            begun |= _beginnings([row.fragment])
+            cover.update(row.holders)
+    return chosen
+
 
+def _train(examples: DataFrame) -> list[Dictionaries]:
+    """Dictionaries that are blind to each fold in turn, followed by those from all examples.
 
-def _begins_any(fragment: bytes, others: list[bytes]) -> bool:
-    return any(other.startswith(fragment) for other in others)
+    Every fragment with enough evidence is offered to the toxic one, a partition at a time. The
+    ordinary one takes all fragments that could be mistaken for the chosen ones.
+    """
+    in_fold = np.zeros((_FOLDS + 1, 2), np.int64)
+    families = examples.groupBy("fold", "label").agg(F.countDistinct("family"))
+    for fold, label, n in families.collect():
+        in_fold[fold, label] = n
+    sizes = (in_fold.sum(axis=0) - in_fold).tolist()
+    counts = _count_fragments(examples, sizes)
+    telling = counts.where(f"leans AND evidence >= {_MIN_EVIDENCE}").orderBy(
+        "blind_to", F.desc("evidence"), F.desc("fragment")
+    )
+    toxic, ordinary = [[] for _ in sizes], [[] for _ in sizes]
+    for fold, rows in groupby(telling.toLocalIterator(), lambda row: row.blind_to):
+        toxic[fold] = _choose(rows, *sizes[fold])
+    beginnings = examples.sparkSession.createDataFrame(
+        [(fold, start) for fold, chosen in enumerate(toxic) for start in _beginnings(chosen)],
+        "blind_to int, fragment binary",
+    )
+    usual = counts.where("NOT leans AND ordinary > 0").select(*beginnings.columns)
+    for fold, fragment in sorted(usual.join(F.broadcast(beginnings), usual.columns).collect()):
+        ordinary[fold].append(fragment)
+    return [Dictionaries(*map(_content, both)) for both in zip(toxic, ordinary)]
 
 
 def _content(fragments: Iterable[bytes]) -> bytes:
@@ -195,14 +221,15 @@ def _content(fragments: Iterable[bytes]) -> bytes:
     return margin + b"\n".join(_WORD_START + fragment for fragment in fragments) + margin
 
 
-def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _calibrate(features: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton's method. The penalty keeps it finite on separable examples."""
     inputs = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = _sigmoid(inputs @ weights)
-        slope = inputs.T @ (chances - labels) + _RIDGE * weights
-        curvature = (inputs.T * (chances * (1 - chances))) @ inputs + _RIDGE * np.eye(len(weights))
+        slope = inputs.T @ (shares * (chances - labels)) + _RIDGE * weights
+        spread = shares * chances * (1 - chances)
+        curvature = (inputs.T * spread) @ inputs + _RIDGE * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, slope)
     return weights
 
@@ -211,9 +238,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 2000) -
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic`` as 0 or 1).
 
     At most ``max_examples`` whole texts of each class are used, and the scores are corrected to the
-    classes' shares among all labels. Equal texts with one label count once, and null labels not at
-    all. Without examples of both classes the dictionaries are empty and every text gets one score,
-    which is a half if there is no example at all.
+    classes' shares among all labels. Copies and near copies with one label count once, and null
+    labels not at all. Without examples of both classes the dictionaries are empty and every text
+    gets one score, which is a half if there is no example at all.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     classes = [bounded_examples(docs, marked.where(f"label = {n}"), max_examples) for n in (0, 1)]
@@ -222,25 +249,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 2000) -
             reduce(DataFrame.union, classes)
             .select(utf8("text").alias("text"), "label")
             .distinct()
-            .selectExpr("*", "xxhash64(text) AS example", f"pmod(example, {_FOLDS}) AS fold")
+            .withColumn("example", F.xxhash64("text"))
         )
-        sizes = np.zeros((2, _FOLDS), np.int64)
-        for label, fold, size in examples.groupBy("label", "fold").count().collect():
-            sizes[label, fold] = size
-        counts, folds = _count_fragments(examples, sizes), list(range(_FOLDS))
-        blind_to = [_train(counts, sizes, [f for f in folds if f != fold]) for fold in folds]
+        examples = _grouped(examples)
+        *blind_to, dictionaries = _train(examples)
 
         def measure(text: bytes, fold: int) -> tuple:
             return (blind_to[fold].features(text),)
 
         measured = with_computed(examples, "features array<double>", measure, "text", "fold")
-        rows = sorted(measured.select("example", "label", "features").collect())
+        rows = sorted(measured.select("example", "family", "label", "features").collect())
     features = np.reshape([row.features for row in rows], (len(rows), 2 * len(_GAIN_THRESHOLDS)))
-    weights = _calibrate(features, np.array([row.label for row in rows]))
+    copies = Counter((row.family, row.label) for row in rows)
+    shares = np.array([1 / copies[row.family, row.label] for row in rows])
+    weights = _calibrate(features, np.array([row.label for row in rows]), shares)
     labelled = marked.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     ordinary_thinning, toxic_thinning = (max(1, count / max_examples) for count in labelled)
     weights[-1] += log(toxic_thinning / ordinary_thinning)
-    return ToxicityModel(_train(counts, sizes, folds), weights)
+    return ToxicityModel(dictionaries, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

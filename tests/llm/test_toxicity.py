@@ -36,6 +36,19 @@ def test_held_out_documents_are_told_apart(corpus, model):
     assert all(insult.encode() in model.dictionaries.toxic for insult in INSULTS)
 
 
+def fitted(spark, texts, labels):
+    return fit_toxicity(documents(spark, texts), table(spark, LABELS, enumerate(labels)))
+
+
+def test_a_large_group_of_near_copies_does_not_crowd_out_the_insults(spark):
+    rng = random.Random(3)
+    labels, long = [int(n % 4 == 0) for n in range(200)], words(rng, 2500)
+    copies = [" ".join([*long[:n], "zorblat", *long[n + 1 :]]) for n in range(100)]
+    model = fitted(spark, [made_up_text(rng, n) for n in labels] + copies, labels + [1] * 100)
+    assert sorted(model.dictionaries.toxic.decode().split()) == sorted(f"(<{w}>" for w in INSULTS)
+    assert sum((model.score(made_up_text(rng, n).encode()) >= 0.7) != n for n in labels) <= 2
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(2)
     long = " ".join(rng.choices(VOCABULARY, k=100_000))
