@@ -12,6 +12,7 @@ two dictionaries that differ only by chance. Here each keeps what sets its class
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ import numpy as np
 import zstandard
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from xxhash import xxh32_hexdigest
 
 from ledgermill.functions import named
 from ledgermill.llm.examples import bounded_examples
@@ -30,9 +32,15 @@ from ledgermill.llm.near_duplicates import find_near_duplicates
 from ledgermill.llm.texts import utf8, with_computed
 from ledgermill.session import materialize, temporary_scratch
 
-# Words are cut to a stem, as long endings match across unrelated words. A window then stays under
-# the 64 bytes from which zstandard codes literals by frequency, which would blur the gains.
-_STEM = re.compile(rb"([a-z\x80-\xff]{4,8})[a-z\x80-\xff]*")
+# Words are split into pieces of up to 8 bytes. A window then stays under the 64 bytes from which
+# zstandard codes literals by frequency, which would blur the gains. Digits and the signs that mask
+# a letter belong to their word.
+_PIECE = re.compile(rb"[a-z0-9@$\x80-\xff][a-z0-9@$\x80-\xff*#%!]{0,7}(?<!!)|[*#%]{2,8}")
+_PUNCTUATION = re.compile(r"[\x80-\xbf،؟। -⁯　-〃〈-〟]")
+# Thai, Lao, Tibetan, Burmese, Khmer, pictographs, Japanese, Chinese and Korean.
+_UNSPACED = re.compile(
+    r"[฀-႟ក-៿☀-➿々-鿿가-힯\U0001f000-\U0003ffff]+"
+)
 _WINDOW_WORDS = 5
 _WORD_START, _WORD_END = b"(<", b">"
 _MIN_MATCH = 6
@@ -50,13 +58,34 @@ _RIDGE = 0.05
 _NEWTON_STEPS = 30
 
 
+def _spaced(run: re.Match) -> str:
+    """Without spaces a word may begin anywhere, so each character and each pair counts as one.
+
+    They are written as hashes, because the characters of one script share most of their bytes.
+    """
+    chars = run[0]
+    words = [chars[at : at + n] for at in range(len(chars)) for n in (1, 2)][:-1]
+    return f" {' '.join(xxh32_hexdigest(word.encode()) for word in words)} "
+
+
+def _pieces(text: bytes) -> list[bytes]:
+    """All words of a text in lower case. Long ones are split, and short ones repeated to match."""
+    if not text.isascii():
+        plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).lower()
+        text = _UNSPACED.sub(_spaced, _PUNCTUATION.sub(" ", plain)).encode()
+    return [
+        piece if len(piece) >= _MIN_LETTERS else ((piece + b" ") * 3)[:_MIN_MATCH]
+        for piece in _PIECE.findall(text.lower())
+    ]
+
+
 def _beginnings(strings: Iterable[bytes]) -> set[bytes]:
     return {string[:n] for string in strings for n in range(_MIN_LETTERS, len(string) + 1)}
 
 
 def _fragments(text: bytes) -> tuple:
-    """The different beginnings of a text's stems, from which dictionaries are put together."""
-    return (list(_beginnings({stem + _WORD_END for stem in _STEM.findall(text.lower())})),)
+    """The different beginnings of a text's pieces, from which dictionaries are put together."""
+    return (list(_beginnings({piece + _WORD_END for piece in _pieces(text)})),)
 
 
 @dataclass(frozen=True)
@@ -68,9 +97,9 @@ class Dictionaries:
 
     def gains(self, text: bytes) -> np.ndarray:
         """For each window of the whole text, its ordinary compressed length less its toxic one."""
-        stems = [iter(_STEM.findall(text.lower()))] * _WINDOW_WORDS
+        pieces = [iter(_pieces(text))] * _WINDOW_WORDS
         layout = _PADDING + (_WORD_START + b"%b" + _WORD_END) * _WINDOW_WORDS + _PADDING
-        windows = [layout % words for words in zip_longest(*stems, fillvalue=b"")]
+        windows = [layout % words for words in zip_longest(*pieces, fillvalue=b"")]
         toxic, ordinary = (
             np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
             for compressor in self._compressors

@@ -49,6 +49,27 @@ def test_a_large_group_of_near_copies_does_not_crowd_out_the_insults(spark):
     assert sum((model.score(made_up_text(rng, n).encode()) >= 0.7) != n for n in labels) <= 2
 
 
+@pytest.mark.parametrize(
+    "vocabulary, insults, space",
+    [
+        (VOCABULARY, ["qzx", "vq", "z*rb", "gr0b1k", "v!m"], " "),
+        ([f"overlong{word}" for word in VOCABULARY], [f"overlong{word}" for word in INSULTS], " "),
+        ([*map(chr, range(0x4E00, 0x4E40)), "，", "。"], ["丁七", "丈三上", "丐丑"], ""),
+    ],
+    ids=["short_or_masked", "ends_of_long_words", "unspaced"],
+)
+def test_every_part_of_a_text_is_scored(spark, vocabulary, insults, space):
+    rng = random.Random(4)
+
+    def text(is_toxic):
+        chosen = rng.choices(vocabulary, k=60) + rng.choices(insults, k=3 * is_toxic)
+        return space.join(rng.sample(chosen, len(chosen)))
+
+    labels = [int(n % 4 == 0) for n in range(200)]
+    model = fitted(spark, map(text, labels), labels)
+    assert sum((model.score(text(n).encode()) >= 0.7) != n for n in labels) <= 4
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(2)
     long = " ".join(rng.choices(VOCABULARY, k=100_000))
