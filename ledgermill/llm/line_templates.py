@@ -11,8 +11,10 @@ a line is compared only with the most frequent line that has the same tokens in
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,7 +30,10 @@ WILDCARD = b"<*>"
 
 _VARIABLE = re.compile(rb"[0-9@/]")
 _LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
-_LINES = "lines array<struct<line_no: int, leaf: bigint, shape: bigint, tokens: binary>>"
+_LINES = """
+    lines array<struct<line_no: int, position: int, leaf: bigint, shape: bigint, tokens: binary>>
+"""
+_RUNS = "runs array<struct<run: bigint, line_nos: array<int>>>"
 _PLACE = ("doc_id", "text_hash", "line_no")
 
 
@@ -47,8 +52,9 @@ class TemplateTree:
             places, masked tokens aside, always have a section in common.
         min_documents: In how many different texts, two or more, a template must occur. Copies of a
             whole document count once, as they are better removed whole.
-        passage_tokens: A line of more tokens is a *passage*. No two texts share one by chance, so
-            it also recurs once a second text has the very same tokens, masked ones aside.
+        passage_tokens: A line or a run of consecutive lines, blank ones aside, with more tokens is
+            a *passage*. No two texts share one by chance, so it also recurs once a second text has
+            the very same lines, masked tokens aside.
     """
 
     leading_tokens: int = 2
@@ -67,13 +73,13 @@ class TemplateTree:
         return tokens
 
     def parse(self, text: bytes) -> tuple:
-        """Each line with tokens: its number, its leaf, a hash of it and two bytes per token."""
+        """Each line with tokens: its number, position among those, leaf, hash and token prints."""
         lines = []
         for line_no, line in enumerate(text.split(b"\n")):
             if tokens := self.tokens(line):
                 leaf = _hash(tokens[: self.leading_tokens], seed=len(tokens))
                 prints = word_hashes(tokens).astype(np.uint16).tobytes()
-                lines.append((line_no, leaf, _hash(tokens), prints))
+                lines.append((line_no, len(lines), leaf, _hash(tokens), prints))
         return (lines,)
 
     def compare(self, one: bytes, other: bytes) -> tuple:
@@ -83,6 +89,28 @@ class TemplateTree:
         agrees = np.frombuffer(one, np.uint16) == np.frombuffer(other, np.uint16)
         return (np.flatnonzero(~agrees) if agrees.mean() >= self.min_similarity else None,)
 
+    def runs(self, lines: list[dict]) -> tuple:
+        """The shortest passages that begin or end at each given line: a hash, and line numbers.
+
+        They cover every longer passage, so texts that share one share these for all of its lines.
+        """
+        by_position, runs = {line["position"]: line for line in lines}, []
+        for _, adjacent in groupby(enumerate(sorted(by_position)), lambda pair: pair[1] - pair[0]):
+            stretch = [by_position[position] for _, position in adjacent]
+            shapes = [b"%d" % line["shape"] for line in stretch]
+            numbers = [line["line_no"] for line in stretch]
+            totals = list(accumulate((line["n_tokens"] for line in stretch), initial=0))
+            spans = set()
+            for edge, total in enumerate(totals):
+                spans.add((edge, bisect_right(totals, total + self.passage_tokens)))
+                spans.add((bisect_left(totals, total - self.passage_tokens) - 1, edge))
+            runs += [
+                (_hash(shapes[start:end]), numbers[start:end])
+                for start, end in sorted(spans)
+                if start >= 0 and end <= len(stretch)
+            ]
+        return (runs,)
+
 
 def _models(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``shape`` like a more frequent one, with that ``template`` and the ``fields``."""
@@ -113,11 +141,48 @@ def _models(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _shared_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line whose template is in several texts, with its totals and its ``first`` line.
+def _passages(shared: DataFrame, tree: TemplateTree) -> DataFrame:
+    """From the lines that several texts have, those of passages that several texts have whole."""
+    per_text = (
+        shared.groupBy("doc_id", "text_hash")
+        .agg(
+            *named(
+                lines="collect_list(struct(position, line_no, shape, n_tokens))",
+                n_tokens="sum(n_tokens)",
+            )
+        )
+        .where(F.col("n_tokens") > tree.passage_tokens)
+    )
+    listed = with_computed(per_text, _RUNS, tree.runs, "lines")
+    runs = materialize(listed.select("doc_id", "text_hash", F.inline("runs")))
+    repeated = _in_several_texts(runs, "run", "struct(doc_id, text_hash, line_nos)")
+    return (
+        salted_join(runs, repeated, "run", spread_by="doc_id")
+        .selectExpr("*", "posexplode(line_nos) AS (n, line_no)")
+        .selectExpr(
+            *_PLACE,
+            "xxhash64(run, n) AS template",
+            "n_documents",
+            "struct(first.doc_id, first.text_hash, first.line_nos[n] AS line_no) AS first",
+        )
+    )
+
+
+def _in_several_texts(rows: DataFrame, key: str, place: str) -> DataFrame:
+    """Each ``key`` of two or more different texts, with ``n_documents`` and its ``first`` place."""
+    return (
+        rows.groupBy(key, "text_hash")
+        .agg(*named(first=f"min({place})"))
+        .groupBy(key)
+        .agg(*named(n_documents="count(*)", first="min(first)"))
+        .where("n_documents > 1")
+    )
+
+
+def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line of a recurring template, with its totals and its ``first`` line.
 
-    A passage is also listed as a template of its own. A template recurs if it ``is_frequent`` or
-    ``is_passage``.
+    A line that ``is_passage`` is listed as a template of its own for each passage that it is in.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     parsed = with_computed(texts, _LINES, tree.parse, utf8("text"))
@@ -127,23 +192,24 @@ def _shared_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         with_group_totals(lines, "leaf", "doc_id", "is_shared", is_shared=in_several_texts)
     )
     models = _models(in_shared_leaves, tree)
-    modelled = salted_join(in_shared_leaves, models, "shape", "doc_id", "left").selectExpr(
-        *_PLACE, "coalesce(template, shape) AS template", "fields", "false AS is_passage"
+    placed = materialize(
+        salted_join(in_shared_leaves, models, "shape", "doc_id", "left").selectExpr(
+            *_PLACE,
+            "position",
+            "shape",
+            "length(tokens) div 2 AS n_tokens",
+            "coalesce(template, shape) AS template",
+            "fields",
+        )
     )
-    passages = in_shared_leaves.where(f"length(tokens) div 2 > {tree.passage_tokens}").selectExpr(
-        *_PLACE, "xxhash64(shape) AS template", "NULL AS fields", "true AS is_passage"
-    )
-    placed = materialize(modelled.unionByName(passages))
     place = f"struct({', '.join(_PLACE)})"
-    shared = (
-        placed.groupBy("template", "text_hash")
-        .agg(*named(first=f"min({place})"))
-        .groupBy("template")
-        .agg(*named(n_documents="count(*)", first="min(first)"))
-        .where("n_documents > 1")
-        .withColumn("is_frequent", F.col("n_documents") >= tree.min_documents)
+    templates = _in_several_texts(placed, "template", place)
+    shared = materialize(salted_join(placed, templates, "template", spread_by="doc_id"))
+    frequent = shared.where(F.col("n_documents") >= tree.min_documents).selectExpr(
+        *_PLACE, "template", "n_documents", "first", "fields", "false AS is_passage"
     )
-    found = salted_join(placed, shared, "template", spread_by="doc_id")
+    passages = _passages(shared, tree).selectExpr("*", "NULL AS fields", "true AS is_passage")
+    found = frequent.unionByName(passages)
     return found.selectExpr("*", f"first <=> {place} AS is_first")
 
 
@@ -156,14 +222,14 @@ def _attach(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame,
 
 
 def _lines_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    """Per text, the numbers of its ``frequent`` lines, its ``passages`` and all ``shared`` ones."""
+    """Per text, the numbers of its ``frequent`` lines, its ``passages`` and all recurring ones."""
     may_go = "NOT is_first" if keep_first else "true"
     numbers = named(
-        frequent=f"collect_set(line_no) FILTER (WHERE is_frequent AND {may_go})",
+        frequent=f"collect_set(line_no) FILTER (WHERE NOT is_passage AND {may_go})",
         passages=f"collect_set(line_no) FILTER (WHERE is_passage AND {may_go})",
         shared="collect_set(line_no)",
     )
-    per_text = _shared_lines(docs, tree).groupBy("doc_id", "text_hash").agg(*numbers)
+    per_text = _recurring_lines(docs, tree).groupBy("doc_id", "text_hash").agg(*numbers)
     return per_text.where("size(frequent) + size(passages) > 0")
 
 
@@ -219,12 +285,11 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         return (b" ".join(tokens).decode(errors="replace"),)
 
     def templates() -> DataFrame:
-        recurring = _shared_lines(docs, tree).where("is_frequent OR is_passage")
-        fields = recurring.withColumn("field", F.explode_outer("fields"))
+        fields = _recurring_lines(docs, tree).withColumn("field", F.explode_outer("fields"))
         grouped = fields.groupBy("template", "first", "n_documents")
         return grouped.agg(*named(fields="collect_set(field)")).select("*", "first.*")
 
     joined, found = _attach(docs, stored_result(docs.sparkSession, templates), "inner")
     inputs = utf8("text"), f"{found}.line_no", f"{found}.fields"
     rendered = with_computed(joined, "template string", render, *inputs)
-    return rendered.select("template", f"{found}.n_documents").distinct()
+    return rendered.groupBy("template").agg(*named(n_documents=f"max({found}.n_documents)"))

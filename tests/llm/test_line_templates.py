@@ -44,7 +44,7 @@ def test_a_line_of_over_fifty_tokens_recurs_from_its_second_text(spark):
     rng = random.Random(3)
     line, passage = sentence(rng, 50), words(rng, 51)
     reworded = [*passage[:30], "otherwise", *passage[31:]]
-    own = [f"{sentence(rng, 60)}\n{line}" for _ in range(3)]
+    own = [f"{line}\n{sentence(rng, 60)}" for _ in range(3)]
     texts = [f"{text}\n{' '.join(end)}" for text, end in zip(own, [passage, passage, reworded])]
     docs = documents(spark, texts)
     rows = by_id(drop_recurring_lines(docs))
@@ -52,6 +52,21 @@ def test_a_line_of_over_fifty_tokens_recurs_from_its_second_text(spark):
     assert_same_rows(recurring_templates(docs), [(" ".join(passage), 2)])
 
 
+def test_a_run_of_lines_with_over_fifty_tokens_recurs_from_its_second_text(spark):
+    rng = random.Random(5)
+    a, b, c, d, e, long, end = (sentence(rng, n) for n in (20, 20, 10, 1, 50, 51, 3))
+    cases = [
+        ([a, b, c, d, e, long, end], []),
+        ([sentence(rng, 9), a, b, "", c, d], [1, 2, 4, 5]),
+        ([a, b, c, sentence(rng, 9), d], []),
+        ([b, a, d, c], []),
+        ([e, long, end, sentence(rng, 9)], [0, 1, 2]),
+    ]
+    docs = documents(spark, ["\n".join(lines) for lines, _ in cases])
+    rows = by_id(drop_recurring_lines(docs))
+    assert [rows[n].dropped_lines for n in range(5)] == [dropped for _, dropped in cases]
+
+
 def test_near_copies_can_keep_their_passages(spark):
     rng = random.Random(4)
     passage, short_lines = sentence(rng, 60), "\n".join(sentence(rng, 20) for _ in range(6))
