@@ -15,8 +15,11 @@ from ledgermill.llm.near_duplicates import drop_near_duplicates
 from ledgermill.llm.pieces import decode_ids, encode_texts
 from ledgermill.llm.quality_rules import apply_quality_rules
 from ledgermill.llm.queries import piece_model, read_table
+from ledgermill.llm.shingles import Similarity
 from ledgermill.session import materialize, stored_result
 
+_NEAR_COPIES = Similarity()
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Set the other columns aside, where an operator's results cannot replace them."""
@@ -39,16 +42,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines, and the documents that consisted of nothing else.
 
-    A text that shares most of itself keeps its passages, for the next stage to judge it whole.
+    Only a confirmed near copy keeps its passages, for the next stage to remove it whole.
     """
-    cleaned = drop_recurring_lines(_packed(docs), near_copy_share=0.5)
+    cleaned = drop_recurring_lines(_packed(docs), near_copies=_NEAR_COPIES)
     is_emptied = (F.size("dropped_lines") > 0) & ~F.col("clean_text").rlike(r"\S")
     return _unpacked(cleaned.where(~is_emptied), "clean_text")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, _NEAR_COPIES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgermill.functions import named
+from ledgermill.llm.shingles import Similarity
 from ledgermill.llm.spreading import salted_join, with_group_totals
 from ledgermill.llm.texts import unused_name, utf8, with_computed, word_hashes
+from ledgermill.operators.joins import lookup
 from ledgermill.session import materialize, stored_result
 
 WILDCARD = b"<*>"
@@ -221,36 +223,77 @@ def _attach(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame,
     return docs.join(packed, same, how), name
 
 
-def _lines_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    """Per text, the numbers of its ``frequent`` lines, its ``passages`` and all recurring ones."""
-    may_go = "NOT is_first" if keep_first else "true"
-    numbers = named(
-        frequent=f"collect_set(line_no) FILTER (WHERE NOT is_passage AND {may_go})",
-        passages=f"collect_set(line_no) FILTER (WHERE is_passage AND {may_go})",
-        shared="collect_set(line_no)",
+def _rest(lines: list[bytes], dropped: set[int]) -> bytes:
+    return b"\n".join(line for line_no, line in enumerate(lines) if line_no not in dropped)
+
+
+def _near_copies(docs: DataFrame, found: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that, if they keep their passages, are linked to the first holder of one of them.
+
+    The link must hold whether or not that holder keeps the passages that it has from others.
+    """
+
+    def is_linked(copy: dict, holder: dict) -> tuple:
+        spared = _rest(copy["text"].split(b"\n"), set(copy["frequent"]))
+        lines, frequent = holder["text"].split(b"\n"), set(holder["frequent"])
+        outcomes = {_rest(lines, frequent), _rest(lines, frequent.union(holder["passages"]))}
+        return (all(similarity.links(spared, outcome) for outcome in outcomes),)
+
+    keys = ["doc_id", "text_hash"]
+    pairs = found.selectExpr("struct(doc_id, text_hash) AS copy", "explode(holders) AS holder")
+    pairs = pairs.where("holder.doc_id < copy.doc_id")
+    ids = pairs.selectExpr("explode(array(copy.doc_id, holder.doc_id)) AS doc_id").distinct()
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), utf8("text").alias("text"))
+    involved = materialize(
+        lookup(texts, materialize(ids), ["doc_id"], "left_semi", skewed=False)
+        .dropDuplicates(keys)
+        .join(found.hint("shuffle_hash"), keys, "left")
+        .selectExpr(
+            "struct(doc_id, text_hash) AS key",
+            "struct(text, nvl(frequent, array()) AS frequent, nvl(passages, array()) AS passages)"
+            " AS content",
+        )
     )
-    per_text = _recurring_lines(docs, tree).groupBy("doc_id", "text_hash").agg(*numbers)
-    return per_text.where("size(frequent) + size(passages) > 0")
+    pairs = salted_join(pairs, involved.toDF("holder", "original"), "holder", spread_by="copy")
+    pairs = pairs.join(involved.toDF("copy", "content").hint("merge"), "copy")
+    judged = with_computed(pairs, "is_linked boolean", is_linked, "content", "original")
+    return judged.where("is_linked").select("copy").distinct()
 
 
-def _without_lines(text: bytes | None, found: dict | None, near_copy_share: float) -> tuple:
+def _lines_to_drop(
+    docs: DataFrame, tree: TemplateTree, keep_first: bool, near_copies: Similarity | None
+) -> DataFrame:
+    """Per text that loses any, the numbers of its ``dropped`` lines."""
+    numbers = named(
+        frequent="collect_set(line_no) FILTER (WHERE NOT is_passage)",
+        passages="collect_set(line_no) FILTER (WHERE is_passage)",
+        holders="collect_set(struct(first.doc_id, first.text_hash)) FILTER (WHERE is_passage)",
+    )
+    may_go = _recurring_lines(docs, tree).where("NOT is_first" if keep_first else "true")
+    found = may_go.groupBy("doc_id", "text_hash").agg(*numbers)
+    dropped = "array_union(frequent, passages)"
+    if near_copies:
+        found = materialize(found)
+        spared = materialize(_near_copies(docs, found, near_copies)).hint("shuffle_hash")
+        is_same = F.expr("doc_id = copy.doc_id AND text_hash = copy.text_hash")
+        found = found.join(spared, is_same, "left")
+        dropped = f"IF(copy IS NULL, {dropped}, frequent)"
+    return found.selectExpr("doc_id", "text_hash", f"{dropped} AS dropped")
+
+
+def _without_lines(text: bytes | None, found: dict | None) -> tuple:
     if text is None:
         return None, 0, []
-    lines = text.decode(errors="replace").split("\n") if text else []
-    dropped = set()
-    if found:
-        dropped.update(found["frequent"])
-        if sum(len(lines[n]) for n in found["shared"]) <= near_copy_share * sum(map(len, lines)):
-            dropped.update(found["passages"])
-    rest = "\n".join(line for line_no, line in enumerate(lines) if line_no not in dropped)
-    return rest, len(lines), sorted(dropped)
+    lines = text.split(b"\n") if text else []
+    dropped = set(found["dropped"] if found else ())
+    return _rest(lines, dropped).decode(errors="replace"), len(lines), sorted(dropped)
 
 
 def drop_recurring_lines(
     docs: DataFrame,
     tree: TemplateTree = TemplateTree(),
     keep_first: bool = True,
-    near_copy_share: float = 1.0,
+    near_copies: Similarity | None = None,
 ) -> DataFrame:
     """Add to ``docs`` (``doc_id, text``) their ``clean_text``, ``n_lines`` and ``dropped_lines``.
 
@@ -259,17 +302,17 @@ def drop_recurring_lines(
     no content leaves the corpus altogether.
 
     A near copy that has lost its passages no longer resembles its original. Where near duplicates
-    are removed afterwards, lower ``near_copy_share``: a text with more than that share of its
-    characters in lines that others have too loses only the templates of ``min_documents`` texts.
+    are removed afterwards, pass their similarity as ``near_copies``: a text keeps its passages if
+    it is then linked to the first holder of one of them, and so is going to be removed whole.
 
     Lines of any length are parsed whole, and blank ones stay. A null text stays null and has no
     lines. Repeated rows count once and get equal results. A null id is the smallest.
     """
-    to_drop = stored_result(docs.sparkSession, partial(_lines_to_drop, docs, tree, keep_first))
-    joined, found = _attach(docs, to_drop, "left")
+    to_drop = partial(_lines_to_drop, docs, tree, keep_first, near_copies)
+    joined, found = _attach(docs, stored_result(docs.sparkSession, to_drop), "left")
     schema = "clean_text string, n_lines bigint, dropped_lines array<int>"
-    clean = partial(_without_lines, near_copy_share=near_copy_share)
-    return with_computed(joined, schema, clean, F.col("text").cast("binary"), found).drop(found)
+    text = F.col("text").cast("binary")
+    return with_computed(joined, schema, _without_lines, text, found).drop(found)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:

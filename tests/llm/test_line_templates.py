@@ -3,6 +3,7 @@
 import random
 
 from ledgermill.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
+from ledgermill.llm.shingles import Similarity
 from tests.llm.support import by_id, documents, sentence, table, with_clashing, words
 from tests.support import assert_same_rows
 
@@ -73,7 +74,7 @@ def test_near_copies_can_keep_their_passages(spark):
     original = f"Menu\n{passage}\n{short_lines}"
     texts = [original, f"{original}\nA postscript.", f"Menu\n{passage}\n{sentence(rng, 90)}"]
     docs, tree = documents(spark, [*texts, "Menu"]), TemplateTree(min_documents=4)
-    rows = by_id(drop_recurring_lines(docs, tree, near_copy_share=0.5))
+    rows = by_id(drop_recurring_lines(docs, tree, near_copies=Similarity()))
     assert [rows[n].dropped_lines for n in range(4)] == [[], [0], [0, 1], [0]]
 
 

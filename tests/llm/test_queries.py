@@ -147,6 +147,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert decoded == dict(enumerate([f"{clean[0]}\nThanks for reading.", *clean[1:]]))
 
 
+def test_a_partial_copy_loses_its_passage_and_a_near_copy_goes_whole(spark, any_size):
+    rng = random.Random(3)
+    passage, rest, own = sentence(rng, 60), sentence(rng, 200), sentence(rng, 20)
+    original = f"{passage}\n{rest}"
+    docs = documents(spark, [original, f"{passage}\n{own}", f"{original}\nA postscript."])
+    for stage in (corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents):
+        docs = stage(spark, docs, "")
+    assert_same_rows(docs, [(0, original), (1, own)])
+
+
 @pytest.mark.parametrize(
     "stage, kept", list(zip(dict(corpus_pipeline.STAGES).values(), (4, 6, 5, 6, 6)))
 )
