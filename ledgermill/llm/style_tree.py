@@ -5,13 +5,14 @@ important if its pages differ there: in *presentation*, the sequence of its chil
 *content*, its text. Both are entropies. Branches that are unimportant throughout are the site's
 template, and are removed from each page.
 
-The merge is two aggregations over hashes, so a host may have any number of pages.
+The merge is two aggregations over hashes and the judging one more per level of the tree, so a host
+may have any number of pages and layouts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,15 +22,26 @@ from xxhash import xxh3_64_intdigest
 from ledgermill.functions import named
 from ledgermill.llm.html_blocks import Page
 from ledgermill.llm.main_text import main_text
-from ledgermill.llm.spreading import with_group_totals
+from ledgermill.llm.spreading import salted_join
 from ledgermill.llm.texts import unused_name, utf8, with_computed
 from ledgermill.operators.joins import lookup
-from ledgermill.session import materialize, stored_result
+from ledgermill.session import materialize, materialize_and_measure, stored_result
 
 _ATTENUATION = 0.9
+# A page is handed all the noise of its host up to this many nodes, and beyond it only its own.
+_SHORT_LIST = 2000
+# Unclosed tags can nest without end, so a branch that starts at this depth is judged in one step.
+_TWIG_DEPTH = 48
 _OBSERVATIONS = """
     observations array<struct<
-        node: bigint, parent: bigint, depth: int, is_style: boolean, feature: bigint, chars: bigint
+        node: bigint, parent: bigint, depth: int, twig: bigint,
+        is_style: boolean, feature: bigint, chars: bigint
+    >>
+"""
+_VERDICTS = """
+    verdicts array<struct<
+        node: bigint, parent: bigint, branch_chars: bigint,
+        importance: double, is_meaningful: boolean
     >>
 """
 
@@ -55,12 +67,14 @@ def _content(text: str) -> bytes:
 def _observe(html: bytes) -> tuple:
     """What a page shows at each of its nodes: one style, and each different block of text."""
     page = _parsed(html)
-    places = {0: (0, None, 0)}
+    places = {0: (0, None, 0, None)}
     children, chars = defaultdict(list), defaultdict(int, {0: page.elements[0].chars})
     for element in page.elements[1:]:
         if element.chars:
             parent = page.elements[element.parent].key
-            places[element.key] = element.key, parent, places[parent][2] + 1
+            depth = places[parent][2] + 1
+            twig = element.key if depth == _TWIG_DEPTH else places[parent][3]
+            places[element.key] = element.key, parent, depth, twig
             children[parent].append(element.key)
             chars[element.key] += element.chars
     styles = [(key, True, str(children[key]).encode(), chars[key]) for key in places]
@@ -81,7 +95,7 @@ def style_nodes(pages: DataFrame) -> DataFrame:
     1, different on each. ``own_chars`` and ``branch_chars`` total the text in and below the node.
     """
     hosted = pages.select(_host().alias("host"), "html").where("host IS NOT NULL")
-    place, n_pages = ["host", "node", "parent", "depth"], "sum(IF(is_style, n, 0))"
+    place, n_pages = ["host", "node", "parent", "depth", "twig"], "sum(IF(is_style, n, 0))"
 
     def entropy(weight: str) -> str:
         certainty = f"try_divide(sum({weight} * ln(n)), sum({weight}) * ln({n_pages}))"
@@ -106,50 +120,112 @@ def style_nodes(pages: DataFrame) -> DataFrame:
     )
 
 
-def _noisy_branches(nodes: list[dict], min_importance: float) -> tuple:
-    """Combine the importances from the leaves up, and list the nodes with none in their branch.
+def _importance(node: dict | DataFrame) -> float | Column:
+    """From a node's entropies, and the ``chars`` and ``weighted`` importance of its children.
 
-    Text below a node that belongs to none of the given children is rare, and so fully important.
+    Text below the node that belongs to none of those children is unique, and so fully important.
     """
+    unique = node["branch_chars"] - node["own_chars"] - node["chars"]
+    total = node["weighted"] + node["own_chars"] * node["content"] + unique
+    inherited = _ATTENUATION ** node["n_styles"]
+    return (1 - inherited) * node["presentation"] + inherited * total / node["size"]
+
+
+def _judge_twig(nodes: list[dict], min_importance: float) -> tuple:
+    """The verdicts of :func:`_judged` for all nodes of one branch."""
     chars, weighted = defaultdict(int), defaultdict(float)
-    meaningful = set()
+    meaningful, verdicts = set(), []
     for node in sorted(nodes, key=lambda node: (-node["depth"], node["node"])):
         key, parent = node["node"], node["parent"]
-        rare = node["branch_chars"] - node["own_chars"] - chars[key]
-        total = weighted[key] + node["own_chars"] * node["content"] + rare
-        inherited = _ATTENUATION ** node["n_styles"]
-        importance = (1 - inherited) * node["presentation"]
-        importance += inherited * total / max(1, node["branch_chars"])
+        importance = _importance(node | {"chars": chars[key], "weighted": weighted[key]})
         chars[parent] += node["branch_chars"]
         weighted[parent] += node["branch_chars"] * importance
         if importance >= min_importance or key in meaningful:
             meaningful |= {key, parent}
-    return (sorted({node["node"] for node in nodes} - meaningful),)
+        verdicts.append((key, parent, node["branch_chars"], importance, key in meaningful))
+    return (verdicts,)
+
+
+def _judged_twigs(nodes: DataFrame, min_importance: float) -> DataFrame:
+    twigs = (
+        nodes.where("twig IS NOT NULL")
+        .groupBy("host", "twig")
+        .agg(F.collect_list(F.struct(*nodes.drop("host").columns)).alias("nodes"))
+    )
+    judge = partial(_judge_twig, min_importance=min_importance)
+    return with_computed(twigs, _VERDICTS, judge, "nodes").select("host", F.inline("verdicts"))
+
+
+def _judged(level: DataFrame, children: DataFrame | None, min_importance: float) -> DataFrame:
+    """The ``importance`` of the nodes of one depth, and whether their branch ``is_meaningful``."""
+    if children is None:
+        level = level.selectExpr("*", "0 AS chars", "0 AS weighted", "false AS is_meaningful")
+    else:
+        totals = named(
+            chars="sum(branch_chars)",
+            weighted="sum(branch_chars * importance)",
+            is_meaningful="bool_or(is_meaningful)",
+        )
+        below = children.groupBy("host", F.col("parent").alias("node")).agg(*totals)
+        level = level.join(below.hint("merge"), ["host", "node"], "left")
+        level = level.fillna({"chars": 0, "weighted": 0, "is_meaningful": False})
+    importance = _importance(level)
+    return level.select(
+        "host",
+        "node",
+        "parent",
+        "branch_chars",
+        importance.alias("importance"),
+        (F.col("is_meaningful") | (importance >= min_importance)).alias("is_meaningful"),
+    )
 
 
-def site_noise(
-    pages: DataFrame, min_importance: float = 0.45, min_page_share: float = 0.05
-) -> DataFrame:
-    """Per ``host``, the keys of the nodes whose whole branch is unimportant, as ``noise``.
+def site_noise(pages: DataFrame, min_importance: float = 0.45) -> DataFrame:
+    """The ``host`` and key of each ``node`` whose whole branch is unimportant.
 
-    A node is part of a template only if at least two pages, and ``min_page_share`` of the host's,
-    have it. So a host has at most ``1 / min_page_share`` times the nodes of its average page.
+    Every node that two or more pages have is judged, from the leaves up.
     """
 
     def build() -> DataFrame:
-        nodes = materialize(style_nodes(pages).where("n_pages > 1"))
-        trees = (
-            with_group_totals(nodes, "host", "node", host_pages="max(n_pages)")
-            .where(F.col("n_pages") >= min_page_share * F.col("host_pages"))
-            .groupBy("host")
-            .agg(F.collect_list(F.struct(*nodes.drop("host").columns)).alias("nodes"))
-        )
-        judge = partial(_noisy_branches, min_importance=min_importance)
-        return with_computed(trees, "noise array<bigint>", judge, "nodes").drop("nodes")
+        repeated = style_nodes(pages).where("n_pages > 1")
+        repeated = repeated.selectExpr("*", "greatest(1, branch_chars) AS size")
+        nodes, deepest = materialize_and_measure(repeated, "coalesce(max(depth), 0)")
+        judged = []
+        for depth in range(min(deepest, _TWIG_DEPTH), -1, -1):
+            if depth == _TWIG_DEPTH:
+                level = _judged_twigs(nodes, min_importance)
+            else:
+                children = judged[-1] if judged else None
+                level = _judged(nodes.where(f"depth = {depth}"), children, min_importance)
+            judged.append(materialize(level))
+        return reduce(DataFrame.union, judged).where("NOT is_meaningful").select("host", "node")
 
     return stored_result(pages.sparkSession, build)
 
 
+def _page_key() -> Column:
+    return F.xxhash64(_host(), "html")
+
+
+def _node_keys(html: bytes) -> tuple:
+    return (list({element.key for element in _parsed(html).elements}),)
+
+
+def _noise_per_page(pages: DataFrame, noise: DataFrame, hosts: DataFrame) -> DataFrame:
+    """For each different ``page`` of some hosts, the noisy nodes that it has."""
+    hosted = pages.select(_host().alias("host"), _page_key().alias("page"), "html")
+    chosen = lookup(hosted, hosts, ["host"], "left_semi")
+    place = "xxhash64(host, node) AS place"
+    nodes = materialize(
+        with_computed(chosen, "nodes array<bigint>", _node_keys, utf8("html"))
+        .selectExpr("host", "page", "explode(nodes) AS node")
+        .selectExpr("page", "node", place)
+        .distinct()
+    )
+    noisy = salted_join(nodes, noise.selectExpr(place), "place", spread_by="page")
+    return noisy.groupBy("page").agg(*named(noise="collect_list(node)"))
+
+
 def _extract(html: bytes, noise: np.ndarray | None) -> tuple:
     return (main_text(_parsed(html), () if noise is None else set(noise.tolist())),)
 
@@ -161,8 +237,17 @@ def extract_main_text(pages: DataFrame, noise: DataFrame | None = None) -> DataF
     a page without an article gets an empty text. A page whose URL is null or has no host, or that
     is alone on its host, is judged by its markup only. Repeated rows get equal texts.
     """
-    host, branches = unused_name(pages, "host"), unused_name(pages, "noise")
-    noise = (site_noise(pages) if noise is None else noise).toDF(host, branches)
-    joined = lookup(pages.withColumn(host, _host()), noise, [host], "left")
+    host, page, branches, own = (unused_name(pages, n) for n in ("host", "page", "noise", "own"))
+    noise = site_noise(pages) if noise is None else noise
+    varied = noise.groupBy("host").count().where(F.col("count") > _SHORT_LIST).select("host")
+    varied, n_varied = materialize_and_measure(varied, "count(*)")
+    listed = lookup(noise, varied, ["host"], "left_anti")
+    per_host = materialize(listed.groupBy("host").agg(*named(noise="collect_list(node)")))
+    joined = lookup(pages.withColumn(host, _host()), per_host.toDF(host, branches), [host], "left")
+    if n_varied:
+        per_page = stored_result(pages.sparkSession, lambda: _noise_per_page(pages, noise, varied))
+        keyed = joined.withColumn(page, _page_key())
+        joined = lookup(keyed, per_page.toDF(page, own), [page], "left")
+        joined = joined.withColumn(branches, F.coalesce(branches, own))
     extracted = with_computed(joined, "text string", _extract, utf8("html"), branches)
-    return extracted.drop(host, branches)
+    return extracted.drop(host, page, branches, own)

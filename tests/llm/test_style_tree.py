@@ -99,6 +99,28 @@ def test_a_template_is_learned_per_host(spark, any_size):
     assert found[30].text.startswith("Welcome")
 
 
+@pytest.mark.parametrize("n_sections", [30, 400])
+def test_every_template_of_a_host_with_many_layouts_is_learned(spark, any_size, n_sections):
+    rng = random.Random(3)
+    rows, expected = [], []
+    for n in range(3 * n_sections):
+        article = [sentence(rng, 20), sentence(rng, 20)]
+        page = unlabelled_page(rng, article, ["This section is closed on Sundays."])
+        section = f'<div class="{"x" * (1 + n // 60)}"><div class="{"y" * (1 + n // 3 % 20)}">'
+        rows.append((n, "//big.example/", f"{section}{page}</div></div>"))
+        expected.append((n, " ".join(article)))
+    found = extract_main_text(table(spark, PAGES, rows))
+    assert_same_rows(found.select("page_id", "text"), expected)
+
+
+def test_a_template_is_learned_below_thousands_of_unclosed_tags(spark):
+    rng = random.Random(4)
+    articles = [sentence(rng, 40) for _ in range(3)]
+    pages = ["<div>" * 3000 + unlabelled_page(rng, [text], ["A notice."]) for text in articles]
+    found = extract_main_text(table(spark, PAGES, [(0, "//deep/", page) for page in pages]))
+    assert_same_rows(found.select("text"), [(text,) for text in articles])
+
+
 def test_a_table_of_figures_stays_whole_and_a_layout_table_is_cut(spark):
     rng = random.Random(2)
     rows, expected = [], []
