@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import Salting
-from ledgermill.operators.sizing import fits_broadcast
+from ledgermill.operators.sizing import size_of
+
+# Stored bytes. The hash table that a task builds of its part of the state is many times larger.
+_PARTITION_BYTES = 8 * 1024 * 1024
 
 
 def daily_payments(postings: DataFrame) -> DataFrame:
@@ -25,16 +28,16 @@ def daily_payments(postings: DataFrame) -> DataFrame:
 def following(links: DataFrame, state_size: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins a state with one row per ``source`` to its outgoing links.
 
-    The links never move after this. A state whose bound ``state_size`` allows it is broadcast.
-    Otherwise the links are partitioned once, those of hubs salted over all partitions, and only the
-    state is shuffled to them.
+    The links are partitioned once, those of hubs salted over all partitions, and only the state is
+    shuffled to them. Even a small state is not broadcast, as that would take all of it through the
+    Spark application's main process at every step. The number of partitions grows with the links
+    and with ``state_size``, a bound on the state's bytes.
     """
-    if fits_broadcast(links.sparkSession, state_size):
-        yield lambda state: links.join(F.broadcast(state), "source")
-        return
-    salting = Salting.for_rows(links, ["source"])
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, max(size_of(links), state_size) // _PARTITION_BYTES)
+    salting = replace(Salting.for_rows(links, ["source"]), salts=partitions)
     keys = ["source", "_salt"]
-    placed = salting.scatter(links).repartition(salting.salts, *keys).persist()
+    placed = salting.scatter(links).repartition(partitions, *keys).persist()
     try:
         # Spark relies on the partitioning of a cache only once it is filled.
         placed.count()

@@ -101,6 +101,22 @@ def test_links_are_not_shuffled_again_when_followed(spark, nothing_fits_broadcas
         assert joined.count() == 1000
 
 
+def test_even_a_small_state_is_never_broadcast_from_step_to_step(spark):
+    links = spark.range(1000).selectExpr("id AS source", "(id + 1) % 1000 AS target")
+    state = spark.range(10).selectExpr("id AS source")
+    with following(links, state_size=1) as follow:
+        for _ in range(3):
+            state = follow(state).selectExpr("target AS source").distinct()
+        assert_same_rows(state, [(n + 3,) for n in range(10)])
+        assert "Broadcast" not in plan_of(state)
+
+
+def test_a_larger_state_is_joined_in_more_partitions(spark):
+    links = spark.range(1000).selectExpr("id AS source", "id AS target")
+    with following(links, state_size=2**30) as follow:
+        assert follow(links.select("source")).rdd.getNumPartitions() >= 128
+
+
 def test_communities_find_planted_groups_that_all_pay_one_hub(spark):
     random = Random(6)
     planted = [range(start, start + 12) for start in range(100, 2100, 100)]
