@@ -91,7 +91,8 @@ def write_balances(warehouse: Warehouse, period: Period, standing: Standing | No
     with warehouse.changes() as changes:
         changes.replace(AMBIGUOUS_ACCOUNTS, standing.ambiguous_accounts)
         if period.days:
-            changes.replace_days(BALANCES, rolled_days(warehouse, period, standing), period.days)
+            rolled = rolled_days(warehouse, period, standing)
+            changes.replace_days(BALANCES, rolled, period.days, in_bulk=True)
             forget_carried(warehouse, period.first, changes)
 
 

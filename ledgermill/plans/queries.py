@@ -123,8 +123,9 @@ def second_nightly_run(spark: SparkSession, data_dir: str, period: Period = JANU
             run_night(warehouse.reopen(), lines, night)
     warehouse = warehouse.reopen()
     balances = warehouse.read(BALANCES).selectExpr("*", "true AS has_balance")
-    both = warehouse.read(TURNOVER).join(balances, list(BALANCES.key), "full")
-    return both.fillna(False, "has_balance")
+    # A sort is quick where its first column decides, so the account goes before the day.
+    both = warehouse.read(TURNOVER).join(balances, ["account_rk", "on_date"], "full")
+    return both.select("on_date", *both.drop("on_date").columns).fillna(False, "has_balance")
 
 
 def load_chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:

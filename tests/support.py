@@ -24,6 +24,7 @@ LONG_AGO = date(2017, 1, 1)
 AS_IF_HUGE = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
@@ -146,8 +147,7 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows all the Spark jobs of an action read from files."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -157,7 +157,17 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     first = next_stage()
     action()
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the Spark jobs of an action read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the Spark jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
 def log_of(warehouse: Warehouse) -> list[tuple]:
