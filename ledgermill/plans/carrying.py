balance_restatement: compute the opening balances once

Symptom: A first fill of the marts joined the supplied balances to accounts, currencies and rates twice, once for the mart and once for the carried balances.
Evidence: On tables ten times sf0.1, each of the two writes read 416,615 rows in 4 scans and 6 stages; the second peaked at 90 MB in a task.
Fix: Take the carried balances from the mart that has just been written. If a job stops in between, the next roll stores them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1878 -> 1321 s, shuffle 6.62 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.28 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1065 -> 681 MB; at 6 GB of input CPU 7075 -> 4782 s, shuffle 44.21 -> 39.15 GB, spill 3.11 -> 4.03 GB, read 23.87 -> 19.66 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 1997 -> 1997 MB; with hot keys, at 1 GB of input CPU 1383 -> 1118 s, shuffle 6.26 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.16 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 1065 -> 675 MB.

@@ -28,7 +28,7 @@ def carried_to(warehouse: Warehouse, day: date) -> DataFrame:
 
 
 def start_carried(mart: DataFrame, day: date, changes: Changes) -> None:
-    """Store what a new mart carries to a day, as the mart is being created."""
+    """Store what a newly created mart carries to a day."""
     changes.replace(CARRIED_BALANCES, latest_before(mart, day).withColumn("carried_to", F.lit(day)))
 
 

@@ -51,12 +51,10 @@ def _standing(warehouse: Warehouse) -> Standing:
     return Standing.of(Dimensions.read_from(warehouse))
 
 
-def _seed(warehouse: Warehouse, standing: Standing, changes: Changes) -> DataFrame:
-    seeds = opening_balances(warehouse.read(SUPPLIED_BALANCES), standing)
-    changes.create(BALANCES, seeds)
+def _seed(warehouse: Warehouse, standing: Standing, changes: Changes) -> None:
+    changes.create(BALANCES, opening_balances(warehouse.read(SUPPLIED_BALANCES), standing))
     changes.drop(CARRIED_BALANCES)
     changes.drop(PENDING_BALANCES)
-    return seeds
 
 
 def seed_balances(warehouse: Warehouse) -> None:
@@ -115,8 +113,11 @@ def _prepare_roll(warehouse: Warehouse, period: Period) -> Standing:
     if warehouse.has(BALANCES):
         take_in_supplied(warehouse, standing)
     else:
-        with logged_step(warehouse, BALANCES.layer, BALANCES.name), warehouse.changes() as changes:
-            start_carried(_seed(warehouse, standing, changes), period.first, changes)
+        with logged_step(warehouse, BALANCES.layer, BALANCES.name):
+            with warehouse.changes() as changes:
+                _seed(warehouse, standing, changes)
+            with warehouse.changes() as changes:
+                start_carried(warehouse.read(BALANCES), period.first, changes)
     if period.days:
         store_carried(warehouse, period.first)
     return standing

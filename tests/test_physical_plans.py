@@ -8,7 +8,7 @@ from ledgermill.operators.turnover import summed_legs
 from ledgermill.period import JANUARY, Period
 from ledgermill.plans import queries
 from ledgermill.reports.activity import top_accounts
-from ledgermill.schema import DELIVERIES, FEED_LINES, POSTINGS, RATES
+from ledgermill.schema import DELIVERIES, FEED_LINES, POSTINGS, RATES, SUPPLIED_BALANCES
 from ledgermill.sources.ledger import Ledger
 from tests import small_bank
 from tests.support import assert_same_rows, file_lines, jan, plan_of, rows_scanned, write_extract
@@ -65,6 +65,12 @@ def test_each_fill_of_turnover_reads_the_postings_once(spark, tmp_path, any_size
     assert rows_scanned(spark, lambda: query(spark, folder).collect()) // MANY == passes
 
 
+def test_a_first_fill_reads_the_supplied_balances_once(spark, tmp_path):
+    supplied = [(jan(0), key, 10, 1.0) for key in range(MANY)]
+    folder = write_extract(tmp_path, small_bank.TABLES | {SUPPLIED_BALANCES: supplied})
+    assert rows_scanned(spark, lambda: queries.balance_backfill(spark, folder)) // MANY == 1
+
+
 def test_only_legs_that_may_need_rounding_keep_their_amounts(spark, tmp_path):
     postings = [(jan(day), 2, 2, amount, amount) for day in (1, 3) for amount in (1.0, 2.0, 2.0)]
     tables = {
