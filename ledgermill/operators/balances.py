balance_restatement: do not read back the rows a roll overwrites

Symptom: Rolling January again read, shuffled and sorted every stored daily balance, only to find that the roll overwrites it.
Evidence: On tables ten times sf0.1, the second roll read 5,677,796 rows and shuffled 109 MB, where the first read 1,608,335 and shuffled 27 MB.
Fix: fill_balances takes restate=True for a period in which only turnover has changed. It still rolls and stores every account and day, starting from the supplied and carried balances.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1878 -> 1321 s, shuffle 6.62 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.28 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1065 -> 681 MB; at 6 GB of input CPU 7075 -> 4782 s, shuffle 44.21 -> 39.15 GB, spill 3.11 -> 4.03 GB, read 23.87 -> 19.66 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 1997 -> 1997 MB; with hot keys, at 1 GB of input CPU 1383 -> 1118 s, shuffle 6.26 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.16 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 1065 -> 675 MB.

@@ -235,7 +235,11 @@ def _roll(runs: DataFrame, turnover: DataFrame, rates: History) -> DataFrame:
 
 
 def roll_balances(
-    stored: DataFrame, turnover: DataFrame, standing: Standing, period: Period
+    stored: DataFrame,
+    turnover: DataFrame,
+    standing: Standing,
+    period: Period,
+    as_seeds: bool = False,
 ) -> DataFrame:
     """The ``stored`` balances with every day of the period rolled and upserted into them.
 
@@ -247,9 +251,12 @@ def roll_balances(
     * a lapse of the currency stalls an account until a later stored row;
     * turnover between an old balance and the period is not applied;
     * a null balance stays null.
+
+    With ``as_seeds``, the rows that :func:`opening_balances` would leave out are dropped.
     """
-    rows = stored.join(standing.single_version_accounts, "account_rk", "left")
-    rows = standing.currencies.attach(rows, "on_date", "true AS in_force", how="left")
+    how = "inner" if as_seeds else "left"
+    rows = stored.join(standing.single_version_accounts, "account_rk", how)
+    rows = standing.currencies.attach(rows, "on_date", "true AS in_force", how=how)
     return _roll(_runs(rows, standing.currencies, period), turnover, standing.rates)
 
 

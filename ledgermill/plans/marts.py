@@ -69,16 +69,27 @@ def seed_balances(warehouse: Warehouse) -> None:
 
 
 def rolled_days(
-    warehouse: Warehouse, period: Period, standing: Standing | None = None
+    warehouse: Warehouse, period: Period, standing: Standing | None = None, restate: bool = False
 ) -> DataFrame:
-    """The period's rows of the balance mart as rolling it from the stored marts leaves them."""
-    stored = warehouse.read(BALANCES, period.days).unionByName(carried_to(warehouse, period.first))
+    """The period's rows of the balance mart as rolling it from the stored marts leaves them.
+
+    ``restate`` is as for :func:`fill_balances`.
+    """
+    if restate:
+        supplied = warehouse.read(SUPPLIED_BALANCES, period.days).drop("currency_rk")
+        within = supplied.selectExpr("*", "double(NULL) AS balance_out_rub")
+    else:
+        within = warehouse.read(BALANCES, period.days)
+    stored = within.unionByName(carried_to(warehouse, period.first))
     turnover = warehouse.read(TURNOVER, period.days)
-    rolled = roll_balances(stored, turnover, standing or _standing(warehouse), period)
+    standing = standing or _standing(warehouse)
+    rolled = roll_balances(stored, turnover, standing, period, as_seeds=restate)
     return rolled.where(period.holds("on_date"))
 
 
-def write_balances(warehouse: Warehouse, period: Period, standing: Standing | None = None) -> None:
+def write_balances(
+    warehouse: Warehouse, period: Period, standing: Standing | None = None, restate: bool = False
+) -> None:
     """Roll the period and upsert it into the balance mart, without logging it.
 
     ``dm.ambiguous_accounts`` is brought up to date with the accounts that could not be rolled.
@@ -89,22 +100,30 @@ def write_balances(warehouse: Warehouse, period: Period, standing: Standing | No
     with warehouse.changes() as changes:
         changes.replace(AMBIGUOUS_ACCOUNTS, standing.ambiguous_accounts)
         if period.days:
-            rolled = rolled_days(warehouse, period, standing)
+            rolled = rolled_days(warehouse, period, standing, restate)
             changes.replace_days(BALANCES, rolled, period.days, in_bulk=True)
             forget_carried(warehouse, period.first, changes)
 
 
-def fill_balances(warehouse: Warehouse, period: Period, standing: Standing | None = None) -> None:
+def fill_balances(
+    warehouse: Warehouse, period: Period, standing: Standing | None = None, restate: bool = False
+) -> None:
     """Roll every account through the period and log each day. Later days are not recomputed.
 
     Balances that have been supplied since the last roll are taken in first. A caller that has done
     so already passes the ``standing`` that it used.
+
+    Pass ``restate`` only if nothing but turnover has changed since the mart was seeded and rolled
+    through this period. The roll then overwrites every row that it made before, so it starts from
+    the supplied and carried balances again instead of reading those rows back.
     """
     with temporary_scratch(warehouse.spark):
         if standing is None and warehouse.has(PENDING_BALANCES):
             standing = _prepare_roll(warehouse, period)
         with logged_days(warehouse, BALANCES, period):
-            write_balances(warehouse, period, standing)
+            if restate:
+                standing = standing or _standing(warehouse).stored()
+            write_balances(warehouse, period, standing, restate)
 
 
 def _prepare_roll(warehouse: Warehouse, period: Period) -> Standing:

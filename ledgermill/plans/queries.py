@@ -315,7 +315,7 @@ def balance_restatement(spark: SparkSession, data_dir: str, period: Period = JAN
     warehouse = _with_both_marts(Extract(spark, data_dir), period)
     old = warehouse.read(BALANCES, period.days)
     _reload_postings(warehouse, period)
-    marts.fill_balances(warehouse, period)
+    marts.fill_balances(warehouse, period, restate=True)
     return restatement.changed_balances(old, warehouse.read(BALANCES, period.days))
 
 
