stream_turnover: do not group a batch's turnover a second time

Symptom: Each batch's turnover, already one row per account and day, was shuffled and aggregated again together with the stored rows.
Evidence: On tables ten times sf0.1, merging the second and third batch shuffled 203 and 258 MB and took 44 and 53 task CPU seconds.
Fix: Add the two sides in a full join on the mart's key, by which the batch is already partitioned.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 902 -> 734 s, shuffle 5.60 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 4511 -> 3478 s, shuffle 35.00 -> 34.78 GB, spill 6.83 -> 1.01 GB, read 18.13 -> 16.82 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 3171 -> 1896 MB; with hot keys, at 1 GB of input CPU 822 -> 739 s, shuffle 4.84 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.57 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 520 MB.

@@ -56,8 +56,14 @@ _MAX_MOVEMENT_FOLDERS = 64
 
 
 def _add_turnover(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    sums = {measure: f"sum({measure})" for measure in TURNOVER_MEASURES}
-    return stored.unionByName(arrived).groupBy(*TURNOVER.key).agg(*named(**sums))
+    """Add up two sets of mart rows. A measure is null only if neither side has a value.
+
+    ``arrived`` is already partitioned by the key, so the join shuffles only the stored rows.
+    """
+    added = {measure: f"added_{measure}" for measure in TURNOVER_MEASURES}
+    sums = {old: f"coalesce({old} + {new}, {old}, {new})" for old, new in added.items()}
+    both = stored.join(arrived.withColumnsRenamed(added), list(TURNOVER.key), "full")
+    return both.select(*TURNOVER.key, *named(**sums))
 
 
 def maintain_turnover(
