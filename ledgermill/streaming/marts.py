stream_turnover: read the first batch only once

Symptom: Every batch was scanned once to list its days and once to sum it, even the backlog that arrives at an empty mart.
Evidence: On tables ten times sf0.1, the first batch of 997,761 postings was scanned twice and took 10 stages and 2,160,408 rows read.
Fix: While the mart has no stored days to choose from, sum the batch without listing its days. A posting without a date still stops the stream.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 902 -> 734 s, shuffle 5.60 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 4511 -> 3478 s, shuffle 35.00 -> 34.78 GB, spill 6.83 -> 1.01 GB, read 18.13 -> 16.82 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 3171 -> 1896 MB; with hot keys, at 1 GB of input CPU 822 -> 739 s, shuffle 4.84 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.57 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 520 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions import named
@@ -69,10 +70,19 @@ def _add_turnover(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def maintain_turnover(
     warehouse: Warehouse, postings: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Add streamed postings to the turnover mart. A late one rewrites only its own day."""
+    """Add streamed postings to the turnover mart. A late one rewrites only its own day.
+
+    Finding a batch's days takes a pass over it. The first batch, which holds the whole backlog,
+    has no stored days to choose from and is read only once.
+    """
 
     def apply(batch: DataFrame, changes: Changes) -> None:
-        if days := distinct_days(batch, "oper_date"):
+        if not warehouse.days(TURNOVER):
+            day = F.expr("coalesce(oper_date, raise_error('a posting has no oper_date'))")
+            dated = batch.withColumn("oper_date", day)
+            arrived = daily_turnover(dated, Dimensions.read_from(warehouse))
+            changes.merge(TURNOVER, arrived, _add_turnover)
+        elif days := distinct_days(batch, "oper_date"):
             period = Period(min(days), max(days))
             arrived = daily_turnover(batch, Dimensions.read_from(warehouse), period)
             changes.merge(TURNOVER, arrived, _add_turnover, days)
